@@ -6,14 +6,17 @@ from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardmill.sources.schemas import DATE, MONEY, SCHEMAS, TIME
+from wardmill.sources.sinks import replace_partitions
 
 _PARSERS = {TIME: datetime.fromisoformat, DATE: date.fromisoformat, MONEY: Decimal}
 
@@ -41,6 +44,13 @@ def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Any small table, with its columns declared as in SQL."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a folder of upstream tables. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -83,6 +93,16 @@ def file_stamps(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def stop_during_merge():
+    """Make merges fail at the worst moment: the old folders are emptied, the new not yet written."""
+
+    def empty_and_fail(rows: DataFrame, *target) -> None:
+        replace_partitions(rows.limit(0), *target)
+        raise OSError("a stop made up for the test")
+
+    return patch("wardmill.sources.stored_table.replace_partitions", empty_and_fail)
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-13)

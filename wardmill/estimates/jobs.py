@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.estimates import distinct_patients, distributions, sampling
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.sources.parquet import read_table
 from wardmill.sources.sinks import replace_table
 from wardmill.staging.models import stage_diagnoses
@@ -19,7 +19,7 @@ def approx_rolling_active_patients(
 ) -> DataFrame:
     """Store monthly sketches per specialty, and estimate from them a rolling year's patients."""
     sketches = distinct_patients.monthly_sketches(read_table(spark, data_dir, "encounters"))
-    stored = replace_table(sketches, output_dir or work_folder(spark, "monthly_sketches"))
+    stored = replace_table(sketches, output_folder(spark, output_dir, "monthly_sketches"))
     return distinct_patients.rolling_patients(stored)
 
 

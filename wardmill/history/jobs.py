@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmill.history import bridge, encounters, treatment_mart
 from wardmill.marts.treatment import RAW_INPUTS
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
 
@@ -19,7 +19,7 @@ def encounter_upsert(
     first_load_before: date = date(2024, 4, 1),
 ) -> DataFrame:
     """Store each encounter's current state by merging monthly deliveries; show its main columns."""
-    table = encounters.encounter_table(spark, output_dir or work_folder(spark, "encounters"))
+    table = encounters.encounter_table(spark, output_folder(spark, output_dir, "encounters"))
     encounters.load_by_month(table, read_table(spark, data_dir, "encounters"), first_load_before)
     return table.read().select(
         "pat_enc_csn_id",
@@ -41,7 +41,7 @@ def bridge_status_history(
 ) -> DataFrame:
     """Store the enrollment history of the earlier copies of the bridge list; merge in the newest."""
     snapshots = read_table(spark, data_dir, "bridge_snapshots")
-    table = bridge.history_table(spark, output_dir or work_folder(spark, "bridge_history"))
+    table = bridge.history_table(spark, output_folder(spark, output_dir, "bridge_history"))
     dates = bridge.copy_dates(snapshots)
     table.replace(bridge.build_history(snapshots, dates[:-1]))
     if dates:
@@ -58,6 +58,6 @@ def treatment_mart_incremental(
 ) -> DataFrame:
     """Store the treatment mart of an earlier date, bring it up to date, and list what changed."""
     inputs = treatment_mart.MartInputs(*read_tables(spark, data_dir, *RAW_INPUTS), run_date)
-    path = output_dir or work_folder(spark, "opioid_treatment_mart")
+    path = output_folder(spark, output_dir, "opioid_treatment_mart")
     table = treatment_mart.store_mart(path, inputs, delivered_by=first_build_date)
     return treatment_mart.update_mart(table, inputs, delivered_after=first_build_date)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.ingest.landing import LandingZone
 from wardmill.ingest.tables import GLOBAL_REGISTRY, SUBSTANCE_USE_REGISTRY
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import ParquetFolder
 
@@ -29,7 +29,7 @@ def ingest_current_year_refresh(
 
     An empty landing zone first gets a backfill of what had been delivered by ``backfill_date``.
     """
-    zone = LandingZone(spark, output_dir or work_folder(spark, "raw"))
+    zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
     if not zone.holds(SUBSTANCE_USE_REGISTRY):
         earlier = ParquetFolder(data_dir, delivered_by=backfill_date)
         zone.ingest(
@@ -96,7 +96,7 @@ def _backfill(
     table: str | None = None,
     source: str = SUBSTANCE_USE_REGISTRY,
 ) -> LandingZone:
-    zone = LandingZone(spark, output_dir or work_folder(spark, "raw"))
+    zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
     zone.ingest(ParquetFolder(data_dir), source, table, run_date=run_date, current_year_only=False)
     return zone
 

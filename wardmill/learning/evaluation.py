@@ -13,9 +13,6 @@ from wardmill.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
 
-# The strength of the ridge penalty, counted in examples. It matters only for rare labels.
-PRIOR_EXAMPLES = 10
-
 # Risks that agree in this many decimals count as tied in the area under the curve.
 RISK_DECIMALS = 4
 
@@ -26,16 +23,18 @@ def predict_risk(
     outcome: str,
     numbers: Sequence[str],
     labels: Sequence[str],
+    shrinkage: float = 10.0,
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``outcome`` and add its ``risk`` to ``scored``.
 
+    ``shrinkage`` is the ridge penalty counted in examples, so it matters mostly for rare labels.
     If the training rows lack one of the outcomes, every risk is their smoothed rate.
     """
     size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, size):
         return scored.withColumn("risk", F.lit((positives + 1) / (size + 2)))
     regression = LogisticRegression(
-        regParam=PRIOR_EXAMPLES / size, standardization=False, maxIter=60, tol=1e-5
+        regParam=shrinkage / size, standardization=False, maxIter=60, tol=1e-5
     )
     model = linear_model(regression, numbers, labels).fit(
         training.withColumn("label", F.col(outcome).cast("double"))

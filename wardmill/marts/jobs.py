@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.ingest.denominators import clinic_denominators
 from wardmill.marts import clinic_population, patients, prior_events, treatment
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
 from wardmill.sources.sinks import replace_table
@@ -18,7 +18,7 @@ def opioid_treatment_mart(
 ) -> DataFrame:
     """Rebuild the mart of appointments that follow an emergency visit and a buprenorphine order."""
     mart = treatment.mart_from_raw(*read_tables(spark, data_dir, *treatment.RAW_INPUTS), run_date)
-    return replace_table(mart, output_dir or work_folder(spark, "opioid_treatment_mart"))
+    return replace_table(mart, output_folder(spark, output_dir, "opioid_treatment_mart"))
 
 
 def treatment_mart_all_appointments(
@@ -45,7 +45,7 @@ def clinic_patient_cube(
 ) -> DataFrame:
     """Store the denominators and publish their cube as the view ``clinic_patient_cube``."""
     denominators = clinic_denominators(read_table(spark, data_dir, "clinic_visits"))
-    stored = replace_table(denominators, output_dir or work_folder(spark, "clinic_denominators"))
+    stored = replace_table(denominators, output_folder(spark, output_dir, "clinic_denominators"))
     stored.createOrReplaceTempView("clinic_denominators")
     query = clinic_population.patient_cube_query("clinic_denominators")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW clinic_patient_cube AS {query}")
@@ -65,7 +65,7 @@ def patient_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
         models.stage_diagnoses(read_table(spark, data_dir, "diagnoses")),
         *read_tables(spark, data_dir, "medications", "flowsheets", "bridge_enrollment"),
     )
-    return replace_table(summary, output_dir or work_folder(spark, "patient_summary"))
+    return replace_table(summary, output_folder(spark, output_dir, "patient_summary"))
 
 
 def patient_substance_onsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,7 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Land all sources, build and test all models, and count what was stored."""
-    if output_dir:
-        warehouse = Warehouse(spark, output_dir)
-    else:
-        warehouse = Warehouse(spark, work_folder(spark, "warehouse"), f"trial_{uuid.uuid4().hex}")
+    database = "registry" if output_dir else f"trial_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, output_dir or work_folder(spark, "warehouse"), database)
     warehouse.build(ParquetFolder(data_dir), run_date)
     return warehouse.inventory()

@@ -9,7 +9,7 @@ from wardmill.ingest import tables as raw
 from wardmill.linkage.deaths import LINKAGE_INPUTS, link_deaths
 from wardmill.operators.groups import union_all
 from wardmill.quality import audits, data_tests, profile, time_faults
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
 from wardmill.staging.models import stage_patients
@@ -27,7 +27,7 @@ def run_data_tests(
     With ``strict`` they also raise :class:`ChecksFailed`.
     """
     report = data_tests.failure_report(_tested_tables(spark, data_dir))
-    return _keep(report, output_dir or work_folder(spark, "data_tests"), strict)
+    return _keep(report, output_folder(spark, output_dir, "data_tests"), strict)
 
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def source_freshness(
     With ``strict`` they also raise :class:`ChecksFailed`.
     """
     report = data_tests.freshness_report(_registry(spark, data_dir), run_date, max_age_days)
-    return _keep(report, output_dir or work_folder(spark, "freshness"), strict)
+    return _keep(report, output_folder(spark, output_dir, "freshness"), strict)
 
 
 def landing_reconciliation(

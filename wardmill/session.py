@@ -41,6 +41,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Name a job's own folder inside ``output_dir``; without one, a new work folder.
+
+    A rerun replaces what is in the job's folder, and nothing else in ``output_dir``.
+    """
+    return f"{output_dir}/{name}" if output_dir else work_folder(spark, name)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where a lost executor cannot take them."""
     path = work_folder(rows.sparkSession, label)

@@ -24,10 +24,12 @@ def read_tsv(
 ) -> DataFrame:
     """Read the columns of ``schema`` from files that share one header, matching them by name.
 
-    The job that uses the rows fails on a cell that does not fit its type, and on a missing cell
-    in a ``required`` column. If the schema has ``line_no`` and the header does not, it is the row's
-    position in its file. ``multi_line`` allows line breaks in quoted cells, at the price that a
-    file can no longer be split among tasks.
+    A cell that does not fit its type, or is missing from a ``required`` column, raises an error
+    here. The check is a pass of its own, so no later filter can hide a bad line, and a bad file
+    never costs the table that it was to replace.
+
+    If the schema has ``line_no`` and the header does not, it is the row's position in its file.
+    ``multi_line`` allows line breaks in quoted cells, but then a file is not split among tasks.
     """
     cells = spark.read.csv(
         path, sep="\t", header=True, enforceSchema=False, escape='"', multiLine=multi_line
@@ -35,9 +37,10 @@ def read_tsv(
     absent = set(schema.names) - {name.lower() for name in cells.columns}
     if absent - {"line_no"}:
         raise ValueError(f"The header of {path} lacks {sorted(absent - {'line_no'})}")
-    if absent:
-        cells = number_lines(cells)
-    return cells.select(*[_typed(field, field.name in required) for field in schema])
+    fields = [field for field in schema if field.name not in absent]
+    _check_cells(cells, fields, required, path)
+    rows = number_lines(cells) if absent else cells
+    return rows.withColumns({field.name: _typed(field) for field in fields}).select(*schema.names)
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -75,10 +78,18 @@ class WithTextFiles:
         return read_tsv(spark, self.paths[extract.table], extract.schema, required, self.multi_line)
 
 
-def _typed(field: StructField, required: bool) -> Column:
-    text = null_if_missing(F.col(field.name))
-    value = text.try_cast(field.dataType)
-    unusable = value.isNull() if required else value.isNull() & text.isNotNull()
-    # The message leaves the cell out, because it ends up in logs and may identify a patient.
-    message = f"{field.name} is missing or not of type {field.dataType.simpleString()}"
-    return F.when(unusable, F.raise_error(message)).otherwise(value).alias(field.name)
+def _typed(field: StructField) -> Column:
+    return null_if_missing(F.col(field.name)).try_cast(field.dataType)
+
+
+def _check_cells(
+    cells: DataFrame, fields: Sequence[StructField], required: Sequence[str], path: str
+) -> None:
+    counts = []
+    for field in fields:
+        is_due = null_if_missing(F.col(field.name)).isNotNull() | F.lit(field.name in required)
+        counts.append(F.count_if(is_due & _typed(field).isNull()).alias(field.name))
+    faults = {name: count for name, count in cells.agg(*counts).first().asDict().items() if count}
+    if faults:
+        # The cells themselves are left out, because they may identify a patient.
+        raise ValueError(f"{path} has cells that are missing or of the wrong type: {faults}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.sources.parquet import read_table
 from wardmill.sources.visit_files import import_visit_lines
 
@@ -12,4 +12,4 @@ def visit_files_import(
 ) -> DataFrame:
     """Type the lines of the delivered visit files and quarantine those that cannot be read."""
     lines = read_table(spark, data_dir, "visit_file_lines")
-    return import_visit_lines(lines, output_dir or work_folder(spark, "visit_files"))
+    return import_visit_lines(lines, output_folder(spark, output_dir, "visit_files"))

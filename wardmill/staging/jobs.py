@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmill.session import work_folder
+from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table
 from wardmill.sources.sinks import replace_table
@@ -17,7 +17,7 @@ def stage_patients(
 ) -> DataFrame:
     """Rebuild the staged patients: age and grouped sex, race, language and relationship."""
     staged = models.stage_patients(read_table(spark, data_dir, "patients"), run_date)
-    return replace_table(staged, output_dir or work_folder(spark, "stage_patients"))
+    return replace_table(staged, output_folder(spark, output_dir, "stage_patients"))
 
 
 def stage_encounters(
@@ -25,13 +25,13 @@ def stage_encounters(
 ) -> DataFrame:
     """Rebuild the staged encounters: weekday, length of stay, flags, clinic and insurance."""
     staged = models.stage_encounters(read_table(spark, data_dir, "encounters"))
-    return replace_table(staged, output_dir or work_folder(spark, "stage_encounters"))
+    return replace_table(staged, output_folder(spark, output_dir, "stage_encounters"))
 
 
 def stage_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the staged diagnoses: one row per diagnosis and substance."""
     staged = models.stage_diagnoses(read_table(spark, data_dir, "diagnoses"))
-    return replace_table(staged, output_dir or work_folder(spark, "stage_diagnoses"))
+    return replace_table(staged, output_folder(spark, output_dir, "stage_diagnoses"))
 
 
 def stage_medication_orders(
@@ -39,7 +39,7 @@ def stage_medication_orders(
 ) -> DataFrame:
     """Rebuild the staged medication orders: those that were not canceled."""
     staged = models.stage_medication_orders(read_table(spark, data_dir, "medications"))
-    return replace_table(staged, output_dir or work_folder(spark, "stage_medication_orders"))
+    return replace_table(staged, output_folder(spark, output_dir, "stage_medication_orders"))
 
 
 def encounter_substances(spark: SparkSession, data_dir: str) -> DataFrame:
