@@ -109,7 +109,8 @@ def test_subtotals_count_a_value_once_and_differ_from_null_groups(spark):
     ]
 
 
-def test_components_of_long_chains_a_large_star_and_a_cycle(spark):
+@pytest.mark.parametrize("rows_per_shard", [10_000, 100], ids=["whole nodes", "split hub"])
+def test_components_of_long_chains_a_large_star_and_a_cycle(spark, rows_per_shard):
     shuffled = random.Random(5).sample(range(1000, 1100), 100)
     shapes = [
         list(pairwise(range(100))),
@@ -120,7 +121,8 @@ def test_components_of_long_chains_a_large_star_and_a_cycle(spark):
     edges = [edge for shape in shapes for edge in shape] + [(4000, 4000)]
     groups = [{node for edge in shape for node in edge} for shape in shapes]
     expected = sorted((node, min(group)) for group in groups for node in group)
-    assert rows_of(connected_components(table_of(spark, "src long, dst long", edges))) == expected
+    graph = table_of(spark, "src long, dst long", edges)
+    assert rows_of(connected_components(graph, rows_per_shard)) == expected
 
 
 @pytest.mark.parametrize(

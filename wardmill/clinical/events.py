@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.clinical import vocabulary
-from wardmill.functions.rules import all_set
+from wardmill.functions.rules import all_set, any_of
 from wardmill.functions.text import list_items, matches_whole
+from wardmill.operators.groups import union_all
 
 WITHDRAWAL_MEASURES = (vocabulary.OPIOID_WITHDRAWAL, vocabulary.ALCOHOL_WITHDRAWAL)
 
@@ -77,7 +78,32 @@ def diagnosis_codes() -> Column:
     return list_items(F.upper("current_icd10_list"))
 
 
-def withdrawal_scores(
+def opioid_overdoses(diagnoses: DataFrame) -> DataFrame:
+    """Mark as ``overdose`` the days on which a patient has a code for poisoning by opioids."""
+    codes = vocabulary.OPIOID_POISONING_CODES
+    poisoned = F.exists(diagnosis_codes(), lambda code: any_of(map(code.startswith, codes)))
+    return mark_days(diagnoses, "contact_date", overdose=poisoned)
+
+
+def mark_days(rows: DataFrame, time: str, **marks: Column) -> DataFrame:
+    """Return ``pat_id``, the ``day`` of ``time`` and the marks, for rows that have any of them."""
+    return rows.where(any_of(marks.values())).select(
+        "pat_id", F.to_date(time).alias("day"), *[mark.alias(name) for name, mark in marks.items()]
+    )
+
+
+def patient_days(*marked: DataFrame) -> DataFrame:
+    """Merge results of :func:`mark_days` into one row per patient and day that has all the marks.
+
+    However many events a patient has, their days are bounded by the calendar, so a window over the
+    patient or a join on the patient is then safe.
+    """
+    rows = union_all(marked).where(all_set("pat_id", "day"))
+    marks = [name for name in rows.columns if name not in ("pat_id", "day")]
+    return rows.groupBy("pat_id", "day").agg(*[(F.count_if(m) > 0).alias(m) for m in marks])
+
+
+def charted_scores(
     flowsheets: DataFrame, owner: str, measures: Sequence[int] = WITHDRAWAL_MEASURES
 ) -> DataFrame:
     """Return ``owner``, ``flo_meas_id``, ``recorded_time`` and ``score`` of the usable values.

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from wardmill.clinical import events
 from wardmill.clinical.substances import OPIOID, diagnosed_with
-from wardmill.clinical.vocabulary import OPIOID_POISONING_CODES
 from wardmill.functions.clock import calendar_year
 from wardmill.functions.rules import all_set, any_of
-from wardmill.operators.groups import union_all
 from wardmill.operators.timeline import asof_join
 
 
@@ -121,27 +119,14 @@ def naloxone_after_overdose(
     An overdose is a patient and a day with a poisoning code. Overdoses and orders are reduced to
     one row per patient and day, and a window looks ahead over those rows.
     """
-    is_poisoning = any_of(F.col("code").startswith(code) for code in OPIOID_POISONING_CODES)
-    overdoses = (
-        diagnoses.withColumn("code", F.explode(events.diagnosis_codes()))
-        .where(is_poisoning)
-        .select("pat_id", F.to_date("contact_date").alias("day"), F.lit(True).alias("overdose"))
-    )
     drugs = {
         "naloxone": events.is_naloxone_order(),
         "buprenorphine": events.is_buprenorphine_order(),
     }
-    orders = medications.where(any_of(drugs.values())).select(
-        "pat_id",
-        F.to_date("order_inst").alias("day"),
-        *[ordered.alias(drug) for drug, ordered in drugs.items()],
-    )
+    orders = events.mark_days(medications, "order_inst", **drugs)
     ahead = Window.partitionBy("pat_id").orderBy(F.unix_date("day")).rangeBetween(0, within_days)
     return (
-        union_all([overdoses, orders])
-        .where(all_set("pat_id", "day"))
-        .groupBy("pat_id", "day")
-        .agg(*[F.bool_or(name).alias(name) for name in ("overdose", *drugs)])
+        events.patient_days(events.opioid_overdoses(diagnoses), orders)
         .withColumns({drug: F.count_if(drug).over(ahead) > 0 for drug in drugs})
         .where("overdose")
         .groupBy(calendar_year("day").alias("year"))

@@ -9,7 +9,9 @@ from wardmill.cohorts import (
     buprenorphine,
     emergency,
     mortality,
+    overdose,
     population,
+    screening,
     treatment,
     withdrawal,
 )
@@ -122,6 +124,29 @@ def survival_after_opioid_diagnosis(
     )
 
 
+def overdose_weekly_surges(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Flag the weeks in which opioid overdoses far exceed those of the half year before."""
+    return overdose.weekly_surges(read_table(spark, data_dir, "diagnoses"), run_date)
+
+
+def overdose_rates_by_treatment_phase(
+    spark: SparkSession, data_dir: str, study_end: date = DEATH_INDEX_END
+) -> DataFrame:
+    """Compare overdose rates on buprenorphine, in the four weeks after stopping, and later."""
+    tables = read_tables(spark, data_dir, "diagnoses", "medications")
+    return overdose.rates_by_treatment_phase(*tables, _deaths(spark, data_dir), study_end)
+
+
+def opioid_risk_screening_outcomes(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show by screening risk band how many patients get a first opioid diagnosis within a year."""
+    tables = read_tables(spark, data_dir, "flowsheets", "diagnoses")
+    return screening.screening_outcomes(*tables, run_date)
+
+
 def _staged_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_diagnoses(read_table(spark, data_dir, "diagnoses"))
 

@@ -9,7 +9,6 @@ from wardmill.clinical import events
 from wardmill.clinical.substances import OPIOID, diagnosed_with
 from wardmill.functions.clock import calendar_year, month_start
 from wardmill.functions.rules import all_set
-from wardmill.operators.groups import union_all
 
 
 def retention_cohorts(encounters: DataFrame, run_date: date, months: int = 12) -> DataFrame:
@@ -58,16 +57,14 @@ def care_cascade(diagnoses: DataFrame, encounters: DataFrame, medications: DataF
     stages are then found one after another within a single shuffle.
     """
     appointments = events.current_encounters(
-        encounters,
-        "pat_id",
-        F.to_date("appt_time").alias("day"),
-        F.lit(True).alias("booking"),
-        events.is_completed().alias("attendance"),
-        where=events.is_treatment(),
+        encounters, "pat_id", "appt_time", "appt_status_nm", where=events.is_treatment()
+    )
+    came = events.is_completed()
+    days = events.patient_days(
+        events.mark_days(diagnoses, "contact_date", diagnosis=diagnosed_with(OPIOID)),
+        events.mark_days(appointments, "appt_time", booking=F.lit(True), attendance=came),
+        events.mark_days(medications, "order_inst", order=events.is_buprenorphine_order()),
     )
-
-    def marked(rows: DataFrame, time: str, mark: str) -> DataFrame:
-        return rows.select("pat_id", F.to_date(time).alias("day"), F.lit(True).alias(mark))
 
     def first_day(condition: Column) -> Column:
         return F.min(F.when(condition, day)).over(Window.partitionBy("pat_id"))
@@ -80,17 +77,6 @@ def care_cascade(diagnoses: DataFrame, encounters: DataFrame, medications: DataF
         "medicated": F.col("order") & (day >= F.col("attended")),
         "retained": F.col("order") & F.datediff(day, "medicated").between(180, 270),
     }
-    parts = [
-        marked(diagnoses.where(diagnosed_with(OPIOID)), "contact_date", "diagnosis"),
-        appointments,
-        marked(medications.where(events.is_buprenorphine_order()), "order_inst", "order"),
-    ]
-    days = (
-        union_all(parts)
-        .where(all_set("pat_id", "day"))
-        .groupBy("pat_id", "day")
-        .agg(*[F.bool_or(m).alias(m) for m in ("diagnosis", "booking", "attendance", "order")])
-    )
     for stage, reached in stages.items():
         days = days.withColumn(stage, first_day(reached))
     return (

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.clinical.events import highest_per_instant, is_buprenorphine_order, withdrawal_scores
+from wardmill.clinical.events import charted_scores, highest_per_instant, is_buprenorphine_order
 from wardmill.clinical.vocabulary import OPIOID_WITHDRAWAL
 from wardmill.functions.clock import seconds_between, whole_minutes_between
 from wardmill.functions.rules import all_set
@@ -24,7 +24,7 @@ def score_before_order(
         .select("pat_id", "order_inst")
         .distinct()
     )
-    scores = withdrawal_scores(flowsheets, "pat_id", [OPIOID_WITHDRAWAL]).drop("flo_meas_id")
+    scores = charted_scores(flowsheets, "pat_id", [OPIOID_WITHDRAWAL]).drop("flo_meas_id")
     recent = F.when(F.col("latest.recorded_time") >= F.col("order_inst") - within, F.col("latest"))
     return (
         asof_join(orders, scores, "pat_id", "order_inst", "recorded_time", "latest", inclusive=True)
@@ -43,7 +43,7 @@ def score_course(flowsheets: DataFrame) -> DataFrame:
     In ``weighted_mean`` each reading holds until the next one.
     """
     keys = ["pat_enc_csn_id", "flo_meas_id"]
-    readings = highest_per_instant(withdrawal_scores(flowsheets, "pat_enc_csn_id"))
+    readings = highest_per_instant(charted_scores(flowsheets, "pat_enc_csn_id"))
     score, time = F.col("score"), F.col("recorded_time")
     held = seconds_between("previous.recorded_time", "recorded_time")
     area = F.sum(F.col("previous.score").cast("decimal(2)") * held)

@@ -30,7 +30,7 @@ def weekday_name(time: Column | str) -> Column:
 
 def midnight(day: date) -> Column:
     """The start of ``day`` as a time without zone."""
-    return F.lit(day).cast("timestamp_ntz")
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def midnights_crossed(start: str, end: str) -> Column:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmill.functions.clock import midnight
 from wardmill.marts import treatment
 from wardmill.operators.groups import union_all
 from wardmill.operators.skew import lookup
@@ -88,17 +89,22 @@ def _affected_ids(
     is_new = F.col("loaded_at") > delivered_after
     new_encounters = stage_encounters(inputs.encounters.where(is_new))
     new_orders = stage_medication_orders(inputs.medications.where(is_new))
+    stored_profile = F.struct(*treatment.BRIDGE_COLUMNS.values(), *treatment.DEMOGRAPHICS)
+    outdated = (
+        stored.select("pat_id", stored_profile.alias("stored_profile"))
+        .distinct()
+        .join(profiles, "pat_id", "left")
+        .where(F.col("stored_profile") != F.struct("profile.*"))
+        .select("pat_id", midnight(date.min).alias("event_time"))
+    )
     earliest_news = (
-        treatment.care_events(new_encounters, new_orders)
+        union_all([treatment.care_events(new_encounters, new_orders), outdated])
         .groupBy("pat_id")
         .agg(F.min("event_time").alias("since"))
     )
-    overtaken = lookup(appointments, earliest_news, "pat_id", [_ID], how="inner").where(
+    booked = appointments.select(_ID, "pat_id", "appt_time").distinct()
+    overtaken = lookup(booked, earliest_news, "pat_id", [_ID], how="inner").where(
         F.col("appt_time") > F.col("since")
     )
-    profile = F.struct(*profiles.drop("pat_id").columns)
-    outdated = lookup(
-        stored.select(_ID, "pat_id", profile.alias("stored_profile")), profiles, "pat_id", [_ID]
-    ).where(F.col("stored_profile") != profile)
-    parts = (treatment.treatment_appointments(new_encounters), overtaken, outdated)
+    parts = (treatment.treatment_appointments(new_encounters), overtaken)
     return union_all(part.select(_ID) for part in parts).distinct()

@@ -46,8 +46,8 @@ def bridge_effect(
     """
     cohort = study_cohort(bridge_enrollment, encounters, diagnoses, run_date, span_days)
     cohort = materialize(with_demographics(cohort, patients, "start_day"), "bridge_cohort")
-    # Overlap weights balance the covariates exactly, but only if the fit is not shrunk.
-    scored = predict_risk(cohort, cohort, "enrolled", COVARIATES, DEMOGRAPHIC_LABELS, shrinkage=0)
+    # Overlap weights balance the covariates exactly, but only if the fit is barely shrunk.
+    scored = predict_risk(cohort, cohort, "enrolled", COVARIATES, DEMOGRAPHIC_LABELS, shrinkage=0.1)
     return weighted_differences(scored)
 
 

@@ -51,7 +51,7 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
         log_charge = F.lit(lowest or 0.0)
     else:
         regression = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
-        model = linear_model(regression, list(numbers), labels, slots=512).fit(training)
+        model = linear_model(regression, list(numbers), labels).fit(training)
         scored = model.transform(scored)
         log_charge = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return scored.select("pat_enc_csn_id", "tot_chgs", F.exp(log_charge).alias("expected_charge"))

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.learning.features import linear_model
@@ -13,9 +13,6 @@ from wardmill.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
 
-# Risks that agree in this many decimals count as tied in the area under the curve.
-RISK_DECIMALS = 4
-
 
 def predict_risk(
     training: DataFrame,
@@ -23,47 +20,36 @@ def predict_risk(
     outcome: str,
     numbers: Sequence[str],
     labels: Sequence[str],
-    shrinkage: float = 10.0,
+    shrinkage: float = 60.0,
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``outcome`` and add its ``risk`` to ``scored``.
 
-    ``shrinkage`` is the ridge penalty counted in examples, so it matters mostly for rare labels.
+    The fit is by reweighted least squares, which needs a handful of passes where gradient methods
+    need a hundred. ``shrinkage`` is the number of examples at which a label has half its effect.
     If the training rows lack one of the outcomes, every risk is their smoothed rate.
     """
     size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, size):
         return scored.withColumn("risk", F.lit((positives + 1) / (size + 2)))
-    regression = LogisticRegression(
-        regParam=shrinkage / size, standardization=False, maxIter=60, tol=1e-5
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=shrinkage / size, tol=1e-3, predictionCol="risk"
     )
     model = linear_model(regression, numbers, labels).fit(
         training.withColumn("label", F.col(outcome).cast("double"))
     )
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(scored).select(*scored.columns, risk.alias("risk"))
+    return model.transform(scored).select(*scored.columns, "risk")
 
 
 def risk_quality(scores: DataFrame, outcome: str) -> DataFrame:
-    """Return one row with the area under the ROC curve, the calibration and the Brier score.
-
-    The area is computed from a histogram of the risks, so the rows are never sorted.
-    """
-    happened = F.col(outcome)
-    histogram = scores.groupBy(F.round("risk", RISK_DECIMALS).alias("level")).agg(
-        F.count_if(happened).alias("positives"),
-        F.count_if(~happened).alias("negatives"),
-        F.sum("risk").alias("risk"),
-        F.sum((F.col("risk") - happened.cast("double")) ** 2).alias("squared_error"),
-    )
-    outranked = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    size = positives + negatives
-    return histogram.withColumn("wins", F.col("positives") * outranked).agg(
-        F.zeroifnull(size).alias("example_count"),
-        F.try_divide(F.sum("wins"), positives.cast("double") * negatives).alias("area_under_curve"),
-        (positives / size).alias("observed_rate"),
-        (F.sum("risk") / size).alias("mean_risk"),
-        (F.sum("squared_error") / size).alias("brier_score"),
+    """Return one row with the area under the ROC curve, the calibration and the Brier score."""
+    labeled = scores.withColumn("label", F.col(outcome).cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labeled)
+    return labeled.agg(
+        F.count("*").alias("example_count"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_curve"),
+        F.avg("label").alias("observed_rate"),
+        F.avg("risk").alias("mean_risk"),
+        F.avg((F.col("risk") - F.col("label")) ** 2).alias("brier_score"),
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +13,9 @@ from wardmill.staging.models import stage_patients
 
 DEMOGRAPHIC_LABELS = ("age_group", "sex", "raceth", "language_primary", "relationship_status")
 
+# Spark's normal equation solver takes 4,096 features; this leaves room for the numeric ones.
+MAX_LABELS = 4000
+
 
 def with_demographics(rows: DataFrame, patients: DataFrame, day: str) -> DataFrame:
     """Add ``DEMOGRAPHIC_LABELS`` as of ``day`` to rows that are one per patient and day at most.
@@ -73,16 +76,18 @@ def with_numbers(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def linear_model(
-    estimator: Estimator, numbers: Sequence[str], labels: Sequence[str], slots: int = 2048
-) -> Pipeline:
-    """Put an encoder in front of an estimator.
+def linear_model(estimator: Estimator, numbers: Sequence[str], labels: Sequence[str]) -> Pipeline:
+    """Put an encoder in front of an estimator that solves normal equations.
 
-    Labels are hashed into ``slots``, which needs no pass over the data and no vocabulary, and gives
-    a null or unseen label no effect to speak of.
+    Labels are hashed, so no vocabulary is collected and a null or unseen label has no effect. Then
+    features that hardly vary are dropped, which includes rare labels. That keeps the equations
+    solvable and within the solver's size, however many different labels there are.
     """
     hasher = FeatureHasher(
-        inputCols=list(labels), categoricalCols=list(labels), outputCol="hashed", numFeatures=slots
+        inputCols=list(labels), categoricalCols=list(labels), outputCol="hashed", numFeatures=2**13
+    )
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="encoded")
+    selector = VarianceThresholdSelector(
+        featuresCol="encoded", outputCol="features", varianceThreshold=len(labels) / MAX_LABELS
     )
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return Pipeline(stages=[hasher, assembler, estimator])
+    return Pipeline(stages=[hasher, assembler, selector, estimator])

@@ -1,15 +1,12 @@
 """Segments of patients who use care in similar ways."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.clinical.events import current_encounters, is_emergency, is_treatment
 from wardmill.functions.rules import all_set
-from wardmill.session import cached, materialize
+from wardmill.learning.clustering import fit_clusters
+from wardmill.session import materialize
 
 COUNTS = ("emergency_count", "inpatient_count", "treatment_count", "outpatient_count")
 
@@ -27,30 +24,8 @@ def use_counts(encounters: DataFrame) -> DataFrame:
     return current.groupBy("pat_id").agg(*[F.count_if(name).alias(name) for name in COUNTS])
 
 
-def use_segments(encounters: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Cluster patients by k-means on the logarithms of their counts. Segment 0 uses care least.
-
-    Very many patients have the same four counts, so the fit runs on the distinct combinations,
-    weighted by their patients. That is cheap enough to keep the best of several ``starts``.
-    """
+def use_segments(encounters: DataFrame, segments: int = 5) -> DataFrame:
+    """Cluster patients by k-means on the logarithms of their counts. Segment 0 uses care least."""
     patients = materialize(use_counts(encounters), "use_counts")
-    point = [F.log1p(name) for name in COUNTS]
-    combinations = (
-        patients.groupBy(*COUNTS)
-        .count()
-        .select(array_to_vector(F.array(*point)).alias("features"), "count")
-    )
-    with cached(combinations):
-        centers = [row.features for row in combinations.take(segments + 1)]
-        if len(centers) > segments:
-            k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
-            fits = [k_means.setSeed(seed).fit(combinations) for seed in range(starts)]
-            centers = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
-    ordered = sorted(([float(value) for value in center] for center in centers), key=sum)
-    return patients.withColumn("segment", _nearest(point, ordered))
-
-
-def _nearest(point: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
-    distances = [sum((x - c) ** 2 for x, c in zip(point, center)) for center in centers]
-    listed = F.array(*distances).cast("array<double>")
-    return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
+    point = F.array(*[F.log1p(name) for name in COUNTS])
+    return patients.withColumn("segment", fit_clusters(patients, point, F.lit(1), segments))

@@ -1,5 +1,7 @@
 """Linking the death index's candidate matches to registry patients, and checking the links."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,13 +80,7 @@ def linkage_outcomes(manifest: DataFrame, patients: DataFrame, id_registry: Data
 
 def activity_after_death(links: DataFrame, encounters: DataFrame) -> DataFrame:
     """Find patients who attended or were roomed on a day after their linked date of death."""
-    present = is_completed() | F.col("hosp_admsn_time").isNotNull()
-    contact_day = F.to_date("contact_date").alias("day")
-    days_seen = (
-        current_encounters(encounters, "pat_id", contact_day, where=present)
-        .groupBy("pat_id", "day")
-        .count()
-    )
+    days_seen = _presences(encounters).groupBy("pat_id", "day").count()
     return (
         days_seen.join(death_dates(links), "pat_id")
         .where(F.col("day") > F.col("death_date"))
@@ -112,3 +108,38 @@ def registry_overlap(manifest: DataFrame, patients: DataFrame, id_registry: Data
         .agg(F.count("*").alias("patient_count"), F.count_if("matched").alias("death_match_count"))
         .withColumn("death_match_share", F.col("death_match_count") / F.col("patient_count"))
     )
+
+
+def unknown_vital_status(
+    links: DataFrame,
+    patients: DataFrame,
+    id_registry: DataFrame,
+    encounters: DataFrame,
+    alive_after: date,
+) -> DataFrame:
+    """List the registry members to send to the next death index search, which is paid per record.
+
+    They have no usable date of death and were not seen after ``alive_after``. The search for each
+    needs to go back only to ``last_seen``, which is null for those who were never seen.
+    """
+    evidence = [
+        registry_entries(patients, id_registry),
+        death_dates(links),
+        _presences(encounters).select("pat_id", "day"),
+    ]
+    return (
+        union_all(evidence)
+        .where(F.col("pat_id").isNotNull())
+        .groupBy("pat_id")
+        .agg(*memberships(), F.max("day").alias("last_seen"), F.min("death_date").alias("died"))
+        .where(F.col("in_sud").isNotNull() & F.col("died").isNull())
+        .where(F.col("last_seen").isNull() | (F.col("last_seen") <= alive_after))
+        .drop("died")
+    )
+
+
+def _presences(encounters: DataFrame) -> DataFrame:
+    """The ``day`` of each encounter at which the patient attended or was roomed."""
+    present = is_completed() | F.col("hosp_admsn_time").isNotNull()
+    day = F.to_date("contact_date").alias("day")
+    return current_encounters(encounters, "pat_id", day, where=present)

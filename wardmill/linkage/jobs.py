@@ -1,8 +1,11 @@
 """Linkage jobs over a folder of upstream tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.linkage import crosswalk, deaths, identity
+from wardmill.settings import DEATH_INDEX_END
 from wardmill.sources.parquet import read_table, read_tables
 
 
@@ -30,3 +33,13 @@ def activity_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count patients and death matches in each combination of the three registries."""
     return deaths.registry_overlap(*read_tables(spark, data_dir, *deaths.LINKAGE_INPUTS))
+
+
+def death_index_search_list(
+    spark: SparkSession, data_dir: str, alive_after: date = DEATH_INDEX_END
+) -> DataFrame:
+    """List the registry members known neither to have died nor to be alive, for the next search."""
+    manifest, *registries = read_tables(spark, data_dir, *deaths.LINKAGE_INPUTS)
+    links = deaths.link_deaths(manifest, *registries)
+    encounters = read_table(spark, data_dir, "encounters")
+    return deaths.unknown_vital_status(links, *registries, encounters, alive_after)

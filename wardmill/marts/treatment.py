@@ -11,7 +11,6 @@ from wardmill.clinical.events import is_buprenorphine_order, is_emergency
 from wardmill.functions.rules import all_set
 from wardmill.functions.text import yes_no
 from wardmill.operators.groups import greatest_per_key, union_all
-from wardmill.operators.skew import lookup
 from wardmill.operators.timeline import fold_events
 from wardmill.staging.models import stage_encounters, stage_medication_orders, stage_patients
 
@@ -59,7 +58,7 @@ def treatment_appointments(
 
 
 def patient_profiles(staged_patients: DataFrame, bridge_enrollment: DataFrame) -> DataFrame:
-    """Return one row per patient with bridge contact and demographics; of several, the greatest."""
+    """Return each patient's ``profile``: bridge contact and demographics; of several, the greatest."""
     contacts = bridge_enrollment.withColumnsRenamed(BRIDGE_COLUMNS)
     parts = [
         contacts.select("pat_id", F.struct(*BRIDGE_COLUMNS.values()).alias("bridge")),
@@ -69,7 +68,7 @@ def patient_profiles(staged_patients: DataFrame, bridge_enrollment: DataFrame) -
         union_all(parts)
         .groupBy("pat_id")
         .agg(F.max("bridge").alias("bridge"), F.max("person").alias("person"))
-        .select("pat_id", "bridge.*", "person.*")
+        .select("pat_id", F.struct("bridge.*", "person.*").alias("profile"))
     )
 
 
@@ -135,16 +134,16 @@ def describe_appointments(
     latest order, then the latest time, then a status other than scheduled, then the greatest values.
     """
     latest = {"visit": F.max, "bup_previous_time": F.max}
+    times = ("appt_time", "event_time")
     states = fold_events(
-        appointments.distinct(), events, "pat_id", "appt_time", "event_time", latest
+        appointments.distinct(), events, "pat_id", *times, latest, constants=profiles
     )
     if not keep_unmatched:
         states = states.where(all_set(*latest))
-    visit_columns = ("emer_adm_date", *VISIT_DETAILS)
     winners = greatest_per_key(
-        states.withColumns({name: F.col("visit")[name] for name in visit_columns}),
+        states,
         ["pat_enc_csn_id"],
-        ["pat_id", *APPOINTMENT_COLUMNS, "bup_previous_time", *visit_columns],
+        ["pat_id", *APPOINTMENT_COLUMNS, "bup_previous_time", "visit", "profile"],
         by=[
             F.col("visit.emer_adm_date"),
             F.col("visit.pat_enc_csn_id"),
@@ -153,5 +152,10 @@ def describe_appointments(
             ~F.col("appt_status_nm").eqNullSafe(vocabulary.SCHEDULED),
         ],
     )
-    described = lookup(winners, profiles, "pat_id", spread_by=["pat_enc_csn_id"])
-    return described.withColumn("obot_appts_ed_seq", F.lit(1).cast("long"))
+    return winners.select(
+        *appointments.columns,
+        "bup_previous_time",
+        *[f"visit.{name}" for name in ("emer_adm_date", *VISIT_DETAILS)],
+        "profile.*",
+        F.lit(1).cast("long").alias("obot_appts_ed_seq"),
+    )

@@ -1,98 +1,102 @@
-"""Iterative graph algorithms on edge tables. Every round is saved in the shared folder."""
+"""Iterative graph algorithms on edge tables. Every pass is saved in the shared folder."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardmill.operators.groups import union_all
-from wardmill.operators.skew import lookup
+from wardmill.operators.skew import ROWS_PER_SHARD, lookup
 from wardmill.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """Label the nodes of an undirected graph, given as ``src`` and ``dst``, by their least node.
 
-    Returns ``node`` and ``component`` for every node that has an edge to another one. Rounds of
+    Returns ``node`` and ``component`` for every node that has an edge to another one. Passes of
     large-star and small-star steps (Kiveris and others, 2014) pull each component into a star
-    around its least node. A chain takes a logarithmic number of rounds, and the edges never grow.
+    around its least node. A chain takes a logarithmic number of passes, and the edges never grow.
     """
     downward = edges.select(
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("neighbor")
     ).where(F.col("node") != F.col("neighbor"))
     links = materialize(downward.distinct(), "components")
-    while not _are_stars(links):
-        links = materialize(_large_star(links), "components")
-        links = materialize(_small_star(links), "components")
-    centers = links.select(F.col("neighbor").alias("node"), "neighbor").distinct()
-    return links.union(centers).withColumnRenamed("neighbor", "component")
+    while True:
+        unsettled, max_degree = _progress(links)
+        if not unsettled:
+            centers = links.select(F.col("neighbor").alias("node"), "neighbor").distinct()
+            return links.union(centers).withColumnRenamed("neighbor", "component")
+        with_least = partial(_with_least, max_degree=max_degree, rows_per_shard=rows_per_shard)
+        links = _large_star(with_least(_both_ways(links)))
+        links = materialize(_small_star(with_least(links)).distinct(), "components")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("neighbor", "node"))
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min(F.least("node", "neighbor")).alias("least"))
-    return lookup(links, least, "node", spread_by=["neighbor"], how="inner")
+def _progress(links: DataFrame) -> Row:
+    """Count the nodes that have a lesser neighbor but are no leaves; give the greatest degree."""
+    degrees = (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("neighbor").alias("least"))
+    )
+    unsettled = (F.col("degree") > 1) & (F.col("least") < F.col("node"))
+    return degrees.agg(F.count_if(unsettled), F.max("degree")).first()
+
+
+def _with_least(links: DataFrame, max_degree: int, rows_per_shard: int) -> DataFrame:
+    """Add the least node of each node's neighborhood: by a window if none is large."""
+    least = F.min(F.least("node", "neighbor"))
+    if max_degree <= rows_per_shard:
+        return links.withColumn("least", least.over(Window.partitionBy("node")))
+    per_node = links.groupBy("node").agg(least.alias("least"))
+    return lookup(links.distinct(), per_node, "node", ["neighbor"], "inner", rows_per_shard)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(neighborhoods: DataFrame) -> DataFrame:
     """Point every node's greater neighbors at the least node of its neighborhood."""
-    upward = _with_least(_both_ways(links)).where(F.col("neighbor") > F.col("node"))
-    return upward.select("neighbor", "least").toDF("node", "neighbor").distinct()
+    upward = neighborhoods.where(F.col("neighbor") > F.col("node"))
+    return upward.select("neighbor", "least").toDF("node", "neighbor")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(neighborhoods: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbors at the least of them."""
     mover = F.when(F.col("neighbor") == F.col("least"), F.col("node")).otherwise(F.col("neighbor"))
-    return _with_least(links).select(mover, "least").toDF("node", "neighbor").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a lesser one has no other edge."""
-    degrees = (
-        _both_ways(links)
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("neighbor").alias("least"))
-    )
-    return degrees.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
+    return neighborhoods.select(mover, "least").toDF("node", "neighbor")
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_round: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 8
 ) -> DataFrame:
     """Return ``node`` and ``score`` for a graph given as distinct ``src``, ``dst``, ``weight``.
 
-    Rounds go on until one moves the scores by less than ``tolerance`` in total. Random jumps and
+    Passes go on until a step moves the scores by less than ``tolerance`` in total. Random jumps and
     the scores of dead ends flow through one extra node, so a step is one join and one aggregate,
     with no global sum between steps. The extra node is left out at the end; scores add up to 1.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     moves = materialize(_moves(edges, damping), "page_rank")
-    scores = moves.where(F.col("src").isNull()).select("dst", "share").toDF("node", "score")
+    is_real = F.col("node").isNotNull()
+    # All score starts in the extra node. Steps are linear, so the change that the first one makes
+    # can be passed along like the scores, and is then always the change of the latest step.
+    scores = (
+        moves.where(F.col("src").isNull())
+        .select(F.col("dst").alias("node"), F.col("share").alias("score"))
+        .withColumn("change", F.col("score") - F.when(is_real, 0).otherwise(1))
+    )
+    passed = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("score", "change")]
     while True:
-        before = scores
-        for _ in range(steps_per_round):
-            scores = (
-                scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
+        for _ in range(steps_per_pass):
+            sent = scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
+            scores = sent.groupBy(F.col("dst").alias("node")).agg(*passed)
         scores = materialize(scores, "page_rank")
-        moved, total = (
-            union_all([scores, before.withColumnRenamed("score", "before")])
-            .fillna(0, ["score", "before"])
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
-            .agg(
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
-            )
-            .first()
-        )
-        if moved is None or moved < tolerance:
-            real = scores.where(F.col("node").isNotNull())
-            return real.withColumn("score", F.col("score") / F.lit(total))
+        real_score = F.when(is_real, F.col("score"))
+        moved, total = scores.agg(F.sum(F.abs("change")), F.sum(real_score)).first()
+        if total is None or moved < tolerance:
+            return scores.where(is_real).select("node", (real_score / F.lit(total)).alias("score"))
 
 
 def _moves(edges: DataFrame, damping: float) -> DataFrame:

@@ -18,23 +18,35 @@ def count_with_subtotals(
     """Count rows for every subset of the dimensions, or only for their prefixes if ``nested``.
 
     The result has ``subtotal_id`` (one bit per dimension that is summed over, the last dimension
-    lowest), the dimensions, ``row_count``, ``distinct_count`` (of the column ``distinct``) and one
+    lowest), the dimensions, ``distinct_count`` (of the column ``distinct``), ``row_count`` and one
     count for each condition in ``counts``. The grand total is there even without rows.
 
-    Rows are reduced to one per cell and distinct value before the subtotals multiply them.
+    ``DataFrame.cube`` would shuffle every row once per subset to count distinct values. Here rows
+    are reduced to one per cell and value, and a value's cells are brought together before they are
+    multiplied, so the copies never leave their task.
     """
+    size = len(dimensions)
+    subtotals = [2**summed - 1 for summed in range(size + 1)] if nested else list(range(2**size))
     conditions = {"row_count": F.lit(True), **(counts or {})}
-    cells = rows.groupBy(*dimensions, distinct).agg(
-        *[F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in conditions]
+    blanked = {
+        name: F.when(F.getbit("subtotal_id", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    per_value = (
+        rows.groupBy(distinct, *dimensions)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+        .repartition(distinct)
+        .withColumn("subtotal_id", F.explode(F.lit(subtotals)))
+        .withColumns(blanked)
+        .groupBy(distinct, "subtotal_id", *dimensions)
+        .agg(*sums)
     )
-    # Spark's cube of nothing is nothing. A row that counts zero keeps the grand total alive.
-    zero = rows.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(0).cast("long").alias(name) for name in conditions]
+    grand_total = rows.sparkSession.range(1, numPartitions=1).select(
+        F.lit(subtotals[-1]).alias("subtotal_id")
+    )
+    return (
+        union_all([per_value, grand_total])
+        .groupBy("subtotal_id", *dimensions)
+        .agg(F.count(distinct).alias("distinct_count"), *sums)
     )
-    padded = union_all([cells, zero])
-    grouped = padded.rollup(*dimensions) if nested else padded.cube(*dimensions)
-    return grouped.agg(
-        F.grouping_id().cast("int").alias("subtotal_id"),
-        F.count_distinct(distinct).alias("distinct_count"),
-        *[F.sum(name).alias(name) for name in conditions],
-    ).where((F.col("row_count") > 0) | (F.col("subtotal_id") == 2 ** len(dimensions) - 1))

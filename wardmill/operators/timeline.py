@@ -21,6 +21,10 @@ from wardmill.operators.groups import union_all
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
+# Rows without a time are dealt into this many sections, numbered below every day.
+_UNTIMED_SECTIONS = 4096
+_BEFORE_ALL_DAYS = -(2**32)
+
 
 def fold_preceding(
     rows: DataFrame,
@@ -28,39 +32,33 @@ def fold_preceding(
     section: Column,
     order: Sequence[Column],
     folds: Mapping[str, Fold],
-    descending: bool = False,
     keep: Column | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column in ``folds`` by its aggregate over the preceding rows of the same key.
 
-    A key's rows are ordered by ``section`` (``descending`` if asked) and within a section by
-    ``order``. A key's first row gets null. Only rows for which ``keep`` holds are returned, but all
-    rows are aggregated.
+    A key's rows are ordered by ``section``, which is never null, and within a section by ``order``.
+    Only rows for which ``keep`` holds are returned, but all are aggregated. Aggregates start as
+    null, or from the values that ``initial`` holds for the key.
     """
     marked = rows.withColumns({"_section": section, "_keep": F.lit(True) if keep is None else keep})
-    earlier_sections = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc_nulls_first("_section") if descending else F.asc_nulls_first("_section"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_sections = preceding.partitionBy(*keys).orderBy(F.asc_nulls_first("_section"))
     inherited = (
-        marked.groupBy(*keys, "_section")
+        (marked if initial is None else union_all([marked, initial]))
+        .groupBy(*keys, "_section")
         .agg(F.max("_keep").alias("_keep"), *[fold(c).alias(c) for c, fold in folds.items()])
         .withColumns({c: fold(c).over(earlier_sections) for c, fold in folds.items()})
         .where("_keep")
         .drop("_keep")
     )
     # The inherited row is the only one without a _keep, which sorts it to the front.
-    earlier_rows = (
-        Window.partitionBy(*keys, "_section")
-        .orderBy(F.col("_keep").isNotNull(), *order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_rows = preceding.partitionBy(*keys, "_section").orderBy(all_set("_keep"), *order)
     return (
         union_all([marked, inherited])
         .withColumns({c: fold(c).over(earlier_rows) for c, fold in folds.items()})
         .where("_keep")
-        .select(*rows.columns)
+        .drop("_section", "_keep")
     )
 
 
@@ -73,11 +71,15 @@ def fold_events(
     folds: Mapping[str, Fold],
     forward: bool = False,
     inclusive: bool = False,
+    constants: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the aggregates of its key's earlier events, or later ones if ``forward``.
 
     ``folds`` maps columns of ``events`` to aggregates. An event at the row's own time counts only
-    if ``inclusive``. A null key or time matches nothing, and a row without events gets nulls.
+    if ``inclusive``. A null key or time matches no event, and a row without events gets nulls.
+
+    ``constants`` has one row per key. Its other columns are added to all rows of that key, as by a
+    left join, but they travel with the daily summaries and so cost the rows no further shuffle.
     """
     instants = (
         events.where(all_set(key, event_time))
@@ -87,21 +89,17 @@ def fold_events(
     timeline = union_all(
         [rows.withColumn("_is_row", F.lit(True)), instants.withColumn("_is_row", F.lit(False))]
     )
+    untimed = _BEFORE_ALL_DAYS - F.pmod(F.xxhash64(*rows.columns), F.lit(_UNTIMED_SECTIONS))
+    section = F.coalesce(_day_number(row_time) * (-1 if forward else 1), untimed)
     order = [
         F.desc(row_time) if forward else F.asc(row_time),
         F.asc("_is_row") if inclusive else F.desc("_is_row"),
     ]
-    # Rows without a time share no day, so they are kept apart instead of forming one large group.
-    apart = F.when(F.col(row_time).isNull(), F.xxhash64(*rows.columns))
-    return fold_preceding(
-        timeline.withColumn("_apart", apart),
-        [key, "_apart"],
-        F.to_date(row_time),
-        order,
-        folds,
-        descending=forward,
-        keep=F.col("_is_row"),
-    ).select(*rows.columns, *folds)
+    if constants is not None:
+        constants = constants.where(all_set(key))
+        folds = {**folds, **{column: F.max for column in constants.columns if column != key}}
+    folded = fold_preceding(timeline, [key], section, order, folds, F.col("_is_row"), constants)
+    return folded.select(*rows.columns, *folds)
 
 
 def asof_join(
@@ -136,7 +134,11 @@ def with_previous(
     return fold_preceding(
         rows.withColumn("previous", F.struct(*order, *columns)),
         keys,
-        F.to_date(order[0]),
+        _day_number(order[0]),
         [F.asc(column) for column in order],
         {"previous": F.max},
     )
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.to_date(time))

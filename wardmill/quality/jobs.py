@@ -8,7 +8,7 @@ from wardmill.clinical.vocabulary import ENCOUNTER_RULES, PATIENT_RULES
 from wardmill.ingest import tables as raw
 from wardmill.linkage.deaths import LINKAGE_INPUTS, link_deaths
 from wardmill.operators.groups import union_all
-from wardmill.quality import audits, data_tests, profile, time_faults
+from wardmill.quality import audits, data_tests, deliveries, profile, time_faults
 from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
@@ -86,6 +86,27 @@ def rule_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon after the event the rows of each dated table were delivered."""
+    return union_all(
+        deliveries.delivery_lags(read_table(spark, data_dir, table.name), table)
+        for table in raw.tables_of(raw.SUBSTANCE_USE_REGISTRY)
+        if table.dated_by
+    )
+
+
+def encounter_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns the later states of an encounter fill, clear or change."""
+    return deliveries.encounter_corrections(read_table(spark, data_dir, "encounters"))
+
+
+def patient_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List diagnoses, orders and scores that name another patient than their encounter does."""
+    tables = _registry(spark, data_dir)
+    details = {name: tables[name] for name in ("diagnoses", "medications", "flowsheets")}
+    return deliveries.patient_mismatches(tables["encounters"], details)
+
+
 def _registry(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = [table.name for table in raw.tables_of(raw.SUBSTANCE_USE_REGISTRY)]
     return {name: read_table(spark, data_dir, name) for name in names}

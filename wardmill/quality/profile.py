@@ -2,30 +2,39 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wardmill.functions.clock import calendar_year
+from wardmill.operators.groups import union_all
+from wardmill.sources.schemas import TEXT
 
 
 def column_profile(rows: DataFrame, dated_by: str) -> DataFrame:
     """Count the nulls, blanks and distinct values of every column in each year of ``dated_by``.
 
-    The table is read once. Its cells are counted by year, column and value, so repeated values
-    collapse before the shuffle and a column of unique ids spreads over all tasks.
+    Cells are counted by year, column and value, so repeated values collapse before the shuffle and
+    a column of unique ids spreads over all tasks. Columns of one type share a scan and an aggregate,
+    which spares converting any value.
     """
-    cells = rows.select(
-        calendar_year(dated_by).alias("_year"),
-        *[F.col(column).cast("string") for column in rows.columns],
-    ).unpivot("_year", rows.columns, "column_name", "value")
+    kinds = dict.fromkeys(field.dataType for field in rows.schema)
+    profile = union_all(_profile_of_type(rows, dated_by, kind) for kind in kinds)
+    return profile.withColumn("null_share", F.col("null_count") / F.col("row_count"))
+
+
+def _profile_of_type(rows: DataFrame, dated_by: str, kind: DataType) -> DataFrame:
+    columns = [field.name for field in rows.schema if field.dataType == kind]
     value, count = F.col("value"), F.col("count")
+    is_blank = F.trim(value) == "" if kind == TEXT else F.lit(False)
     return (
-        cells.groupBy("_year", "column_name", "value")
+        rows.withColumn("_year", calendar_year(dated_by))
+        .unpivot("_year", columns, "column_name", "value")
+        .groupBy("_year", "column_name", "value")
         .count()
         .groupBy(F.col("_year").alias("year"), "column_name")
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.trim(value) == "", count).otherwise(0)).alias("blank_count"),
+            F.sum(F.when(is_blank, count).otherwise(0)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
         )
-        .withColumn("null_share", F.col("null_count") / F.col("row_count"))
     )

@@ -1,6 +1,6 @@
 """Waiting, staying and leaving. Each encounter counts once, in its latest state."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardmill.clinical.events import current_encounters, is_stay
 from wardmill.functions import clock
 from wardmill.functions.rules import all_set
+from wardmill.operators.intervals import number_runs
 
 
 def length_of_stay_summary(encounters: DataFrame) -> DataFrame:
@@ -106,3 +107,34 @@ def daily_census(encounters: DataFrame, run_date: date) -> DataFrame:
         *[F.when(moved, F.col(c)).otherwise(0).alias(c) for c in ("admissions", "discharges")],
         "census",
     )
+
+
+def readmissions(encounters: DataFrame, run_date: date, within_days: int = 30) -> DataFrame:
+    """Give by year of discharge the share of hospitalizations that another soon followed.
+
+    Inpatient stays that overlap or share a day are transfers and form one hospitalization. Those
+    whose ``within_days`` have not passed by ``run_date`` are left out.
+    """
+    stays = current_encounters(
+        encounters,
+        "pat_id",
+        F.to_date("inp_adm_date").alias("admitted"),
+        F.to_date("hosp_disch_time").alias("discharged"),
+        where=all_set("pat_id") & (F.col("hosp_disch_time") >= F.col("inp_adm_date")),
+    )
+    last_discharge = F.max("discharged").alias("discharged")
+    by_day = stays.groupBy("pat_id", "admitted").agg(last_discharge)
+    next_admission = F.lead("admitted").over(Window.partitionBy("pat_id").orderBy("run_no"))
+    return (
+        number_runs(by_day, ["pat_id"], "admitted", "discharged", split_at=1)
+        .groupBy("pat_id", "run_no")
+        .agg(F.min("admitted").alias("admitted"), last_discharge)
+        .withColumn("readmitted", F.datediff(next_admission, "discharged") <= within_days)
+        .where(F.col("discharged") <= run_date - timedelta(days=within_days))
+        .groupBy(clock.calendar_year("discharged").alias("year"))
+        .agg(
+            F.count("*").alias("hospitalization_count"),
+            F.count_if("readmitted").alias("readmitted_count"),
+        )
+        .withColumn("readmission_rate", F.col("readmitted_count") / F.col("hospitalization_count"))
+    )

@@ -53,6 +53,13 @@ def hospital_daily_census(
     return hospital_flow.daily_census(read_table(spark, data_dir, "encounters"), run_date)
 
 
+def inpatient_readmissions(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Give the 30-day readmission rate by year, counting transfers as one hospitalization."""
+    return hospital_flow.readmissions(read_table(spark, data_dir, "encounters"), run_date)
+
+
 def specialty_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters, patients and providers by the provider's specialty and role."""
     return providers.specialty_caseload(*read_tables(spark, data_dir, "encounters", "providers"))

@@ -10,15 +10,27 @@ from threading import Event
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Otherwise every column expression costs extra calls into the JVM to note where it was written.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These let the steps of an iteration and the restarts of a stream reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. Under ``spark-submit``, leave ``master`` to the launcher."""
-    builder = SparkSession.builder.appName("wardmill").config("spark.ui.enabled", "false")
+    """Start or fetch a session. Under ``spark-submit``, leave ``master`` to the launcher.
+
+    Every job also runs in any other session; these settings only save overhead.
+    """
+    builder = SparkSession.builder.appName("wardmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,23 +78,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> None:
-    """Call ``action`` on the items from several threads, so that small jobs share the cluster.
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:
+    """Map ``action`` over the items from several threads, so that small jobs share the cluster.
 
     After a failure no further item is begun. Those under way finish, and the failure is raised.
     """
     failed = Event()
 
-    def attempt(item) -> None:
-        if failed.is_set():
-            return
+    def attempt(item):
         try:
-            action(item)
+            return None if failed.is_set() else action(item)
         except BaseException:
             failed.set()
             raise
 
     with ThreadPoolExecutor(at_once) as pool:
         attempts = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
-    for outcome in attempts:
-        outcome.result()
+    return [outcome.result() for outcome in attempts]

@@ -28,43 +28,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     many cells as the header) or a ``bad_integer`` (also a missing encounter id). It then keeps its
     text and has null cells. Quotes have no meaning, and nothing is trimmed.
     """
-    content = F.regexp_replace("line_text", r"\r\z", "")
-    cells = F.split(content, "\t")
-    places = F.array(*[F.array_position("names", name.upper()) for name in VISIT.names])
+    text = F.col("line_text")
+    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    split = lines.withColumn("cells", F.split(content, "\t"))
+    places = F.array(*[F.array_position("cells", name.upper()) for name in VISIT.names])
     headers = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", cells.alias("names"))
-        .select("file_name", F.size("names").alias("width"), places.alias("places"))
+        split.where(F.col("line_no") == 1)
+        .select("file_name", F.size("cells").alias("width"), places.alias("places"))
         .where(F.array_min("places") > 0)
     )
-    body = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
-    texts = (
-        lookup(body, headers, "file_name", spread_by=["line_no"])
-        .withColumn("cells", cells)
-        .withColumns(
-            {
-                name: null_if_missing(F.get("cells", F.col("places")[index].cast("int") - 1))
-                for index, name in enumerate(VISIT.names)
-            }
-        )
+    body = split.where((F.col("line_no") > 1) & ~text.isin("", "\r"))
+    picked = F.transform(
+        "places", lambda place: null_if_missing(F.get("cells", place.cast("int") - 1))
     )
+    cell = {name: F.col("picked")[index] for index, name in enumerate(VISIT.names)}
     malformed = [
-        ~matches_whole(F.col(field.name), "-?[0-9]{1,18}")
+        ~matches_whole(cell[field.name], "-?[0-9]{1,18}")
         for field in VISIT
         if field.dataType == INTEGER
     ]
     reason = (
         F.when(F.col("width").isNull(), "bad_header")
         .when(F.size("cells") != F.col("width"), "bad_width")
-        .when(any_of([F.col("pat_enc_csn_id").isNull(), *malformed]), "bad_integer")
+        .when(any_of([cell["pat_enc_csn_id"].isNull(), *malformed]), "bad_integer")
     )
     accepted = F.col("reject_reason").isNull()
-    return texts.withColumn("reject_reason", reason).select(
-        "file_name",
-        "line_no",
-        *[F.when(accepted, F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in VISIT],
-        "reject_reason",
-        F.when(~accepted, F.col("line_text")).alias("line_text"),
+    return (
+        lookup(body, headers, "file_name", spread_by=["line_no"])
+        .withColumn("picked", picked)
+        .withColumn("reject_reason", reason)
+        .select(
+            "file_name",
+            "line_no",
+            *[F.when(accepted, cell[f.name].try_cast(f.dataType)).alias(f.name) for f in VISIT],
+            "reject_reason",
+            F.when(~accepted, text).alias("line_text"),
+        )
     )
 
 

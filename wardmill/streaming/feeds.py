@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardmill.session import temporary_settings
 from wardmill.sources.schemas import SCHEMAS
 
 _STATE_SETTINGS = {
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,12 +38,14 @@ class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint in ``output_dir`` and resumes from there.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without, it works
-    through what has arrived and ends, which suits a scheduler.
+    through what has arrived and ends, which suits a scheduler. ``partitions`` overrides the
+    session's number of shuffle partitions, which the first start fixes for the job's state.
     """
 
     spark: SparkSession
     output_dir: str
     interval: str | None = None
+    partitions: int | None = None
 
     # The upstream tables whose streams ``start`` takes, in order.
     feeds = ()
@@ -57,12 +61,10 @@ class StreamingJob(ABC):
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        conf = self.spark.conf
+        settings = {name: conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts, so they are needed only until then.
-        missing = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in missing:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in missing:
-                self.spark.conf.unset(name)

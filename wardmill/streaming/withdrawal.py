@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from wardmill.clinical.events import highest_per_instant, withdrawal_scores
+from wardmill.clinical.events import charted_scores, highest_per_instant
 from wardmill.functions.clock import calendar_year, seconds_since_epoch
 from wardmill.operators.intervals import number_runs
 from wardmill.session import cached
@@ -60,7 +60,7 @@ class WithdrawalSessions(StreamingJob):
     feeds = ("flowsheets",)
 
     def start(self, flowsheets: DataFrame) -> StreamingQuery:
-        scores = withdrawal_scores(flowsheets, "pat_id")
+        scores = charted_scores(flowsheets, "pat_id")
         return self._launch(scores.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
@@ -137,7 +137,7 @@ class WithdrawalAlerts(StreamingJob):
     feeds = ("flowsheets",)
 
     def start(self, flowsheets: DataFrame) -> StreamingQuery:
-        scores = withdrawal_scores(flowsheets, "pat_enc_csn_id")
+        scores = charted_scores(flowsheets, "pat_enc_csn_id")
         return self._launch(scores.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
