@@ -94,7 +94,7 @@ def file_stamps(folder: Path | str) -> dict[str, int]:
 
 
 def stop_during_merge():
-    """Make merges fail at the worst moment: the old folders are emptied, the new not yet written."""
+    """Make merges fail at the worst moment: the folders are emptied and not yet refilled."""
 
     def empty_and_fail(rows: DataFrame, *target) -> None:
         replace_partitions(rows.limit(0), *target)

@@ -47,7 +47,7 @@ def test_rolling_patients_are_close_to_the_exact_counts(spark, data_dir):
             (
                 SELECT count(DISTINCT pat_id) FROM seen
                 WHERE department_specialty IS NOT DISTINCT FROM s.department_specialty
-                    AND contact_month BETWEEN s.contact_month - INTERVAL 11 MONTH AND s.contact_month
+                    AND date_diff('month', contact_month, s.contact_month) BETWEEN 0 AND 11
             ) AS year_estimate
         FROM seen AS s GROUP BY department_specialty, contact_month
     """
@@ -95,7 +95,8 @@ def test_provider_ranks_do_not_move_under_another_step(spark, data_dir):
         received[dst] += weight
     for src, dst, weight in edges:
         passed[dst] += scores[src] * weight / given[src]
-    assert [row[:3] for row in ranked] == [(p, received[p], given[p]) for p in sorted(given | received)]
+    providers = sorted(given | received)
+    assert [row[:3] for row in ranked] == [(p, received[p], given[p]) for p in providers]
     spread = 0.15 + 0.85 * sum(score for provider, score in scores.items() if not given[provider])
     stepped = {provider: spread / len(scores) + 0.85 * passed[provider] for provider in scores}
     assert scores == pytest.approx(stepped, rel=1e-8)

@@ -19,7 +19,7 @@ def evaluate(spark, expression, **columns):
     [
         ("2020-12-31 23:59:50", "2021-01-01 00:00:10", [1, 1, 1, 0]),
         ("2021-01-01 00:00:10", "2020-12-31 23:59:50", [-1, -1, -1, -1]),
-        # In the session's zone, 02:30 does not exist on this day and 01:30 occurs twice on the next.
+        # In the session's zone, the clocks change on these two days.
         ("2021-03-14 01:30:00", "2021-03-14 02:30:00", [60, 1, 0, 60]),
         ("2021-11-07 00:30:00", "2021-11-07 02:30:00", [120, 2, 0, 120]),
         ("2021-01-01 10:00:00.000001", "2021-01-01 10:01:00", [1, 0, 0, 0]),

@@ -29,7 +29,7 @@ def landed_years(zone: LandingZone) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("source", "table"), [("payroll", None), (REGISTRY, "providers")])
-def test_unknown_names_are_refused_before_anything_is_written(spark, empty, tmp_path, source, table):
+def test_unknown_names_are_refused_before_any_write(spark, empty, tmp_path, source, table):
     zone = LandingZone(spark, str(tmp_path))
     with pytest.raises(ValueError, match="Unknown"):
         zone.ingest(ParquetFolder(empty), source, table, run_date=RUN_DATE)
@@ -101,7 +101,7 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, awkward,
         (GLOBAL_REGISTRY, "clinic_denominators", "clinic_denominators"),
     ],
 )
-def test_derived_tables_equal_their_definitions(spark, data_dir, tmp_path, source, table, definition):
+def test_derived_tables_equal_their_sql(spark, data_dir, tmp_path, source, table, definition):
     zone = LandingZone(spark, str(tmp_path))
     zone.ingest(ParquetFolder(data_dir), source, table, run_date=RUN_DATE)
     assert_same(zone.read(source, table), run_sql(data_dir, definition_sql(definition)))

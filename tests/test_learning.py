@@ -167,14 +167,19 @@ def test_weighting_recovers_a_planted_effect_that_the_crude_comparison_misses(sp
 
 def test_topics_separate_planted_themes_and_show_the_uncoded_one(spark):
     chance = random.Random(9)
-    themes = {"FALL": "ladder slipped ribs bruise wrist", None: "rent eviction shelter voucher café"}
+    # The notes are made up for this test.
+    themes = {
+        "FALL": "ladder slipped ribs bruise wrist",
+        None: "rent eviction shelter voucher café",
+    }
     notes = [
         dict(rsn_for_visit_list=code, other_rsn_list="pt " + " ".join(chance.sample(t.split(), 3)))
         for code, t in list(themes.items()) * 60
     ]
     long_note = dict(rsn_for_visit_list="FALL", other_rsn_list="and " * 5000 + "ladder ribs")
     rows = [*notes, long_note, dict(other_rsn_list="???"), {}]
-    encounters = frame(spark, "encounters", *[r | dict(pat_enc_csn_id=n) for n, r in enumerate(rows)])
+    rows = [row | dict(pat_enc_csn_id=number) for number, row in enumerate(rows)]
+    encounters = frame(spark, "encounters", *rows)
     found = visit_reason_topics(encounters, topics=2, terms_shown=5).collect()
     summary = {
         frozenset((row.top_terms or "").split(", ")): (row.encounter_count, row.uncoded_share)
@@ -189,7 +194,8 @@ def test_topics_separate_planted_themes_and_show_the_uncoded_one(spark):
 
 def test_every_note_is_counted_under_one_topic(spark, data_dir):
     ((notes,),) = rows_of(run_sql(data_dir, f"SELECT count(other_rsn_list) FROM ({CURRENT})"))
-    assert sum(row.encounter_count for row in jobs.visit_reason_topics(spark, data_dir).collect()) == notes
+    topics = jobs.visit_reason_topics(spark, data_dir).collect()
+    assert sum(row.encounter_count for row in topics) == notes
 
 
 def test_effects_lie_within_their_intervals(spark, data_dir):

@@ -43,7 +43,8 @@ def test_asof_joins_and_running_sums_equal_a_search(spark, forward, inclusive, r
     events = table_of(spark, "key string, time timestamp_ntz, value long", happenings)
     nearest, sums = [], []
     for key, at, number in probes:
-        found = [(t, v) for k, t, v in happenings if key and k == key and t and at and reaches(t, at)]
+        timed = [(time, value) for k, time, value in happenings if key and k == key and time]
+        found = [(time, value) for time, value in timed if at and reaches(time, at)]
         nearest.append((number, (min if forward else max)(found)[1] if found else None))
         sums.append((number, sum(value for _, value in found) if found else None))
 

@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
 from wardmill.ingest import tables
@@ -111,12 +112,15 @@ def test_year_ranges_and_measures_reach_the_parquet_scan(spark, sample, capsys):
 @pytest.fixture(scope="module")
 def database(spark, awkward):
     """Derby in the memory of the session's JVM, which needs no server."""
-    system = spark.sparkContext._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    java = spark.sparkContext._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    zone = F.lit(java.util.TimeZone.getDefault().getID())
     url = "jdbc:derby:memory:upstream"
     names = {table: f"src_{table}" for table in ("flowsheets", "medications", "diagnoses")}
     for table, name in names.items():
         rows = read_table(spark, awkward, table)
+        times = [field.name for field in rows.schema if field.dataType == TIME]
+        rows = rows.withColumns({t: F.convert_timezone(zone, F.lit("UTC"), t) for t in times})
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
     return Database(url, table_names=names, slices_per_year=3, slices_per_table=5)
 

@@ -50,7 +50,7 @@ class Deployment:
 
 
 @pytest.mark.parametrize("job_type", DEFINITIONS)
-def test_shuffled_batches_and_a_restart_do_not_change_the_result(spark, awkward, tmp_path, job_type):
+def test_shuffled_batches_and_restarts_change_nothing(spark, awkward, tmp_path, job_type):
     deployment = Deployment(spark, job_type, tmp_path)
     tables = {t: pq.read_table(f"{awkward}/{t}.parquet").to_pylist() for t in job_type.feeds}
     for table, rows in tables.items():

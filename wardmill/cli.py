@@ -132,7 +132,9 @@ def _upstream(options: argparse.Namespace) -> Upstream:
     if options.data_dir:
         tables = ParquetFolder(options.data_dir)
     else:
-        tables = Database.from_environment(table_names=dict(options.database_table))
+        tables = Database.from_environment(
+            table_names=dict(options.database_table), slices_per_year=options.slices_per_year
+        )
     return WithTextFiles(tables, dict(options.text_file))
 
 
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     landing.add_argument("--data-dir", help="read Parquet tables instead of WARDMILL_JDBC_URL")
     landing.add_argument("--backfill", action="store_true", help="land every year")
+    landing.add_argument("--slices-per-year", type=int, default=1, help="database queries per year")
     for flag, value, purpose in (
         ("--text-file", "TABLE=PATH", "read a table from a tab-separated file"),
         ("--database-table", "TABLE=NAME", "the database's name for a table"),

@@ -2,7 +2,8 @@
 -- relaxed, which ignores case and surrounding spaces.
 -- uses: label_rules
 WITH combinations AS (
-    SELECT DISTINCT ['ethnic_group_nm', 'patient_race', 'language_nm', 'marital_status_nm'] AS names,
+    SELECT DISTINCT
+        ['ethnic_group_nm', 'patient_race', 'language_nm', 'marital_status_nm'] AS names,
         [ethnic_group_nm, patient_race, language_nm, marital_status_nm] AS inputs
     FROM patients
     UNION ALL
@@ -18,7 +19,8 @@ tried AS (
 SELECT inputs, rule_set,
     ifnull(arg_min(label, rank) FILTER (regexp_full_match(input, pattern, 's')), fallback)
         AS strict_label,
-    ifnull(arg_min(label, rank) FILTER (regexp_full_match(trim(input, ' '), pattern, 'si')), fallback)
-        AS relaxed_label
+    ifnull(
+        arg_min(label, rank) FILTER (regexp_full_match(trim(input, ' '), pattern, 'si')), fallback
+    ) AS relaxed_label
 FROM tried
 GROUP BY inputs, rule_set, fallback

@@ -87,7 +87,7 @@ def withdrawal_score_course(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when and why each patient qualified for the registry, and who is listed without cause."""
+    """Find when and why each patient qualified, and who is listed without cause."""
     return population.registry_entry_dates(
         read_table(spark, data_dir, "patients"),
         _staged_diagnoses(spark, data_dir),

@@ -77,7 +77,7 @@ def survival_after_opioid_diagnosis(
 
 
 def _follow(starts: DataFrame, deaths: DataFrame, study_end: date) -> DataFrame:
-    """Add the ``end`` of follow-up and whether the patient ``died``; drop what ends before it starts."""
+    """Add the ``end`` of follow-up and whether the patient ``died``; drop negative spans."""
     return (
         starts.join(deaths, "pat_id", "left")
         .withColumn("end", F.least("death_date", F.lit(study_end)))

@@ -24,7 +24,8 @@ retained AS (
     SELECT m.*, min(order_inst)::DATE AS retained_on
     FROM medicated AS m
     LEFT JOIN buprenorphine_orders AS o
-        ON o.pat_id = m.pat_id AND order_inst::DATE BETWEEN medicated_on + 180 AND medicated_on + 270
+        ON o.pat_id = m.pat_id
+        AND order_inst::DATE BETWEEN medicated_on + 180 AND medicated_on + 270
     GROUP BY ALL
 )
 SELECT year(diagnosed_on) AS diagnosis_year, count(*) AS diagnosed, count(booked_on) AS booked,

@@ -35,7 +35,8 @@ def weekly_surges(
         weeks.withColumn("lag", F.explode(F.lit([0, *range(2, baseline_weeks + 2)])))
         .groupBy(F.date_add("week", lag * 7).alias("week_start"))
         .agg(overdoses.alias("overdose_count"), mean.alias("baseline_mean"), excess.alias("excess"))
-        .where((F.col("overdose_count") > 0) & (F.col("week_start") <= run_date - timedelta(days=6)))
+        .where(F.col("overdose_count") > 0)
+        .where(F.col("week_start") <= run_date - timedelta(days=6))
         .withColumn("is_surge", F.col("excess") >= threshold)
     )
 

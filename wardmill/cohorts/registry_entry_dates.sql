@@ -8,7 +8,9 @@ WITH evidence AS (
     SELECT pat_id, order_inst::DATE, 3, 'naloxone'
     FROM staged_medication_orders
     WHERE atc_code = 'V03AB15'
-        AND pat_enc_csn_id IN (SELECT pat_enc_csn_id FROM encounters WHERE emer_adm_date IS NOT NULL)
+        AND pat_enc_csn_id IN (
+            SELECT pat_enc_csn_id FROM encounters WHERE emer_adm_date IS NOT NULL
+        )
 )
 SELECT pat_id, day AS entry_date, reason AS entry_reason, ifnull(listed, false) AS is_listed
 FROM (SELECT DISTINCT ON (pat_id) * FROM evidence WHERE day IS NOT NULL ORDER BY day, rank)

@@ -39,7 +39,7 @@ def encounter_upsert(
 def bridge_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the enrollment history of the earlier copies of the bridge list; merge in the newest."""
+    """Store the history of the earlier copies of the bridge list, and merge in the newest."""
     snapshots = read_table(spark, data_dir, "bridge_snapshots")
     table = bridge.history_table(spark, output_folder(spark, output_dir, "bridge_history"))
     dates = bridge.copy_dates(snapshots)

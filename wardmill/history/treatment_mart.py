@@ -68,7 +68,8 @@ def update_mart(table: StoredTable, inputs: MartInputs, delivered_after: date) -
     )
     changes = materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))), "mart_changes")
     is_update = F.col("old").isNotNull()
-    table.merge(remove=changes.where(is_update).select(_ID, "old.year"), add=changes.select("new.*"))
+    replaced = changes.where(is_update).select(_ID, "old.year")
+    table.merge(remove=replaced, add=changes.select("new.*"))
     return changes.select(
         _ID,
         F.when(is_update, "update").otherwise("insert").alias("change_type"),

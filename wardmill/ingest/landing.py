@@ -87,7 +87,7 @@ class LandingZone:
         return read_stored(self.spark, self.path(source, table), raw.schema)
 
     def inventory(self) -> DataFrame:
-        """Count the rows and patients of the landed registry by table and year, with their stamp."""
+        """Count the landed registry's rows and patients by table and year, with their stamp."""
         landed = union_all(
             self.read(SUBSTANCE_USE_REGISTRY, raw.name).select(
                 F.lit(raw.name).alias("table_name"),

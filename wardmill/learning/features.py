@@ -32,9 +32,9 @@ def with_demographics(rows: DataFrame, patients: DataFrame, day: str) -> DataFra
 def daily_history(events: DataFrame, kinds: Mapping[str, Column], recent_days: int) -> DataFrame:
     """Describe for each ``pat_id`` and ``day`` of the events what happened on earlier days.
 
-    For each kind of event there is ``<kind>_ever``, ``<kind>_recent`` and ``<kind>_days_ago``, which
-    is null if there was none. Nothing of the day itself is included, so an example cannot see its own
-    outcome. Events are first reduced to days, which bounds a patient's window by the calendar.
+    For each kind of event there is ``<kind>_ever``, ``<kind>_recent`` and ``<kind>_days_ago``,
+    which is null if there was none. Nothing of the day itself is included, so an example cannot see
+    its own outcome. Events are first reduced to days, which bounds a patient's window.
     """
     by_day = Window.partitionBy("pat_id").orderBy(F.unix_date("day"))
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)

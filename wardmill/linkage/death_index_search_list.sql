@@ -5,7 +5,8 @@ FROM (
     SELECT pat_id, bool_or(in_sud) AS in_sud, bool_or(in_hcv) AS in_hcv, bool_or(in_hiv) AS in_hiv,
         (
             SELECT max(contact_date)::DATE FROM current_encounters
-            WHERE pat_id = r.pat_id AND (appt_status_nm = 'Completed' OR hosp_admsn_time IS NOT NULL)
+            WHERE pat_id = r.pat_id
+                AND (appt_status_nm = 'Completed' OR hosp_admsn_time IS NOT NULL)
         ) AS last_seen
     FROM registry_entries AS r
     WHERE pat_id IS NOT NULL AND pat_id NOT IN (SELECT pat_id FROM death_dates)

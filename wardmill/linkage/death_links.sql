@@ -2,7 +2,9 @@
 -- uses: best_death_lines, registry_entries
 SELECT DISTINCT pat_id,
     if(
-        list_has_any([ndi_year_death_full, ndi_month_death, ndi_day_death], ['', 'NA', 'N/A', 'NULL']),
+        list_has_any(
+            [ndi_year_death_full, ndi_month_death, ndi_day_death], ['', 'NA', 'N/A', 'NULL']
+        ),
         NULL,
         ndi_year_death_full || '/' || ndi_month_death || '/' || ndi_day_death
     ) AS ndi_death_date,

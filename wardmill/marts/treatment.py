@@ -58,7 +58,7 @@ def treatment_appointments(
 
 
 def patient_profiles(staged_patients: DataFrame, bridge_enrollment: DataFrame) -> DataFrame:
-    """Return each patient's ``profile``: bridge contact and demographics; of several, the greatest."""
+    """Return each patient's ``profile``: their greatest bridge contact and demographics."""
     contacts = bridge_enrollment.withColumnsRenamed(BRIDGE_COLUMNS)
     parts = [
         contacts.select("pat_id", F.struct(*BRIDGE_COLUMNS.values()).alias("bridge")),
@@ -111,7 +111,7 @@ def mart_from_raw(
 
 
 def care_events(staged_encounters: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """Stack emergency visits and buprenorphine orders, so that one pass finds the latest of each."""
+    """Stack emergency visits and buprenorphine orders, for one pass to find the latest of each."""
     visits = emergency_encounters(staged_encounters).select(
         "pat_id",
         F.col("emer_adm_date").alias("event_time"),
@@ -131,7 +131,7 @@ def describe_appointments(
     """Build the mart rows of the given appointments, one per encounter id.
 
     Of an appointment's states, the winner is the one with the latest emergency visit, then the
-    latest order, then the latest time, then a status other than scheduled, then the greatest values.
+    latest order, then the latest time, then a status other than scheduled, then the greatest row.
     """
     latest = {"visit": F.max, "bup_previous_time": F.max}
     times = ("appt_time", "event_time")

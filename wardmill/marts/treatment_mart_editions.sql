@@ -18,7 +18,9 @@ ordered AS (
     WHERE atc_code IN ('N07BC01', 'N07BC51') AND order_status_nm <> 'Canceled'
         AND order_inst IS NOT NULL
 ),
-admitted AS (SELECT DISTINCT edition, pat_id, emer_adm_date FROM seen WHERE emer_adm_date IS NOT NULL),
+admitted AS (
+    SELECT DISTINCT edition, pat_id, emer_adm_date FROM seen WHERE emer_adm_date IS NOT NULL
+),
 booked AS (
     SELECT a.*, o.order_inst AS last_order, v.emer_adm_date AS last_admission
     FROM (SELECT * FROM seen WHERE department_name = 'START') AS a

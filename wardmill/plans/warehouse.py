@@ -35,7 +35,7 @@ class BuildFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Relation:
-    """A stored result: ``make`` takes the relations named in ``inputs`` and returns it, read back."""
+    """A stored result: ``make`` takes the ``inputs``, stores it and returns it, read back."""
 
     name: str
     kind: str

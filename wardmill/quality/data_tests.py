@@ -109,7 +109,7 @@ def freshness_report(
 
 
 def keep_report(report: DataFrame, path: str) -> Verdict:
-    """Store a report of tests or freshness, log the lines that did not pass, and give the verdict."""
+    """Store a report of tests or freshness, log what did not pass, and give the verdict."""
     stored = replace_table(report, path)
     faults = stored.where(F.col("status") != "pass").collect()
     for fault in faults:

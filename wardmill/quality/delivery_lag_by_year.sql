@@ -9,7 +9,8 @@ FROM (
         SELECT 'encounters', contact_date, loaded_at FROM encounters
         UNION ALL SELECT 'diagnoses', contact_date, loaded_at FROM diagnoses
         UNION ALL SELECT 'flowsheets', recorded_time, loaded_at FROM flowsheets
-        UNION ALL SELECT 'medications', if(start_date < order_inst, start_date, order_inst), loaded_at
+        UNION ALL
+        SELECT 'medications', if(start_date < order_inst, start_date, order_inst), loaded_at
         FROM medications
     ) AS stacked (table_name, happened, loaded_at)
 )

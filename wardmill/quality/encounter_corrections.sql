@@ -2,7 +2,9 @@
 WITH cells AS (
     SELECT *, lag(value) OVER states AS earlier, row_number() OVER states AS state_no
     FROM (SELECT DISTINCT COLUMNS(*)::VARCHAR FROM encounters)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (pat_enc_csn_id, loaded_at))))
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (COLUMNS(* EXCLUDE (pat_enc_csn_id, loaded_at)))
+    )
     WINDOW states AS (PARTITION BY pat_enc_csn_id, column_name ORDER BY loaded_at)
 )
 SELECT column_name, count(*) AS correction_count,

@@ -12,7 +12,8 @@ links (table_name, column_name, kind, items) AS (
     UNION ALL SELECT 'bridge_enrollment', 'pat_id', 'pat_id', list(pat_id) FROM bridge_enrollment
     UNION ALL SELECT 'diagnoses', 'pat_enc_csn_id', 'pat_enc_csn_id', list(pat_enc_csn_id::VARCHAR)
     FROM diagnoses
-    UNION ALL SELECT 'medications', 'pat_enc_csn_id', 'pat_enc_csn_id', list(pat_enc_csn_id::VARCHAR)
+    UNION ALL SELECT 'medications', 'pat_enc_csn_id', 'pat_enc_csn_id',
+        list(pat_enc_csn_id::VARCHAR)
     FROM medications
     UNION ALL SELECT 'flowsheets', 'pat_enc_csn_id', 'pat_enc_csn_id', list(pat_enc_csn_id::VARCHAR)
     FROM flowsheets

@@ -13,8 +13,8 @@ def column_profile(rows: DataFrame, dated_by: str) -> DataFrame:
     """Count the nulls, blanks and distinct values of every column in each year of ``dated_by``.
 
     Cells are counted by year, column and value, so repeated values collapse before the shuffle and
-    a column of unique ids spreads over all tasks. Columns of one type share a scan and an aggregate,
-    which spares converting any value.
+    a column of unique ids spreads over all tasks. Columns of one type share a scan and an
+    aggregate, which spares converting any value.
     """
     kinds = dict.fromkeys(field.dataType for field in rows.schema)
     profile = union_all(_profile_of_type(rows, dated_by, kind) for kind in kinds)

@@ -58,7 +58,7 @@ def telehealth_share_by_month(encounters: DataFrame) -> DataFrame:
 def clinic_monthly_patients(encounters: DataFrame) -> DataFrame:
     """Count completed visits and distinct, new and cumulative patients per clinic and month.
 
-    The patients to date are the running sum of the new ones, so no set of patients is carried along.
+    The patients to date are the running sum of the new ones, so no set of them is carried along.
     """
     visits = current_encounters(
         encounters,

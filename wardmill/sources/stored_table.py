@@ -1,7 +1,6 @@
 """A partitioned Parquet table into which changes can be merged safely."""
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,7 +13,7 @@ SELECT pat_id, hsp_account_id, pat_enc_csn_id,
     hosp_disch_time::DATE - hosp_admsn_time::DATE AS hosp_los_days,
     if(adt_arrival_time IS NOT NULL AND hosp_admsn_time IS NULL, 1, NULL)
         AS left_before_roomed_flag,
-    -- Encounter types in which patient and clinician meet in any way, and then those that are remote.
+    -- Encounter types in which patient and clinician meet in any way, and then the remote ones.
     if(enc_type_nm IN (
         'TH-Phone', 'TH-Video', 'Telemedicine', 'Initial consult', 'Anti-coag visit',
         'Procedure visit', 'Office Visit', 'Routine Prenatal', 'Initial Prenatal',

@@ -28,8 +28,8 @@ class BridgeCurrentStatus(StreamingJob):
     """Upsert copies of the bridge list into a table with one row per patient ever seen.
 
     The table is the only state. Its rows are minima and maxima, so a batch that is applied twice or
-    out of order does no harm. Patients are hashed into ``buckets`` folders; the number must stay the
-    same for the life of the table.
+    out of order does no harm. Patients are hashed into ``buckets`` folders; the number must stay
+    the same for the life of the table.
     """
 
     buckets: int = 8
@@ -56,7 +56,8 @@ class BridgeCurrentStatus(StreamingJob):
     def _apply(self, sightings: DataFrame, batch_id: int) -> None:
         with cached(_per_patient(sightings)) as news:
             known = self._table.read().join(news, ["bucket", "pat_id"], "left_semi")
-            self._table.merge(news.select("pat_id", "bucket"), _per_patient(known.unionByName(news)))
+            updated = _per_patient(known.unionByName(news))
+            self._table.merge(remove=news.select("pat_id", "bucket"), add=updated)
 
 
 def _per_patient(sightings: DataFrame) -> DataFrame:
