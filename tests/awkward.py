@@ -238,6 +238,7 @@ def _clinic_visit(make: _Maker) -> dict:
     dates = ["2020-01-05 00:00:00", "2023/1/5 0:00", "2024-2-29", "2023-2-29", " 2020-01-05"]
     dates += ["1/5/2020", "2020", "2020-01-05T00", "2020-01-05\n", "20200-1-1", "2011-1-1"]
     clinics = ["MAGNOLIA", "MAGNOLIA ", 'THE "ANNEX"', "A\tB", "A\nB", "CLÍNICA", "NA", " "]
+    clinics += ["A\r", "A\r\nB"]
     return {
         "pat_id": make.patient(),
         "pat_enc_csn_id": make.randint(-2, 200),

@@ -9,9 +9,10 @@ from wardmill.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session. It and its JVM are in different zones, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Tokyo",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Chicago",

@@ -85,6 +85,7 @@ def test_year_folders_are_read_whatever_their_types(spark, tmp_path):
     for name, columns in folders.items():
         (tmp_path / name).mkdir()
         pq.write_table(pa.table(columns), tmp_path / name / "scores")
+    (tmp_path / "YEAR=2019").mkdir()
     (tmp_path / "notes.txt").write_text("not a year")
     schema = schema_of(id=INTEGER, name=TEXT, time=TIME)
     assert rows_of(read_year_folders(spark.newSession(), str(tmp_path), schema)) == [

@@ -73,6 +73,11 @@ def is_naloxone_order() -> Column:
     return is_valid_order() & (F.col("atc_code") == vocabulary.NALOXONE_CODE)
 
 
+def visit_reasons() -> Column:
+    """The upper-cased coded reasons of an encounter, as an array with the main one first."""
+    return list_items(F.upper("rsn_for_visit_list"))
+
+
 def diagnosis_codes() -> Column:
     """The upper-cased ICD-10 codes of a diagnosis, as an array."""
     return list_items(F.upper("current_icd10_list"))

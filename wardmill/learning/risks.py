@@ -83,7 +83,7 @@ def emergency_return_risks(
         F.to_date("emer_adm_date").alias("day"),
         F.col("inp_adm_date").isNotNull().alias("hospitalized"),
         vocabulary.INSURANCE_CLASS.label().alias("insurance_class"),
-        F.upper(F.trim(F.substring_index("rsn_for_visit_list", ",", 1))).alias("first_reason"),
+        F.get(events.visit_reasons(), 0).alias("first_reason"),
     )
     others = [substance for substance in SUBSTANCES if substance not in (OPIOID, ALCOHOL)]
     findings = diagnoses.select(

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmill.clinical import vocabulary
-from wardmill.clinical.events import current_encounters, is_completed, is_no_show
+from wardmill.clinical.events import current_encounters, is_completed, is_no_show, visit_reasons
 from wardmill.functions.clock import calendar_year, month_start
 from wardmill.functions.rules import all_set
-from wardmill.functions.text import list_items
 from wardmill.operators.groups import top_per_group
 from wardmill.operators.subtotals import count_with_subtotals
 
@@ -96,7 +95,7 @@ def top_visit_reasons(encounters: DataFrame, count: int = 5) -> DataFrame:
         "rsn_for_visit_list",
         where=all_set("rsn_for_visit_list"),
     )
-    reasons = F.array_distinct(list_items(F.upper("rsn_for_visit_list")))
+    reasons = F.array_distinct(visit_reasons())
     # Every list has one first reason, so counting those counts the encounters.
     mentions = (
         current.groupBy(*group, "rsn_for_visit_list")

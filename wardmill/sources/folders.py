@@ -47,13 +47,18 @@ class Folder:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str = "") -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._path_type(self._path, f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A stop can leave it incomplete."""
+        stream = self._files.create(self._path_type(self._path, name))
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path_type(self._path, name)):
-            raise OSError(f"Could not create {name} in {self._path.toString()}")
+
+    def add_file(self, name: str, text: str = "") -> None:
+        """Create a new small file that appears whole or not at all."""
+        draft = f".{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        source, target = (self._path_type(self._path, child) for child in (draft, name))
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not create {name} in {self.qualified_path}")

@@ -1,6 +1,7 @@
 """A partitioned Parquet table into which changes can be merged safely."""
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from wardmill.functions.rules import all_of, any_of
 from wardmill.sources.folders import Folder
 from wardmill.sources.sinks import empty_table, read_stored, replace_partitions, replace_table
 
+_NOTE = "_note.json"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -18,8 +21,8 @@ class StoredTable:
 
     Spark cannot swap several folders at once, so a merge that stops halfway could lose or double
     a row that moves between them. A merge therefore first stages the new content of its folders
-    under ``_merges`` and notes that it has. Only then does it overwrite them, and :meth:`read`
-    finishes that step for a merge that stopped.
+    under ``_merge`` and adds a note that it is complete. Only then does it overwrite them, and
+    :meth:`read` repeats that step for a merge that was never marked as done.
     """
 
     spark: SparkSession
@@ -31,7 +34,7 @@ class StoredTable:
         """The table's rows; none if it was never written."""
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        self._finish_last_merge()
+        self._finish_merge()
         return read_stored(self.spark, self.path, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
@@ -54,37 +57,28 @@ class StoredTable:
         agrees = all_of(F.col(column).eqNullSafe(F.col(f"_{column}")) for column in remove.columns)
         content = stored.join(removed, agrees, "left_anti").union(add.select(*self.schema.names))
         replace_table(content, self._staged_path)
-        note = json.dumps({"partitions": values, "batch_id": batch_id}, default=str)
-        self._notes.add_file(f"{self._last_merge() + 1}.staged", note)
-        self._finish_last_merge()
+        note = {"id": uuid.uuid4().hex, "partitions": values, "batch_id": batch_id}
+        Folder(self.spark, self._staged_path).add_file(_NOTE, json.dumps(note, default=str))
+        self._finish_merge()
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether the latest merge was this batch, which a restarted stream delivers again."""
-        number = self._last_merge()
-        if number == 0 or self._note(number)["batch_id"] != batch_id:
-            return False
-        self._finish_last_merge()
-        return True
-
-    @property
-    def _notes(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_merges")
+        note = self._finish_merge()
+        return note is not None and note["batch_id"] == batch_id
 
     @property
     def _staged_path(self) -> str:
-        return f"{self.path}/_merges/rows"
-
-    def _note(self, number: int) -> dict:
-        return json.loads(self._notes.read_text(f"{number}.staged"))
-
-    def _last_merge(self) -> int:
-        staged = [name for name in self._notes.names() if name.endswith(".staged")]
-        return max((int(name.removesuffix(".staged")) for name in staged), default=0)
-
-    def _finish_last_merge(self) -> None:
-        number = self._last_merge()
-        if number == 0 or self._notes.holds(f"{number}.done"):
-            return
-        staged = read_stored(self.spark, self._staged_path, self.schema)
-        replace_partitions(staged, self.path, self.partition, self._note(number)["partitions"])
-        self._notes.add_file(f"{number}.done")
+        return f"{self.path}/_merge/rows"
+
+    def _finish_merge(self) -> dict | None:
+        """Apply the staged merge unless that is done, and return its note if there is one."""
+        staging = Folder(self.spark, self._staged_path)
+        if not staging.holds(_NOTE):
+            return None
+        note = json.loads(staging.read_text(_NOTE))
+        marks = Folder(self.spark, f"{self.path}/_merge")
+        if not marks.holds("done") or marks.read_text("done") != note["id"]:
+            staged = read_stored(self.spark, self._staged_path, self.schema)
+            replace_partitions(staged, self.path, self.partition, note["partitions"])
+            marks.write_text("done", note["id"])
+        return note

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,13 +46,23 @@ def read_year_folders(
             continue
         year = int(match[1]) if match[1] else None
         if years is None or year in years:
-            rows = spark.read.parquet(f"{root}/{name}")
-            found = {field.name.lower(): field for field in rows.schema}
-            columns = [_converted(found.get(f.name), f.dataType).alias(f.name) for f in schema]
-            parts.append(rows.select(*columns, F.lit(year).cast(INTEGER).alias("year")))
+            rows = _read_folder(spark, f"{root}/{name}", schema)
+            parts.append(rows.withColumn("year", F.lit(year).cast(INTEGER)))
     return union_all(parts)
 
 
+def _read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        # This is how Spark reports a folder without data files.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_table(spark, schema)
+    found = {field.name.lower(): field for field in rows.schema}
+    return rows.select(*[_converted(found.get(f.name), f.dataType).alias(f.name) for f in schema])
+
+
 def _converted(stored: StructField | None, wanted: DataType) -> Column:
     if stored is None:
         return F.lit(None).cast(wanted)

@@ -13,7 +13,7 @@ from wardmill.session import cached
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
 from wardmill.sources.sinks import read_stored
 from wardmill.sources.stored_table import StoredTable
-from wardmill.streaming.feeds import StreamingJob
+from wardmill.streaming.feeds import StreamingJob, drop_copies
 
 COUNTS = ("visit_count", "overdose_count", "hospitalized_count")
 COUNTS_SCHEMA = schema_of(visit_date=DATE, **dict.fromkeys(COUNTS, INTEGER), year=INTEGER)
@@ -103,20 +103,16 @@ class EmergencyOrderMatch(StreamingJob):
     feeds = ("encounters", "medications")
 
     def start(self, encounters: DataFrame, medications: DataFrame) -> StreamingQuery:
+        visit_key = ["pat_enc_csn_id", "emer_adm_date"]
+        order_key = ["pat_enc_csn_id", "order_inst", "atc_code"]
+        visits = encounters.where(all_set(*visit_key)).select(*visit_key)
+        wanted = is_buprenorphine_order() | is_naloxone_order()
+        drugs = medications.where(wanted & all_set(*order_key)).select(*order_key)
+
         admitted, ordered = F.col("emer_adm_date"), F.col("order_inst")
-        admissions = (
-            encounters.where(all_set("pat_enc_csn_id", "emer_adm_date"))
-            .select("pat_enc_csn_id", admitted)
-            .dropDuplicates()
-            .withColumn("day", F.explode(F.array(F.to_date(admitted), F.to_date(admitted) + 1)))
-        )
-        orders = (
-            medications.where(all_set("pat_enc_csn_id", "order_inst"))
-            .where(is_buprenorphine_order() | is_naloxone_order())
-            .select("pat_enc_csn_id", ordered, "atc_code")
-            .dropDuplicates()
-            .withColumn("day", F.to_date(ordered))
-        )
+        both_days = F.array(F.to_date(admitted), F.to_date(admitted) + 1)
+        admissions = drop_copies(visits, visit_key).withColumn("day", F.explode(both_days))
+        orders = drop_copies(drugs, order_key).withColumn("day", F.to_date(ordered))
         matches = (
             admissions.join(orders, ["pat_enc_csn_id", "day"])
             .where(ordered.between(admitted, admitted + timedelta(hours=24)))

@@ -5,8 +5,10 @@ kept either in RocksDB, which spills to disk, or in the job's own stored table.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,6 +35,23 @@ def read_feed(
     )
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key in the whole life of the stream.
+
+    In a stream, ``dropDuplicates`` does not combine before its shuffle, so a row that is delivered
+    millions of times would swamp one task. Copies are therefore first dropped where they are read.
+    """
+    keys = list(keys)
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(within_batches, stream.schema).dropDuplicates(keys)
+
+
 @dataclass(frozen=True)
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint in ``output_dir`` and resumes from there.

@@ -11,7 +11,7 @@ from wardmill.functions.clock import calendar_year
 from wardmill.settings import FIRST_YEAR, RUN_DATE
 from wardmill.sources.schemas import INTEGER, SCHEMAS, TEXT, schema_of
 from wardmill.sources.sinks import read_stored
-from wardmill.streaming.feeds import StreamingJob
+from wardmill.streaming.feeds import StreamingJob, drop_copies
 
 SCHEMA = StructType([*SCHEMAS["encounters"], *schema_of(destination=TEXT, area=TEXT, year=INTEGER)])
 
@@ -34,7 +34,7 @@ class EncounterLanding(StreamingJob):
         in_range = year.between(self.first_year, self.last_year)
         reason = F.when(year.isNull(), "undated").otherwise("out_of_range")
         routed = (
-            encounters.dropDuplicates(["pat_enc_csn_id", "loaded_at"])
+            drop_copies(encounters, ["pat_enc_csn_id", "loaded_at"])
             .withColumn("year", calendar_year("contact_date"))
             .withColumn("destination", F.when(in_range, "landed").otherwise(reason))
             .withColumn("area", F.when(in_range, "landed").otherwise("quarantine"))
