@@ -96,8 +96,8 @@ def file_stamps(folder: Path | str) -> dict[str, int]:
 def stop_during_merge():
     """Make merges fail at the worst moment: the folders are emptied and not yet refilled."""
 
-    def empty_and_fail(rows: DataFrame, *target) -> None:
-        replace_partitions(rows.limit(0), *target)
+    def empty_and_fail(rows: DataFrame, *target, **options) -> None:
+        replace_partitions(rows.limit(0), *target, **options)
         raise OSError("a stop made up for the test")
 
     return patch("wardmill.sources.stored_table.replace_partitions", empty_and_fail)

@@ -40,6 +40,13 @@ class Deployment:
         inbox = self.inboxes[table]
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
+    def forget_last_commit(self) -> None:
+        """Leave the checkpoint as if the job had stopped right after writing its last batch."""
+        commits = Path(self.job.output_dir, "checkpoint", "commits")
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
     def run(self):
         streams = [
             read_feed(self.job.spark, str(inbox), table, files_per_batch=1)
@@ -57,6 +64,7 @@ def test_shuffled_batches_and_restarts_change_nothing(spark, awkward, tmp_path,
         random.Random(7).shuffle(rows)
         deployment.deliver(table, rows[0::3])
     deployment.run()
+    deployment.forget_last_commit()
     for table, rows in tables.items():
         deployment.deliver(table, rows[1::3])
         deployment.deliver(table, [])

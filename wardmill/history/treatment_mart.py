@@ -59,7 +59,7 @@ def update_mart(table: StoredTable, inputs: MartInputs, delivered_after: date) -
     states = materialize(appointments.distinct().join(affected, _ID, "left_semi"), "appointments")
     events = treatment.care_events(encounters, stage_medication_orders(inputs.medications))
     owners = states.select("pat_id").distinct()
-    their_events = lookup(events, owners, "pat_id", ["event_time"], how="left_semi")
+    their_events = lookup(events, owners, "pat_id", [F.spark_partition_id()], how="left_semi")
     fresh = treatment.describe_appointments(states, their_events, profiles)
 
     row = F.struct(*table.schema.names)

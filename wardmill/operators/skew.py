@@ -7,10 +7,10 @@ does not fire and the rows of the shared chart for unidentified people would mee
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 10_000
 
 # Bounds the broadcast list of split keys. A key that misses the list is joined whole, and then
 # holds less than one part in this many of all rows.
@@ -24,7 +24,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
@@ -32,7 +32,8 @@ def lookup(
 
     A key with more than ``rows_per_shard`` rows is dealt into shards by a hash of the ``spread_by``
     columns, which should tell its rows apart, and its table row is copied to each shard. Other keys
-    cost only the count that finds the frequent ones.
+    cost only the count that finds the frequent ones. Exact copies in a scan can be told apart by
+    ``spark_partition_id()``, which a retried task reproduces.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")

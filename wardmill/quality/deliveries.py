@@ -11,7 +11,6 @@ from wardmill.functions.rules import all_set
 from wardmill.ingest.tables import CopiedTable
 from wardmill.operators.groups import union_all
 from wardmill.operators.skew import lookup
-from wardmill.session import materialize
 
 _ID = "pat_enc_csn_id"
 
@@ -47,7 +46,7 @@ def encounter_corrections(encounters: DataFrame) -> DataFrame:
     )
     by_delivery = Window.partitionBy(_ID).orderBy("loaded_at")
     revisions = (
-        encounters.join(materialize(corrected, "corrected"), _ID, "left_semi")
+        lookup(encounters, corrected, _ID, [F.spark_partition_id()], how="left_semi")
         .distinct()
         .withColumn("before", F.lag(F.struct(*columns)).over(by_delivery))
         .where(all_set("before"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,33 +23,42 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_stored`, but a table that was never written has no rows."""
+    if Folder(spark, path).exists():
+        return read_stored(spark, path, schema)
+    return empty_table(spark, schema)
+
+
 def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it, read back."""
-    _writer(rows, partition).option("partitionOverwriteMode", "static").parquet(path)
+    _write(_gathered(rows, partition) if partition else rows, path, partition, "static")
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition: str, values: Iterable[object]
+    rows: DataFrame, path: str, partition: str, values: Iterable[object], gather: bool = True
 ) -> None:
     """Replace the folders of the given partition values by ``rows``, which lie within them.
 
     Other folders are not touched. Spark's dynamic overwrite skips a folder for which there is no
-    row, so a folder that still holds a file from before the write is emptied afterwards.
+    row, so a folder that still holds a file from before the write is emptied afterwards. Turn off
+    ``gather`` for rows that come in well-sized parts already, and they are not shuffled.
     """
     spark = rows.sparkSession
     paths = [f"{path}/{partition}={NULL_PARTITION if v is None else v}" for v in values]
     old_files = {folder: Folder(spark, folder).any_file() for folder in paths}
-    _writer(rows, partition).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _write(_gathered(rows, partition) if gather else rows, path, partition, "dynamic")
     for folder, old_file in old_files.items():
         if old_file is not None and Folder(spark, folder).holds(old_file):
             replace_table(empty_table(spark, rows.drop(partition).schema), folder)
 
 
-def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
-    if partition is None:
-        writer = rows.write
-    else:
-        # Rebalancing gives each folder well-sized files and still splits a large one among tasks.
-        writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    return writer.mode("overwrite").option("compression", "snappy")
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Rebalancing gives each folder well-sized files and still splits a large one among tasks."""
+    return rows.hint("rebalance", partition)
+
+
+def _write(rows: DataFrame, path: str, partition: str | None, overwrite_mode: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardmill.functions.rules import all_of, any_of
 from wardmill.sources.folders import Folder
-from wardmill.sources.sinks import empty_table, read_stored, replace_partitions, replace_table
+from wardmill.sources.sinks import read_if_stored, read_stored, replace_partitions, replace_table
 
 _NOTE = "_note.json"
 
@@ -32,10 +32,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        if not Folder(self.spark, self.path).exists():
-            return empty_table(self.spark, self.schema)
         self._finish_merge()
-        return read_stored(self.spark, self.path, self.schema)
+        return read_if_stored(self.spark, self.path, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
@@ -79,6 +77,6 @@ class StoredTable:
         marks = Folder(self.spark, f"{self.path}/_merge")
         if not marks.holds("done") or marks.read_text("done") != note["id"]:
             staged = read_stored(self.spark, self._staged_path, self.schema)
-            replace_partitions(staged, self.path, self.partition, note["partitions"])
+            replace_partitions(staged, self.path, self.partition, note["partitions"], gather=False)
             marks.write_text("done", note["id"])
         return note

@@ -8,20 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardmill.functions.clock import calendar_year
+from wardmill.operators.groups import greatest_per_key
 from wardmill.settings import FIRST_YEAR, RUN_DATE
 from wardmill.sources.schemas import INTEGER, SCHEMAS, TEXT, schema_of
-from wardmill.sources.sinks import read_stored
-from wardmill.streaming.feeds import StreamingJob, drop_copies
+from wardmill.sources.sinks import read_if_stored
+from wardmill.streaming.feeds import StreamingJob
 
-SCHEMA = StructType([*SCHEMAS["encounters"], *schema_of(destination=TEXT, area=TEXT, year=INTEGER)])
+_STATE_KEY = ["pat_enc_csn_id", "loaded_at"]
+_FOLDERS = schema_of(area=TEXT, year=INTEGER, batch=INTEGER)
+SCHEMA = StructType([*SCHEMAS["encounters"], *schema_of(destination=TEXT), *_FOLDERS])
 
 
 @dataclass(frozen=True)
 class EncounterLanding(StreamingJob):
     """Append each state of an encounter once, to ``area=landed`` or ``area=quarantine`` by year.
 
-    ``destination`` says ``landed``, or why not: ``undated`` or ``out_of_range``. Both areas share
-    one file sink, so a batch reaches both or neither. The state holds only ids and delivery dates.
+    ``destination`` says ``landed``, or why not: ``undated`` or ``out_of_range``. The written rows
+    are the only state: a batch is checked against the ids of its own years and delivery dates.
+    Within a year each batch has its own folder, which a retry overwrites.
     """
 
     first_year: int = FIRST_YEAR
@@ -30,20 +34,10 @@ class EncounterLanding(StreamingJob):
     feeds = ("encounters",)
 
     def start(self, encounters: DataFrame) -> StreamingQuery:
-        year = F.col("year")
-        in_range = year.between(self.first_year, self.last_year)
-        reason = F.when(year.isNull(), "undated").otherwise("out_of_range")
-        routed = (
-            drop_copies(encounters, ["pat_enc_csn_id", "loaded_at"])
-            .withColumn("year", calendar_year("contact_date"))
-            .withColumn("destination", F.when(in_range, "landed").otherwise(reason))
-            .withColumn("area", F.when(in_range, "landed").otherwise("quarantine"))
-        )
-        files = routed.writeStream.format("parquet").partitionBy("area", "year")
-        return self._launch(files.options(path=self._path, compression="snappy"))
+        return self._launch(encounters.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, self._path, SCHEMA)
+        return read_if_stored(self.spark, self._path, SCHEMA)
 
     def landed(self) -> DataFrame:
         """The landed states."""
@@ -56,3 +50,33 @@ class EncounterLanding(StreamingJob):
     @property
     def _path(self) -> str:
         return f"{self.output_dir}/encounters"
+
+    def _apply(self, encounters: DataFrame, batch_id: int) -> None:
+        year = calendar_year("contact_date")
+        in_range = year.between(self.first_year, self.last_year)
+        reason = F.when(year.isNull(), "undated").otherwise("out_of_range")
+        routing = {
+            "destination": F.when(in_range, "landed").otherwise(reason),
+            "area": F.when(in_range, "landed").otherwise("quarantine"),
+            "year": year,
+            "batch": F.lit(batch_id),
+        }
+        details = [name for name in encounters.columns if name not in _STATE_KEY]
+        (
+            greatest_per_key(encounters, _STATE_KEY, details)
+            .join(self._possible_copies(encounters, batch_id), _STATE_KEY, "left_anti")
+            .withColumns(routing)
+            .write.partitionBy(*_FOLDERS.names)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self._path, mode="overwrite", compression="snappy")
+        )
+
+    def _possible_copies(self, encounters: DataFrame, batch_id: int) -> DataFrame:
+        years, earliest, latest = encounters.agg(
+            F.collect_set(F.year("contact_date")), F.min("loaded_at"), F.max("loaded_at")
+        ).first()
+        return self.result().where(
+            (F.col("batch") < batch_id)
+            & (F.col("year").isNull() | F.col("year").isin(years))
+            & F.col("loaded_at").between(earliest, latest)
+        )
