@@ -16,7 +16,7 @@ from wardmill.operators.groups import greatest_per_key, top_per_group
 from wardmill.operators.itemsets import frequent_sets
 from wardmill.operators.skew import lookup
 from wardmill.operators.subtotals import count_with_subtotals
-from wardmill.operators.timeline import asof_join, fold_events, with_previous
+from wardmill.operators.timeline import asof_join, fold_events, latest_within, with_previous
 
 
 def timeline(seed: int, size: int) -> list[tuple]:
@@ -54,6 +54,25 @@ def test_asof_joins_and_running_sums_equal_a_search(spark, forward, inclusive, r
     assert rows_of(summed, "id", "value") == sums
 
 
+@pytest.mark.parametrize("hours", [0, 12, 54])
+def test_a_limited_reach_equals_filtering_the_full_join(spark, hours):
+    rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80)).dropna()
+    events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 40))
+    reach = timedelta(hours=hours)
+    full = asof_join(rows, events, "key", "at", "time", "event", inclusive=True)
+    recent = F.when(F.col("event.time") >= F.col("at") - reach, F.col("event.value"))
+    limited = latest_within(rows, events, "key", "at", "time", "event", reach)
+    assert rows_of(limited.select("id", "event.value")) == rows_of(full.select("id", recent))
+
+
+def test_constants_reach_every_row_of_their_key_as_by_a_left_join(spark):
+    rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80))
+    events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 40))
+    labels = table_of(spark, "key string, label string", [("hot", "x"), ("z", "y"), (None, "z")])
+    folded = fold_events(rows, events, "key", "at", "time", {"value": F.sum}, constants=labels)
+    assert_same(folded.drop("value"), rows.join(labels, "key", "left"))
+
+
 def test_the_previous_row_is_found_across_days(spark):
     history = sorted(row for row in timeline(3, 150) if None not in row)
     expected = [(history[0][2], None)]
@@ -71,16 +90,27 @@ def test_a_lookup_with_split_keys_equals_a_plain_join(spark, how):
     assert_same(split, rows.join(table, "key", how))
 
 
-def test_a_lookup_spreads_a_dominant_key_over_tasks(spark):
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: lookup(rows, rows.groupBy("key").count(), "key", ["id"], rows_per_shard=100),
+        lambda rows: asof_join(rows, rows, "key", "time", "time", "event"),
+        lambda rows: with_previous(rows, ["key"], ["time"], []),
+    ],
+    ids=["lookup", "as-of join", "previous row"],
+)
+def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark, operation):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(20_000).withColumn("key", F.col("id") * (F.col("id") % 2))
-    joined = lookup(rows, rows.groupBy("key").count(), "key", ["id"], rows_per_shard=100)
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 20_000
-    assert max(sizes) < 2_500
+    rows = session.range(20_000).selectExpr(
+        "id", "id * (id % 2) AS key", "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 HOUR AS time"
+    )
+    result = operation(rows).withColumn("task", F.spark_partition_id())
+    sizes = Counter(row.task for row in result.collect())
+    assert sizes.total() == 20_000
+    assert max(sizes.values()) < 2_500
 
 
 def test_a_lookup_refuses_joins_that_would_show_the_copies(spark):

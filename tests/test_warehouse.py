@@ -7,7 +7,8 @@ import pytest
 from tests.support import rows_of, write_folder
 from wardmill.cli import batch_jobs, main
 from wardmill.plans.warehouse import BuildFailed, Warehouse
-from wardmill.quality.jobs import ChecksFailed, run_data_tests, source_freshness
+from wardmill.quality.data_tests import ChecksFailed
+from wardmill.quality.jobs import run_data_tests, source_freshness
 from wardmill.session import shared_folder, work_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import ParquetFolder

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmill.ingest.landing import LandingZone
 from wardmill.ingest.tables import SOURCES, SUBSTANCE_USE_REGISTRY, tables_of
 from wardmill.plans.warehouse import Warehouse
-from wardmill.quality.data_tests import freshness_report, keep_report
+from wardmill.quality.data_tests import ChecksFailed, freshness_report, keep_report
 from wardmill.session import build_session
 from wardmill.sources.database import Database
 from wardmill.sources.delimited import WithTextFiles
@@ -78,7 +78,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
-    result = batch_jobs()[options.job](spark, options.data_dir, **_job_options(options))
+    try:
+        result = batch_jobs()[options.job](spark, options.data_dir, **_job_options(options))
+    except ChecksFailed as failure:
+        print(failure)
+        return False
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.parquet(options.save)
@@ -98,6 +102,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
         options.table,
         run_date=options.run_date,
         current_year_only=not options.backfill,
+        resume=not options.restart,
     )
     return True
 
@@ -179,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[landing], help="land a source or one table")
     ingest.add_argument("--source", choices=SOURCES, required=True)
     ingest.add_argument("--table")
+    ingest.add_argument("--restart", action="store_true", help="redo a backfill that stopped")
     ingest.set_defaults(handler=_ingest)
 
     build = commands.add_parser("build", parents=[landing], help="land, model and test everything")

@@ -51,13 +51,17 @@ def rates_by_treatment_phase(
     """Give overdoses per 1,000 person-years in each ``phase`` after a first buprenorphine supply.
 
     A day is ``supplied``, ``just_stopped`` if supply ended within ``risk_days``, or else ``off``.
+    Supply counts from the day after, so that an overdose is not blamed on the order it prompted.
     Follow-up ends with death or ``study_end``. Each change of phase is one row on the patient's
     timeline, so neither days nor pairs of overdoses and supplies are listed.
     """
     stretches = (
         supplies(medications, study_end, max_gap_days=0)
         .groupBy("pat_id", "run_no")
-        .agg(F.min("first_day").alias("supplied"), (F.max("last_day") + 1).alias("just_stopped"))
+        .agg(
+            (F.min("first_day") + 1).alias("supplied"),
+            (F.max("last_day") + 2).alias("just_stopped"),
+        )
     )
     resumed = F.lead("supplied").over(Window.partitionBy("pat_id").orderBy("run_no"))
     lapsed = F.col("just_stopped") + risk_days

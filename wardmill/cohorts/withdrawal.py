@@ -9,7 +9,7 @@ from wardmill.clinical.events import charted_scores, highest_per_instant, is_bup
 from wardmill.clinical.vocabulary import OPIOID_WITHDRAWAL
 from wardmill.functions.clock import seconds_between, whole_minutes_between
 from wardmill.functions.rules import all_set
-from wardmill.operators.timeline import asof_join, with_previous
+from wardmill.operators.timeline import latest_within, with_previous
 
 
 def score_before_order(
@@ -25,14 +25,9 @@ def score_before_order(
         .distinct()
     )
     scores = charted_scores(flowsheets, "pat_id", [OPIOID_WITHDRAWAL]).drop("flo_meas_id")
-    recent = F.when(F.col("latest.recorded_time") >= F.col("order_inst") - within, F.col("latest"))
     return (
-        asof_join(orders, scores, "pat_id", "order_inst", "recorded_time", "latest", inclusive=True)
-        .select(
-            *orders.columns,
-            recent["score"].alias("score"),
-            recent["recorded_time"].alias("score_time"),
-        )
+        latest_within(orders, scores, "pat_id", "order_inst", "recorded_time", "latest", within)
+        .select(*orders.columns, "latest.score", F.col("latest.recorded_time").alias("score_time"))
         .withColumn("minutes_before", whole_minutes_between("score_time", "order_inst"))
     )
 

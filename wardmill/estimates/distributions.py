@@ -18,6 +18,9 @@ QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch of this size miscounts by less than 0.03% of all items.
 TRACKED_CODES = 10_000
 
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 256
+
 
 def charge_quantiles(encounters: DataFrame) -> DataFrame:
     """Estimate the median and upper percentiles of charges by specialty and year.
@@ -47,11 +50,17 @@ def frequent_codes(diagnoses: DataFrame, min_share: float = 0.005) -> DataFrame:
     fall just short may therefore be reported as well.
     """
     cut = 0.9 * min_share
-    room = F.lit(math.ceil(1 / cut))
-    leaders = F.call_function("approx_top_k", F.col("code"), room, F.lit(TRACKED_CODES))
+    merged = f"approx_top_k_combine(sketch, {TRACKED_CODES})"
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / cut)})")
     return (
         diagnoses.select(F.explode(diagnosis_codes()).alias("code"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_mentions"))
-        .select(F.inline("leaders").alias("code", "mention_estimate"), "total_mentions")
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(code, {TRACKED_CODES})").alias("sketch"),
+            F.count("*").alias("mentions"),
+        )
+        .groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("sketch"), F.sum("mentions").alias("total_mentions"))
+        .select(F.inline(leaders).alias("code", "mention_estimate"), "total_mentions")
         .where(F.col("mention_estimate") >= F.col("total_mentions") * cut)
     )

@@ -27,10 +27,10 @@ def ingest_current_year_refresh(
 ) -> DataFrame:
     """Refresh the current year of the landed registry, and count it by table and year.
 
-    An empty landing zone first gets a backfill of what had been delivered by ``backfill_date``.
+    A zone without history first gets a backfill of what had been delivered by ``backfill_date``.
     """
     zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
-    if not zone.holds(SUBSTANCE_USE_REGISTRY):
+    if not zone.is_backfilled(SUBSTANCE_USE_REGISTRY):
         earlier = ParquetFolder(data_dir, delivered_by=backfill_date)
         zone.ingest(
             earlier, SUBSTANCE_USE_REGISTRY, run_date=backfill_date, current_year_only=False

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmill.ingest.progress import BackfillRecord
+from wardmill.ingest.progress import BackfillRecord, backfill_completed
 from wardmill.ingest.tables import SUBSTANCE_USE_REGISTRY, CopiedTable, RawTable, tables_of
 from wardmill.operators.groups import union_all
 from wardmill.session import run_side_by_side
 from wardmill.settings import FIRST_YEAR
 from wardmill.sources.extract import Upstream
-from wardmill.sources.folders import Folder
 from wardmill.sources.sinks import read_stored, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
@@ -55,8 +54,7 @@ class LandingZone:
             raise ValueError(f"The run date {run_date} lies before the first year")
         record = None
         if not current_year_only:
-            path = f"{self._folder(source)}/_backfills/{table or 'all'}"
-            record = BackfillRecord(self.spark, path, resume)
+            record = BackfillRecord(self.spark, self._record_path(source, table), resume)
 
         def land(raw: RawTable) -> None:
             path = self.path(source, raw.name)
@@ -73,9 +71,9 @@ class LandingZone:
         if record is not None:
             record.complete()
 
-    def holds(self, source: str) -> bool:
-        """Whether anything of the source has been landed here."""
-        return Folder(self.spark, self._folder(source)).exists()
+    def is_backfilled(self, source: str) -> bool:
+        """Whether the latest backfill of all the source's tables ran to its end."""
+        return backfill_completed(self.spark, self._record_path(source))
 
     def path(self, source: str, table: str) -> str:
         """The folder of a landed table."""
@@ -104,6 +102,9 @@ class LandingZone:
     def _folder(self, source: str) -> str:
         return f"{self.root}/{source.replace(' ', '_')}"
 
+    def _record_path(self, source: str, table: str | None = None) -> str:
+        return f"{self._folder(source)}/_backfills/{table or 'all'}"
+
     def _refresh(self, upstream: Upstream, raw: RawTable, path: str, run_date: date) -> None:
         if raw.yearly:
             years = [run_date.year]

@@ -9,6 +9,15 @@ from wardmill.sources.folders import Folder
 _COMPLETE = "complete"
 
 
+def backfill_completed(spark: SparkSession, path: str) -> bool:
+    """Whether there is a backfill recorded under ``path`` and the latest ran to its end."""
+    return Folder(spark, f"{path}/{_latest(spark, path)}").holds(_COMPLETE)
+
+
+def _latest(spark: SparkSession, path: str) -> int:
+    return max((int(name) for name in Folder(spark, path).names() if name.isdigit()), default=0)
+
+
 class BackfillRecord:
     """A numbered folder with one marker file per finished table or group of years.
 
@@ -17,9 +26,8 @@ class BackfillRecord:
     """
 
     def __init__(self, spark: SparkSession, path: str, resume: bool = True):
-        numbers = [int(name) for name in Folder(spark, path).names() if name.isdigit()]
-        latest = max(numbers, default=0)
-        stopped = latest > 0 and not Folder(spark, f"{path}/{latest}").holds(_COMPLETE)
+        latest = _latest(spark, path)
+        stopped = latest > 0 and not backfill_completed(spark, path)
         self._markers = Folder(spark, f"{path}/{latest if stopped and resume else latest + 1}")
         if not self._markers.exists():
             self._markers.add_file("begun")

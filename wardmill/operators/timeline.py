@@ -11,6 +11,7 @@ The work grows with the number of rows, and the largest group is one key's rows
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,12 +119,44 @@ def asof_join(
     one time, a backward join takes the greatest and a forward join the least, comparing their
     columns in order.
     """
-    details = [column for column in events.columns if column not in (key, event_time)]
-    packed = events.withColumn(name, F.struct(event_time, *details))
+    packed = _packed(events, key, event_time, name)
     nearest = {name: F.min if forward else F.max}
     return fold_events(rows, packed, key, row_time, event_time, nearest, forward, inclusive)
 
 
+def latest_within(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    row_time: str,
+    event_time: str,
+    name: str,
+    reach: timedelta,
+) -> DataFrame:
+    """A backward, inclusive :func:`asof_join` that ignores events more than ``reach`` before.
+
+    For a reach of hours this is cheaper: an event is copied to each day that it reaches, and no
+    summary has to pass from day to day. Rows must have a key and a time.
+    """
+    time = F.col(row_time)
+    instants = (
+        _packed(events, key, event_time, name)
+        .where(all_set(key, event_time))
+        .groupBy(key, F.col(event_time).alias(row_time))
+        .agg(F.max(name).alias(name))
+        .withColumn("_day", F.explode(F.sequence(F.to_date(time), F.to_date(time + reach))))
+    )
+    marked = rows.withColumns({"_day": F.to_date(time), "_is_row": F.lit(True)})
+    so_far = Window.partitionBy(key, "_day").orderBy(time, F.asc_nulls_first("_is_row"))
+    recent = F.when(F.col(name)[event_time] >= time - reach, F.col(name))
+    return (
+        union_all([marked, instants])
+        .withColumn(name, F.max(name).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_is_row")
+        .select(*rows.columns, recent.alias(name))
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -140,5 +173,10 @@ def with_previous(
     )
 
 
+def _packed(events: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    details = [column for column in events.columns if column not in (key, time)]
+    return events.withColumn(name, F.struct(time, *details))
+
+
 def _day_number(time: str) -> Column:
     return F.unix_date(F.to_date(time))

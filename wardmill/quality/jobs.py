@@ -15,10 +15,6 @@ from wardmill.sources.parquet import read_table, read_tables
 from wardmill.staging.models import stage_patients
 
 
-class ChecksFailed(RuntimeError):
-    """Raised by a strict run after it has made every check and stored the report."""
-
-
 def run_data_tests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -123,5 +119,5 @@ def _tested_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _keep(report: DataFrame, path: str, strict: bool) -> DataFrame:
     verdict = data_tests.keep_report(report, path)
     if strict and not verdict.passed:
-        raise ChecksFailed(f"Some checks did not pass; the report is in {path}")
+        raise data_tests.ChecksFailed(f"Some checks did not pass; the report is in {path}")
     return verdict.report
