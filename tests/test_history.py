@@ -48,7 +48,7 @@ def test_a_merge_that_stopped_with_folders_emptied_loses_nothing(spark, tmp_path
     merge_delivery(table, delivery(spark, 1, {1: 2020, 2: 2020, 3: 2021}))
     with stop_during_merge(), pytest.raises(OSError):
         merge_delivery(table, delivery(spark, 2, {1: 2021}))
-    assert spark.read.parquet(table.path).isEmpty()
+    assert table.read().isEmpty()
     merge_delivery(table, delivery(spark, 2, {1: 2021}))
     assert rows_of(table.read(), "pat_enc_csn_id", "year") == [(1, 2021), (2, 2020), (3, 2021)]
 
@@ -76,6 +76,7 @@ def test_the_updated_mart_equals_a_rebuild_despite_a_stop(spark, awkward, tmp_pa
     inputs = MartInputs(encounters, medications, patients, contacts, RUN_DATE)
     with stop_during_merge(), pytest.raises(OSError):
         update_mart(table, inputs, delivered_after=MARCH)
+    update_mart(table, inputs, delivered_after=MARCH)
     assert_same(table.read(), run_sql(awkward, definition_sql("opioid_treatment_mart")))
 
     stamps = file_stamps(table.path)

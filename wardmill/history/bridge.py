@@ -66,7 +66,7 @@ def merge_copy(table: StoredTable, copy: DataFrame, copy_date: date) -> None:
 
     A copy that is not newer than the last change in the history is ignored.
     """
-    history = table.read()
+    history = table.read_for_update()
     (last_change,) = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
     if last_change is not None and copy_date <= last_change:
         return

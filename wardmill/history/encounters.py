@@ -24,10 +24,16 @@ def encounter_table(spark: SparkSession, path: str) -> StoredTable:
 def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """Insert new encounters and replace those of which the delivery has a later state.
 
-    Only ids and dates of the stored rows are read to decide that. Then the years that gain or lose
-    a row are rewritten, and no others. Deliveries may come in any order and more than once.
+    To decide that, only ids and dates are read, and only within the delivery's range of ids. Then
+    the years that gain or lose a row are rewritten, and no others. Deliveries may come in any order
+    and more than once.
     """
-    stored = table.read().select(_ID, "loaded_at", "year").toDF(_ID, "stored_at", "stored_year")
+    lowest, highest = delivery.agg(F.min(_ID), F.max(_ID)).first()
+    stored = (
+        table.read_for_update()
+        .where(F.col(_ID).between(lowest, highest))
+        .select(_ID, F.col("loaded_at").alias("stored_at"), F.col("year").alias("stored_year"))
+    )
     is_news = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
     with cached(_latest_states(delivery).join(stored, _ID, "left").where(is_news)) as news:
         replaced = news.where(F.col("stored_at").isNotNull())

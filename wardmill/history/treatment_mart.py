@@ -55,7 +55,8 @@ def update_mart(table: StoredTable, inputs: MartInputs, delivered_after: date) -
     patients = stage_patients(inputs.patients, inputs.run_date)
     profiles = treatment.patient_profiles(patients, inputs.bridge_enrollment)
 
-    affected = _affected_ids(table.read(), appointments, profiles, inputs, delivered_after)
+    stored = table.read_for_update()
+    affected = _affected_ids(stored, appointments, profiles, inputs, delivered_after)
     states = materialize(appointments.distinct().join(affected, _ID, "left_semi"), "appointments")
     events = treatment.care_events(encounters, stage_medication_orders(inputs.medications))
     owners = states.select("pat_id").distinct()
@@ -64,7 +65,7 @@ def update_mart(table: StoredTable, inputs: MartInputs, delivered_after: date) -
 
     row = F.struct(*table.schema.names)
     compared = fresh.select(_ID, row.alias("new")).join(
-        table.read().select(_ID, row.alias("old")), _ID, "left"
+        stored.select(_ID, row.alias("old")), _ID, "left"
     )
     changes = materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))), "mart_changes")
     is_update = F.col("old").isNotNull()

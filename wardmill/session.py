@@ -39,13 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster without it is refused,
     because files on one machine would be invisible to the others and lost with it.
     """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardmill-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardmill-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -71,7 +72,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a cached result keeps all shuffle partitions, however few rows they hold.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

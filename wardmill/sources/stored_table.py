@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardmill.functions.rules import all_of, any_of
+from wardmill.functions.rules import all_of
 from wardmill.sources.folders import Folder
 from wardmill.sources.sinks import read_if_stored, read_stored, replace_partitions, replace_table
 
@@ -22,7 +22,7 @@ class StoredTable:
     Spark cannot swap several folders at once, so a merge that stops halfway could lose or double
     a row that moves between them. A merge therefore first stages the new content of its folders
     under ``_merge`` and adds a note that it is complete. Only then does it overwrite them, and
-    :meth:`read` repeats that step for a merge that was never marked as done.
+    the next writer repeats that step for a merge that was never marked as done.
     """
 
     spark: SparkSession
@@ -31,10 +31,14 @@ class StoredTable:
     partition: str
 
     def read(self) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        self._finish_merge()
+        """The table's rows as they lie on disk; none if it was never written."""
         return read_if_stored(self.spark, self.path, self.schema)
 
+    def read_for_update(self) -> DataFrame:
+        """The table's rows after finishing a merge that stopped. Only the writer may call this."""
+        self._finish_merge()
+        return self.read()
+
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
         replace_table(rows.select(*self.schema.names), self.path, self.partition)
@@ -50,7 +54,9 @@ class StoredTable:
         values = [row[0] for row in named.collect()]
         if not values:
             return
-        stored = self.read().where(any_of(F.col(self.partition).eqNullSafe(v) for v in values))
+        folder = F.col(self.partition)
+        is_named = folder.isin(values) | (folder.isNull() & F.lit(None in values))
+        stored = self.read_for_update().where(is_named)
         removed = remove.toDF(*[f"_{column}" for column in remove.columns])
         agrees = all_of(F.col(column).eqNullSafe(F.col(f"_{column}")) for column in remove.columns)
         content = stored.join(removed, agrees, "left_anti").union(add.select(*self.schema.names))

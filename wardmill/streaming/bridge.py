@@ -55,7 +55,7 @@ class BridgeCurrentStatus(StreamingJob):
 
     def _apply(self, sightings: DataFrame, batch_id: int) -> None:
         with cached(_per_patient(sightings)) as news:
-            known = self._table.read().join(news, ["bucket", "pat_id"], "left_semi")
+            known = self._table.read_for_update().join(news, ["bucket", "pat_id"], "left_semi")
             updated = _per_patient(known.unionByName(news))
             self._table.merge(remove=news.select("pat_id", "bucket"), add=updated)
 

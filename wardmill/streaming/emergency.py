@@ -82,7 +82,7 @@ class EmergencyDailyCounts(StreamingJob):
             if changes.count() == 0 or self._table.has_merged(batch_id):
                 return
             totals = (
-                self._table.read()
+                self._table.read_for_update()
                 .join(changes, "visit_date", "left_semi")
                 .unionByName(changes)
                 .groupBy("visit_date", "year")

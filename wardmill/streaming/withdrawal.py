@@ -82,7 +82,7 @@ class WithdrawalSessions(StreamingJob):
             if first_year is None:
                 return
             nearby = (
-                self._table.read()
+                self._table.read_for_update()
                 .where(F.col("end_year") >= first_year)
                 .join(spans, _SERIES)
                 .where(F.col("session_end") > F.col("after"))
