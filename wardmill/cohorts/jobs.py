@@ -23,22 +23,34 @@ from wardmill.staging.models import stage_diagnoses
 
 
 def emergency_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each emergency visit's next one, and flag returns within 72 hours and 30 days."""
+    """Show how soon each discharged emergency patient was back.
+
+    A return within 72 hours suggests a premature discharge, and one within 30 days an unmet need.
+    """
     return emergency.revisits(read_table(spark, data_dir, "encounters"))
 
 
 def emergency_index_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the emergency visits that open a 30-day study period, and count their returns."""
+    """Thin out emergency visits to those that open a 30-day study period.
+
+    Without this, an outcome study would count a frequent visitor's one crisis many times.
+    """
     return emergency.index_visits(read_table(spark, data_dir, "encounters"))
 
 
 def emergency_follow_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Measure by quarter how soon treatment follows an opioid-related emergency visit."""
+    """Count by quarter the opioid emergencies that led to the treatment clinic in time.
+
+    Follow-up within 7 and within 30 days is the usual quality measure of this hand-over.
+    """
     return emergency.follow_up(*read_tables(spark, data_dir, "encounters", "diagnoses"), run_date)
 
 
 def naloxone_after_overdose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by year how often naloxone or buprenorphine is ordered after an opioid overdose."""
+    """Count by year the opioid overdoses after which protective medication was ordered.
+
+    Overdoses with neither naloxone nor buprenorphine in the next 30 days are missed chances.
+    """
     tables = read_tables(spark, data_dir, "diagnoses", "medications")
     return emergency.naloxone_after_overdose(*tables)
 
@@ -46,48 +58,72 @@ def naloxone_after_overdose(spark: SparkSession, data_dir: str) -> DataFrame:
 def buprenorphine_episodes(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Merge each patient's buprenorphine orders into episodes that bridge short gaps."""
+    """Turn buprenorphine orders into spells of continuous treatment.
+
+    Refills overlap or come late, so single orders say little about how long treatment lasted.
+    """
     return buprenorphine.episodes(read_table(spark, data_dir, "medications"), run_date)
 
 
 def buprenorphine_days_covered(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Measure adherence over each patient's first 180 days on buprenorphine."""
+    """Show how steadily each patient was supplied in their first 180 days on buprenorphine.
+
+    This is the proportion of days covered, by which 80% or more counts as adherent.
+    """
     return buprenorphine.days_covered(read_table(spark, data_dir, "medications"), run_date)
 
 
 def treatment_retention_cohorts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Follow each monthly intake of the treatment clinic through its next twelve months."""
+    """Trace attendance month by month for a year after patients first come to treatment.
+
+    Comparing intakes shows when patients drop out, and whether that is getting better.
+    """
     return treatment.retention_cohorts(read_table(spark, data_dir, "encounters"), run_date)
 
 
 def opioid_care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients from opioid diagnosis through booking, attendance, medication, retention."""
+    """Count how many diagnosed patients reach each stage of opioid care.
+
+    The largest drop between booking, attending, medication and retention is where to act first.
+    """
     tables = read_tables(spark, data_dir, "diagnoses", "encounters", "medications")
     return treatment.care_cascade(*tables)
 
 
 def bridge_before_after(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Compare emergency use in the 180 days before and after bridge clinic contact."""
+    """Set each bridge contact's half year of emergency visits against the half year before.
+
+    It is a first look by status. ``bridge_effect_estimate`` also adjusts for who enrolls.
+    """
     tables = read_tables(spark, data_dir, "bridge_enrollment", "encounters")
     return bridge.before_and_after(*tables, run_date)
 
 
 def withdrawal_score_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buprenorphine order the latest withdrawal score of the twelve hours before it."""
+    """Look up the withdrawal score on which each buprenorphine order was based.
+
+    Buprenorphine given too early makes withdrawal worse, so a low or missing score merits a look.
+    """
     return withdrawal.score_before_order(*read_tables(spark, data_dir, "medications", "flowsheets"))
 
 
 def withdrawal_score_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how withdrawal scores develop during each encounter."""
+    """Condense each encounter's withdrawal scores into their start, peak, end and average.
+
+    This shows whether withdrawal was brought under control before the patient left.
+    """
     return withdrawal.score_course(read_table(spark, data_dir, "flowsheets"))
 
 
 def registry_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when and why each patient qualified, and who is listed without cause."""
+    """Date each patient's entry into the registry from the clinical evidence.
+
+    It also exposes members without evidence, and qualifying patients who are not listed.
+    """
     return population.registry_entry_dates(
         read_table(spark, data_dir, "patients"),
         _staged_diagnoses(spark, data_dir),
@@ -96,20 +132,29 @@ def registry_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinic_substance_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the prevalence of substance use among primary-care patients by clinic, year and race."""
+    """Relate diagnosed patients to everyone whom each primary-care clinic sees.
+
+    Rates, unlike counts, can be compared between clinics, years and population groups.
+    """
     denominators = clinic_denominators(read_table(spark, data_dir, "clinic_visits"))
     return population.clinic_prevalence(denominators, _staged_diagnoses(spark, data_dir))
 
 
 def diagnosis_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find combinations of diagnoses that many patients share, and how far they exceed chance."""
+    """Mine the diagnosis categories that tend to occur in the same patients.
+
+    Sets with a high lift point to conditions that should be screened for and treated together.
+    """
     return population.diagnosis_code_sets(read_table(spark, data_dir, "diagnoses"))
 
 
 def mortality_by_substance(
     spark: SparkSession, data_dir: str, study_end: date = DEATH_INDEX_END
 ) -> DataFrame:
-    """Give deaths per 1,000 person-years by substance and calendar year."""
+    """Relate each year's deaths to the time that patients with each substance were at risk.
+
+    Person-time keeps rates comparable although the registry grows from year to year.
+    """
     return mortality.mortality_by_substance(
         _staged_diagnoses(spark, data_dir), _deaths(spark, data_dir), study_end
     )
@@ -118,7 +163,10 @@ def mortality_by_substance(
 def survival_after_opioid_diagnosis(
     spark: SparkSession, data_dir: str, study_end: date = DEATH_INDEX_END
 ) -> DataFrame:
-    """Estimate survival after the first opioid diagnosis, with and without other substances."""
+    """Draw Kaplan-Meier curves for opioid patients who do and do not use other substances.
+
+    The curves use recent patients too, for as long as they could be followed.
+    """
     return mortality.survival_after_opioid_diagnosis(
         _staged_diagnoses(spark, data_dir), _deaths(spark, data_dir), study_end
     )

@@ -24,12 +24,18 @@ def approx_rolling_active_patients(
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of charges by specialty and year."""
+    """Sketch what a typical and a very costly encounter is charged, per specialty and year.
+
+    A few huge charges make the mean useless for budgets.
+    """
     return distributions.charge_quantiles(read_table(spark, data_dir, "encounters"))
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the diagnosis codes that make up half a percent or more of all mentions."""
+    """Sketch the ICD-10 codes that dominate the diagnosis lists.
+
+    A cheap way to notice when coding habits change under the substance rules.
+    """
     return distributions.frequent_codes(read_table(spark, data_dir, "diagnoses"))
 
 

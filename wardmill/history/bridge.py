@@ -36,7 +36,7 @@ def history_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def copy_dates(snapshots: DataFrame) -> list[date]:
-    """The dates of the copies, oldest first."""
+    """The dates of the copies, oldest first. There is one per day at most."""
     return sorted(day for (day,) in snapshots.select("loaded_at").distinct().collect())
 
 

@@ -56,21 +56,21 @@ def land_diagnoses(
 def land_medications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Land the medication orders of every kept year, filed by when each took effect."""
+    """Copy the orders of every kept year into the raw zone, by the year they took effect."""
     return _land(spark, data_dir, output_dir, run_date, "medications")
 
 
 def land_flowsheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Land the withdrawal and risk scores of every kept year."""
+    """Copy the charted scores that the registry uses into the raw zone, by year."""
     return _land(spark, data_dir, output_dir, run_date, "flowsheets")
 
 
 def land_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Land patient demographics without medical record numbers."""
+    """Copy demographics into the raw zone. Record numbers identify people and stay behind."""
     return _land(spark, data_dir, output_dir, run_date, "patients")
 
 
@@ -84,7 +84,7 @@ def land_bridge_enrollment(
 def land_providers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Land the provider directory of the global registry."""
+    """Copy all providers, active or not, into the global registry's raw zone."""
     return _land(spark, data_dir, output_dir, run_date, "providers", GLOBAL_REGISTRY)
 
 

@@ -11,7 +11,7 @@ from wardmill.clinical.vocabulary import BRIDGE_STATUSES, ENROLLED_STATUSES
 from wardmill.cohorts.bridge import bridge_contacts
 from wardmill.functions.rules import any_of
 from wardmill.learning.evaluation import predict_risk
-from wardmill.learning.features import DEMOGRAPHIC_LABELS, with_demographics
+from wardmill.learning.features import DEMOGRAPHICS, with_demographics
 from wardmill.operators.groups import union_all
 from wardmill.session import materialize
 
@@ -47,7 +47,7 @@ def bridge_effect(
     cohort = study_cohort(bridge_enrollment, encounters, diagnoses, run_date, span_days)
     cohort = materialize(with_demographics(cohort, patients, "start_day"), "bridge_cohort")
     # Overlap weights balance the covariates exactly, but only if the fit is barely shrunk.
-    scored = predict_risk(cohort, cohort, "enrolled", COVARIATES, DEMOGRAPHIC_LABELS, shrinkage=0.1)
+    scored = predict_risk(cohort, cohort, "enrolled", COVARIATES, DEMOGRAPHICS, shrinkage=0.1)
     return weighted_differences(scored)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardmill.clinical.events import current_encounters, is_stay
 from wardmill.clinical.vocabulary import INSURANCE_CLASS
 from wardmill.functions.clock import midnights_crossed, minutes_crossed
-from wardmill.learning.features import linear_model, with_numbers
+from wardmill.learning.features import fit_linear, with_numbers
 from wardmill.session import materialize
 
 _STAY = ("hosp_admsn_time", "hosp_disch_time")
@@ -32,7 +32,7 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
         "observed": F.col("op_adm_date").isNotNull(),
         "emergency": F.col("emer_adm_date").isNotNull(),
     }
-    labels = ["department_name", "department_specialty", "enc_type_nm", "insurance_class"]
+    factors = ["department_name", "department_specialty", "enc_type_nm", "insurance_class"]
     described = with_numbers(encounters, numbers).withColumns(
         {
             "insurance_class": INSURANCE_CLASS.label(),
@@ -40,7 +40,7 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
         }
     )
     stays = materialize(
-        current_encounters(described, "tot_chgs", "is_scored", *numbers, *labels, where=is_stay()),
+        current_encounters(described, "tot_chgs", "is_scored", *numbers, *factors, where=is_stay()),
         "stays",
     )
     scored = stays.where("is_scored")
@@ -51,7 +51,7 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
         log_charge = F.lit(lowest or 0.0)
     else:
         regression = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
-        model = linear_model(regression, list(numbers), labels).fit(training)
+        model = fit_linear(regression, training, list(numbers), factors)
         scored = model.transform(scored)
         log_charge = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return scored.select("pat_enc_csn_id", "tot_chgs", F.exp(log_charge).alias("expected_charge"))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.learning.features import linear_model
+from wardmill.learning.features import fit_linear
 from wardmill.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
@@ -19,13 +19,13 @@ def predict_risk(
     scored: DataFrame,
     outcome: str,
     numbers: Sequence[str],
-    labels: Sequence[str],
+    factors: Sequence[str],
     shrinkage: float = 60.0,
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``outcome`` and add its ``risk`` to ``scored``.
 
     The fit is by reweighted least squares, which needs a handful of passes where gradient methods
-    need a hundred. ``shrinkage`` is the number of examples at which a label has half its effect.
+    need a hundred. ``shrinkage`` is the number of examples at which a level has half its effect.
     If the training rows lack one of the outcomes, every risk is their smoothed rate.
     """
     size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
@@ -34,9 +34,8 @@ def predict_risk(
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=shrinkage / size, tol=1e-3, predictionCol="risk"
     )
-    model = linear_model(regression, numbers, labels).fit(
-        training.withColumn("label", F.col(outcome).cast("double"))
-    )
+    labeled = training.withColumn("label", F.col(outcome).cast("double"))
+    model = fit_linear(regression, labeled, numbers, factors)
     return model.transform(scored).select(*scored.columns, "risk")
 
 

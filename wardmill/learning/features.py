@@ -3,27 +3,28 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmill.operators.groups import greatest_per_key
+from wardmill.session import cached
 from wardmill.staging.models import stage_patients
 
-DEMOGRAPHIC_LABELS = ("age_group", "sex", "raceth", "language_primary", "relationship_status")
+DEMOGRAPHICS = ("age_group", "sex", "raceth", "language_primary", "relationship_status")
 
 # Spark's normal equation solver takes 4,096 features; this leaves room for the numeric ones.
-MAX_LABELS = 4000
+MAX_LEVELS = 4000
 
 
 def with_demographics(rows: DataFrame, patients: DataFrame, day: str) -> DataFrame:
-    """Add ``DEMOGRAPHIC_LABELS`` as of ``day`` to rows that are one per patient and day at most.
+    """Add ``DEMOGRAPHICS`` as of ``day`` to rows that are one per patient and day at most.
 
     Unlisted patients get nulls, and so does an age that no living person has.
     """
     staged = stage_patients(patients, date.min)
-    people = greatest_per_key(staged, ["pat_id"], ["birth_date", *DEMOGRAPHIC_LABELS[1:]])
+    people = greatest_per_key(staged, ["pat_id"], ["birth_date", *DEMOGRAPHICS[1:]])
     age = F.year(day) - F.year("birth_date")
     age_group = F.when(age.between(0, 105), F.floor(age / 10)).cast("string")
     return rows.join(people, "pat_id", "left").withColumn("age_group", age_group).drop("birth_date")
@@ -76,18 +77,22 @@ def with_numbers(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def linear_model(estimator: Estimator, numbers: Sequence[str], labels: Sequence[str]) -> Pipeline:
-    """Put an encoder in front of an estimator that solves normal equations.
+def fit_linear(
+    estimator: Estimator, training: DataFrame, numbers: Sequence[str], factors: Sequence[str]
+) -> PipelineModel:
+    """Encode the features and fit an estimator that solves normal equations to ``label``.
 
-    Labels are hashed, so no vocabulary is collected and a null or unseen label has no effect. Then
-    features that hardly vary are dropped, which includes rare labels. That keeps the equations
-    solvable and within the solver's size, however many different labels there are.
+    Factors are hashed, so no vocabulary is collected and a null or unseen level has no effect. Then
+    features that hardly vary are dropped, which includes rare levels. That keeps the equations
+    solvable and within the solver's size, however many different levels there are.
     """
-    hasher = FeatureHasher(
-        inputCols=list(labels), categoricalCols=list(labels), outputCol="hashed", numFeatures=2**13
-    )
+    hasher = FeatureHasher(inputCols=list(factors), outputCol="hashed", numFeatures=2**13)
+    hasher.setCategoricalCols(list(factors))
     assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="encoded")
     selector = VarianceThresholdSelector(
-        featuresCol="encoded", outputCol="features", varianceThreshold=len(labels) / MAX_LABELS
+        featuresCol="encoded", outputCol="features", varianceThreshold=len(factors) / MAX_LEVELS
     )
-    return Pipeline(stages=[hasher, assembler, selector, estimator])
+    encoded = assembler.transform(hasher.transform(training)).select("label", "encoded")
+    with cached(encoded):
+        fitted = Pipeline(stages=[selector, estimator]).fit(encoded)
+    return PipelineModel([hasher, assembler, *fitted.stages])

@@ -51,14 +51,15 @@ def no_show_risks(encounters: DataFrame, patients: DataFrame, scored_from: date)
         .withColumnRenamed("missed", "no_show")
         .withColumns({"weekday": F.weekday("appt_time"), "hour": F.hour("appt_time")})
     )
-    labels = ["weekday", "hour", "enc_type_nm", "insurance_class", *features.DEMOGRAPHIC_LABELS]
+    factors = ["weekday", "hour", "enc_type_nm", "insurance_class", *features.DEMOGRAPHICS]
     shown = ["pat_enc_csn_id", "pat_id", "no_show"]
     examples = materialize(
-        features.with_numbers(examples, numbers).select(*shown, "day", *numbers, *labels), "no_show"
+        features.with_numbers(examples, numbers).select(*shown, "day", *numbers, *factors),
+        "no_show",
     )
     is_scored = F.col("day") >= scored_from
     risks = predict_risk(
-        examples.where(~is_scored), examples.where(is_scored), "no_show", list(numbers), labels
+        examples.where(~is_scored), examples.where(is_scored), "no_show", list(numbers), factors
     )
     return risks.select(*shown, "risk")
 
@@ -105,14 +106,14 @@ def emergency_return_risks(
         .withColumnRenamed("within_30d", "returned")
         .withColumn("left_on", F.to_date("hosp_disch_time"))
     )
-    visit_labels = ["department_name", "hospitalized", "insurance_class", "first_reason"]
-    labels = [*visit_labels, *features.DEMOGRAPHIC_LABELS]
+    of_visit = ["department_name", "hospitalized", "insurance_class", "first_reason"]
+    factors = [*of_visit, *features.DEMOGRAPHICS]
     shown = ["pat_enc_csn_id", "pat_id", "returned"]
     examples = materialize(
-        features.with_numbers(examples, numbers).select(*shown, "left_on", *numbers, *labels),
+        features.with_numbers(examples, numbers).select(*shown, "left_on", *numbers, *factors),
         "emergency_return",
     )
     left_on = F.col("left_on")
     training = examples.where(left_on < scored_from - RETURN_PERIOD)
     scored = examples.where((left_on >= scored_from) & (left_on < run_date - RETURN_PERIOD))
-    return predict_risk(training, scored, "returned", list(numbers), labels).select(*shown, "risk")
+    return predict_risk(training, scored, "returned", list(numbers), factors).select(*shown, "risk")

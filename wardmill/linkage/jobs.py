@@ -15,23 +15,35 @@ def patient_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve patient ids that share record numbers into one person."""
+    """Give one person id to all patient ids that record numbers tie together.
+
+    People who were registered twice are otherwise counted twice.
+    """
     return identity.identity_clusters(*read_tables(spark, data_dir, "patients", "id_registry"))
 
 
 def death_linkage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why each line of the death manifest was linked or dropped."""
+    """Account for every line of the death manifest.
+
+    Use it to answer why a known death is missing from the registry, or was given to several ids.
+    """
     return deaths.linkage_outcomes(*read_tables(spark, data_dir, *deaths.LINKAGE_INPUTS))
 
 
 def activity_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patients seen after their linked date of death, a sign of a false match."""
+    """Check the death links against later attendance.
+
+    Whoever came in after their date of death was probably matched to someone else's record.
+    """
     links = deaths.link_deaths(*read_tables(spark, data_dir, *deaths.LINKAGE_INPUTS))
     return deaths.activity_after_death(links, read_table(spark, data_dir, "encounters"))
 
 
 def registry_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients and death matches in each combination of the three registries."""
+    """Show how the substance use, hepatitis C and HIV registries overlap, and who has died.
+
+    Patients in several registries are the ones for whom care should be coordinated.
+    """
     return deaths.registry_overlap(*read_tables(spark, data_dir, *deaths.LINKAGE_INPUTS))
 
 

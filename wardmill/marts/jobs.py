@@ -30,7 +30,7 @@ def treatment_mart_all_appointments(
 
 
 def emergency_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List emergency and urgent care encounters, and whether each led to a hospital stay."""
+    """Select all emergency care, whether an admission time or only the department shows it."""
     return treatment.emergency_encounters(read_table(spark, data_dir, "encounters"))
 
 
@@ -53,7 +53,10 @@ def clinic_patient_cube(
 
 
 def clinic_distinct_patient_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct primary-care patients by clinic, race and year, with marked subtotals."""
+    """Build the clinic cube so that each patient counts once in every subtotal.
+
+    The published cube counts a patient again for each clinic and year.
+    """
     denominators = clinic_denominators(read_table(spark, data_dir, "clinic_visits"))
     return clinic_population.distinct_patient_cube(denominators)
 

@@ -27,7 +27,10 @@ def run_data_tests(
 
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that break the data tests, to be fixed at the source."""
+    """Name the offending values behind each failed data test.
+
+    This is the list to hand to the owners of the upstream tables.
+    """
     return data_tests.offending_values(_tested_tables(spark, data_dir))
 
 
@@ -59,23 +62,35 @@ def landing_reconciliation(
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the broken links to patients, encounters and providers."""
+    """Count the ids that point at no patient, encounter or provider.
+
+    Such rows vanish silently from any inner join.
+    """
     providers = read_table(spark, data_dir, "providers")
     return audits.orphan_references({**_registry(spark, data_dir), "providers": providers})
 
 
 def encounter_time_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find encounters whose times are impossible or whose stays overlap."""
+    """Flag encounters with times in the wrong order, and stays that begin within another.
+
+    They make lengths of stay negative and put one patient in two beds.
+    """
     return time_faults.encounter_time_faults(read_table(spark, data_dir, "encounters"))
 
 
 def encounter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every encounter column by year, to spot those that go empty or drift."""
+    """Count nulls, blanks and distinct values per encounter column and year.
+
+    A jump from one year to the next usually means that the upstream system changed.
+    """
     return profile.column_profile(read_table(spark, data_dir, "encounters"), "contact_date")
 
 
 def rule_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which labels would change if the rules ignored case and stray spaces."""
+    """Cross-tabulate the strict labels with those that relaxed rules would give.
+
+    It shows what is at stake before anyone switches the staging models to ``relaxed``.
+    """
     return union_all(
         audits.rule_case_audit(read_table(spark, data_dir, table), rules)
         for table, rules in (("patients", PATIENT_RULES), ("encounters", ENCOUNTER_RULES))

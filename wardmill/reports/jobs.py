@@ -11,38 +11,47 @@ from wardmill.sources.parquet import read_table, read_tables
 
 
 def payer_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the encounters, patients and charges of each year and insurance class."""
+    """Show who pays for the registry's care, year by year.
+
+    Shifts between insurance classes change what the hospital can expect to collect.
+    """
     return volumes.payer_mix_by_year(read_table(spark, data_dir, "encounters"))
 
 
 def telehealth_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the part of face-to-face care that is remote, by month and specialty."""
+    """Follow each specialty's move between visits in person and by phone or video."""
     return volumes.telehealth_share_by_month(read_table(spark, data_dir, "encounters"))
 
 
 def clinic_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count visits and distinct, new and cumulative patients per clinic and month."""
+    """Show each primary-care clinic's monthly workload and the growth of its panel."""
     return volumes.clinic_monthly_patients(read_table(spark, data_dir, "encounters"))
 
 
 def top_visit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five commonest coded visit reasons of each specialty and year."""
+    """List the five things for which patients most often come to each specialty, per year."""
     return volumes.top_visit_reasons(read_table(spark, data_dir, "encounters"))
 
 
 def treatment_attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the treatment clinic's no-show rates by year, insurance and race, with subtotals."""
+    """Break missed treatment appointments down from the total to year, insurance and race.
+
+    Gaps between groups point to barriers such as cost or transport.
+    """
     mart = mart_from_raw(*read_tables(spark, data_dir, *RAW_INPUTS), RUN_DATE)
     return volumes.attendance_rollup(mart)
 
 
 def length_of_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise length of stay by department and year, with exact percentiles."""
+    """Show how long patients stay in each department, typically and at the extreme."""
     return hospital_flow.length_of_stay_summary(read_table(spark, data_dir, "encounters"))
 
 
 def left_before_roomed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours patients leave unseen, and how long the others wait."""
+    """Map waits and walk-outs over the hours of the week.
+
+    The worst hours are the ones that need more staff.
+    """
     return hospital_flow.left_before_roomed_by_hour(read_table(spark, data_dir, "encounters"))
 
 
@@ -61,10 +70,13 @@ def inpatient_readmissions(
 
 
 def specialty_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count encounters, patients and providers by the provider's specialty and role."""
+    """Show how much of the registry's care each provider specialty carries, and in which role."""
     return providers.specialty_caseload(*read_tables(spark, data_dir, "encounters", "providers"))
 
 
 def provider_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank providers by how central they are to the flow of patients between providers."""
+    """Find the providers through whom patients' paths most often lead.
+
+    A change of practice there reaches the most patients.
+    """
     return providers.handoff_rank(*read_tables(spark, data_dir, "encounters", "providers"))

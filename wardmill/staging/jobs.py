@@ -23,7 +23,7 @@ def stage_patients(
 def stage_encounters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the staged encounters: weekday, length of stay, flags, clinic and insurance."""
+    """Derive the calendar, stay and classification columns of all encounters, and store them."""
     staged = models.stage_encounters(read_table(spark, data_dir, "encounters"))
     return replace_table(staged, output_folder(spark, output_dir, "stage_encounters"))
 
@@ -37,7 +37,7 @@ def stage_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stage_medication_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the staged medication orders: those that were not canceled."""
+    """Store the orders that still stand, which are all that the marts may count."""
     staged = models.stage_medication_orders(read_table(spark, data_dir, "medications"))
     return replace_table(staged, output_folder(spark, output_dir, "stage_medication_orders"))
 
