@@ -50,7 +50,9 @@ def test_asof_joins_and_running_sums_equal_a_search(spark, forward, inclusive, r
 
     joined = asof_join(rows, events, "key", "at", "time", "event", forward, inclusive)
     assert rows_of(joined.select("id", "event.value")) == nearest
-    summed = fold_events(rows, events, "key", "at", "time", {"value": F.sum}, forward, inclusive)
+    summed = fold_events(
+        rows, events, "key", "at", "time", {"value": F.sum}, forward, inclusive, rows_per_shard=2
+    )
     assert rows_of(summed, "id", "value") == sums
 
 

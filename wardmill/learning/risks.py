@@ -13,6 +13,7 @@ from wardmill.functions.rules import all_set, any_of
 from wardmill.learning import features
 from wardmill.learning.evaluation import predict_risk
 from wardmill.operators.groups import union_all
+from wardmill.operators.skew import lookup
 from wardmill.session import materialize
 
 RETURN_PERIOD = timedelta(days=30)
@@ -47,7 +48,7 @@ def no_show_risks(encounters: DataFrame, patients: DataFrame, scored_from: date)
         numbers[f"log_odds_{span}"] = F.log((missed + 1) / (attended + 2))
     examples = (
         current.where(all_set("appt_time") & (F.col("attended") | F.col("missed")))
-        .join(features.with_demographics(history, patients, "day"), ["pat_id", "day"])
+        .transform(_with_history, history, patients)
         .withColumnRenamed("missed", "no_show")
         .withColumns({"weekday": F.weekday("appt_time"), "hour": F.hour("appt_time")})
     )
@@ -102,7 +103,7 @@ def emergency_return_risks(
     numbers["log_visits"] = F.log1p("visit_recent")
     examples = (
         with_next_visit(visits)
-        .join(features.with_demographics(history, patients, "day"), ["pat_id", "day"])
+        .transform(_with_history, history, patients)
         .withColumnRenamed("within_30d", "returned")
         .withColumn("left_on", F.to_date("hosp_disch_time"))
     )
@@ -117,3 +118,8 @@ def emergency_return_risks(
     training = examples.where(left_on < scored_from - RETURN_PERIOD)
     scored = examples.where((left_on >= scored_from) & (left_on < run_date - RETURN_PERIOD))
     return predict_risk(training, scored, "returned", list(numbers), factors).select(*shown, "risk")
+
+
+def _with_history(examples: DataFrame, history: DataFrame, patients: DataFrame) -> DataFrame:
+    described = features.with_demographics(history, patients, "day")
+    return lookup(examples, described, ["pat_id", "day"], ["pat_enc_csn_id"], how="inner")

@@ -1,8 +1,8 @@
-"""A join that spreads the rows of very frequent keys over many tasks.
+"""Salting that spreads the rows of very frequent keys over many tasks, and leaves others alone.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. The
-usual lookup table here is an aggregate on the join key, which is already partitioned, so that rule
-does not fire and the rows of the shared chart for unidentified people would meet in one task.
+Adaptive execution never splits a window, and splits a skewed join only when both sides come
+straight from a shuffle. The usual lookup table here is an aggregate on the join key, which is
+already partitioned, so the rows of the shared chart for unidentified people would meet in one task.
 """
 
 from collections.abc import Sequence
@@ -12,46 +12,63 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 10_000
 
-# Bounds the broadcast list of split keys. A key that misses the list is joined whole, and then
-# holds less than one part in this many of all rows.
+# Bounds the broadcast list of split keys, at 16 bytes each. A key that misses the list stays whole,
+# and then holds less than one part in this many of all rows.
 MAX_SPLIT_KEYS = 10_000
 
-# Bounds how often one row of the lookup table is copied.
+# Bounds how often one row is copied.
 MAX_SHARDS = 10_000
 
 
-def lookup(
+def shard(
     rows: DataFrame,
-    table: DataFrame,
-    key: str,
+    context: DataFrame,
+    keys: Sequence[str],
     spread_by: Sequence[Column | str],
-    how: str = "left",
     rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, as ``rows.join(table, key, how)``.
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_shard`` to both frames, so that every row still meets all ``context`` of its key.
 
-    A key with more than ``rows_per_shard`` rows is dealt into shards by a hash of the ``spread_by``
-    columns, which should tell its rows apart, and its table row is copied to each shard. Other keys
-    cost only the count that finds the frequent ones. Exact copies in a scan can be told apart by
+    A key with more than ``rows_per_shard`` rows is dealt into shards by a hash of ``spread_by``,
+    and its context is copied to each shard. Other keys cost only the count that finds the frequent
+    ones. ``spread_by`` should tell a key's rows apart; for exact copies in a scan that takes
     ``spark_partition_id()``, which a retried task reproduces.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
+    if any(rows.schema[name].dataType != context.schema[name].dataType for name in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
+    # Keys are counted by their hash. A collision could only split a key that did not need it.
+    key = F.xxhash64(*keys)
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
     frequent = F.broadcast(
-        rows.groupBy(F.col(key).alias("_frequent"))
+        rows.groupBy(key.alias("_frequent"))
         .count()
         .where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), "_frequent")
         .limit(MAX_SPLIT_KEYS)
         .select("_frequent", shards.alias("_shards"))
     )
-    is_frequent = F.col(key).eqNullSafe(F.col("_frequent"))
+    is_frequent = key == F.col("_frequent")
     shard_count = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(frequent, is_frequent, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), shard_count).alias("_shard")
     )
-    copied = table.join(frequent, is_frequent, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard")
+    copied = context.join(frequent, is_frequent, "left").select(
+        *context.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard")
     )
-    return dealt.join(copied, [key, "_shard"], how).drop("_shard")
+    return dealt, copied
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Return ``rows.join(table, on, how)`` for a table of one row per key, with salting."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
+    keys = [on] if isinstance(on, str) else list(on)
+    dealt, copied = shard(rows, table, keys, spread_by, rows_per_shard)
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")

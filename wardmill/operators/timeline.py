@@ -7,24 +7,29 @@ window over the patient puts that history in one task. Here a history is cut int
 2. a window over those summaries, one row per calendar day at most, finds what each day inherits;
 3. a window within each day starts from that inheritance.
 
-The work grows with the number of rows, and the largest group is one key's rows of one day.
+The work grows with the number of rows. A day with very many rows that only ask about events, as on
+a placeholder date, is salted further.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardmill.functions.rules import all_set
 from wardmill.operators.groups import union_all
+from wardmill.operators.skew import shard
 
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
-# Rows without a time are dealt into this many sections, numbered below every day.
-_UNTIMED_SECTIONS = 4096
-_BEFORE_ALL_DAYS = -(2**32)
+# The section of rows without a time, which lies before every day.
+_UNTIMED = -(2**31)
+
+# Each shard of a day gets a copy of its events, at most one per instant. Shards are made larger
+# than a day has seconds, so that the copies do not outnumber the rows.
+ROWS_PER_DAY_SHARD = 100_000
 
 
 def fold_preceding(
@@ -33,34 +38,14 @@ def fold_preceding(
     section: Column,
     order: Sequence[Column],
     folds: Mapping[str, Fold],
-    keep: Column | None = None,
-    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column in ``folds`` by its aggregate over the preceding rows of the same key.
 
-    A key's rows are ordered by ``section``, which is never null, and within a section by ``order``.
-    Only rows for which ``keep`` holds are returned, but all are aggregated. Aggregates start as
-    null, or from the values that ``initial`` holds for the key.
+    A key's rows are ordered by ``section`` and within it by ``order``. Its first row gets null.
     """
-    marked = rows.withColumns({"_section": section, "_keep": F.lit(True) if keep is None else keep})
-    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_sections = preceding.partitionBy(*keys).orderBy(F.asc_nulls_first("_section"))
-    inherited = (
-        (marked if initial is None else union_all([marked, initial]))
-        .groupBy(*keys, "_section")
-        .agg(F.max("_keep").alias("_keep"), *[fold(c).alias(c) for c, fold in folds.items()])
-        .withColumns({c: fold(c).over(earlier_sections) for c, fold in folds.items()})
-        .where("_keep")
-        .drop("_keep")
-    )
-    # The inherited row is the only one without a _keep, which sorts it to the front.
-    earlier_rows = preceding.partitionBy(*keys, "_section").orderBy(all_set("_keep"), *order)
-    return (
-        union_all([marked, inherited])
-        .withColumns({c: fold(c).over(earlier_rows) for c, fold in folds.items()})
-        .where("_keep")
-        .drop("_section", "_keep")
-    )
+    marked = rows.withColumns({"_section": section, "_is_row": F.lit(True)})
+    timeline = union_all([marked, _inheritances(marked, keys, folds)])
+    return _fold_within(timeline, [*keys, "_section"], order, folds).select(*rows.columns)
 
 
 def fold_events(
@@ -73,6 +58,7 @@ def fold_events(
     forward: bool = False,
     inclusive: bool = False,
     constants: DataFrame | None = None,
+    rows_per_shard: int = ROWS_PER_DAY_SHARD,
 ) -> DataFrame:
     """Add to each row the aggregates of its key's earlier events, or later ones if ``forward``.
 
@@ -87,19 +73,20 @@ def fold_events(
         .groupBy(key, F.col(event_time).alias(row_time))
         .agg(*[fold(column).alias(column) for column, fold in folds.items()])
     )
-    timeline = union_all(
-        [rows.withColumn("_is_row", F.lit(True)), instants.withColumn("_is_row", F.lit(False))]
-    )
-    untimed = _BEFORE_ALL_DAYS - F.pmod(F.xxhash64(*rows.columns), F.lit(_UNTIMED_SECTIONS))
-    section = F.coalesce(_day_number(row_time) * (-1 if forward else 1), untimed)
+    section = F.coalesce(_day_number(row_time) * (-1 if forward else 1), F.lit(_UNTIMED))
+    asking = rows.withColumns({"_section": section, "_is_row": F.lit(True)})
+    telling = instants.withColumns({"_section": section, "_is_row": F.lit(False)})
+    history = [asking, telling]
+    if constants is not None:
+        history.append(constants.where(all_set(key)))
+        folds = {**folds, **{column: F.max for column in constants.columns if column != key}}
+    context = union_all([telling, _inheritances(union_all(history), [key], folds)])
+    timeline = union_all(shard(asking, context, [key, "_section"], rows.columns, rows_per_shard))
     order = [
         F.desc(row_time) if forward else F.asc(row_time),
         F.asc("_is_row") if inclusive else F.desc("_is_row"),
     ]
-    if constants is not None:
-        constants = constants.where(all_set(key))
-        folds = {**folds, **{column: F.max for column in constants.columns if column != key}}
-    folded = fold_preceding(timeline, [key], section, order, folds, F.col("_is_row"), constants)
+    folded = _fold_within(timeline, [key, "_section", "_shard"], order, folds)
     return folded.select(*rows.columns, *folds)
 
 
@@ -173,6 +160,31 @@ def with_previous(
     )
 
 
+def _inheritances(marked: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For each section with rows, the aggregates of all before it. A null section comes first."""
+    earlier = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_section"))
+    return (
+        marked.groupBy(*keys, "_section")
+        .agg(F.max("_is_row").alias("_has_rows"), *[fold(c).alias(c) for c, fold in folds.items()])
+        .withColumns(_over_preceding(earlier, folds))
+        .where("_has_rows")
+        .drop("_has_rows")
+    )
+
+
+def _fold_within(
+    timeline: DataFrame, group: Sequence[str], order: Sequence[Column], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Fold each group from its inheritance, the only entry without ``_is_row``; keep the rows."""
+    in_order = Window.partitionBy(*group).orderBy(all_set("_is_row"), *order)
+    return timeline.withColumns(_over_preceding(in_order, folds)).where("_is_row")
+
+
+def _over_preceding(window: WindowSpec, folds: Mapping[str, Fold]) -> dict[str, Column]:
+    preceding = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {column: fold(column).over(preceding) for column, fold in folds.items()}
+
+
 def _packed(events: DataFrame, key: str, time: str, name: str) -> DataFrame:
     details = [column for column in events.columns if column not in (key, time)]
     return events.withColumn(name, F.struct(time, *details))
