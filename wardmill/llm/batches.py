@@ -64,12 +64,6 @@ def annotate(rows: DataFrame, step: Step, schema: str, column: str = "text") ->
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, one row per ``doc_id``; they are null for other documents."""
-    added = [name for name in results.columns if name != "doc_id"]
-    return docs.drop(*added).join(results, "doc_id", "left")
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardmill.llm.batches import attach, broadcast, map_slices, whole_text
+from wardmill.llm.batches import broadcast, map_slices, whole_text
+from wardmill.llm.joins import attach, broadcast_if_small
 from wardmill.llm.words import (
     ALPHANUMERIC,
     Ragged,
@@ -162,7 +163,7 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Keep the rows whose id is in no match. Rows without an id go or stay together."""
-    leaked = matches.select("doc_id").distinct().toDF("doc_id")
+    leaked = broadcast_if_small(matches.select("doc_id").distinct().toDF("doc_id"))
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 

@@ -5,9 +5,10 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingled AS (
-    SELECT DISTINCT doc_id, array_to_string(words[i:i + 3], ' ') AS shingle
-    FROM split, unnest(range(1, greatest(len(words) - 3, 1) + 1)) AS places(i)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_four AS shingle
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS i, unnest(words) AS word FROM split)
+    WINDOW next_four AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER next_four = 4 OR i = 1
 ), sized AS (
     SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingled USING (doc_id) GROUP BY doc_id
 ), overlap AS (

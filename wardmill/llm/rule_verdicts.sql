@@ -5,12 +5,16 @@ WITH split AS (
         list_filter(string_split(body, chr(10)),
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
+), windows AS (
+    SELECT doc_id, i, string_agg(word, ' ') OVER next_eight AS phrase
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS i, unnest(words) AS word FROM split)
+    WINDOW next_eight AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER next_eight = 8
 ), repeated_windows AS (
-    SELECT doc_id, i FROM split, unnest(range(1, len(words) - 6)) AS places(i)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(words[i:i + 7], ' ')) > 1
+    SELECT doc_id, i FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT j) AS n
-    FROM repeated_windows, unnest(range(i, i + 8)) AS covered(j) GROUP BY doc_id
+    FROM (SELECT doc_id, unnest(range(i, i + 8)) AS j FROM repeated_windows) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -18,7 +22,7 @@ WITH split AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(repeats.n, 0) AS n_repeat_words,
         len(lines) AS n_lines,
-        len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS n_letters,
+        length(regexp_replace(body, '[^\p{L}\p{M}]+', '', 'g')) AS n_letters,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals
     FROM split LEFT JOIN repeats USING (doc_id)
 )

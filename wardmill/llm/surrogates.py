@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardmill.llm.batches import whole_text
 from wardmill.llm.expressions import let
+from wardmill.llm.joins import broadcast_if_small
 from wardmill.llm.personal_data import (
     GENDERED_ENDING,
     GIVEN_NAMES,
@@ -67,12 +68,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
+    edits = broadcast_if_small(materialize(edits, "edits"), F.octet_length(F.to_json("edits")) + 64)
     rows = docs.drop("n_replaced").select(F.struct("*").alias("row"), row_key.alias("row_key"))
     edited = let(whole_text("row.text").cast("binary"), lambda raw: _edited(raw, F.col("edits")))
     text = F.when(F.col("edits").isNull(), F.col("row.text")).otherwise(edited)
     n_replaced = F.coalesce(F.array_size("edits"), F.lit(0)).cast("long").alias("n_replaced")
     return (
-        rows.join(materialize(edits, "edits"), "row_key", "left")
+        rows.join(edits, "row_key", "left")
         .select(F.col("row").withField("text", text).alias("row"), n_replaced)
         .select("row.*", "n_replaced")
     )
