@@ -31,6 +31,14 @@ LAYOUTS = {
         f"<div class='k0'>{LINKS}</div><div class='k1'><h1>Title</h1><div class='k9'>Buy it</div>"
         f"{BODY}{LINKS}</div><div class='k2'>{THREAD}</div><div class='k5'><p>{C}</p></div>"
     ),
+    "bare": (
+        f"<div><p>We use cookies, as all do.</p></div><div>{LINKS}</div><div><h1>Title</h1>{BODY}"
+        f"</div><div><h3>About</h3><p>{prose(5, 25)}</p></div><div><p>All rights reserved.</p></div>"
+    ),
+    "teasers and replies as articles": (
+        f"<main><article><h1>Title</h1>{BODY}</article><article><h2>Next</h2><p>{C}</p></article>"
+        f"<section><article><p>{prose(6, 900)}</p></article></section></main>"
+    ),
     "table": (
         f"<table><tr><td class='l'>{LINKS}<p>About us.</p><td class='m'><h1>Title</h1>{BODY}"
         "<tr><td>All rights reserved.</table>"
@@ -58,11 +66,12 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
         ("<p>shown<span hidden>not</span><button>no</button><script>open", "shown"),
         (f"<p>{A}<table><tr><th>x<td>1</table><blockquote>Said</blockquote>", f"{A}\nx\n1\nSaid"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        (f"<div class='ads'><article><h1>Hi</h1>Bye</article></div><p>{A} {B}", "Hi\nBye"),
         ("no markup", "no markup"),
         (f"<nav>{A}</nav>{LINKS}<article></article><footer>{B}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_leniently(html, text):
     assert main_text(html) == text

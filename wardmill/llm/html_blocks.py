@@ -1,5 +1,6 @@
 """Reading HTML, however broken, into the blocks of text that are not marked as page furniture."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -58,7 +59,10 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element of the page. ``name`` is its class and id, which tell its path from others."""
+    """An element of the page. ``name`` is its class and id, which tell its path from others.
+
+    ``headline_depth`` counts the levels of blocks down to the nearest ``h1`` inside.
+    """
 
     tag: str
     parent: "Element | None"
@@ -68,7 +72,8 @@ class Element:
     in_article: bool = False
     furniture: bool = False
     suspect: bool = False
-    holds_headline: bool = False
+    holds_article: bool = False
+    headline_depth: float = math.inf
     prose: int = 0
 
 
@@ -154,14 +159,18 @@ class _Page:
         return blocks
 
     def _settle_furniture(self) -> None:
-        """A suspect is furniture, unless it wraps the headline and most of the page's prose."""
+        """A suspect is furniture, unless it wraps the headline with its article or most prose."""
         total = sum(element.prose for element in self.elements)
         for element in reversed(self.elements):
-            element.holds_headline |= element.tag in ("h1", "main")
-            element.parent.holds_headline |= element.holds_headline
-            element.parent.prose += element.prose
+            parent, depth = element.parent, 0 if element.tag == "h1" else element.headline_depth
+            element.holds_article |= element.tag == "main"
+            element.holds_article |= element.tag == "article" and depth < math.inf
+            parent.holds_article |= element.holds_article
+            parent.headline_depth = min(parent.headline_depth, depth + (element.tag in BLOCK))
+            parent.prose += element.prose
         for element in self.elements:
-            wraps_page = element.holds_headline and 2 * element.prose > total
+            has_headline = element.headline_depth < math.inf
+            wraps_page = element.holds_article or (has_headline and 2 * element.prose > total)
             element.furniture |= element.parent.furniture or (element.suspect and not wraps_page)
 
 

@@ -20,11 +20,15 @@ THRESHOLD = 0.55
 MAX_LINK_SHARE = 0.7
 
 # The part of the closeness to the best path that is left after a step out of a layout element, out
-# of the article's own element, and into a layout element. Steps through prose lose nothing.
+# of the article's own element, and into a layout element. Steps through prose, and up to the
+# article's own element, lose nothing.
 STEP_OUT, STEP_OUT_OF_ARTICLE, STEP_IN = 0.6, 0.15, 0.4
 
-# How much more a path counts inside an article element, and beside a headline.
-ARTICLE_WEIGHT, HEADLINE_WEIGHT = 8, 3
+# In the choice of the best path: how much more one counts inside an article element, by the steps
+# from its container to a headline, and if both hold.
+ARTICLE_WEIGHT = 8
+HEADLINE_WEIGHTS = {1: 6, 2: 4, 3: 2}
+HEADED_ARTICLE_WEIGHT = 1000
 
 
 @dataclass(slots=True, eq=False)
@@ -46,9 +50,14 @@ class TagPath:
         """
         if not self.nodes:
             return 0.0
-        score = math.sqrt(self.chars * (1 + self.marks) / (self.nodes * len(self.containers)))
-        beside_headline = any(map(_beside_headline, self.containers))
-        return score * ARTICLE_WEIGHT**self.element.in_article * HEADLINE_WEIGHT**beside_headline
+        return math.sqrt(self.chars * (1 + self.marks) / (self.nodes * len(self.containers)))
+
+    def weight(self) -> int:
+        """How strongly the markup around the path suggests that it is the article."""
+        steps = min(map(_steps_to_headline, self.containers), default=None)
+        if self.element.in_article:
+            return HEADED_ARTICLE_WEIGHT * HEADLINE_WEIGHTS.get(steps, 0) or ARTICLE_WEIGHT
+        return HEADLINE_WEIGHTS.get(steps, 1)
 
     def is_prose(self) -> bool:
         """Whether the last step structures a text rather than the page."""
@@ -78,7 +87,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         return ""
     paths, path_of = _aggregate(blocks)
     scores = {path: path.fused() for path in paths}
-    best = max(paths, key=scores.get)
+    best = max(paths, key=lambda path: scores[path] * path.weight())
     if not scores[best]:
         return ""
     _spread_closeness(best, paths)
@@ -108,7 +117,10 @@ def _aggregate(blocks: list[Block]) -> tuple[list[TagPath], dict[Element, TagPat
             element = _container(element)
         for element in reversed(unknown):
             parent = path_of[_container(element)]
-            step = (parent, element.tag, "" if element.tag in PROSE else element.name)
+            # Where nothing is named, the headline still sets the article's container apart.
+            is_inner = element.parent and element.parent.in_article and element.tag != "article"
+            has_headline = element.headline_depth < math.inf and not is_inner
+            step = (parent, element.tag, "" if element.tag in PROSE else element.name, has_headline)
             path_of[element] = paths.setdefault(step, TagPath(parent, element))
         path = path_of[block.element]
         path.nodes += 1
@@ -120,14 +132,17 @@ def _aggregate(blocks: list[Block]) -> tuple[list[TagPath], dict[Element, TagPat
 
 def _spread_closeness(best: TagPath, paths: list[TagPath]) -> None:
     """Smooth over the tree: up from the best path to the root, and then down all other branches."""
-    path, closeness = best, 1.0
-    while path:
+    upward = [best]
+    while upward[-1].parent:
+        upward.append(upward[-1].parent)
+    article = next((n for n, path in enumerate(upward) if path.element.tag == "article"), 1)
+    closeness = 1.0
+    for height, path in enumerate(upward):
         path.closeness = closeness
         if path.element.tag in ("article", "main"):
             closeness *= STEP_OUT_OF_ARTICLE
-        elif not (path.is_prose() or path is best):
+        elif height >= article and not path.is_prose():
             closeness *= STEP_OUT
-        path = path.parent
     for path in paths:
         if path.parent and not path.closeness:
             is_free = path.is_prose() or path.element.tag in TABLE - {"td"} or _is_data_cell(path)
@@ -143,6 +158,6 @@ def _container(element: Element) -> Element | None:
     return element.parent and element.parent.block
 
 
-def _beside_headline(container: Element) -> bool:
-    near = (container, _container(container))
-    return any(one and one.holds_headline and one.tag not in ("", "html", "body") for one in near)
+def _steps_to_headline(container: Element) -> float:
+    above = _container(container) or container
+    return min(container.headline_depth, above.headline_depth + 1)
