@@ -19,10 +19,11 @@ PUNCTUATION = ".,;:!?。、，！？،।"
 THRESHOLD = 0.55
 MAX_LINK_SHARE = 0.7
 
-# The part of the closeness to the best path that is left after a step out of a layout element, out
-# of the article's own element, and into a layout element. Steps through prose, and up to the
-# article's own element, lose nothing.
-STEP_OUT, STEP_OUT_OF_ARTICLE, STEP_IN = 0.6, 0.15, 0.4
+# The part of the closeness to the best path that a step into or out of a layout element leaves.
+# Steps through prose, and up to the article's own element, lose nothing. Beside the element that
+# holds the headline, a path then passes only if it is about as strong as the best.
+STEP_IN, STEP_OUT = 0.4, 0.6
+STEP_PAST_HEADLINE, STEP_OUT_OF_ARTICLE = 0.47, 0.15
 
 # In the choice of the best path: how much more one counts inside an article element, by the steps
 # from its container to a headline, and if both hold.
@@ -95,7 +96,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     def is_content(block: Block) -> bool:
         path = path_of[block.element]
         is_link = block.link_chars > MAX_LINK_SHARE * len(block.text)
-        smoothed = path.closeness * (1 + 2 * scores[path] / scores[best])
+        smoothed = path.closeness * (1 + 2 * min(scores[path] / scores[best], 1))
         return smoothed >= threshold and (block.element.tag in HEADINGS or not is_link)
 
     chosen = [number for number, block in enumerate(blocks) if is_content(block)]
@@ -142,7 +143,7 @@ def _spread_closeness(best: TagPath, paths: list[TagPath]) -> None:
         if path.element.tag in ("article", "main"):
             closeness *= STEP_OUT_OF_ARTICLE
         elif height >= article and not path.is_prose():
-            closeness *= STEP_OUT
+            closeness *= STEP_PAST_HEADLINE if path.element.headline_depth < math.inf else STEP_OUT
     for path in paths:
         if path.parent and not path.closeness:
             is_free = path.is_prose() or path.element.tag in TABLE - {"td"} or _is_data_cell(path)
