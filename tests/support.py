@@ -16,13 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardmill.sources.schemas import DATE, MONEY, SCHEMAS, TIME
-from wardmill.sources.sinks import replace_partitions
 
 _PARSERS = {TIME: datetime.fromisoformat, DATE: date.fromisoformat, MONEY: Decimal}
 
 
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -95,12 +96,8 @@ def file_stamps(folder: Path | str) -> dict[str, int]:
 
 def stop_during_merge():
     """Make merges fail at the worst moment: the folders are emptied and not yet refilled."""
-
-    def empty_and_fail(rows: DataFrame, *target, **options) -> None:
-        replace_partitions(rows.limit(0), *target, **options)
-        raise OSError("a stop made up for the test")
-
-    return patch("wardmill.sources.stored_table.replace_partitions", empty_and_fail)
+    stop = OSError("a stop made up for the test")
+    return patch("wardmill.sources.stored_table._install", side_effect=stop)
 
 
 def _close(a, b) -> bool:

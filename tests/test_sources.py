@@ -1,14 +1,16 @@
 """Reading text files, drifted year folders and a database."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, file_stamps, rows_of
 from wardmill.ingest import tables
+from wardmill.ingest.landing import LandingZone
 from wardmill.sources.database import Database
 from wardmill.sources.delimited import read_tsv
 from wardmill.sources.parquet import ParquetFolder, read_table
@@ -88,7 +90,7 @@ def test_year_folders_are_read_whatever_their_types(spark, tmp_path):
     (tmp_path / "YEAR=2019").mkdir()
     (tmp_path / "notes.txt").write_text("not a year")
     schema = schema_of(id=INTEGER, name=TEXT, time=TIME)
-    assert rows_of(read_year_folders(spark.newSession(), str(tmp_path), schema)) == [
+    assert rows_of(read_year_folders(spark, str(tmp_path), schema)) == [
         (None, None, None, 2016),
         (1, None, time, 2015),
         (2, None, early, 2015),
@@ -97,12 +99,23 @@ def test_year_folders_are_read_whatever_their_types(spark, tmp_path):
         (5, "x", None, 2018),
     ]
 
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
     # Made-up damage shows that the folders of other years are not opened.
     (tmp_path / "YEAR=2015" / "scores").write_text("damaged")
-    some = read_year_folders(spark.newSession(), str(tmp_path), schema, years=[2018, 2030])
+    some = read_year_folders(spark, str(tmp_path), schema, years=[2018, 2030])
     assert rows_of(some, "id") == [(5,)]
 
 
+@pytest.mark.parametrize("ids", [[2], [2.0]], ids=["types agree", "types conflict"])
+def test_a_column_that_only_one_file_of_a_year_has_keeps_its_values(spark, tmp_path, ids):
+    (tmp_path / "year=2020").mkdir()
+    pq.write_table(pa.table({"id": [1]}), tmp_path / "year=2020" / "first")
+    pq.write_table(pa.table({"NAME": ["x"], "ID": ids}), tmp_path / "year=2020" / "second")
+    rows = read_year_folders(spark, str(tmp_path), PAIR)
+    assert rows_of(rows) == [(1, None, 2020), (2, "x", 2020)]
+
+
 def test_year_ranges_and_measures_reach_the_parquet_scan(spark, sample, capsys):
     ParquetFolder(sample).read(spark, tables.FLOWSHEETS.extract([2024])).explain("formatted")
     (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
@@ -115,11 +128,13 @@ def database(spark, awkward):
     """Derby in the memory of the session's JVM, which needs no server."""
     java = spark.sparkContext._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    zone = F.lit(java.util.TimeZone.getDefault().getID())
+    zone = F.lit(java.time.OffsetDateTime.now().getOffset().getId())
     url = "jdbc:derby:memory:upstream"
-    names = {table: f"src_{table}" for table in ("flowsheets", "medications", "diagnoses")}
+    copied = ("flowsheets", "medications", "diagnoses", "bridge_enrollment", "patients")
+    names = {table: f"src_{table}" for table in copied}
     for table, name in names.items():
-        rows = read_table(spark, awkward, table)
+        # Without the withheld column, any query that names it fails.
+        rows = read_table(spark, awkward, table).drop("pat_mrn_id")
         times = [field.name for field in rows.schema if field.dataType == TIME]
         rows = rows.withColumns({t: F.convert_timezone(zone, F.lit("UTC"), t) for t in times})
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
@@ -141,6 +156,39 @@ def test_database_slices_hold_each_wanted_row_once(spark, awkward, database, ext
     assert_same(rows, ParquetFolder(awkward).read(spark, extract))
 
 
+@pytest.mark.parametrize(
+    "extract",
+    [
+        tables.MEDICATIONS.extract([2024]),
+        tables.BRIDGE_ENROLLMENT.extract(),
+        tables.PATIENTS.extract(),
+    ],
+    ids=["one year", "no integer column", "a withheld column"],
+)
+def test_by_default_every_extract_is_read_by_several_tasks(spark, awkward, database, extract):
+    rows = Database(database.url, table_names=database.table_names).read(spark, extract)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same(rows, ParquetFolder(awkward).read(spark, extract))
+
+
+class KilledAt2013(Database):
+    def read(self, spark, extract):
+        if 2013 in extract.years:
+            raise SystemExit
+        return super().read(spark, extract)
+
+
+def test_a_killed_database_backfill_keeps_its_finished_years(spark, database, tmp_path):
+    zone = LandingZone(spark, str(tmp_path))
+    what = (tables.SUBSTANCE_USE_REGISTRY, "medications")
+    backfill = dict(run_date=date(2014, 1, 1), current_year_only=False)
+    with pytest.raises(SystemExit):
+        zone.ingest(KilledAt2013(database.url, table_names=database.table_names), *what, **backfill)
+    finished = file_stamps(tmp_path)
+    zone.ingest(replace(database, slices_per_year=1), *what, **backfill)
+    assert finished and finished.items() <= file_stamps(tmp_path).items()
+
+
 def test_connection_settings_come_from_the_environment_and_are_never_shown(monkeypatch):
     # The address and the password are made up for this test.
     monkeypatch.setenv("WARDMILL_JDBC_URL", "jdbc:example://nowhere")

@@ -68,6 +68,11 @@ class WithTextFiles:
     paths: Mapping[str, str]
     multi_line: bool = False
 
+    @property
+    def reads_by_year(self) -> bool:
+        """Whether the tables that are not files are requested year by year."""
+        return self.others.reads_by_year
+
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """Return the wanted rows with the declared types."""
         if extract.table not in self.paths:

@@ -32,7 +32,12 @@ class Extract:
 
 
 class Upstream(Protocol):
-    """A system that holds the registry's tables."""
+    """A system that holds the registry's tables.
+
+    ``reads_by_year`` says that each year is a request of its own, whose rows arrive together.
+    """
+
+    reads_by_year: bool
 
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """Return the wanted rows with the declared types."""

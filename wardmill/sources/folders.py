@@ -9,7 +9,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -28,12 +29,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def any_file(self) -> str | None:
-        """The name of one file directly inside, without fetching the names of all."""
-        if not self.exists():
-            return None
-        files = self._files.listStatusIterator(self._path)
-        return files.next().getPath().getName() if files.hasNext() else None
+    def data_names(self) -> list[str]:
+        """The names that Spark would read, which are those not hidden by ``_`` or ``.``."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is directly inside."""
@@ -59,6 +57,27 @@ class Folder:
         """Create a new small file that appears whole or not at all."""
         draft = f".{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        source, target = (self._path_type(self._path, child) for child in (draft, name))
-        if not self._files.rename(source, target):
-            raise OSError(f"Could not create {name} in {self.qualified_path}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder inside. The new name may be a path, and must not be in use."""
+        source, target = (self._path_type(self._path, child) for child in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.qualified_path}")
+
+    def discard(self) -> None:
+        """Remove the folder. This is only for drafts that the caller has just made itself."""
+        self._files.delete(self._path, True)
+
+    def parquet_schema(self, name: str) -> str:
+        """The schema in the footer of a Parquet file, in Parquet's own notation."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        path = self._path_type(self._path, name)
+        reader = parquet.ParquetFileReader.open(
+            parquet.util.HadoopInputFile.fromPath(path, self._files.getConf())
+        )
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()

@@ -28,6 +28,8 @@ class ParquetFolder:
     data_dir: str
     delivered_by: date | None = None
 
+    reads_by_year = False
+
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """Return the wanted rows with the declared types."""
         rows = read_table(spark, self.data_dir, extract.table)

@@ -1,6 +1,7 @@
 """Writing Snappy Parquet tables, whole or folder by folder."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from wardmill.sources.folders import Folder
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The file by which a table shows that a write to it has finished, even one without rows.
+SUCCESS_MARK = "_SUCCESS"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -30,35 +34,77 @@ def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return empty_table(spark, schema)
 
 
-def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` and return it, read back."""
-    _write(_gathered(rows, partition) if partition else rows, path, partition, "static")
+def replace_table(
+    rows: DataFrame, path: str, partition: str | None = None, gather: bool = True
+) -> DataFrame:
+    """Replace the table at ``path`` by ``rows`` and return it, read back.
+
+    Turn off ``gather`` for rows that come folder by folder already, and they are not shuffled.
+    """
+    replace_files(rows, path, [partition] if partition else [], gather)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def replace_files(rows: DataFrame, path: str, levels: Sequence[str], gather: bool = True) -> None:
+    """Replace a table, which stays as it is if computing ``rows`` fails.
+
+    Spark's overwrite clears its target before it computes a row. So the new files are finished in a
+    hidden folder beside an existing table, and are then renamed into the cleared one.
+    """
+    spark = rows.sparkSession
+    table = Folder(spark, path)
+    if not table.exists():
+        overwrite(rows, path, levels, gather)
+        return
+    parent, _, name = table.qualified_path.rpartition("/")
+    draft_path = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    draft = Folder(spark, draft_path)
+    try:
+        overwrite(rows, draft_path, levels, gather)
+        # Filed by a column, no rows make no file at all.
+        overwrite(spark.range(0).withColumn("none", F.lit(0)), path, ["none"], gather=False)
+        for entry in draft.data_names():
+            draft.move(entry, f"{table.qualified_path}/{entry}")
+    except Exception:
+        if not draft.holds(SUCCESS_MARK):
+            draft.discard()
+        raise
+    draft.discard()
+    spark.catalog.refreshByPath(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition: str, values: Iterable[object], gather: bool = True
 ) -> None:
     """Replace the folders of the given partition values by ``rows``, which lie within them.
 
-    Other folders are not touched. Spark's dynamic overwrite skips a folder for which there is no
-    row, so a folder that still holds a file from before the write is emptied afterwards. Turn off
-    ``gather`` for rows that come in well-sized parts already, and they are not shuffled.
+    Other folders are not touched, nor are these before all rows are written. Spark's dynamic
+    overwrite skips a folder for which there is no row, or whose name is in another case, so a
+    folder that still holds a file from before the write is emptied afterwards.
     """
     spark = rows.sparkSession
-    paths = [f"{path}/{partition}={NULL_PARTITION if v is None else v}" for v in values]
-    old_files = {folder: Folder(spark, folder).any_file() for folder in paths}
-    _write(_gathered(rows, partition) if gather else rows, path, partition, "dynamic")
+    table = Folder(spark, path)
+    named = {f"{partition}={NULL_PARTITION if v is None else v}".lower() for v in values}
+    paths = [f"{path}/{name}" for name in table.names() if name.lower() in named]
+    old_files = {folder: Folder(spark, folder).data_names()[:1] for folder in paths}
+    overwrite(rows, path, [partition], gather, "dynamic")
     for folder, old_file in old_files.items():
-        if old_file is not None and Folder(spark, folder).holds(old_file):
-            replace_table(empty_table(spark, rows.drop(partition).schema), folder)
-
-
-def _gathered(rows: DataFrame, partition: str) -> DataFrame:
-    """Rebalancing gives each folder well-sized files and still splits a large one among tasks."""
-    return rows.hint("rebalance", partition)
-
-
-def _write(rows: DataFrame, path: str, partition: str | None, overwrite_mode: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")
+        if any(map(Folder(spark, folder).holds, old_file)):
+            overwrite(empty_table(spark, rows.drop(partition).schema), folder)
+    if not table.holds(SUCCESS_MARK):
+        table.write_text(SUCCESS_MARK, "")
+
+
+def overwrite(
+    rows: DataFrame,
+    path: str,
+    levels: Sequence[str] = (),
+    gather: bool = True,
+    mode: str = "static",
+) -> None:
+    """Spark's own overwrite, with a level of folders for each of ``levels``."""
+    if levels and gather:
+        # Rebalancing gives each folder well-sized files and still splits a large one among tasks.
+        rows = rows.hint("rebalance", *levels)
+    writer = rows.write.option("partitionOverwriteMode", mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(levels) or None, compression="snappy")

@@ -4,65 +4,77 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardmill.functions.rules import all_of
 from wardmill.sources.folders import Folder
-from wardmill.sources.sinks import read_if_stored, read_stored, replace_partitions, replace_table
+from wardmill.sources.sinks import NULL_PARTITION, overwrite, read_if_stored, replace_files
 
 _NOTE = "_note.json"
+_STAGED = "_merge/rows"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """Plain Parquet with one folder per value of ``partition``, changed by one writer at a time.
 
-    Spark cannot swap several folders at once, so a merge that stops halfway could lose or double
-    a row that moves between them. A merge therefore first stages the new content of its folders
-    under ``_merge`` and adds a note that it is complete. Only then does it overwrite them, and
-    the next writer repeats that step for a merge that was never marked as done.
+    With ``month_of``, each folder is divided by the month of that column, so that a late row costs
+    the rewrite of one month.
+
+    Several folders cannot be swapped at once, so a merge that stops halfway could lose or double a
+    row that moves between them. A merge therefore writes the new content of its folders under
+    ``_merge``, once, and adds a note that it is complete. Only then are they renamed into place,
+    and the next writer finishes that step if it was never marked as done. The folders that they
+    take the place of are kept under ``_replaced``, which readers ignore.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
+    month_of: str | None = None
+
+    def read(self, folders: Column | None = None) -> DataFrame:
+        """The table's rows as they lie on disk; none if it was never written.
 
-    def read(self) -> DataFrame:
-        """The table's rows as they lie on disk; none if it was never written."""
-        return read_if_stored(self.spark, self.path, self.schema)
+        ``folders`` is a condition on the partition column and ``month``. No others are opened.
+        """
+        months = [StructField(level, IntegerType()) for level in self._levels[1:]]
+        rows = read_if_stored(self.spark, self.path, StructType([*self.schema, *months]))
+        return (rows if folders is None else rows.where(folders)).select(*self.schema.names)
 
-    def read_for_update(self) -> DataFrame:
+    def read_for_update(self, folders: Column | None = None) -> DataFrame:
         """The table's rows after finishing a merge that stopped. Only the writer may call this."""
         self._finish_merge()
-        return self.read()
+        return self.read(folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
-        replace_table(rows.select(*self.schema.names), self.path, self.partition)
+        replace_files(self._filed(rows.select(*self.schema.names)), self.path, self._levels)
 
     def merge(self, remove: DataFrame, add: DataFrame, batch_id: int | None = None) -> None:
         """Take out the rows that agree with a row of ``remove`` in all its columns; put in ``add``.
 
-        Both frames carry the partition column, and only the folders that they name are rewritten.
+        Both frames carry the columns that name a folder, and only those folders are rewritten.
         Each is evaluated twice, so cache what is costly. ``batch_id`` is remembered for callers
         whose changes must not be applied again; see :meth:`has_merged`.
         """
-        named = remove.select(self.partition).union(add.select(self.partition)).distinct()
-        values = [row[0] for row in named.collect()]
-        if not values:
+        folder = self._folder_name()
+        named = self._filed(remove).select(folder).union(self._filed(add).select(folder))
+        folders = [name for (name,) in named.distinct().collect()]
+        if not folders:
             return
-        folder = F.col(self.partition)
-        is_named = folder.isin(values) | (folder.isNull() & F.lit(None in values))
-        stored = self.read_for_update().where(is_named)
+        stored = self.read_for_update(folder.isin(folders))
         removed = remove.toDF(*[f"_{column}" for column in remove.columns])
         agrees = all_of(F.col(column).eqNullSafe(F.col(f"_{column}")) for column in remove.columns)
         content = stored.join(removed, agrees, "left_anti").union(add.select(*self.schema.names))
-        replace_table(content, self._staged_path)
-        note = {"id": uuid.uuid4().hex, "partitions": values, "batch_id": batch_id}
-        Folder(self.spark, self._staged_path).add_file(_NOTE, json.dumps(note, default=str))
+        overwrite(self._filed(content), f"{self.path}/{_STAGED}", self._levels)
+        staging = Folder(self.spark, f"{self.path}/{_STAGED}")
+        has_rows = {name: staging.holds(name) for name in folders}
+        note = {"id": uuid.uuid4().hex, "folders": has_rows, "batch_id": batch_id}
+        staging.add_file(_NOTE, json.dumps(note))
         self._finish_merge()
 
     def has_merged(self, batch_id: int) -> bool:
@@ -71,18 +83,33 @@ class StoredTable:
         return note is not None and note["batch_id"] == batch_id
 
     @property
-    def _staged_path(self) -> str:
-        return f"{self.path}/_merge/rows"
+    def _levels(self) -> list[str]:
+        return [self.partition, "month"] if self.month_of else [self.partition]
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.month(self.month_of)) if self.month_of else rows
+
+    def _folder_name(self) -> Column:
+        values = [F.coalesce(F.col(x).cast("string"), F.lit(NULL_PARTITION)) for x in self._levels]
+        return F.format_string("/".join(f"{level}=%s" for level in self._levels), *values)
 
     def _finish_merge(self) -> dict | None:
         """Apply the staged merge unless that is done, and return its note if there is one."""
-        staging = Folder(self.spark, self._staged_path)
-        if not staging.holds(_NOTE):
+        table = Folder(self.spark, self.path)
+        if not table.holds(f"{_STAGED}/{_NOTE}"):
             return None
-        note = json.loads(staging.read_text(_NOTE))
-        marks = Folder(self.spark, f"{self.path}/_merge")
-        if not marks.holds("done") or marks.read_text("done") != note["id"]:
-            staged = read_stored(self.spark, self._staged_path, self.schema)
-            replace_partitions(staged, self.path, self.partition, note["partitions"], gather=False)
-            marks.write_text("done", note["id"])
+        note = json.loads(table.read_text(f"{_STAGED}/{_NOTE}"))
+        if not table.holds("_merge/done") or table.read_text("_merge/done") != note["id"]:
+            waiting = [name for name in note["folders"] if table.holds(f"{_STAGED}/{name}")]
+            emptied = [name for name, has_rows in note["folders"].items() if not has_rows]
+            for name in filter(table.holds, waiting + emptied):
+                table.move(name, f"_replaced/{note['id']}/{name}")
+            _install(table, waiting)
+            table.write_text("_merge/done", note["id"])
+            self.spark.catalog.refreshByPath(self.path)
         return note
+
+
+def _install(table: Folder, names: list[str]) -> None:
+    for name in names:
+        table.move(f"{_STAGED}/{name}", name)

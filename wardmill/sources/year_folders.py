@@ -1,9 +1,11 @@
-"""Year folders written by other loaders, whose schemas drifted over the years."""
+"""Landed folders written by other loaders, whose files disagree on their schema."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -17,11 +19,13 @@ from pyspark.sql.types import (
 )
 
 from wardmill.operators.groups import union_all
+from wardmill.session import run_side_by_side, work_folder
 from wardmill.sources.folders import Folder
 from wardmill.sources.schemas import DATE, INTEGER, TIME
-from wardmill.sources.sinks import NULL_PARTITION, empty_table
+from wardmill.sources.sinks import NULL_PARTITION, empty_table, read_stored
 
 _YEAR_FOLDER = re.compile(rf"year=(?:(-?[0-9]+)|{NULL_PARTITION})", re.IGNORECASE)
+FOOTERS_AT_ONCE = 16
 
 
 def read_year_folders(
@@ -29,38 +33,79 @@ def read_year_folders(
 ) -> DataFrame:
     """Read the ``year=<y>`` folders under ``root`` as one table: ``schema`` and then ``year``.
 
-    Spark's ``mergeSchema`` fails when folders disagree on a type, so each folder is read with its
-    own schema and converted. Columns match by name in any case, absent ones are null, and the year
-    comes from the folder even if the files hold one. With ``years``, no other folder is opened.
-    The files within one folder must agree with each other.
-
-    Spark reads nanosecond times only as integers and only under a session setting, which it
-    consults when the rows are computed. This function therefore turns it on and leaves it on.
+    Columns match by name in any case and get the declared types. One that a file lacks is null for
+    that file's rows only. The year comes from the folder even if the files hold one. With
+    ``years``, no other folder is opened.
     """
     if not Folder(spark, root).exists():
         raise FileNotFoundError(root)
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    parts = [empty_table(spark, schema).withColumn("year", F.lit(None).cast(INTEGER))]
-    for name in Folder(spark, root).names():
-        if not (match := _YEAR_FOLDER.fullmatch(name)):
-            continue
-        year = int(match[1]) if match[1] else None
-        if years is None or year in years:
-            rows = _read_folder(spark, f"{root}/{name}", schema)
-            parts.append(rows.withColumn("year", F.lit(year).cast(INTEGER)))
-    return union_all(parts)
+    matches = filter(None, map(_YEAR_FOLDER.fullmatch, Folder(spark, root).names()))
+    folders = {f"{root}/{match[0]}": int(match[1]) if match[1] else None for match in matches}
+    wanted = [path for path, year in folders.items() if years is None or year in years]
+    parts = [(None, empty_table(spark, schema)), *_read_by_name(spark, wanted, schema)]
+    return union_all(
+        rows.withColumn("year", F.lit(folders.get(path)).cast(INTEGER)) for path, rows in parts
+    )
+
+
+def read_files_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_year_folders`, for files that lie directly in one folder."""
+    parts = [rows for _, rows in _read_by_name(spark, [path], schema)]
+    return union_all([empty_table(spark, schema), *parts])
 
 
-def _read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_by_name(
+    spark: SparkSession, folders: list[str], schema: StructType
+) -> list[tuple[str, DataFrame]]:
+    """Pairs of a folder and some of its rows, which together are all.
+
+    The executors first try to merge all footers. Only if types conflict are the footers read one by
+    one, to scan each group of like files with its own schema.
+    """
+    if not folders:
+        return []
     try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as error:
-        # This is how Spark reports a folder without data files.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return empty_table(spark, schema)
-    found = {field.name.lower(): field for field in rows.schema}
-    return rows.select(*[_converted(found.get(f.name), f.dataType).alias(f.name) for f in schema])
+        merged = spark.read.parquet(*folders, mergeSchema=True).schema
+    except (PySparkException, Py4JJavaError):
+        return _read_in_groups(spark, folders, schema)
+    columns = _conversions(merged, schema)
+    return [(path, spark.read.schema(merged).parquet(path).select(columns)) for path in folders]
+
+
+def _read_in_groups(
+    spark: SparkSession, folders: list[str], schema: StructType
+) -> list[tuple[str, DataFrame]]:
+    files = [(path, name) for path in folders for name in Folder(spark, path).data_names()]
+    opened = {path: Folder(spark, path) for path in folders}
+    layouts = run_side_by_side(
+        spark, lambda file: opened[file[0]].parquet_schema(file[1]), files, FOOTERS_AT_ONCE
+    )
+    groups = defaultdict(lambda: defaultdict(list))
+    for (path, name), layout in zip(files, layouts):
+        groups[layout][path].append(f"{path}/{name}")
+    parts = []
+    for layout, by_folder in groups.items():
+        if "TIMESTAMP(NANOS" in layout:
+            parts += [(path, _from_nanos(spark, own, schema)) for path, own in by_folder.items()]
+            continue
+        stored = spark.read.parquet(next(iter(by_folder.values()))[0]).schema
+        reader, columns = spark.read.schema(stored), _conversions(stored, schema)
+        parts += [(path, reader.parquet(*own).select(columns)) for path, own in by_folder.items()]
+    return parts
+
+
+def _from_nanos(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+    """Spark reads nanosecond times only under a session setting, so another session copies them."""
+    lenient, copy = spark.newSession(), work_folder(spark, "converted")
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = lenient.read.parquet(*files)
+    rows.select(_conversions(rows.schema, schema)).write.parquet(copy)
+    return read_stored(spark, copy, schema)
+
+
+def _conversions(stored: StructType, wanted: StructType) -> list[Column]:
+    found = {field.name.lower(): field for field in stored}
+    return [_converted(found.get(field.name), field.dataType).alias(field.name) for field in wanted]
 
 
 def _converted(stored: StructField | None, wanted: DataType) -> Column:
