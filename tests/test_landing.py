@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, file_stamps, rows_of, run_sql, write_folder
 from wardmill.definitions import definition_sql
+from wardmill.ingest import jobs
 from wardmill.ingest.landing import LandingZone
-from wardmill.ingest.tables import DEATH_INDEX, GLOBAL_REGISTRY
+from wardmill.ingest.tables import DEATH_INDEX, GLOBAL_REGISTRY, tables_of
 from wardmill.ingest.tables import SUBSTANCE_USE_REGISTRY as REGISTRY
 from wardmill.settings import RUN_DATE
 from wardmill.sources.delimited import WithTextFiles
@@ -61,6 +63,66 @@ def test_a_refresh_replaces_only_the_current_year_even_by_nothing(spark, tmp_pat
     assert file_stamps(last_year) == stamps
 
 
+def test_the_refresh_job_leaves_earlier_years_however_they_were_landed(spark, awkward, tmp_path):
+    zone, january = LandingZone(spark, f"{tmp_path}/raw"), date(2024, 1, 31)
+    for raw in tables_of(REGISTRY):
+        earlier = ParquetFolder(awkward, delivered_by=january)
+        zone.ingest(earlier, REGISTRY, raw.name, run_date=january, current_year_only=False)
+    stamps = file_stamps(zone.path(REGISTRY, "encounters")).items()
+    history = {(name, stamp) for name, stamp in stamps if "year=2024" not in name}
+    inventory = jobs.ingest_current_year_refresh(spark, awkward, str(tmp_path))
+    assert_same(inventory, run_sql(awkward, definition_sql("refresh_inventory")))
+    assert history and history <= file_stamps(tmp_path).items()
+
+
+class BreaksInsideATask(ParquetFolder):
+    def read(self, spark, extract):
+        rows = super().read(spark, extract)
+        if extract.table not in ("diagnoses", "encounters", "patients"):
+            return rows
+        return rows.where(F.assert_true(F.col("pat_id").isNull(), "a made-up error").isNull())
+
+
+def test_an_extract_that_fails_inside_a_task_costs_no_landed_file(spark, awkward, tmp_path):
+    zone = LandingZone(spark, f"{tmp_path}/raw")
+    before = rows_of(jobs.ingest_registry_backfill(spark, awkward, str(tmp_path), YESTERDAY))
+    broken = ("diagnoses", "encounters", "patients")
+    stamps = [file_stamps(zone.path(REGISTRY, table)) for table in broken]
+
+    failures = zone.refresh_each(BreaksInsideATask(awkward), REGISTRY, RUN_DATE)
+    assert failures.keys() == set(broken) and "a made-up error" in str(failures["patients"])
+    assert [file_stamps(zone.path(REGISTRY, table)) for table in broken] == stamps
+    after = [row if row[0] in broken else row[:-1] for row in rows_of(zone.inventory())]
+    assert after == [row if row[0] in broken else row[:-1] for row in before]
+
+    mended = jobs.ingest_keep_last_good_load(spark, awkward, str(tmp_path))
+    assert rows_of(mended.drop("loaded_at")) == [(*row[:-1], "refreshed") for row in before]
+    assert set(rows_of(zone.read(REGISTRY, "patients"), "loaded_at")) == {(RUN_DATE,)}
+
+
+def test_a_repair_replaces_only_stale_years_and_then_finds_nothing(spark, tmp_path):
+    def source(name: str, *rows: tuple) -> str:
+        made = [dict(pat_enc_csn_id=1, contact_date=f"{y}-01-01", payor_name=p) for y, p in rows]
+        return write_folder(tmp_path / name, encounters=made)
+
+    old = source("old", (2012, "a"), (2013, "a"), (2014, None), (2015, "a"))
+    new = source("new", (2012, "a"), (2013, "a"), (2013, "a"), (2014, "null"))
+    jobs.ingest_registry_backfill(spark, old, str(tmp_path), YESTERDAY)
+    report = rows_of(jobs.repair_stale_years(spark, new, str(tmp_path)))
+    assert len(report) == 39
+    assert report[:5] == [
+        ("encounters", 2012, 0, 0, 1, YESTERDAY),
+        ("encounters", 2013, 1, 0, 2, RUN_DATE),
+        ("encounters", 2014, 1, 1, 1, RUN_DATE),
+        ("encounters", 2015, 0, 1, 0, None),
+        ("encounters", 2016, 0, 0, 0, None),
+    ]
+    stamps = file_stamps(tmp_path)
+    again = jobs.repair_stale_years(spark, new, str(tmp_path))
+    assert set(rows_of(again, "missing_rows", "surplus_rows")) == {(0, 0)}
+    assert file_stamps(tmp_path) == stamps
+
+
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     zone = LandingZone(spark, f"{tmp_path}/raw")
     for day, years in ((YESTERDAY, [2013, 2014]), (RUN_DATE, [2011, 2014, 2025])):
@@ -78,7 +140,7 @@ class DownFor2019(ParquetFolder):
 
 
 def test_a_stopped_backfill_resumes_without_redoing_or_doubling(spark, awkward, tmp_path):
-    careful = LandingZone(spark, str(tmp_path), years_per_write=7, tables_at_once=1)
+    careful = LandingZone(spark, str(tmp_path), tables_at_once=1)
     with pytest.raises(ConnectionError):
         careful.ingest(DownFor2019(awkward), REGISTRY, run_date=YESTERDAY, current_year_only=False)
     finished = file_stamps(tmp_path)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmill.ingest import repair
 from wardmill.ingest.landing import LandingZone
 from wardmill.ingest.tables import GLOBAL_REGISTRY, SUBSTANCE_USE_REGISTRY
 from wardmill.session import output_folder
@@ -19,26 +20,30 @@ def ingest_registry_backfill(
 
 
 def ingest_current_year_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: date = RUN_DATE,
-    backfill_date: date = date(2024, 1, 31),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Refresh the current year of the landed registry, and count it by table and year.
-
-    A zone without history first gets a backfill of what had been delivered by ``backfill_date``.
-    """
+    """Refresh the current year of the landed registry, and count it by table and year."""
     zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
-    if not zone.is_backfilled(SUBSTANCE_USE_REGISTRY):
-        earlier = ParquetFolder(data_dir, delivered_by=backfill_date)
-        zone.ingest(
-            earlier, SUBSTANCE_USE_REGISTRY, run_date=backfill_date, current_year_only=False
-        )
     zone.ingest(ParquetFolder(data_dir), SUBSTANCE_USE_REGISTRY, run_date=run_date)
     return zone.inventory()
 
 
+def ingest_keep_last_good_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Refresh each registry table that can be read, and report which kept their last load."""
+    zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
+    return zone.refresh_and_report(ParquetFolder(data_dir), run_date)
+
+
+def repair_stale_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Land again the years in ``output_dir`` that late, changed or removed rows made stale."""
+    zone = LandingZone(spark, output_folder(spark, output_dir, "raw"))
+    return repair.repair_stale_years(zone, ParquetFolder(data_dir), run_date)
+
+
 def land_encounters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -109,4 +114,4 @@ def _land(
     table: str,
     source: str = SUBSTANCE_USE_REGISTRY,
 ) -> DataFrame:
-    return _backfill(spark, data_dir, output_dir, run_date, table, source).read(source, table)
+    return _backfill(spark, data_dir, output_dir, run_date, table, source).read_own(source, table)

@@ -6,14 +6,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardmill.ingest.progress import BackfillRecord, backfill_completed
+from wardmill.ingest.progress import BackfillRecord
 from wardmill.ingest.tables import SUBSTANCE_USE_REGISTRY, CopiedTable, RawTable, tables_of
 from wardmill.operators.groups import union_all
 from wardmill.session import run_side_by_side
 from wardmill.settings import FIRST_YEAR
 from wardmill.sources.extract import Upstream
-from wardmill.sources.sinks import read_stored, replace_partitions, replace_table
+from wardmill.sources.folders import Folder
+from wardmill.sources.sinks import (
+    SUCCESS_MARK,
+    empty_table,
+    read_stored,
+    replace_partitions,
+    replace_table,
+)
+from wardmill.sources.year_folders import read_files_by_name, read_year_folders
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +31,11 @@ log = logging.getLogger(__name__)
 class LandingZone:
     """The folder of raw tables.
 
-    A backfill reads each table once and records it when it is done. ``years_per_write`` makes it
-    record progress more often, which is free with a database and costs another scan with files that
-    are not ordered by time. ``tables_at_once`` tables are landed side by side.
+    A backfill records each table, and each ``years_per_write`` years of it, when they are done. By
+    default that is every year from a database, and all years at once from files, where each write
+    costs a scan. A write of several years that fails is halved, so the years before a bad one are
+    kept. No landed file is touched before its replacement is complete. ``tables_at_once`` tables
+    are landed side by side.
     """
 
     spark: SparkSession
@@ -71,23 +82,58 @@ class LandingZone:
         if record is not None:
             record.complete()
 
-    def is_backfilled(self, source: str) -> bool:
-        """Whether the latest backfill of all the source's tables ran to its end."""
-        return backfill_completed(self.spark, self._record_path(source))
+    def refresh_each(self, upstream: Upstream, source: str, run_date: date) -> dict[str, Exception]:
+        """Give each table its own routine run; return the error of each that kept its last load."""
+        failures = {}
+
+        def refresh(raw: RawTable) -> None:
+            try:
+                self.ingest(upstream, source, raw.name, run_date=run_date)
+            except Exception as error:
+                log.error("Kept the last load of %s: %.300s", raw.name, error)
+                failures[raw.name] = error
+
+        run_side_by_side(self.spark, refresh, tables_of(source), self.tables_at_once)
+        return failures
+
+    def refresh_and_report(self, upstream: Upstream, run_date: date) -> DataFrame:
+        """Refresh each registry table; return the inventory with each table's ``status``."""
+        failures = self.refresh_each(upstream, SUBSTANCE_USE_REGISTRY, run_date)
+        status = F.when(F.col("table_name").isin(*failures), "failed").otherwise("refreshed")
+        return self.inventory().withColumn("status", status)
+
+    def replace_years(
+        self, upstream: Upstream, raw: CopiedTable, years: list[int], run_date: date
+    ) -> None:
+        """Land some years of a yearly table again, emptying those that have no rows any more."""
+        rows = raw.rows(self.spark, upstream, run_date, years)
+        path = self.path(SUBSTANCE_USE_REGISTRY, raw.name)
+        replace_partitions(rows, path, "year", years, gather=not upstream.reads_by_year)
 
     def path(self, source: str, table: str) -> str:
         """The folder of a landed table."""
         return f"{self._folder(source)}/{table}"
 
     def read(self, source: str, table: str) -> DataFrame:
-        """Read a landed table, taking ``year`` from its folders."""
+        """Read a landed table whose files may come from other loaders and disagree on schema."""
+        (raw,), path = tables_of(source, table), self.path(source, table)
+        folder = Folder(self.spark, path)
+        if not (folder.holds(SUCCESS_MARK) or folder.data_names()):
+            raise FileNotFoundError(f"{table} has not been landed in {path}")
+        if not raw.partition:
+            return read_files_by_name(self.spark, path, raw.schema)
+        in_files = StructType([column for column in raw.schema if column.name != raw.partition])
+        return read_year_folders(self.spark, path, in_files).select(*raw.schema.names)
+
+    def read_own(self, source: str, table: str) -> DataFrame:
+        """Read a table that this class landed whole, so that no footer needs checking."""
         (raw,) = tables_of(source, table)
         return read_stored(self.spark, self.path(source, table), raw.schema)
 
     def inventory(self) -> DataFrame:
         """Count the landed registry's rows and patients by table and year, with their stamp."""
         landed = union_all(
-            self.read(SUBSTANCE_USE_REGISTRY, raw.name).select(
+            self.read_own(SUBSTANCE_USE_REGISTRY, raw.name).select(
                 F.lit(raw.name).alias("table_name"),
                 *[name for name in ("year", "pat_id", "loaded_at") if name in raw.schema.names],
             )
@@ -107,8 +153,7 @@ class LandingZone:
 
     def _refresh(self, upstream: Upstream, raw: RawTable, path: str, run_date: date) -> None:
         if raw.yearly:
-            years = [run_date.year]
-            replace_partitions(raw.rows(self.spark, upstream, run_date, years), path, "year", years)
+            self.replace_years(upstream, raw, [run_date.year], run_date)
         else:
             replace_table(raw.rows(self.spark, upstream, run_date), path, raw.partition)
 
@@ -120,15 +165,24 @@ class LandingZone:
         run_date: date,
         record: BackfillRecord,
     ) -> None:
-        finished = record.years_of(raw.name)
-        left = [year for year in range(self.first_year, run_date.year + 1) if year not in finished]
+        kept = list(range(self.first_year, run_date.year + 1))
+        left = sorted(set(kept) - record.years_of(raw.name))
+        step = self.years_per_write or (1 if upstream.reads_by_year else len(kept))
         while left:
-            years = left[: self.years_per_write]
-            rows = raw.rows(self.spark, upstream, run_date, years)
-            if finished:
-                replace_partitions(rows, path, "year", years)
-            else:
-                replace_table(rows, path, "year")
+            years = left[:step]
+            try:
+                if years == kept:
+                    replace_table(raw.rows(self.spark, upstream, run_date, years), path, "year")
+                else:
+                    self.replace_years(upstream, raw, years, run_date)
+            except Exception:
+                if len(years) == 1:
+                    raise
+                log.warning("Could not land %s of %s; trying fewer years", years, raw.name)
+                step = (len(years) + 1) // 2
+                continue
             record.add_years(raw.name, years)
-            finished.update(years)
             left = left[len(years) :]
+        landed = {name.partition("=")[2] for name in Folder(self.spark, path).data_names()}
+        if unwanted := landed - set(map(str, kept)):
+            replace_partitions(empty_table(self.spark, raw.schema), path, "year", unwanted)
