@@ -1,12 +1,13 @@
 """Worked examples of the staging models, marts, linkage and checks, with results stated by hand."""
 
+import re
 from datetime import date, datetime
 
 from tests.support import frame, rows_of
 from wardmill.ingest.denominators import clinic_denominators
 from wardmill.linkage.deaths import link_deaths
 from wardmill.marts import jobs as marts
-from wardmill.marts.treatment import mart_from_raw
+from wardmill.marts.treatment import RAW_INPUTS, mart_from_raw
 from wardmill.quality.data_tests import ColumnTest, failure_report, freshness_report
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table
@@ -76,6 +77,16 @@ def test_staging_needs_no_shuffle(spark, sample, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_free_text_stays_out_of_the_windows_of_the_mart(spark, sample, capsys):
+    tables = [read_table(spark, sample, name) for name in RAW_INPUTS]
+    mart_from_raw(*tables, RUN_DATE).explain("formatted")
+    plan = capsys.readouterr().out
+    windows = [node for node in plan.split("\n\n") if node.partition("\n")[0].endswith(") Window")]
+    assert len(windows) == 2
+    assert not re.search(r"rsn|\b(visit|state)#", "".join(windows))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+
+
 def test_the_mart_takes_the_latest_strictly_earlier_visit_and_order(spark):
     def visit(number, admitted, **details):
         return dict(pat_id="a", pat_enc_csn_id=number, emer_adm_date=admitted, **details)

@@ -98,8 +98,9 @@ def test_a_lookup_with_split_keys_equals_a_plain_join(spark, how):
         lambda rows: lookup(rows, rows.groupBy("key").count(), "key", ["id"], rows_per_shard=100),
         lambda rows: asof_join(rows, rows, "key", "time", "time", "event"),
         lambda rows: with_previous(rows, ["key"], ["time"], []),
+        lambda rows: with_previous(rows.withColumn("time", F.lit(0)), ["key"], ["time", "id"], []),
     ],
-    ids=["lookup", "as-of join", "previous row"],
+    ids=["lookup", "as-of join", "previous row", "previous row within one instant"],
 )
 def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark, operation):
     session = spark.newSession()

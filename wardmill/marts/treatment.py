@@ -132,28 +132,45 @@ def describe_appointments(
 
     Of an appointment's states, the winner is the one with the latest emergency visit, then the
     latest order, then the latest time, then a status other than scheduled, then the greatest row.
+
+    The winner and its visit are chosen from ids and times alone. Free text joins them at the end.
     """
-    latest = {"visit": F.max, "bup_previous_time": F.max}
-    times = ("appt_time", "event_time")
+    settled = ~F.col("appt_status_nm").eqNullSafe(vocabulary.SCHEDULED)
+    booking = F.struct("appt_time", settled.alias("settled"), "pat_id", "pat_enc_csn_id")
+    visit_key = F.when(all_set("visit"), F.struct("visit.emer_adm_date", "visit.pat_enc_csn_id"))
+    latest = {"visit_key": F.max, "bup_previous_time": F.max}
     states = fold_events(
-        appointments.distinct(), events, "pat_id", *times, latest, constants=profiles
+        appointments.select(booking.alias("booking")).select("booking.*").distinct(),
+        events.withColumn("visit_key", visit_key),
+        "pat_id",
+        "appt_time",
+        "event_time",
+        latest,
+        constants=profiles,
     )
     if not keep_unmatched:
         states = states.where(all_set(*latest))
     winners = greatest_per_key(
-        states,
-        ["pat_enc_csn_id"],
-        ["pat_id", *APPOINTMENT_COLUMNS, "bup_previous_time", "visit", "profile"],
-        by=[
-            F.col("visit.emer_adm_date"),
-            F.col("visit.pat_enc_csn_id"),
-            F.col("bup_previous_time"),
-            F.col("appt_time"),
-            ~F.col("appt_status_nm").eqNullSafe(vocabulary.SCHEDULED),
-        ],
+        states, ["pat_enc_csn_id"], [*latest, "appt_time", "settled", "pat_id", "profile"]
+    ).select(
+        F.struct("appt_time", "settled", "pat_id", "pat_enc_csn_id").alias("booking"),
+        F.struct("pat_id", "visit_key").alias("which_visit"),
+        "bup_previous_time",
+        "profile",
+    )
+    visits = (
+        events.where(all_set("visit"))
+        .groupBy("pat_id", visit_key.alias("visit_key"))
+        .agg(F.max("visit").alias("visit"))
+        .select(F.struct("pat_id", "visit_key").alias("which_visit"), "visit")
     )
-    return winners.select(
-        *appointments.columns,
+    greatest_state = F.max(F.struct("*")).alias("state")
+    details = appointments.groupBy(booking.alias("booking")).agg(greatest_state)
+    # Visits are grouped by the parts of their key and joined by the whole. Both sides of that join
+    # then come from a shuffle, which lets Spark split a visit that very many appointments follow.
+    described = winners.join(visits, "which_visit", "left").join(details, "booking")
+    return described.select(
+        "state.*",
         "bup_previous_time",
         *[f"visit.{name}" for name in ("emer_adm_date", *VISIT_DETAILS)],
         "profile.*",

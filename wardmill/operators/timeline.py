@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.rules import all_set
 from wardmill.operators.groups import union_all
 from wardmill.operators.skew import shard
+from wardmill.session import materialize
 
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
@@ -28,7 +29,7 @@ Fold = Callable[[str], Column]
 _UNTIMED = -(2**31)
 
 # Each shard of a day gets a copy of its events, at most one per instant. Shards are made larger
-# than a day has seconds, so that the copies do not outnumber the rows.
+# than a day has seconds, so where times are charted in seconds, copies do not outnumber the rows.
 ROWS_PER_DAY_SHARD = 100_000
 
 
@@ -149,15 +150,18 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``columns`` of the key's preceding row.
 
-    ``order`` starts with a time that is never null and tells a key's rows apart.
+    ``order`` has no nulls and tells a key's rows apart. The sections are not days but sampled
+    ranges of about equal size, so even one instant with very many rows is spread over tasks. They
+    are stored, because a second sample would draw other bounds.
     """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     return fold_preceding(
-        rows.withColumn("previous", F.struct(*order, *columns)),
+        materialize(ranged, "ranges").withColumn("previous", F.struct(*order, *columns)),
         keys,
-        _day_number(order[0]),
+        F.col("_range"),
         [F.asc(column) for column in order],
         {"previous": F.max},
-    )
+    ).drop("_range")
 
 
 def _inheritances(marked: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
