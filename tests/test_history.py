@@ -1,18 +1,29 @@
 """Merges into stored tables: order, repetition, untouched folders and stops."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, file_stamps, frame, rows_of, run_sql, stop_during_merge
+from tests.support import (
+    assert_same,
+    file_stamps,
+    frame,
+    rows_of,
+    run_sql,
+    stop_during_merge,
+    write_folder,
+)
 from wardmill.definitions import definition_sql
-from wardmill.history import bridge
+from wardmill.history import bridge, jobs
 from wardmill.history.encounters import encounter_table, merge_delivery
-from wardmill.history.treatment_mart import MartInputs, store_mart, update_mart
+from wardmill.history.treatment_mart import IncrementalMart
 from wardmill.marts.treatment import RAW_INPUTS
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
+from wardmill.sources.schemas import SCHEMAS
 
 MARCH = date(2024, 3, 31)
 
@@ -67,18 +78,58 @@ def test_merging_copy_by_copy_equals_the_history_built_at_once(spark, awkward, t
     assert file_stamps(table.path) == stamps
 
 
-def test_the_updated_mart_equals_a_rebuild_despite_a_stop(spark, awkward, tmp_path):
-    encounters, medications, patients, contacts = read_tables(spark, awkward, *RAW_INPUTS)
-    fewer_patients = patients.where("pat_id > 'P2'")
-    earlier = MartInputs(encounters, medications, fewer_patients, contacts, RUN_DATE)
-    table = store_mart(f"{tmp_path}/mart", earlier, delivered_by=MARCH)
-
-    inputs = MartInputs(encounters, medications, patients, contacts, RUN_DATE)
+def test_one_late_row_rewrites_one_month_once(spark, tmp_path):
+    table = encounter_table(spark, f"{tmp_path}/table")
+    rows = [dict(pat_enc_csn_id=n, contact_date=f"2020-0{1 + n % 3}-01") for n in range(9)]
+    merge_delivery(table, frame(spark, "encounters", *rows))
+    before = {Path(name).name + str(stamp) for name, stamp in file_stamps(table.path).items()}
+    merge_delivery(table, frame(spark, "encounters", rows[1] | dict(loaded_at="2024-06-02")))
+    after = file_stamps(table.path).items()
+    (written,) = [Path(name) for name, stamp in after if Path(name).name + str(stamp) not in before]
+    assert written.parent == tmp_path / "table" / "year=2020" / "month=2"
+    assert pq.read_metadata(written).num_rows == 3
+
+
+@pytest.fixture(scope="module")
+def deliveries(awkward, tmp_path_factory):
+    """Two folders: what was delivered by March, and what came after. Both have all patients."""
+    folders = []
+    for is_early in (True, False):
+        tables = {name: pq.read_table(f"{awkward}/{name}.parquet").to_pylist() for name in SCHEMAS}
+        for name in ("encounters", "medications"):
+            tables[name] = [row for row in tables[name] if (row["loaded_at"] <= MARCH) == is_early]
+        copies = tables["bridge_snapshots"]
+        second = sorted({row["loaded_at"] for row in copies})[1]
+        tables["bridge_snapshots"] = [r for r in copies if (r["loaded_at"] <= second) == is_early]
+        folders.append(write_folder(tmp_path_factory.mktemp("delivery"), **tables))
+    return folders
+
+
+@pytest.mark.parametrize(
+    ("job", "definition"),
+    [
+        (jobs.encounter_upsert, "stored_encounter_states"),
+        (jobs.bridge_status_history, "bridge_status_history"),
+        (jobs.treatment_mart_incremental, "treatment_mart_changes"),
+    ],
+)
+def test_a_second_run_needs_only_new_rows(spark, awkward, deliveries, tmp_path, job, definition):
+    job(spark, deliveries[0], str(tmp_path))
+    expected = run_sql(awkward, definition_sql(definition))
+    assert_same(job(spark, deliveries[1], str(tmp_path)), expected)
+
+
+def test_the_updated_mart_equals_a_rebuild_despite_a_stop(spark, awkward, deliveries, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path))
+    encounters, medications, patients, contacts = read_tables(spark, deliveries[0], *RAW_INPUTS)
+    mart.update(encounters, medications, patients.where("pat_id > 'P2'"), contacts, RUN_DATE)
+
+    inputs = [*read_tables(spark, deliveries[1], *RAW_INPUTS), RUN_DATE]
     with stop_during_merge(), pytest.raises(OSError):
-        update_mart(table, inputs, delivered_after=MARCH)
-    update_mart(table, inputs, delivered_after=MARCH)
-    assert_same(table.read(), run_sql(awkward, definition_sql("opioid_treatment_mart")))
+        mart.update(*inputs)
+    mart.update(*inputs)
+    assert_same(mart.table.read(), run_sql(awkward, definition_sql("opioid_treatment_mart")))
 
-    stamps = file_stamps(table.path)
-    assert update_mart(table, inputs, delivered_after=MARCH).isEmpty()
-    assert file_stamps(table.path) == stamps
+    stamps = file_stamps(mart.table.path)
+    assert mart.update(*inputs).isEmpty()
+    assert file_stamps(mart.table.path) == stamps

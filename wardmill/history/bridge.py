@@ -61,13 +61,25 @@ def build_history(snapshots: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
+def merge_copies(table: StoredTable, snapshots: DataFrame) -> None:
+    """Merge copies in the order of their dates. A history without rows takes them in one pass."""
+    dates = copy_dates(snapshots)
+    last_change = _last_change(table.read_for_update())
+    if last_change is None:
+        table.replace(build_history(snapshots, dates))
+        return
+    for day in dates:
+        if day > last_change:
+            merge_copy(table, snapshots.where(F.col("loaded_at") == day), day)
+
+
 def merge_copy(table: StoredTable, copy: DataFrame, copy_date: date) -> None:
     """Close the versions that a new full copy changes or lacks, and open those that it brings.
 
     A copy that is not newer than the last change in the history is ignored.
     """
     history = table.read_for_update()
-    (last_change,) = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
+    last_change = _last_change(history)
     if last_change is not None and copy_date <= last_change:
         return
     latest = greatest_per_key(
@@ -88,6 +100,10 @@ def merge_copy(table: StoredTable, copy: DataFrame, copy_date: date) -> None:
         )
 
 
+def _last_change(history: DataFrame) -> date | None:
+    return history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
+
+
 def _states(rows: DataFrame, *keys: str) -> DataFrame:
     known = rows.where(F.col("pat_id").isNotNull())
     return known.groupBy("pat_id", *keys).agg(F.max(F.struct(*STATE)).alias("state"))

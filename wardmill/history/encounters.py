@@ -1,52 +1,54 @@
-"""A stored table of every encounter's current state, in year folders."""
-
-from datetime import date
+"""A stored table of every encounter's current state, in folders by year and month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardmill.clinical.events import current_encounters
-from wardmill.functions.clock import calendar_year, month_start
+from wardmill.functions.clock import calendar_year
 from wardmill.session import cached
 from wardmill.sources.schemas import INTEGER, SCHEMAS
 from wardmill.sources.stored_table import StoredTable
 
 SCHEMA = StructType([*SCHEMAS["encounters"], StructField("year", INTEGER)])
 _ID = "pat_enc_csn_id"
+MAIN_COLUMNS = (
+    _ID,
+    "pat_id",
+    "year",
+    "contact_date",
+    "department_name",
+    "appt_time",
+    "appt_status_nm",
+    "inp_adm_date",
+    "hosp_disch_time",
+    "tot_chgs",
+    "loaded_at",
+)
 
 
 def encounter_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path``."""
-    return StoredTable(spark, path, SCHEMA, "year")
+    return StoredTable(spark, path, SCHEMA, "year", month_of="contact_date")
 
 
 def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """Insert new encounters and replace those of which the delivery has a later state.
 
     To decide that, only ids and dates are read, and only within the delivery's range of ids. Then
-    the years that gain or lose a row are rewritten, and no others. Deliveries may come in any order
-    and more than once.
+    the months that gain or lose a row are rewritten, and no others. Deliveries may come in any
+    order and more than once.
     """
     lowest, highest = delivery.agg(F.min(_ID), F.max(_ID)).first()
     stored = (
         table.read_for_update()
         .where(F.col(_ID).between(lowest, highest))
-        .select(_ID, F.col("loaded_at").alias("stored_at"), F.col("year").alias("stored_year"))
+        .select(_ID, F.struct("loaded_at", "year", "contact_date").alias("stored"))
     )
-    is_news = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
+    is_news = F.col("stored").isNull() | (F.col("loaded_at") > F.col("stored.loaded_at"))
     with cached(_latest_states(delivery).join(stored, _ID, "left").where(is_news)) as news:
-        replaced = news.where(F.col("stored_at").isNotNull())
-        table.merge(remove=replaced.select(_ID, F.col("stored_year").alias("year")), add=news)
-
-
-def load_by_month(table: StoredTable, encounters: DataFrame, first_load_before: date) -> None:
-    """Build the table from the rows delivered before a date, then merge each later month."""
-    delivered = F.col("loaded_at")
-    table.replace(_latest_states(encounters.where(delivered < first_load_before)))
-    later = encounters.where(delivered >= first_load_before)
-    for (month,) in sorted(later.select(month_start("loaded_at")).distinct().collect()):
-        merge_delivery(table, later.where(delivered.between(month, F.last_day(F.lit(month)))))
+        replaced = news.where(F.col("stored").isNotNull())
+        table.merge(remove=replaced.select(_ID, "stored.year", "stored.contact_date"), add=news)
 
 
 def _latest_states(encounters: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Jobs that replay a folder's deliveries into a stored table."""
+"""Jobs that merge a folder of deliveries into a table kept in ``output_dir``.
+
+The folder may hold everything or only what is new; the first run starts the table.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardmill.history import bridge, encounters, treatment_mart
+from wardmill.history import bridge, encounters
+from wardmill.history.treatment_mart import IncrementalMart
 from wardmill.marts.treatment import RAW_INPUTS
 from wardmill.session import output_folder
 from wardmill.settings import RUN_DATE
@@ -13,51 +16,29 @@ from wardmill.sources.parquet import read_table, read_tables
 
 
 def encounter_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_load_before: date = date(2024, 4, 1),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each encounter's current state by merging monthly deliveries; show its main columns."""
+    """Merge delivered encounters into the table of current states; show its main columns."""
     table = encounters.encounter_table(spark, output_folder(spark, output_dir, "encounters"))
-    encounters.load_by_month(table, read_table(spark, data_dir, "encounters"), first_load_before)
-    return table.read().select(
-        "pat_enc_csn_id",
-        "pat_id",
-        "year",
-        "contact_date",
-        "department_name",
-        "appt_time",
-        "appt_status_nm",
-        "inp_adm_date",
-        "hosp_disch_time",
-        "tot_chgs",
-        "loaded_at",
-    )
+    encounters.merge_delivery(table, read_table(spark, data_dir, "encounters"))
+    return table.read().select(*encounters.MAIN_COLUMNS)
 
 
 def bridge_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the history of the earlier copies of the bridge list, and merge in the newest."""
-    snapshots = read_table(spark, data_dir, "bridge_snapshots")
+    """Merge the copies of the bridge list that are newer than its stored history into that."""
     table = bridge.history_table(spark, output_folder(spark, output_dir, "bridge_history"))
-    dates = bridge.copy_dates(snapshots)
-    table.replace(bridge.build_history(snapshots, dates[:-1]))
-    if dates:
-        bridge.merge_copy(table, snapshots.where(F.col("loaded_at") == dates[-1]), dates[-1])
+    bridge.merge_copies(table, read_table(spark, data_dir, "bridge_snapshots"))
     return table.read()
 
 
 def treatment_mart_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: date = RUN_DATE,
-    first_build_date: date = date(2024, 3, 31),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store the treatment mart of an earlier date, bring it up to date, and list what changed."""
-    inputs = treatment_mart.MartInputs(*read_tables(spark, data_dir, *RAW_INPUTS), run_date)
-    path = output_folder(spark, output_dir, "opioid_treatment_mart")
-    table = treatment_mart.store_mart(path, inputs, delivered_by=first_build_date)
-    return treatment_mart.update_mart(table, inputs, delivered_after=first_build_date)
+    """Bring the stored treatment mart up to date with a delivery, and list what changed.
+
+    The folder's patients and bridge enrollment must be full copies.
+    """
+    mart = IncrementalMart(spark, output_folder(spark, output_dir, "incremental_treatment_mart"))
+    return mart.update(*read_tables(spark, data_dir, *RAW_INPUTS), run_date)

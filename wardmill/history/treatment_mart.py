@@ -1,16 +1,21 @@
-"""Keeping the stored treatment mart current without rebuilding it."""
+"""Keeping the stored treatment mart current from new deliveries alone."""
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmill.clinical.events import is_emergency, is_treatment
 from wardmill.functions.clock import midnight
+from wardmill.functions.rules import all_set
 from wardmill.marts import treatment
 from wardmill.operators.groups import union_all
 from wardmill.operators.skew import lookup
 from wardmill.session import materialize
+from wardmill.sources.schemas import SCHEMAS
+from wardmill.sources.sinks import empty_table, read_if_stored, replace_table
 from wardmill.sources.stored_table import StoredTable
 from wardmill.staging.models import stage_encounters, stage_medication_orders, stage_patients
 
@@ -19,94 +24,106 @@ REPORTED = ("appt_status_nm", "emer_adm_date", "bup_previous_time")
 
 
 @dataclass(frozen=True)
-class MartInputs:
-    """The raw tables of the mart. Encounters and medications only ever gain rows."""
-
-    encounters: DataFrame
-    medications: DataFrame
-    patients: DataFrame
-    bridge_enrollment: DataFrame
-    run_date: date
-
-
-def store_mart(path: str, inputs: MartInputs, delivered_by: date) -> StoredTable:
-    """Build the mart from what was delivered by a date, and store it in year folders."""
-    delivered = F.col("loaded_at") <= delivered_by
-    mart = treatment.mart_from_raw(
-        inputs.encounters.where(delivered),
-        inputs.medications.where(delivered),
-        inputs.patients,
-        inputs.bridge_enrollment,
-        inputs.run_date,
-    )
-    table = StoredTable(mart.sparkSession, path, mart.schema, "year")
-    table.replace(mart)
-    return table
-
-
-def update_mart(table: StoredTable, inputs: MartInputs, delivered_after: date) -> DataFrame:
-    """Merge in what later deliveries change, and return the inserted and updated rows.
-
-    Only appointments that a delivery can affect are recomputed, from their patients' histories,
-    and only years with a real change are rewritten.
+class IncrementalMart:
+    """The mart in ``<folder>/mart``, beside the little of its inputs that later updates need.
+
+    Those are the treatment clinic's appointments and the visits and orders, in logs by year that
+    only gain rows and may hold repeats, and the patient profiles last used. They are written after
+    the mart, so an update that stops is simply run again with the same delivery.
     """
-    encounters = stage_encounters(inputs.encounters)
-    appointments = treatment.treatment_appointments(encounters)
-    patients = stage_patients(inputs.patients, inputs.run_date)
-    profiles = treatment.patient_profiles(patients, inputs.bridge_enrollment)
-
-    stored = table.read_for_update()
-    affected = _affected_ids(stored, appointments, profiles, inputs, delivered_after)
-    states = materialize(appointments.distinct().join(affected, _ID, "left_semi"), "appointments")
-    events = treatment.care_events(encounters, stage_medication_orders(inputs.medications))
-    owners = states.select("pat_id").distinct()
-    their_events = lookup(events, owners, "pat_id", [F.spark_partition_id()], how="left_semi")
-    fresh = treatment.describe_appointments(states, their_events, profiles)
-
-    row = F.struct(*table.schema.names)
-    compared = fresh.select(_ID, row.alias("new")).join(
-        stored.select(_ID, row.alias("old")), _ID, "left"
-    )
-    changes = materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))), "mart_changes")
-    is_update = F.col("old").isNotNull()
-    replaced = changes.where(is_update).select(_ID, "old.year")
-    table.merge(remove=replaced, add=changes.select("new.*"))
-    return changes.select(
-        _ID,
-        F.when(is_update, "update").otherwise("insert").alias("change_type"),
-        "new.pat_id",
-        *[f"new.{name}" for name in REPORTED],
-        *[F.col(f"old.{name}").alias(f"old_{name}") for name in REPORTED],
-    )
-
-
-def _affected_ids(
-    stored: DataFrame,
-    appointments: DataFrame,
-    profiles: DataFrame,
-    inputs: MartInputs,
-    delivered_after: date,
-) -> DataFrame:
-    """Appointments with a new state, a new event before them, or a changed patient profile."""
-    is_new = F.col("loaded_at") > delivered_after
-    new_encounters = stage_encounters(inputs.encounters.where(is_new))
-    new_orders = stage_medication_orders(inputs.medications.where(is_new))
-    stored_profile = F.struct(*treatment.BRIDGE_COLUMNS.values(), *treatment.DEMOGRAPHICS)
-    outdated = (
-        stored.select("pat_id", stored_profile.alias("stored_profile"))
-        .distinct()
-        .join(profiles, "pat_id", "left")
-        .where(F.col("stored_profile") != F.struct("profile.*"))
-        .select("pat_id", midnight(date.min).alias("event_time"))
-    )
-    earliest_news = (
-        union_all([treatment.care_events(new_encounters, new_orders), outdated])
-        .groupBy("pat_id")
-        .agg(F.min("event_time").alias("since"))
-    )
-    booked = appointments.select(_ID, "pat_id", "appt_time").distinct()
-    overtaken = lookup(booked, earliest_news, "pat_id", [_ID], how="inner").where(
-        F.col("appt_time") > F.col("since")
-    )
-    parts = (treatment.treatment_appointments(new_encounters), overtaken)
-    return union_all(part.select(_ID) for part in parts).distinct()
+
+    spark: SparkSession
+    folder: str
+
+    @cached_property
+    def table(self) -> StoredTable:
+        """The mart itself."""
+        nothing = [empty_table(self.spark, SCHEMAS[name]) for name in treatment.RAW_INPUTS]
+        schema = treatment.mart_from_raw(*nothing, date.min).schema
+        return StoredTable(self.spark, f"{self.folder}/mart", schema, "year", "appt_time")
+
+    def update(
+        self,
+        encounters: DataFrame,
+        medications: DataFrame,
+        patients: DataFrame,
+        bridge_enrollment: DataFrame,
+        run_date: date,
+    ) -> DataFrame:
+        """Merge in what a delivery changes, and return the inserted and updated rows.
+
+        ``encounters`` and ``medications`` need hold only new rows; the other two are full copies.
+        Each is read once. Only the appointments that the delivery can affect are recomputed, and
+        only the months with a real change are rewritten.
+        """
+        relevant = stage_encounters(encounters.where(is_treatment() | is_emergency()))
+        relevant = materialize(relevant, "delivery")
+        booked = treatment.treatment_appointments(relevant).where(all_set("pat_id", "appt_time"))
+        events = treatment.care_events(relevant, stage_medication_orders(medications))
+        events = materialize(events, "delivery")
+        profiles = treatment.patient_profiles(stage_patients(patients, run_date), bridge_enrollment)
+        profiles = materialize(profiles, "profiles")
+
+        states = materialize(booked.union(self._overtaken(booked, events, profiles)), "states")
+        stored = self.table.read_for_update().join(states.select(_ID).distinct(), _ID, "left_semi")
+        stored = materialize(stored, "stored")
+        # Events are never withdrawn, so of an appointment's other states only the winner matters.
+        states = states.union(stored.select(*states.columns))
+        earlier = materialize(self._events_before(states, events), "events")
+        fresh = treatment.describe_appointments(states, earlier, profiles)
+
+        row = F.struct(*self.table.schema.names)
+        compared = fresh.select(_ID, row.alias("new")).join(
+            stored.select(_ID, row.alias("old")), _ID, "left"
+        )
+        changes = materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))), "changes")
+        is_update = F.col("old").isNotNull()
+        replaced = changes.where(is_update).select(_ID, "old.year", "old.appt_time")
+        self.table.merge(remove=replaced, add=changes.select("new.*"))
+        self._append("appointments", booked, "appt_time")
+        self._append("events", events, "event_time")
+        replace_table(profiles, f"{self.folder}/profiles")
+        return changes.select(
+            _ID,
+            F.when(is_update, "update").otherwise("insert").alias("change_type"),
+            "new.pat_id",
+            *[f"new.{name}" for name in REPORTED],
+            *[F.col(f"old.{name}").alias(f"old_{name}") for name in REPORTED],
+        )
+
+    def _overtaken(self, booked: DataFrame, events: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The logged appointments that follow a new event, or whose patient's profile changed."""
+        known = read_if_stored(self.spark, f"{self.folder}/profiles", profiles.schema)
+        changed = (
+            profiles.join(known.withColumnRenamed("profile", "known"), "pat_id", "full")
+            .where(~F.col("profile").eqNullSafe(F.col("known")))
+            .select("pat_id", midnight(date.min).alias("event_time"))
+        )
+        since = F.min("event_time").alias("since")
+        news = materialize(union_all([events, changed]).groupBy("pat_id").agg(since), "news")
+        (first_year,) = news.agg(F.min(F.year("since"))).first()
+        logged = self._logged("appointments", booked).where(F.col("log_year") >= F.lit(first_year))
+        later = lookup(logged, news, "pat_id", [_ID], "inner").where("appt_time > since")
+        return later.select(*booked.columns)
+
+    def _events_before(self, states: DataFrame, events: DataFrame) -> DataFrame:
+        """The patients' events, with all before their first of ``states`` summed up in one row."""
+        starts = states.groupBy("pat_id").agg(F.min("appt_time").alias("start"))
+        history = self._logged("events", events).drop("log_year").union(events)
+        own_time = F.when(F.col("event_time") >= F.col("start"), F.col("event_time"))
+        # Spark can split a long history only if both sides of the join come from a shuffle and the
+        # next step does not reuse it. Hence the stored starts, and the grouping by a struct.
+        return (
+            history.join(materialize(starts, "starts"), "pat_id")
+            .groupBy(F.struct("pat_id", own_time))
+            .agg(*[F.max(name).alias(name) for name in events.columns])
+            .select(*events.columns)
+        )
+
+    def _logged(self, name: str, like: DataFrame) -> DataFrame:
+        schema = like.withColumn("log_year", F.lit(0)).schema
+        return read_if_stored(self.spark, f"{self.folder}/{name}", schema)
+
+    def _append(self, name: str, rows: DataFrame, time: str) -> None:
+        filed = rows.withColumn("log_year", F.year(time)).hint("rebalance", "log_year")
+        filed.write.parquet(f"{self.folder}/{name}", mode="append", partitionBy="log_year")
