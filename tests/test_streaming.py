@@ -1,6 +1,7 @@
 """Each streaming job ends at its SQL definition, however its rows are batched and it is stopped."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -108,7 +109,7 @@ def test_a_correction_withdraws_a_visit_and_its_day(spark, tmp_path):
     assert deployment.run().isEmpty()
 
 
-def test_unlandable_encounters_are_kept_apart(spark, tmp_path):
+def test_unlandable_encounters_are_kept_apart_until_their_year_begins(spark, tmp_path):
     deployment = Deployment(spark, EncounterLanding, tmp_path)
     days = ["2024-12-31 23:59", "2025-01-01", None]
     deployment.deliver(
@@ -118,3 +119,11 @@ def test_unlandable_encounters_are_kept_apart(spark, tmp_path):
     assert rows_of(deployment.job.landed(), "pat_enc_csn_id", "year") == [(0, 2024)]
     quarantined = rows_of(deployment.job.quarantined(), "pat_enc_csn_id", "destination")
     assert quarantined == [(1, "out_of_range"), (2, "undated")]
+
+    deployment.forget_last_commit()
+    deployment.job = replace(deployment.job, today=lambda: date(2025, 1, 1))
+    deployment.deliver("encounters", [dict(pat_enc_csn_id=3, contact_date="2025-01-01")])
+    deployment.run()
+    landed = rows_of(deployment.job.landed(), "pat_enc_csn_id", "year")
+    assert landed == [(0, 2024), (1, 2025), (3, 2025)]
+    assert rows_of(deployment.job.quarantined(), "pat_enc_csn_id") == [(2,)]

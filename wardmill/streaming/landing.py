@@ -1,6 +1,8 @@
 """Continuous landing of encounter deliveries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +11,32 @@ from pyspark.sql.types import StructType
 
 from wardmill.functions.clock import calendar_year
 from wardmill.operators.groups import greatest_per_key
+from wardmill.session import cached
 from wardmill.settings import FIRST_YEAR, RUN_DATE
-from wardmill.sources.schemas import INTEGER, SCHEMAS, TEXT, schema_of
-from wardmill.sources.sinks import read_if_stored
+from wardmill.sources.folders import Folder
+from wardmill.sources.monthly_log import MonthlyLog, months_of
+from wardmill.sources.schemas import DATE, INTEGER, SCHEMAS, TEXT, schema_of
+from wardmill.sources.sinks import overwrite, read_if_stored
 from wardmill.streaming.feeds import StreamingJob
 
 _STATE_KEY = ["pat_enc_csn_id", "loaded_at"]
+_KEY_SCHEMA = schema_of(pat_enc_csn_id=INTEGER, loaded_at=DATE, batch=INTEGER)
 _FOLDERS = schema_of(area=TEXT, year=INTEGER, batch=INTEGER)
-SCHEMA = StructType([*SCHEMAS["encounters"], *schema_of(destination=TEXT), *_FOLDERS])
+SCHEMA = StructType([*SCHEMAS["encounters"], *_FOLDERS])
 
 
 @dataclass(frozen=True)
 class EncounterLanding(StreamingJob):
     """Append each state of an encounter once, to ``area=landed`` or ``area=quarantine`` by year.
 
-    ``destination`` says ``landed``, or why not: ``undated`` or ``out_of_range``. The written rows
-    are the only state: a batch is checked against the ids of its own years and delivery dates.
+    Years from ``first_year`` to that of ``today`` are landed. Every batch asks for the date anew,
+    and when a year begins, its rows that came early leave the quarantine. A batch is checked for
+    copies against a table of keys, of which it opens only the months of its own delivery dates.
     Within a year each batch has its own folder, which a retry overwrites.
     """
 
     first_year: int = FIRST_YEAR
-    last_year: int = RUN_DATE.year
+    today: Callable[[], date] = lambda: RUN_DATE
 
     feeds = ("encounters",)
 
@@ -37,7 +44,10 @@ class EncounterLanding(StreamingJob):
         return self._launch(encounters.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
-        return read_if_stored(self.spark, self._path, SCHEMA)
+        """All states. ``destination`` says ``landed``, ``undated`` or ``out_of_range``."""
+        reason = F.when(F.col("year").isNull(), "undated").otherwise("out_of_range")
+        destination = F.when(F.col("area") == "landed", "landed").otherwise(reason)
+        return read_if_stored(self.spark, self._path, SCHEMA).withColumn("destination", destination)
 
     def landed(self) -> DataFrame:
         """The landed states."""
@@ -52,31 +62,35 @@ class EncounterLanding(StreamingJob):
         return f"{self.output_dir}/encounters"
 
     def _apply(self, encounters: DataFrame, batch_id: int) -> None:
+        last_year = self._last_year(batch_id)
+        keys = MonthlyLog(self.spark, f"{self.output_dir}/keys", _KEY_SCHEMA, "loaded_at")
+        known = keys.read(months_of(encounters, "loaded_at")).where(F.col("batch") < batch_id)
         year = calendar_year("contact_date")
-        in_range = year.between(self.first_year, self.last_year)
-        reason = F.when(year.isNull(), "undated").otherwise("out_of_range")
-        routing = {
-            "destination": F.when(in_range, "landed").otherwise(reason),
-            "area": F.when(in_range, "landed").otherwise("quarantine"),
-            "year": year,
-            "batch": F.lit(batch_id),
-        }
+        area = F.when(year.between(self.first_year, last_year), "landed").otherwise("quarantine")
         details = [name for name in encounters.columns if name not in _STATE_KEY]
-        (
+        news = (
             greatest_per_key(encounters, _STATE_KEY, details)
-            .join(self._possible_copies(encounters, batch_id), _STATE_KEY, "left_anti")
-            .withColumns(routing)
-            .write.partitionBy(*_FOLDERS.names)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, mode="overwrite", compression="snappy")
-        )
-
-    def _possible_copies(self, encounters: DataFrame, batch_id: int) -> DataFrame:
-        years, earliest, latest = encounters.agg(
-            F.collect_set(F.year("contact_date")), F.min("loaded_at"), F.max("loaded_at")
-        ).first()
-        return self.result().where(
-            (F.col("batch") < batch_id)
-            & (F.col("year").isNull() | F.col("year").isin(years))
-            & F.col("loaded_at").between(earliest, latest)
+            .join(known, _STATE_KEY, "left_anti")
+            .withColumns({"area": area, "year": year, "batch": F.lit(batch_id).cast(INTEGER)})
         )
+        with cached(news):
+            overwrite(news, self._path, _FOLDERS.names, mode="dynamic")
+            keys.append(news)
+        self._release(last_year)
+
+    def _last_year(self, batch_id: int) -> int:
+        """The current year, noted with the batch, so that a retry in a new year routes alike."""
+        notes = Folder(self.spark, f"{self.output_dir}/last_year")
+        if notes.holds("batch") and notes.read_text("batch") == str(batch_id):
+            return int(notes.read_text("year"))
+        year = self.today().year
+        notes.write_text("year", str(year))
+        notes.write_text("batch", str(batch_id))
+        return year
+
+    def _release(self, last_year: int) -> None:
+        due = {f"year={year}" for year in range(self.first_year, last_year + 1)}
+        table = Folder(self.spark, self._path)
+        for year in due.intersection(Folder(self.spark, f"{self._path}/area=quarantine").names()):
+            for batch in Folder(self.spark, f"{self._path}/area=quarantine/{year}").data_names():
+                table.move(f"area=quarantine/{year}/{batch}", f"area=landed/{year}/{batch}")

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from wardmill.clinical.events import charted_scores, highest_per_instant
-from wardmill.functions.clock import calendar_year, seconds_since_epoch
+from wardmill.functions.clock import calendar_year, month_start, seconds_since_epoch
 from wardmill.operators.intervals import number_runs
-from wardmill.session import cached
+from wardmill.session import cached, materialize
+from wardmill.sources.monthly_log import MonthlyLog, months_of
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
-from wardmill.sources.sinks import read_stored, replace_table
 from wardmill.sources.stored_table import StoredTable
 from wardmill.streaming.feeds import StreamingJob
 
@@ -29,7 +29,7 @@ SESSION_SCHEMA = schema_of(
     end_year=INTEGER,
 )
 READING_SCHEMA = schema_of(
-    pat_enc_csn_id=INTEGER, flo_meas_id=INTEGER, recorded_time=TIME, score=SCORE, year=INTEGER
+    pat_enc_csn_id=INTEGER, flo_meas_id=INTEGER, recorded_time=TIME, score=SCORE
 )
 ALERT_SCHEMA = schema_of(
     pat_enc_csn_id=INTEGER,
@@ -68,7 +68,8 @@ class WithdrawalSessions(StreamingJob):
 
     @property
     def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/sessions", SESSION_SCHEMA, "end_year")
+        path = f"{self.output_dir}/sessions"
+        return StoredTable(self.spark, path, SESSION_SCHEMA, "end_year", month_of="session_end")
 
     def _apply(self, scores: DataFrame, batch_id: int) -> None:
         if self._table.has_merged(batch_id):
@@ -78,18 +79,17 @@ class WithdrawalSessions(StreamingJob):
                 (F.min("session_start") - self.pause).alias("after"),
                 (F.max("session_end") + self.pause).alias("before"),
             )
-            (first_year,) = spans.agg(F.min(F.year("after"))).first()
-            if first_year is None:
+            (first_month,) = spans.agg(F.min(month_start("after"))).first()
+            if first_month is None:
                 return
             nearby = (
-                self._table.read_for_update()
-                .where(F.col("end_year") >= first_year)
+                self._table.read_for_update(F.expr("make_date(end_year, month, 1)") >= first_month)
                 .join(spans, _SERIES)
                 .where(F.col("session_end") > F.col("after"))
                 .where(F.col("session_start") < F.col("before"))
             )
             with cached(nearby), cached(self._united(pieces, nearby)) as sessions:
-                replaced = nearby.select(*_SERIES, "session_start", "end_year")
+                replaced = nearby.select(*_SERIES, "session_end", "end_year")
                 self._table.merge(replaced, sessions, batch_id)
 
     def _pieces(self, scores: DataFrame) -> DataFrame:
@@ -145,24 +145,17 @@ class WithdrawalAlerts(StreamingJob):
 
     @property
     def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/alerts", ALERT_SCHEMA, "year")
+        return StoredTable(self.spark, f"{self.output_dir}/alerts", ALERT_SCHEMA, "year", "day")
 
     def _apply(self, scores: DataFrame, batch_id: int) -> None:
-        time = F.col("recorded_time")
-        folder = f"{self.output_dir}/readings"
-        new = highest_per_instant(scores).withColumn("year", calendar_year(time))
-        new = replace_table(new, f"{folder}/batch={batch_id}", "year")
-        first_year, last_year = new.agg(
-            F.min(F.year(time - self.within - timedelta(days=1))), F.max(F.year(time + self.within))
-        ).first()
-        if first_year is None:
-            return
-        readings = read_stored(self.spark, folder, READING_SCHEMA).where(
-            F.col("year").between(first_year, last_year)
-        )
+        log = MonthlyLog(self.spark, f"{self.output_dir}/readings", READING_SCHEMA, "recorded_time")
+        new = materialize(highest_per_instant(scores), "readings")
         touched = new.withColumn("day", self._days_in_reach()).select(*_ENCOUNTER_DAY).distinct()
-        with cached(self._alerts_on(touched, readings)) as alerts:
+        reaching = F.explode(F.sequence(F.col("day") - (self.within.days + 1), F.col("day")))
+        earlier = log.read(months_of(touched.withColumn("day", reaching), "day"))
+        with cached(self._alerts_on(touched, earlier.unionByName(new))) as alerts:
             self._table.merge(touched.withColumn("year", calendar_year("day")), alerts)
+        log.append(new)
 
     def _days_in_reach(self) -> Column:
         time = F.col("recorded_time")
@@ -181,4 +174,5 @@ class WithdrawalAlerts(StreamingJob):
             .where(F.to_date("recorded_time") == F.col("day"))
             .where(F.col("score") >= F.col("previous_score") + self.min_rise)
             .where(F.col("recorded_time") <= F.col("previous_time") + self.within)
+            .withColumn("year", calendar_year("day"))
         )
