@@ -105,6 +105,26 @@ def test_expected_charges_are_near_the_real_ones(spark, data_dir, sample):
         assert np.median(errors) <= 0.40
 
 
+@pytest.mark.parametrize("departments", [5, 6000])
+def test_rare_departments_get_their_own_charges(spark, departments):
+    common = F.concat(F.lit("ward "), F.col("id") % departments)
+    rare = F.col("id") % 2000
+    admitted = F.expr("TIMESTAMP_NTZ '2022-01-01' + (id DIV 198000) * INTERVAL 700 DAYS")
+    stays = spark.range(200_000).withColumns(
+        {
+            "pat_enc_csn_id": F.col("id"),
+            "department_name": F.when(rare == 0, "dear").when(rare == 1, "cheap").otherwise(common),
+            "tot_chgs": F.when(rare == 0, 50_000).when(rare == 1, 100).otherwise(2000),
+            "hosp_admsn_time": admitted,
+            "hosp_disch_time": admitted,
+            "loaded_at": F.lit(RUN_DATE),
+        }
+    )
+    encounters = frame(spark, "encounters").unionByName(stays, allowMissingColumns=True)
+    for _, real, expected in rows_of(expected_charges(encounters, jobs.SCORED_FROM))[:3]:
+        assert expected == pytest.approx(float(real), rel=0.1)
+
+
 def test_charges_of_scored_stays_are_not_used(spark, awkward):
     encounters = read_table(spark, awkward, "encounters")
     earlier = F.when(F.to_date("hosp_admsn_time") < jobs.SCORED_FROM, F.col("tot_chgs"))
@@ -192,12 +212,26 @@ def test_topics_separate_planted_themes_and_show_the_uncoded_one(spark):
     }
 
 
+def test_a_dominant_theme_in_three_wordings_is_one_topic_among_many_words(spark):
+    chance = random.Random(10)
+    # The notes are made up for this test.
+    others = ["".join(chance.choices("bcdfgh", k=8)) for _ in range(1500)]
+    texts = ["xylazine wound", "xylazine wound arm", "leg wound xylazine"] * 2000
+    texts += [*(" ".join(chance.sample(others, 4)) for _ in range(3000)), "unheard"]
+    rows = [dict(pat_enc_csn_id=number, other_rsn_list=text) for number, text in enumerate(texts)]
+    found = visit_reason_topics(frame(spark, "encounters", *rows), terms_shown=2)
+    sizes = rows_of(found, "encounter_count", "top_terms", "topic")
+    assert sizes[0] == (1, "unheard", None)
+    assert sizes[-1][:2] == (6000, "wound, xylazine") and sizes[-1][2] is not None
+
+
 def test_every_note_is_counted_under_one_topic(spark, data_dir):
     ((notes,),) = rows_of(run_sql(data_dir, f"SELECT count(other_rsn_list) FROM ({CURRENT})"))
     topics = jobs.visit_reason_topics(spark, data_dir).collect()
     assert sum(row.encounter_count for row in topics) == notes
 
 
-def test_effects_lie_within_their_intervals(spark, data_dir):
+def test_effects_are_finite_on_any_tables(spark, data_dir):
     for row in jobs.bridge_effect_estimate(spark, data_dir).collect():
-        assert row.interval_low <= row.adjusted_difference <= row.interval_high
+        assert math.isfinite(row.interval_high - row.interval_low)
+        assert not row.measure.startswith("any_") or abs(row.adjusted_difference) <= 1

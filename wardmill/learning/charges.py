@@ -19,8 +19,9 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
     """Learn from stays admitted before ``scored_from`` what each later stay should cost.
 
     The regression is on the logarithm of the charge, so effects multiply, the odd huge charge does
-    little harm and the prediction is a typical charge rather than a mean. It is solved from sums
-    gathered in one pass. Predictions are kept within the range of the training charges.
+    little harm and the prediction is a typical charge rather than a mean. Spark solves it from sums
+    gathered in one pass, or by sparse iteration when there are thousands of levels. Predictions are
+    kept within the range of the training charges.
     """
     hours = minutes_crossed(*_STAY) / 60
     numbers = {
@@ -46,11 +47,13 @@ def expected_charges(encounters: DataFrame, scored_from: date) -> DataFrame:
     scored = stays.where("is_scored")
     training = stays.where(~F.col("is_scored") & (F.col("tot_chgs") > 0))
     training = training.withColumn("label", F.log("tot_chgs"))
-    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    figures = [figure("label") for figure in (F.count, F.stddev, F.min, F.max)]
+    size, spread, lowest, highest = training.agg(*figures).first()
     if lowest == highest:
         log_charge = F.lit(lowest or 0.0)
     else:
-        regression = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
+        # Spark divides the penalty by the spread. At this one, a single stay has half its effect.
+        regression = LinearRegression(regParam=spread / size, maxIter=500, standardization=False)
         model = fit_linear(regression, training, list(numbers), factors)
         scored = model.transform(scored)
         log_charge = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

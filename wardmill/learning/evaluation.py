@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +25,21 @@ def predict_risk(
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``outcome`` and add its ``risk`` to ``scored``.
 
-    The fit is by reweighted least squares, which needs a handful of passes where gradient methods
-    need a hundred. ``shrinkage`` is the number of examples at which a level has half its effect.
-    If the training rows lack one of the outcomes, every risk is their smoothed rate.
+    The solver works on sparse rows and takes any number of levels. ``shrinkage`` is the number of
+    examples at which a level has half its effect. If the training rows lack one of the outcomes,
+    every risk is their smoothed rate.
     """
     size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, size):
         return scored.withColumn("risk", F.lit((positives + 1) / (size + 2)))
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=shrinkage / size, tol=1e-3, predictionCol="risk"
+    variance = positives * (size - positives) / size**2
+    regression = LogisticRegression(
+        regParam=shrinkage * variance / size, standardization=False, tol=1e-5
     )
     labeled = training.withColumn("label", F.col(outcome).cast("double"))
     model = fit_linear(regression, labeled, numbers, factors)
-    return model.transform(scored).select(*scored.columns, "risk")
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(scored).select(*scored.columns, risk)
 
 
 def risk_quality(scores: DataFrame, outcome: str) -> DataFrame:

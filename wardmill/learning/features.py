@@ -3,8 +3,8 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import FeatureHasher, VectorSlicer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +14,7 @@ from wardmill.staging.models import stage_patients
 
 DEMOGRAPHICS = ("age_group", "sex", "raceth", "language_primary", "relationship_status")
 
-# Spark's normal equation solver takes 4,096 features; this leaves room for the numeric ones.
-MAX_LEVELS = 4000
+HASH_BUCKETS = 2**18
 
 
 def with_demographics(rows: DataFrame, patients: DataFrame, day: str) -> DataFrame:
@@ -80,19 +79,16 @@ def with_numbers(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
 def fit_linear(
     estimator: Estimator, training: DataFrame, numbers: Sequence[str], factors: Sequence[str]
 ) -> PipelineModel:
-    """Encode the features and fit an estimator that solves normal equations to ``label``.
+    """Encode the features as sparse vectors and fit a linear estimator to ``label``.
 
-    Factors are hashed, so no vocabulary is collected and a null or unseen level has no effect. Then
-    features that hardly vary are dropped, which includes rare levels. That keeps the equations
-    solvable and within the solver's size, however many different levels there are.
+    Factors are hashed, so no vocabulary is collected and a null or unseen level has no effect.
+    Every level that occurs gets a weight, however rare it is. The solver is spared only the
+    buckets that no training row uses.
     """
-    hasher = FeatureHasher(inputCols=list(factors), outputCol="hashed", numFeatures=2**13)
-    hasher.setCategoricalCols(list(factors))
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="encoded")
-    selector = VarianceThresholdSelector(
-        featuresCol="encoded", outputCol="features", varianceThreshold=len(factors) / MAX_LEVELS
-    )
-    encoded = assembler.transform(hasher.transform(training)).select("label", "encoded")
-    with cached(encoded):
-        fitted = Pipeline(stages=[selector, estimator]).fit(encoded)
-    return PipelineModel([hasher, assembler, *fitted.stages])
+    hasher = FeatureHasher(inputCols=[*numbers, *factors], numFeatures=HASH_BUCKETS)
+    hasher.setCategoricalCols(list(factors)).setOutputCol("hashed")
+    with cached(hasher.transform(training).select("label", "hashed")) as hashed:
+        buckets = hashed.select(F.explode(F.unwrap_udt("hashed")["indices"])).distinct()
+        in_use = sorted(bucket for (bucket,) in buckets.collect())
+        slicer = VectorSlicer(inputCol="hashed", outputCol="features", indices=in_use or [0])
+        return PipelineModel([hasher, slicer, estimator.fit(slicer.transform(hashed))])
