@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmill.cohorts import (
     bridge,
     buprenorphine,
+    case_control,
     emergency,
     mortality,
     overdose,
+    panel,
     population,
     screening,
     treatment,
@@ -17,9 +19,11 @@ from wardmill.cohorts import (
 )
 from wardmill.ingest.denominators import clinic_denominators
 from wardmill.linkage.deaths import LINKAGE_INPUTS, death_dates, link_deaths
+from wardmill.session import output_folder
 from wardmill.settings import DEATH_INDEX_END, RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
-from wardmill.staging.models import stage_diagnoses
+from wardmill.sources.sinks import replace_table
+from wardmill.staging.models import stage_diagnoses, stage_patients
 
 
 def emergency_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +199,35 @@ def opioid_risk_screening_outcomes(
     return screening.screening_outcomes(*tables, run_date)
 
 
+def patient_month_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_end: date = DEATH_INDEX_END,
+) -> DataFrame:
+    """Rebuild the table of every patient's followed months: treatment, emergencies and death."""
+    months = panel.patient_month_panel(
+        registry_entry_dates(spark, data_dir),
+        _deaths(spark, data_dir),
+        *read_tables(spark, data_dir, "encounters", "diagnoses", "medications"),
+        study_end,
+    )
+    return replace_table(months, output_folder(spark, output_dir, "patient_month_panel"))
+
+
+def death_case_control_sets(
+    spark: SparkSession, data_dir: str, study_end: date = DEATH_INDEX_END
+) -> DataFrame:
+    """Match each death with four comparable living members, to compare their recent treatment."""
+    return case_control.matched_sets(
+        registry_entry_dates(spark, data_dir),
+        _deaths(spark, data_dir),
+        stage_patients(read_table(spark, data_dir, "patients"), study_end),
+        read_table(spark, data_dir, "medications"),
+        study_end,
+    )
+
+
 def _staged_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_diagnoses(read_table(spark, data_dir, "diagnoses"))
 

@@ -18,7 +18,8 @@ def weekly_surges(
 
     Weeks start on Monday. The baseline ends two weeks earlier, so that a surge does not raise its
     own baseline, and counts weeks without overdoses as zero. A week ``is_surge`` if it exceeds the
-    mean by ``threshold`` standard deviations, each taken as at least one overdose.
+    mean by ``threshold`` standard deviations, each taken as at least one overdose. While the
+    baseline reaches back before the week of the first diagnosis, it is null and nothing is flagged.
     """
     weeks = (
         patient_days(opioid_overdoses(diagnoses))
@@ -27,6 +28,8 @@ def weekly_surges(
     )
     lag, count = F.col("lag"), F.col("count")
     earlier = F.when(lag > 0, count).otherwise(0)
+    first_week = diagnoses.agg(F.trunc(F.to_date(F.min("contact_date")), "week")).scalar()
+    is_observed = F.col("week_start") - 7 * (baseline_weeks + 1) >= first_week
     mean = F.sum(earlier) / baseline_weeks
     variance = (F.sum(earlier * earlier) - F.sum(earlier) * mean) / (baseline_weeks - 1)
     overdoses = F.max(F.when(lag == 0, count))
@@ -37,7 +40,8 @@ def weekly_surges(
         .agg(overdoses.alias("overdose_count"), mean.alias("baseline_mean"), excess.alias("excess"))
         .where(F.col("overdose_count") > 0)
         .where(F.col("week_start") <= run_date - timedelta(days=6))
-        .withColumn("is_surge", F.col("excess") >= threshold)
+        .withColumns({x: F.when(is_observed, F.col(x)) for x in ("baseline_mean", "excess")})
+        .withColumn("is_surge", F.coalesce(F.col("excess") >= threshold, F.lit(False)))
     )
 
 

@@ -113,24 +113,29 @@ def readmissions(encounters: DataFrame, run_date: date, within_days: int = 30) -
     """Give by year of discharge the share of hospitalizations that another soon followed.
 
     Inpatient stays that overlap or share a day are transfers and form one hospitalization. Those
-    whose ``within_days`` have not passed by ``run_date`` are left out.
+    whose ``within_days`` have not passed by ``run_date`` are left out. A stay with no discharge, or
+    one before its admission, still counts as a readmission. Its own hospitalization has no known
+    end and is left out, and it is not taken to cover later days, as the discharge may just be
+    missing.
     """
+    is_closed = F.coalesce(F.col("hosp_disch_time") >= F.col("inp_adm_date"), F.lit(False))
     stays = current_encounters(
         encounters,
         "pat_id",
         F.to_date("inp_adm_date").alias("admitted"),
-        F.to_date("hosp_disch_time").alias("discharged"),
-        where=all_set("pat_id") & (F.col("hosp_disch_time") >= F.col("inp_adm_date")),
+        F.to_date(F.greatest("inp_adm_date", "hosp_disch_time")).alias("discharged"),
+        is_closed.alias("is_closed"),
+        where=all_set("pat_id", "inp_adm_date"),
     )
-    last_discharge = F.max("discharged").alias("discharged")
-    by_day = stays.groupBy("pat_id", "admitted").agg(last_discharge)
+    ending = [F.max("discharged").alias("discharged"), F.every("is_closed").alias("is_closed")]
+    by_day = stays.groupBy("pat_id", "admitted").agg(*ending)
     next_admission = F.lead("admitted").over(Window.partitionBy("pat_id").orderBy("run_no"))
     return (
         number_runs(by_day, ["pat_id"], "admitted", "discharged", split_at=1)
         .groupBy("pat_id", "run_no")
-        .agg(F.min("admitted").alias("admitted"), last_discharge)
+        .agg(F.min("admitted").alias("admitted"), *ending)
         .withColumn("readmitted", F.datediff(next_admission, "discharged") <= within_days)
-        .where(F.col("discharged") <= run_date - timedelta(days=within_days))
+        .where(F.col("is_closed") & (F.col("discharged") <= run_date - timedelta(days=within_days)))
         .groupBy(clock.calendar_year("discharged").alias("year"))
         .agg(
             F.count("*").alias("hospitalization_count"),
