@@ -2,10 +2,13 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, write_folder
+from tests.support import file_stamps, rows_of, write_folder
 from wardmill.cli import batch_jobs, main
+from wardmill.ingest.tables import SOURCES
 from wardmill.plans.warehouse import BuildFailed, Warehouse
 from wardmill.quality.data_tests import ChecksFailed
 from wardmill.quality.jobs import run_data_tests, source_freshness
@@ -40,6 +43,29 @@ def test_a_failed_input_stops_only_its_dependents_and_a_rerun_mends_all(spark, a
     assert rows_of(spark.table("mended.clinic_patient_cube")) == [(None, None, None, 0)]
 
 
+def test_models_and_tests_run_on_landed_files_alone(spark, tmp_path):
+    root = tmp_path / "warehouse"
+    with pytest.raises(BuildFailed) as failure:
+        Warehouse(spark, str(root), "offline").build_models(RUN_DATE)
+    assert len(failure.value.skipped) == 6
+
+    visit = dict(pat_enc_csn_id=1, contact_date="2015-01-01", rsn_for_visit_list="FALL")
+    upstream = write_folder(tmp_path / "in", encounters=[visit], patients=[dict(pat_id="a")] * 2)
+    for source in SOURCES:
+        main(["ingest", str(root), "--source", source, "--data-dir", upstream, "--backfill"])
+    foreign = pa.table({"PAT_ENC_CSN_ID": [2], "RSN_FOR_VISIT_LIST": pa.nulls(1, pa.int32())})
+    pq.write_table(foreign, root / "raw/substance_use_registry/encounters/year=2015/old.parquet")
+    landed = file_stamps(root / "raw")
+
+    assert main(["models", str(root), "--database", "offline"]) == 0
+    staged = spark.table("offline.stage_encounters")
+    assert rows_of(staged, "pat_enc_csn_id", "rsn_for_visit_list") == [(1, "FALL"), (2, None)]
+    assert main(["test", str(root)]) == 1
+    report = spark.read.parquet(f"{root}/reports/data_tests")
+    assert rows_of(report, "failures") == [(0,)] * 4 + [(1,)]
+    assert file_stamps(root / "raw") == landed
+
+
 @pytest.mark.parametrize("check", [run_data_tests, source_freshness])
 def test_a_strict_check_raises_after_keeping_its_report(spark, awkward, tmp_path, check):
     with pytest.raises(ChecksFailed):

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from importlib import import_module
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmill.ingest.landing import LandingZone
 from wardmill.ingest.tables import SOURCES, SUBSTANCE_USE_REGISTRY, tables_of
 from wardmill.plans.warehouse import Warehouse
-from wardmill.quality.data_tests import ChecksFailed, freshness_report, keep_report
+from wardmill.quality.data_tests import ChecksFailed, Verdict, freshness_report, keep_report
 from wardmill.session import build_session
 from wardmill.sources.database import Database
 from wardmill.sources.delimited import WithTextFiles
@@ -37,6 +38,7 @@ JOB_PACKAGES = (
     "cohorts",
     "estimates",
     "learning",
+    "releases",
 )
 
 STREAMS = {
@@ -96,7 +98,7 @@ def _job_options(options: argparse.Namespace) -> dict:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
-    LandingZone(spark, f"{options.root}/raw").ingest(
+    LandingZone(spark, f"{options.root}/raw", years_per_write=options.years_per_write).ingest(
         _upstream(options),
         options.source,
         options.table,
@@ -109,7 +111,20 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, options.root, options.database)
-    verdict = warehouse.build(_upstream(options), options.run_date, not options.backfill)
+    landing = (not options.backfill, options.years_per_write)
+    return _shown(warehouse.build(_upstream(options), options.run_date, *landing))
+
+
+def _models(spark: SparkSession, options: argparse.Namespace) -> bool:
+    Warehouse(spark, options.root, options.database).build_models(options.run_date)
+    return True
+
+
+def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
+    return _shown(Warehouse(spark, options.root).test())
+
+
+def _shown(verdict: Verdict) -> bool:
     verdict.report.show(truncate=False)
     return verdict.passed
 
@@ -119,15 +134,14 @@ def _freshness(spark: SparkSession, options: argparse.Namespace) -> bool:
     names = [table.name for table in tables_of(SUBSTANCE_USE_REGISTRY)]
     tables = {name: zone.read(SUBSTANCE_USE_REGISTRY, name) for name in names}
     report = freshness_report(tables, options.run_date, options.max_age_days)
-    verdict = keep_report(report, f"{options.root}/reports/freshness")
-    verdict.report.show(truncate=False)
-    return verdict.passed
+    return _shown(keep_report(report, f"{options.root}/reports/freshness"))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     job_type = STREAMS[options.job]
-    years = {"last_year": options.run_date.year} if job_type is EncounterLanding else {}
-    job = job_type(spark, options.output_dir, options.interval, **years)
+    job = job_type(spark, options.output_dir, options.interval)
+    if job_type is EncounterLanding:
+        job = replace(job, today=lambda: options.run_date or date.today())
     streams = [read_feed(spark, f"{options.inbox}/{table}", table) for table in job.feeds]
     job.start(*streams).awaitTermination()
     return True
@@ -149,16 +163,18 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument(
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
     )
-    warehouse = argparse.ArgumentParser(add_help=False, parents=[dated])
     warehouse.add_argument("root", help="the warehouse folder")
     landing = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     landing.add_argument("--data-dir", help="read Parquet tables instead of WARDMILL_JDBC_URL")
     landing.add_argument("--backfill", action="store_true", help="land every year")
-    landing.add_argument("--slices-per-year", type=int, default=1, help="database queries per year")
+    landing.add_argument(
+        "--slices-per-year", type=int, default=Database.slices_per_year, help="database queries"
+    )
+    landing.add_argument("--years-per-write", type=int, help="how often a backfill notes progress")
     for flag, value, purpose in (
         ("--text-file", "TABLE=PATH", "read a table from a tab-separated file"),
         ("--database-table", "TABLE=NAME", "the database's name for a table"),
@@ -188,14 +204,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(handler=_ingest)
 
     build = commands.add_parser("build", parents=[landing], help="land, model and test everything")
-    build.add_argument("--database", default="registry", help="the catalog database to publish in")
     build.set_defaults(handler=_build)
+    models = commands.add_parser("models", parents=[warehouse], help="model what is already landed")
+    models.set_defaults(handler=_models)
+    for command in (build, models):
+        command.add_argument("--database", default="registry", help="the catalog database to use")
+    test = commands.add_parser("test", help="run the data tests on the stored tables")
+    test.add_argument("root", help="the warehouse folder")
+    test.set_defaults(handler=_test)
 
     freshness = commands.add_parser("freshness", parents=[warehouse], help="check the raw tables")
     freshness.add_argument("--max-age-days", type=int, default=30)
     freshness.set_defaults(handler=_freshness)
 
-    stream = commands.add_parser("stream", parents=[dated], help="start or resume a streaming job")
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("--run-date", type=date.fromisoformat, help="default: each batch's own day")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="a folder with one subfolder of deliveries per table")
     stream.add_argument("output_dir")

@@ -19,3 +19,17 @@ def build_warehouse(
     warehouse = Warehouse(spark, output_dir or work_folder(spark, "warehouse"), database)
     warehouse.build(ParquetFolder(data_dir), run_date)
     return warehouse.inventory()
+
+
+def build_models_from_landed(
+    spark: SparkSession, root: str, run_date: date = RUN_DATE, database: str = "registry"
+) -> DataFrame:
+    """Rebuild and test the models of the warehouse at ``root`` without extracting again.
+
+    A changed rule then costs no load on the sources. Returns each model's rows and filled values,
+    which expose a column that the landed files lost, and each test's failures.
+    """
+    warehouse = Warehouse(spark, root, database)
+    warehouse.build_models(run_date)
+    failures = warehouse.test().report.select("table_name", "column_name", "test_name", "failures")
+    return warehouse.completeness().union(failures)

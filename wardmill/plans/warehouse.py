@@ -1,10 +1,11 @@
-"""The whole warehouse in one run: land the sources, build the models, test the result."""
+"""The whole warehouse: land the sources, build the models and test them, together or one by one."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,9 @@ class Relation:
 class Warehouse:
     """Raw tables under ``<root>/raw``, models under ``<root>/models``, and their test report.
 
-    Every relation is also entered in the catalog ``database``, under the name of its job.
+    Every relation is also entered in the catalog ``database``, under the name of its job. Each is
+    begun as soon as its own inputs are ready. One that fails keeps only its dependents from being
+    built, and is raised at the end as :class:`BuildFailed`.
     """
 
     spark: SparkSession
@@ -55,38 +58,51 @@ class Warehouse:
     database: str = "registry"
     built: dict[str, tuple[Relation, DataFrame]] = field(default_factory=dict, init=False)
 
-    def build(self, upstream: Upstream, run_date: date, current_year_only: bool = False) -> Verdict:
+    def build(
+        self,
+        upstream: Upstream,
+        run_date: date,
+        current_year_only: bool = False,
+        years_per_write: int | None = None,
+    ) -> Verdict:
         """Land every source, rebuild every model from the landed tables and run the data tests.
 
         Earlier or partial output is replaced. Failed data tests show in the verdict and stop
-        nothing. A relation that fails keeps only its dependents from being built, and is raised at
-        the end as :class:`BuildFailed`.
+        nothing.
         """
-        catalog = Catalog(self.spark, self.database)
-        catalog.create(f"{self.root}/models")
-        self.built.clear()
-        errors: dict[str, Exception] = {}
-        skipped: list[str] = []
+        zone = LandingZone(self.spark, self._zone.root, years_per_write=years_per_write)
+        ingest = partial(
+            zone.ingest, run_date=run_date, current_year_only=current_year_only, resume=False
+        )
 
-        def attempt(relation: Relation) -> None:
-            if not all(name in self.built for name in relation.inputs):
-                skipped.append(relation.name)
-                return
-            try:
-                rows = relation.make(*[self.built[name][1] for name in relation.inputs])
-                self.built[relation.name] = (relation, rows)
-            except Exception as error:
-                log.exception("Could not build %s", relation.name)
-                errors[relation.name] = error
+        def land(source: str, table: RawTable) -> DataFrame:
+            ingest(upstream, source, table.name)
+            keeps_older_files = current_year_only and table.yearly
+            return (zone.read if keeps_older_files else zone.read_own)(source, table.name)
 
-        landing = self._landing(catalog, upstream, run_date, current_year_only)
-        for layer in (landing, *self._models(catalog, run_date)):
-            run_side_by_side(self.spark, attempt, layer, at_once=len(layer))
-        verdict = self._test()
-        if errors:
-            raise BuildFailed(errors, skipped) from next(iter(errors.values()))
+        failure = self._run(land, run_date)
+        tables = {name.removeprefix("land_"): rows for name, (_, rows) in self.built.items()}
+        verdict = self._test(tables)
+        if failure:
+            raise failure
         return verdict
 
+    def build_models(self, run_date: date) -> None:
+        """Rebuild every model from what is landed, whoever wrote it. No landed file is changed."""
+        if failure := self._run(lambda source, raw: self._zone.read(source, raw.name), run_date):
+            raise failure
+
+    def test(self) -> Verdict:
+        """Run the data tests on the stored tables, all of which must exist, and keep the report."""
+        sources = {table.name: source for source, tables in SOURCES.items() for table in tables}
+
+        def stored(name: str) -> DataFrame:
+            if name in sources:
+                return self._zone.read(sources[name], name)
+            return self.spark.read.parquet(f"{self.root}/models/{name}")
+
+        return self._test({name: stored(name) for name in {test.table for test in REGISTRY_TESTS}})
+
     def inventory(self) -> DataFrame:
         """Count the rows and patients of every relation of the last build."""
         parts = []
@@ -102,34 +118,77 @@ class Warehouse:
             )
         return union_all(parts)
 
-    def _landing(
-        self, catalog: Catalog, upstream: Upstream, run_date: date, current_year_only: bool
-    ) -> list[Relation]:
-        zone = LandingZone(self.spark, f"{self.root}/raw")
-        ingest = partial(
-            zone.ingest, run_date=run_date, current_year_only=current_year_only, resume=False
-        )
+    def completeness(self) -> DataFrame:
+        """Count the rows of each model of the last build, and the filled values of each column."""
+
+        def lines(name: str, rows: DataFrame) -> DataFrame:
+            counts = rows.selectExpr(f"array(count(*), count({'), count('.join(rows.columns)}))")
+            column = F.get(F.lit(rows.columns), F.col("place") - 1)
+            return counts.toDF("all").select(F.posexplode("all").alias("place", "amount")).select(
+                F.lit(name).alias("table_name"),
+                column.alias("column_name"),
+                F.when(column.isNull(), "rows").otherwise("filled").alias("measure"),
+                "amount",
+            )
 
-        def land(source: str, table: RawTable) -> DataFrame:
-            ingest(upstream, source, table.name)
-            path = zone.path(source, table.name)
+        modelled = [pair for pair in self.built.values() if pair[0].kind != "landed"]
+        return union_all(lines(relation.name, rows) for relation, rows in modelled)
+
+    @property
+    def _zone(self) -> LandingZone:
+        return LandingZone(self.spark, f"{self.root}/raw")
+
+    def _run(self, fetch: Callable[[str, RawTable], DataFrame], day: date) -> BuildFailed | None:
+        catalog = Catalog(self.spark, self.database)
+        catalog.create(f"{self.root}/models")
+        relations = [*self._raw_tables(catalog, fetch), *self._models(catalog, day)]
+        settled = {relation.name: Event() for relation in relations}
+        self.built.clear()
+        errors: dict[str, Exception] = {}
+        skipped: list[str] = []
+
+        def attempt(relation: Relation) -> None:
+            try:
+                if all(settled[name].wait() and name in self.built for name in relation.inputs):
+                    rows = relation.make(*[self.built[name][1] for name in relation.inputs])
+                    self.built[relation.name] = (relation, rows)
+                else:
+                    skipped.append(relation.name)
+            except Exception as error:
+                log.exception("Could not build %s", relation.name)
+                errors[relation.name] = error
+            finally:
+                settled[relation.name].set()
+
+        run_side_by_side(self.spark, attempt, relations, at_once=len(relations))
+        if not errors:
+            return None
+        failure = BuildFailed(errors, skipped)
+        failure.__cause__ = next(iter(errors.values()))
+        return failure
+
+    def _raw_tables(
+        self, catalog: Catalog, fetch: Callable[[str, RawTable], DataFrame]
+    ) -> list[Relation]:
+        def publish(source: str, table: RawTable) -> DataFrame:
+            rows = fetch(source, table)
+            path = self._zone.path(source, table.name)
             catalog.add_table(table.job, path, table.schema, table.partition)
-            return zone.read(source, table.name)
+            return rows
 
         return [
-            Relation(table.job, "landed", partial(land, source, table))
+            Relation(table.job, "landed", partial(publish, source, table))
             for source, tables in SOURCES.items()
             for table in tables
         ]
 
-    def _models(self, catalog: Catalog, run_date: date) -> list[list[Relation]]:
-        """The models in layers. Each layer needs only the ones before it."""
-
-        def table(name: str, model: Callable[..., DataFrame], *inputs: str) -> Relation:
+    def _models(self, catalog: Catalog, run_date: date) -> list[Relation]:
+        def table(name: str, model: Callable, *inputs: str, by: str | None = None) -> Relation:
             def make(*frames: DataFrame) -> DataFrame:
                 path = f"{self.root}/models/{name}"
-                stored = replace_table(model(*frames), path)
-                catalog.add_table(name, path, stored.schema)
+                # Landed files hold one year each, so filing by year again takes no shuffle.
+                stored = replace_table(model(*frames), path, by, gather=False)
+                catalog.add_table(name, path, stored.schema, by)
                 return stored
 
             return Relation(name, "table", make, inputs)
@@ -141,20 +200,15 @@ class Warehouse:
         stage_patients = partial(models.stage_patients, run_date=run_date)
         staged = ("stage_encounters", "stage_medication_orders", "stage_patients")
         return [
-            [
-                table("stage_patients", stage_patients, "land_patients"),
-                table("stage_encounters", models.stage_encounters, "land_encounters"),
-                table("stage_diagnoses", models.stage_diagnoses, "land_diagnoses"),
-                table(
-                    "stage_medication_orders", models.stage_medication_orders, "land_medications"
-                ),
-                view("clinic_patient_cube", patient_cube_query, "clinic_denominators"),
-            ],
-            [table("opioid_treatment_mart", treatment_mart, *staged, "land_bridge_enrollment")],
+            table("stage_patients", stage_patients, "land_patients"),
+            table("stage_encounters", models.stage_encounters, "land_encounters", by="year"),
+            table("stage_diagnoses", models.stage_diagnoses, "land_diagnoses"),
+            table("stage_medication_orders", models.stage_medication_orders, "land_medications"),
+            view("clinic_patient_cube", patient_cube_query, "clinic_denominators"),
+            table("opioid_treatment_mart", treatment_mart, *staged, "land_bridge_enrollment"),
         ]
 
-    def _test(self) -> Verdict | None:
-        tables = {name.removeprefix("land_"): rows for name, (_, rows) in self.built.items()}
+    def _test(self, tables: dict[str, DataFrame]) -> Verdict | None:
         tests = [test for test in REGISTRY_TESTS if test.table in tables]
         if not tests:
             return None
