@@ -32,6 +32,9 @@ _UNTIMED = -(2**31)
 # than a day has seconds, so where times are charted in seconds, copies do not outnumber the rows.
 ROWS_PER_DAY_SHARD = 100_000
 
+# Enough for hashing to deal sections of equal size evenly.
+SECTIONS_PER_TASK = 32
+
 
 def fold_preceding(
     rows: DataFrame,
@@ -150,18 +153,20 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``columns`` of the key's preceding row.
 
-    ``order`` has no nulls and tells a key's rows apart. The sections are not days but sampled
-    ranges of about equal size, so even one instant with very many rows is spread over tasks. They
-    are stored, because a second sample would draw other bounds.
+    ``order`` has no nulls and tells a key's rows apart. The sections are not days but equal runs of
+    the sorted rows, so even one instant with very many rows is spread over tasks. The rows' places
+    are stored, because a second sort would sample other bounds.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    placed = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, "sorted")
+    sections = SECTIONS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return fold_preceding(
-        materialize(ranged, "ranges").withColumn("previous", F.struct(*order, *columns)),
+        placed.withColumn("previous", F.struct(*order, *columns)),
         keys,
-        F.col("_range"),
+        F.expr(f"_place DIV {placed.count() // sections + 1}"),
         [F.asc(column) for column in order],
         {"previous": F.max},
-    ).drop("_range")
+    ).drop("_place")
 
 
 def _inheritances(marked: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
