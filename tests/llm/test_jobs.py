@@ -9,6 +9,7 @@ from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import assert_same, rows_of, sample_folder, table_of
 from wardmill.definitions import definition_sql
 from wardmill.llm import jobs
+from wardmill.llm.__main__ import main
 from wardmill.session import materialize
 
 
@@ -56,5 +57,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == left
 
 
+def test_the_command_line_writes_padded_sequences(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [" a" * 1500, " a" * 99], [])
+    main(["training_sequences", folder, f"{folder}/sequences"])
+    written = spark.read.parquet(f"{folder}/sequences").select("n_tokens", F.length("ids"))
+    assert rows_of(written) == [(577, 4096), (1024, 4096)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

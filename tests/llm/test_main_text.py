@@ -33,7 +33,7 @@ LAYOUTS = {
     ),
     "bare": (
         f"<div><p>We use cookies, as all do.</p></div><div>{LINKS}</div><div><h1>Title</h1>{BODY}"
-        f"</div><div><h3>About</h3><p>{prose(5, 25)}</p></div><div><p>All rights reserved.</p></div>"
+        f"</div><div><h3>About</h3><p>{prose(5, 25)}</p></div><div><p>Rights reserved.</p></div>"
     ),
     "teasers and replies as articles": (
         f"<main><article><h1>Title</h1>{BODY}</article><article><h2>Next</h2><p>{C}</p></article>"
@@ -43,7 +43,7 @@ LAYOUTS = {
         f"<table><tr><td class='l'>{LINKS}<p>About us.</p><td class='m'><h1>Title</h1>{BODY}"
         "<tr><td>All rights reserved.</table>"
     ),
-    "wrapped in a form": f"<form><div>{LINKS}</div><div class='m'><h1>Title</h1>{BODY}</div></form>",
+    "in a form": f"<form><div>{LINKS}</div><div class='m'><h1>Title</h1>{BODY}</div></form>",
     "headline apart": (
         "<article><header><h1><a href='/'>Title</a></h1><div>By someone</div></header>"
         f"<div class='text'>{BODY}</div></article>"

@@ -38,9 +38,9 @@ def test_chunks_do_not_depend_on_the_neighboring_texts():
 def test_every_repeat_of_fifty_words_shares_a_chunk_and_none_of_twenty_three():
     for seed in range(300):
         letters = " ".join(random.Random(seed).choices("abcdefgh", k=50))
-        for passage, is_shared in ((prose(seed, 50), True), (letters, True), (prose(seed, 23), False)):
+        for passage in (prose(seed, 50), letters, prose(seed, 23)):
             one, other = (f"{prose(k + seed, 30)} {passage} {prose(k, 30)}" for k in (1000, 2000))
-            assert bool(digests(one) & digests(other)) == is_shared
+            assert bool(digests(one) & digests(other)) == (len(passage.split()) == 50)
 
 
 def test_a_passage_stays_only_in_the_first_document_that_has_it(spark):

@@ -17,7 +17,7 @@ TEXTS = {
     "numbers": "192.0.2.17 and 078-05-1120.",
     "latin": "Mary Quill met Mr. John Quill. Then Quill left Mary in Paris.",
     "cyrillic": "Анна Петрова и Иван Петров",
-    "clean": "Order 4111111111111112 of 2024-01-05, v1.2.3.4.5, 300.1.1.1, Public License. Mary is.",
+    "clean": "Order 4111111111111112 of 2024-01-05, v1.2.3.4.5, 300.1.1.1, MIT License. Mary is.",
 }
 
 

@@ -3,8 +3,9 @@
 An item of 30 words has almost no Jaccard similarity with a book that quotes it. So items are
 partitioned by size in powers of two, and for each partition a document is cut into windows no
 larger than its items. If a share ``t`` of an item's shingles occurs anywhere in the document, each
-MinHash of the item equals that of some window with a probability of at least ``t / 2``, however long
-the document is. Candidates found this way are verified by exact containment in the whole document.
+MinHash of the item equals that of some window with a probability of at least ``t / 2``, however
+long the document is. Candidates found this way are verified by exact containment in the whole
+document.
 
 The items are the query set. They are indexed in blocks of bounded size, and each block is broadcast
 against all documents, which are never shuffled.

@@ -33,7 +33,8 @@ IMPLIED_ENDS = {
 
 # Elements, and words of class names, ids and roles, that mark something other than the article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "

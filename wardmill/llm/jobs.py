@@ -1,7 +1,7 @@
 """Each corpus operator as a job over a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic), each as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url,
+html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic), each as ``<table>.parquet``.
 """
 
 import logging
@@ -109,6 +109,13 @@ def layout_of(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces, packing.shards_needed(docs))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents, and return the padded token ids of each sequence."""
+    docs = read_table(spark, data_dir, "documents")
+    placed = packing.place_pieces(packing.cut_pieces(docs), packing.shards_needed(docs))
+    return packing.assemble_sequences(placed)
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the long passages that a document with a lesser id also has."""
     return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -141,3 +148,18 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text with surrogates in place of its personal data."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key())
+
+
+JOBS = (
+    secret_report,
+    page_articles,
+    benchmark_leaks,
+    rule_verdicts,
+    sequence_layout,
+    training_sequences,
+    texts_without_repeats,
+    near_duplicate_groups,
+    quality_scores,
+    document_languages,
+    pseudonymized_texts,
+)

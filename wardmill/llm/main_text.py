@@ -2,8 +2,8 @@
 
 The blocks of an article share a few root-to-leaf tag paths that carry long, punctuated text, while
 menus and teasers spread short text over many nodes. Each path's text and punctuation are added up
-and fused into one score, which is smoothed over the tree of paths so that the article's headings and
-lists rise with its paragraphs. The paths above a threshold are the content.
+and fused into one score, which is smoothed over the tree of paths so that the article's headings
+and lists rise with its paragraphs. The paths above a threshold are the content.
 """
 
 import math
@@ -66,7 +66,7 @@ class TagPath:
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``text``, the content blocks of the whole ``html`` joined by line breaks, and ``n_chars``.
+    """Add ``text``, the content blocks of the whole ``html`` as one line each, and ``n_chars``.
 
     A page that is null, empty or all furniture gives an empty text. Unclosed and stray tags are
     mended, and pages of any length or depth are read whole. Of equally good paths the first leads.

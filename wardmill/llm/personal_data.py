@@ -22,7 +22,7 @@ GIVEN_NAMES = {
         "Miguel Mohammed Pablo Paul Peter Pierre Richard Robert Stefan Steven Thomas William"
     ),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Павел Сергей",
+    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Павел Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ειρήνη Ελένη Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
 }

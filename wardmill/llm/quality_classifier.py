@@ -1,8 +1,9 @@
 """A quality classifier that is trained without quality labels.
 
 Overlapping heuristics vote on every document, and Spark counts the patterns of their votes. From
-these counts, expectation-maximisation estimates how far each heuristic can be trusted. The posterior
-labels then train a linear scorer over hashed words and word shapes, which judges all documents.
+these counts, expectation-maximisation estimates how far each heuristic can be trusted. The
+posterior labels then train a linear scorer over hashed words and word shapes, which judges all
+documents.
 
 Abuse can be well written, so no heuristic of form sees it. Where moderators have flagged some
 documents, the same features get a second set of weights from those flags.

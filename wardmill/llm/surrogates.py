@@ -1,9 +1,10 @@
 """Replacing personal data with made-up values of the same kind, with DataFrame functions alone.
 
-A surrogate is drawn from a keyed hash of the entity, character by character, so it keeps the script,
-the punctuation and the pattern of digits, vowels and consonants. Collision checks over the whole
-corpus then see to it that one entity has one surrogate everywhere, that two entities never share
-one, and that none is a real value from the corpus. Whoever lacks the key cannot redo the draw.
+A surrogate is drawn from a keyed hash of the entity, character by character, so it keeps the
+script, the punctuation and the pattern of digits, vowels and consonants. Collision checks over the
+whole corpus then see to it that one entity has one surrogate everywhere, that two entities never
+share one, and that none is a real value from the corpus. Whoever lacks the key cannot redo the
+draw.
 """
 
 import hmac
