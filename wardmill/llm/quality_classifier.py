@@ -9,6 +9,7 @@ Abuse can be well written, so no heuristic of form sees it. Where moderators hav
 documents, the same features get a second set of weights from those flags.
 """
 
+import math
 import string
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -44,7 +45,7 @@ from wardmill.llm.words import (
 
 BUCKETS = 2**20
 
-# The scorer's sample is drawn so that it is expected to exceed neither bound.
+# Each scorer's sample is drawn so that it is expected to exceed neither bound.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_WORDS = 6_000_000
 
@@ -137,8 +138,9 @@ def train(
     """Fit the label model on all documents, and the scorers on a sample within the two bounds.
 
     ``flags`` has ``doc_id`` and ``toxic`` (0 or 1); a null flag is no flag, and of conflicting
-    flags 1 wins. The sample is drawn by a hash of the text, and holds each text once, so a flood of
-    copies cannot fill it. A model trained on no documents keeps every text that has a word.
+    flags 1 wins. Toxicity is learnt only if both values occur. A sample is drawn by hash and holds
+    each text once, so a flood of copies cannot fill it. A model trained on no documents keeps every
+    text that has a word.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     ballots = map_slices(texts, lambda rows: _ballots(rows, labellers), "votes binary, words long")
@@ -148,16 +150,22 @@ def train(
     counts, words = tally["n"].to_numpy(), tally["words"].to_numpy()
     labels = fit_label_model(_vote_matrix(tally, len(labellers)), counts)
 
-    share = min(sample_documents / max(counts.sum(), 1), sample_words / max(words.sum(), 1))
-    sample = _sample(texts, flags, float(share), labellers)
+    size = min(sample_documents, math.ceil(sample_words * counts.sum() / max(words.sum(), 1)))
+    drawn = texts.where(F.pmod(F.xxhash64("text"), max(int(counts.sum()), 1)) < size)
+    sample = _described(drawn.withColumn("toxic", F.lit(None)), labellers)
     posterior = labels.posterior(_vote_matrix(sample, len(labellers)))
-    flagged = sample.drop_null()
-    toxic = flagged["toxic"].to_numpy()
-    return QualityModel(
-        labels,
-        fit_scorer(_unpacked(sample), posterior, BUCKETS),
-        fit_scorer(_unpacked(flagged), toxic, BUCKETS) if toxic.any() else None,
-    )
+    quality = fit_scorer(_unpacked(sample), posterior, BUCKETS)
+    if flags is None:
+        return QualityModel(labels, quality, None)
+
+    # Flags may cover a tiny part of the corpus, so their sample is drawn from them alone.
+    chosen = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
+    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(size)
+    sample = _described(texts.join(F.broadcast(chosen), "doc_id"), labellers)
+    toxic = sample["toxic"].to_numpy()
+    has_both = 0 < toxic.sum() < len(toxic)
+    toxicity = fit_scorer(_unpacked(sample), toxic, BUCKETS) if has_both else None
+    return QualityModel(labels, quality, toxicity)
 
 
 def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -212,15 +220,8 @@ def _vote_matrix(table: pa.Table, labellers: int) -> np.ndarray:
     return np.frombuffer(b"".join(table["votes"].to_pylist()), np.uint8).reshape(-1, labellers)
 
 
-def _sample(
-    texts: DataFrame, flags: DataFrame | None, share: float, labellers: Mapping[str, Labeller]
-) -> pa.Table:
-    """The votes, features and flag of a share of the distinct texts, in a repeatable order."""
-    drawn = texts.where(F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
-    if flags is None:
-        drawn = drawn.withColumn("toxic", F.lit(None))
-    else:
-        drawn = drawn.join(flags.select("doc_id", "toxic").distinct(), "doc_id", "left")
+def _described(drawn: DataFrame, labellers: Mapping[str, Labeller]) -> pa.Table:
+    """The votes, features and flag of the distinct texts of a sample, in a repeatable order."""
     distinct = drawn.groupBy("text").agg(F.max(F.col("toxic").cast("double")).alias("toxic"))
 
     def describe(rows: pa.RecordBatch) -> list:
