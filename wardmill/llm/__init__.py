@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training. Nothing else in the library needs it.
 
-Operators take a table with ``doc_id`` and ``text``. Those that add columns keep all others and
-replace any of the same name. Those that return a table of their own ignore other columns.
+Operators take a table with an integer ``doc_id`` and a ``text``. Those that add columns keep all
+others and replace any of the same name. Those that return a table of their own ignore the others.
 """
 
 import sys

@@ -106,8 +106,10 @@ def hamming_groups(signed: DataFrame) -> DataFrame:
     Any two signatures within ``GUARANTEED_DISTANCE`` share a group. A group is the union of all
     index buckets that have the same least document, so near copies meet once and not once per key.
     """
-    parallelism = signed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(parallelism, math.ceil(signed.count() / SIGNATURES_PER_TASK))
+    spark = signed.sparkSession
+    tasks = math.ceil(signed.count() / SIGNATURES_PER_TASK)
+    tasks = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
     chunks = [
         F.conv(F.hex(F.substring("signature", start + 1, CHUNK_SYMBOLS)), 16, 10).cast("long")
         for start in range(0, SYMBOLS, CHUNK_SYMBOLS)

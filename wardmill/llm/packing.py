@@ -137,7 +137,7 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH
 
     # Until it is placed, a piece carries the id of its shard's first sequence.
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("*"), shards))
-    distinct = dealt.repartition(shards, "sequence_id").distinct()
+    distinct = dealt.repartition("sequence_id").distinct()
     return distinct.groupBy("sequence_id").applyInArrow(pack, schema)
 
 
