@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, file_stamps, rows_of
@@ -31,7 +32,7 @@ def test_text_columns_are_bound_by_name(spark, tmp_path):
 def test_a_missing_or_malformed_id_stops_the_job(spark, tmp_path, cell):
     path = tmp_path / "list.txt"
     path.write_text(f"ID\tNAME\n1\ta\n{cell}\tb\n")
-    with pytest.raises(ValueError, match="missing or of the wrong type: {'id': 1}"):
+    with pytest.raises(SparkRuntimeException, match="missing or of the wrong type: id"):
         read_tsv(spark, str(path), PAIR, required=["id"]).where("name = 'a'").collect()
 
 

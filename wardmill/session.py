@@ -1,5 +1,7 @@
 """The Spark session and the shared folder in which jobs keep their working files."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -36,8 +38,9 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. A cluster without it is refused,
-    because files on one machine would be invisible to the others and lost with it.
+    A local session without the setting gets a temporary folder, which goes when the process ends. A
+    cluster without it is refused, because files on one machine would be invisible to the others and
+    lost with it.
     """
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
@@ -45,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardmill-"))
+        own_folder = tempfile.mkdtemp(prefix="wardmill-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

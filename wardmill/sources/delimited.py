@@ -24,9 +24,9 @@ def read_tsv(
 ) -> DataFrame:
     """Read the columns of ``schema`` from files that share one header, matching them by name.
 
-    A cell that does not fit its type, or is missing from a ``required`` column, raises an error
-    here. The check is a pass of its own, so no later filter can hide a bad line, and a bad file
-    never costs the table that it was to replace.
+    A cell that does not fit its type, or is missing from a ``required`` column, fails the task
+    that reads it. A line yields its row only once all its cells are checked, so no later filter can
+    hide a bad one.
 
     If the schema has ``line_no`` and the header does not, it is the row's position in its file.
     ``multi_line`` allows line breaks in quoted cells, but then a file is not split among tasks.
@@ -38,9 +38,12 @@ def read_tsv(
     if absent - {"line_no"}:
         raise ValueError(f"The header of {path} lacks {sorted(absent - {'line_no'})}")
     fields = [field for field in schema if field.name not in absent]
-    _check_cells(cells, fields, required, path)
-    rows = number_lines(cells) if absent else cells
-    return rows.withColumns({field.name: _typed(field) for field in fields}).select(*schema.names)
+    faulty = F.coalesce(*[F.when(_is_faulty(field, required), field.name) for field in fields])
+    # The cell itself is left out of the message, because it may identify a patient.
+    message = F.concat(F.lit(f"{path} has a cell that is missing or of the wrong type: "), faulty)
+    typed = [F.col(f.name) if f.name in absent else _typed(f).alias(f.name) for f in schema]
+    checked = F.when(faulty.isNull(), F.array(F.struct(*typed))).otherwise(F.raise_error(message))
+    return (number_lines(cells) if absent else cells).select(F.inline(checked))
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -87,14 +90,6 @@ def _typed(field: StructField) -> Column:
     return null_if_missing(F.col(field.name)).try_cast(field.dataType)
 
 
-def _check_cells(
-    cells: DataFrame, fields: Sequence[StructField], required: Sequence[str], path: str
-) -> None:
-    counts = []
-    for field in fields:
-        is_due = null_if_missing(F.col(field.name)).isNotNull() | F.lit(field.name in required)
-        counts.append(F.count_if(is_due & _typed(field).isNull()).alias(field.name))
-    faults = {name: count for name, count in cells.agg(*counts).first().asDict().items() if count}
-    if faults:
-        # The cells themselves are left out, because they may identify a patient.
-        raise ValueError(f"{path} has cells that are missing or of the wrong type: {faults}")
+def _is_faulty(field: StructField, required: Sequence[str]) -> Column:
+    is_due = null_if_missing(F.col(field.name)).isNotNull() | F.lit(field.name in required)
+    return is_due & _typed(field).isNull()
