@@ -1,12 +1,14 @@
 """Near-duplicate documents, by a multi-index Hamming join on b-bit MinHash signatures.
 
 A signature has 16 chunks of 6 symbols of 8 bits. Two signatures that differ in at most 31 symbols
-must, by the pigeonhole principle, have a chunk in which at most one differs. Each chunk is therefore
-indexed once per symbol with that symbol blanked, and all such pairs meet under some key. Pairs at a
-greater distance nearly always meet as well: one of similarity 0.8 is missed once in 25 million.
+must, by the pigeonhole principle, have a chunk in which at most one differs. Each chunk is
+therefore indexed once per symbol with that symbol blanked, and all such pairs meet under some key.
+Pairs at a greater distance nearly always meet as well: one of similarity 0.8 is missed once in 25
+million.
 
 Pairs are never listed. Equal sets collapse first, documents that share keys are dealt into tiles of
-bounded size, and a task confirms a tile's links on the full sets and returns only a spanning forest.
+bounded size, and a task confirms a tile's links on the full sets and returns only a spanning
+forest.
 """
 
 import math
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.llm.batches import map_slices, whole_text
+from wardmill.llm.joins import broadcast_if_small
 from wardmill.llm.words import (
     ASCII_FOLDED,
     Ragged,
@@ -68,8 +71,9 @@ def group_near_duplicates(
 
     weights = originals.select("doc_id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
     members = materialize(hamming_groups(originals).join(weights, "doc_id"), "members")
+    wanted = broadcast_if_small(members.select("doc_id").distinct())
     sets = map_slices(
-        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct(),
+        texts.join(wanted, "doc_id", "left_semi").distinct(),
         partial(_full_sets, width=width),
         "doc_id long, signature binary, shingles binary",
     )
@@ -94,9 +98,10 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``group_near_duplicates``."""
-    groups = group_near_duplicates(docs, width, min_percent)
-    surplus = materialize(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "surplus")
-    survivors = docs.where("doc_id IS NOT NULL").join(surplus.where("NOT kept"), "doc_id", "anti")
+    surplus = group_near_duplicates(docs, width, min_percent).where("NOT kept OR n_rows > 1")
+    surplus = materialize(surplus.select("doc_id", "kept"), "surplus")
+    dropped = broadcast_if_small(surplus.where("NOT kept"))
+    survivors = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
     return survivors if surplus.where("kept").isEmpty() else survivors.dropDuplicates(["doc_id"])
 
 
