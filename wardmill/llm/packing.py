@@ -24,7 +24,7 @@ PIECES_PER_SHARD = 32_768
 ID_BYTES = 4
 
 # Large, because the encoder looks through its whole cache once per slice.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 class OpenWindows:

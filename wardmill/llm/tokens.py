@@ -15,7 +15,7 @@ from wardmill.llm.words import Ragged
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker forgets the words it has seen when they and their ids take more than this.
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 24 * 2**20
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -53,6 +53,8 @@ class Encoder:
         self._words = coded.dictionary
         ids = self._ids.take(coded.indices[known:])
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, data.bounds)]
+        # Otherwise every worker would sit on the largest hash table that it ever built.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
     def _load(self) -> None:
