@@ -2,8 +2,7 @@
 
 Spark reduces the visits to cells, whose number depends on the dimensions and not on the rows. Each
 cell is a sum of finest cells, so a count can be worked out exactly if its vector lies in the span
-of the shown cells' vectors. That is decided by elimination on the driver, behind a check of the
-size.
+of the shown cells' vectors. That is decided by elimination in memory, behind a check of the size.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType
 from wardmill.clinical.events import charted_scores, highest_per_instant
 from wardmill.functions.clock import calendar_year, month_start, seconds_since_epoch
 from wardmill.operators.intervals import number_runs
-from wardmill.session import cached, materialize
+from wardmill.session import cached
 from wardmill.sources.monthly_log import MonthlyLog, months_of
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
 from wardmill.sources.stored_table import StoredTable
@@ -149,13 +149,13 @@ class WithdrawalAlerts(StreamingJob):
 
     def _apply(self, scores: DataFrame, batch_id: int) -> None:
         log = MonthlyLog(self.spark, f"{self.output_dir}/readings", READING_SCHEMA, "recorded_time")
-        new = materialize(highest_per_instant(scores), "readings")
-        touched = new.withColumn("day", self._days_in_reach()).select(*_ENCOUNTER_DAY).distinct()
         reaching = F.explode(F.sequence(F.col("day") - (self.within.days + 1), F.col("day")))
-        earlier = log.read(months_of(touched.withColumn("day", reaching), "day"))
-        with cached(self._alerts_on(touched, earlier.unionByName(new))) as alerts:
-            self._table.merge(touched.withColumn("year", calendar_year("day")), alerts)
-        log.append(new)
+        with cached(highest_per_instant(scores)) as new:
+            days = new.withColumn("day", self._days_in_reach()).select(*_ENCOUNTER_DAY).distinct()
+            earlier = log.read(months_of(days.withColumn("day", reaching), "day"))
+            with cached(self._alerts_on(days, earlier.unionByName(new))) as alerts:
+                self._table.merge(days.withColumn("year", calendar_year("day")), alerts)
+            log.append(new)
 
     def _days_in_reach(self) -> Column:
         time = F.col("recorded_time")
