@@ -31,7 +31,9 @@ GIVEN_NAMES = {
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 GENDERED_ENDING = r"(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ου|ης?|ας?)$"
 
-_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}+(?![\p{L}\p{N}@])"
+_CAPITALIZED = (
+    r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+){0,2}+(?![\p{L}\p{N}@])"
+)
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = "|".join(TITLES.split())
 _FULL_NAME = (
@@ -41,7 +43,7 @@ _FULL_NAME = (
 _ISSUER = r"2[2-7]|3[04-8]|4|5[1-5]|6011|6[245]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
+EMAIL = r"[\p{L}\p{N}._%+-]{1,256}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
 NUMBERS = {
     "ipv4": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "ssn": r"\d{3}-\d\d-\d{4}",
