@@ -136,43 +136,39 @@ def describe_appointments(
     The winner and its visit are chosen from ids and times alone. Free text joins them at the end.
     """
     settled = ~F.col("appt_status_nm").eqNullSafe(vocabulary.SCHEDULED)
-    booking = F.struct("appt_time", settled.alias("settled"), "pat_id", "pat_enc_csn_id")
+    booked = appointments.withColumn("settled", settled)
+    booking = ["appt_time", "settled", "pat_id"]
     visit_key = F.when(all_set("visit"), F.struct("visit.emer_adm_date", "visit.pat_enc_csn_id"))
+    keyed = events.withColumn("visit_key", visit_key)
     latest = {"visit_key": F.max, "bup_previous_time": F.max}
-    states = fold_events(
-        appointments.select(booking.alias("booking")).select("booking.*").distinct(),
-        events.withColumn("visit_key", visit_key),
-        "pat_id",
-        "appt_time",
-        "event_time",
-        latest,
-        constants=profiles,
-    )
+    slim = booked.select("pat_enc_csn_id", *booking).distinct()
+    slim = fold_events(slim, keyed, "pat_id", "appt_time", "event_time", latest, constants=profiles)
     if not keep_unmatched:
-        states = states.where(all_set(*latest))
-    winners = greatest_per_key(
-        states, ["pat_enc_csn_id"], [*latest, "appt_time", "settled", "pat_id", "profile"]
-    ).select(
-        F.struct("appt_time", "settled", "pat_id", "pat_enc_csn_id").alias("booking"),
-        F.struct("pat_id", "visit_key").alias("which_visit"),
-        "bup_previous_time",
-        "profile",
-    )
-    visits = (
-        events.where(all_set("visit"))
-        .groupBy("pat_id", visit_key.alias("visit_key"))
-        .agg(F.max("visit").alias("visit"))
-        .select(F.struct("pat_id", "visit_key").alias("which_visit"), "visit")
-    )
-    greatest_state = F.max(F.struct("*")).alias("state")
-    details = appointments.groupBy(booking.alias("booking")).agg(greatest_state)
+        slim = slim.where(all_set(*latest))
+
     # Visits are grouped by the parts of their key and joined by the whole. Both sides of that join
     # then come from a shuffle, which lets Spark split a visit that very many appointments follow.
-    described = winners.join(visits, "which_visit", "left").join(details, "booking")
-    return described.select(
-        "state.*",
-        "bup_previous_time",
-        *[f"visit.{name}" for name in ("emer_adm_date", *VISIT_DETAILS)],
-        "profile.*",
-        F.lit(1).cast("long").alias("obot_appts_ed_seq"),
+    which_visit = F.struct("pat_id", "visit_key").alias("which_visit")
+    visits = greatest_per_key(keyed.where(all_set("visit")), ["pat_id", "visit_key"], ["visit"])
+    ranked = (
+        slim.select("*", which_visit)
+        .join(visits.select(which_visit, "visit"), "which_visit", "left")
+        .select("pat_enc_csn_id", F.struct(*latest, *booking, "visit", "profile").alias("winner"))
+    )
+    state = F.struct(F.struct(*booking).alias("booking"), *appointments.columns).alias("state")
+    won = F.struct(*[f"winner.{name}" for name in booking])
+    return (
+        union_all([ranked, booked.select("pat_enc_csn_id", state)])
+        .groupBy("pat_enc_csn_id")
+        # An appointment has at most one state per day of delivery.
+        .agg(F.max("winner").alias("winner"), F.collect_set("state").alias("states"))
+        .where(all_set("winner"))
+        .withColumn("state", F.array_max(F.filter("states", lambda x: x["booking"] == won)))
+        .select(
+            *[f"state.{name}" for name in appointments.columns],
+            "winner.bup_previous_time",
+            *[f"winner.visit.{name}" for name in ("emer_adm_date", *VISIT_DETAILS)],
+            "winner.profile.*",
+            F.lit(1).cast("long").alias("obot_appts_ed_seq"),
+        )
     )
