@@ -39,6 +39,13 @@ LAYOUTS = {
         f"<main><article><h1>Title</h1>{BODY}</article><article><h2>Next</h2><p>{C}</p></article>"
         f"<section><article><p>{prose(6, 900)}</p></article></section></main>"
     ),
+    "loose prose around": (
+        f"<p>We use cookies, as all do.</p><div><h1>Title</h1>{BODY}<h3>See also</h3>{LINKS}</div>"
+        f"<section><h3>Readers</h3><ol><li>{prose(7, 20)}<li>{prose(8, 30)}</ol></section><p>Bye."
+    ),
+    "lead above the body": (
+        f"<div>{LINKS}</div><div><h1>Title</h1>{BODY.replace('<h2>', '<div><h2>')}</div></div>"
+    ),
     "table": (
         f"<table><tr><td class='l'>{LINKS}<p>About us.</p><td class='m'><h1>Title</h1>{BODY}"
         "<tr><td>All rights reserved.</table>"

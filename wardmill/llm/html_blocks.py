@@ -37,11 +37,11 @@ FURNITURE_TAGS = frozenset(
     "video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
+    "gdpr login masthead menu modal nav navbar navigation newsletter notice overlay pager "
+    "pagination popup promo rail recommended related replies reply respond responses share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class that begins like "has-sidebar" or "tag-social" describes an element without naming it.
 DESCRIBING_WORDS = frozenset("category has is layout no tag with without".split())

@@ -8,6 +8,7 @@ and lists rise with its paragraphs. The paths above a threshold are the content.
 
 import math
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +44,7 @@ class TagPath:
     marks: int = 0
     containers: set[Element] = field(default_factory=set)
     closeness: float = 0.0
+    leads_to_best: bool = False
 
     def fused(self) -> float:
         """The geometric mean of text and punctuation, each per node and per containing element.
@@ -91,15 +93,18 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     best = max(paths, key=lambda path: scores[path] * path.weight())
     if not scores[best]:
         return ""
-    _spread_closeness(best, paths)
-
-    def is_content(block: Block) -> bool:
-        path = path_of[block.element]
-        is_link = block.link_chars > MAX_LINK_SHARE * len(block.text)
-        smoothed = path.closeness * (1 + 2 * min(scores[path] / scores[best], 1))
-        return smoothed >= threshold and (block.element.tag in HEADINGS or not is_link)
-
-    chosen = [number for number, block in enumerate(blocks) if is_content(block)]
+    smoothed = _smoothed(scores, best)
+
+    def is_content(block: Block, following: Block | None) -> bool:
+        if smoothed[path_of[block.element]] < threshold:
+            return False
+        if block.element.tag not in HEADINGS:
+            return not _is_link(block)
+        if block.element.tag == "h1" or not following:
+            return True
+        return not (_is_link(following) and path_of[following.element].closeness == 1)
+
+    chosen = [number for number, pair in enumerate(pairwise([*blocks, None])) if is_content(*pair)]
     content = [blocks[number] for number in chosen]
     if content and not any(block.element.tag == "h1" for block in content):
         # The headline often has a wrapper of its own, which it shares with a date and a byline.
@@ -131,28 +136,45 @@ def _aggregate(blocks: list[Block]) -> tuple[list[TagPath], dict[Element, TagPat
     return list(paths.values()), path_of
 
 
+def _smoothed(scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:
+    """Let the prose of one layout element share its top score, which fades away from the best."""
+    _spread_closeness(best, list(scores))
+    layout_of, strength = {}, {}
+    for path, score in scores.items():
+        layout = layout_of[path] = layout_of[path.parent] if path.is_prose() else path
+        strength[layout] = max(strength.get(layout, 0), min(score / scores[best], 1))
+    return {path: path.closeness * (1 + 2 * strength[layout_of[path]]) for path in scores}
+
+
 def _spread_closeness(best: TagPath, paths: list[TagPath]) -> None:
-    """Smooth over the tree: up from the best path to the root, and then down all other branches."""
+    """Walk the tree: up from the best path to the root, and then down all other branches."""
     upward = [best]
     while upward[-1].parent:
         upward.append(upward[-1].parent)
     article = next((n for n, path in enumerate(upward) if path.element.tag == "article"), 1)
     closeness = 1.0
     for height, path in enumerate(upward):
-        path.closeness = closeness
+        path.closeness, path.leads_to_best = closeness, True
         if path.element.tag in ("article", "main"):
             closeness *= STEP_OUT_OF_ARTICLE
         elif height >= article and not path.is_prose():
             closeness *= STEP_PAST_HEADLINE if path.element.headline_depth < math.inf else STEP_OUT
     for path in paths:
         if path.parent and not path.closeness:
-            is_free = path.is_prose() or path.element.tag in TABLE - {"td"} or _is_data_cell(path)
-            path.closeness = path.parent.closeness * (1 if is_free else STEP_IN)
+            path.closeness = path.parent.closeness * (1 if _continues_text(path) else STEP_IN)
+
+
+def _continues_text(path: TagPath) -> bool:
+    """Whether a step leads to more of the same text, rather than to another part of the page."""
+    parent = path.parent
+    if parent.closeness == 1:
+        return path.is_prose() or path.element.tag in TABLE
+    under_headline = parent.element.headline_depth == 1 and parent.element.tag != "body"
+    return path.is_prose() and (under_headline or not parent.leads_to_best)
 
 
-def _is_data_cell(path: TagPath) -> bool:
-    """A cell of a table inside the article, as opposed to one beside the article's own cell."""
-    return path.element.tag == "td" and path.parent.closeness == 1
+def _is_link(block: Block) -> bool:
+    return block.link_chars > MAX_LINK_SHARE * len(block.text)
 
 
 def _container(element: Element) -> Element | None:
