@@ -46,6 +46,8 @@ LAYOUTS = {
     "lead above the body": (
         f"<div>{LINKS}</div><div><h1>Title</h1>{BODY.replace('<h2>', '<div><h2>')}</div></div>"
     ),
+    "deeply wrapped": f"<article><h1>Title</h1><div><div><div>{BODY}</div></div></div></article>",
+    "headline outside": f"<main><div><h1>Title</h1></div><article>{BODY}</article></main>",
     "table": (
         f"<table><tr><td class='l'>{LINKS}<p>About us.</p><td class='m'><h1>Title</h1>{BODY}"
         "<tr><td>All rights reserved.</table>"

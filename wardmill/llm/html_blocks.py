@@ -62,6 +62,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element of the page. ``name`` is its class and id, which tell its path from others.
 
+    ``block`` and ``article`` are the nearest such elements around it, itself included.
     ``headline_depth`` counts the levels of blocks down to the nearest ``h1`` inside.
     """
 
@@ -69,8 +70,8 @@ class Element:
     parent: "Element | None"
     name: str = ""
     block: "Element | None" = None
+    article: "Element | None" = None
     in_link: bool = False
-    in_article: bool = False
     furniture: bool = False
     suspect: bool = False
     holds_article: bool = False
@@ -132,10 +133,10 @@ class _Page:
         parent = self.current
         element = self.current = Element(tag, parent)
         element.block = element if tag in BLOCK else parent.block
-        element.in_article = parent.in_article or tag in ("article", "main")
+        element.article = element if tag in ("article", "main") else parent.article
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         element.furniture = tag in FURNITURE_TAGS
-        element.suspect = tag == "form" or (tag == "header" and not parent.in_article)
+        element.suspect = tag == "form" or (tag == "header" and not parent.article)
         if attributes and tag not in ("html", "body"):
             _read_attributes(element, attributes)
         self.elements.append(element)
@@ -180,7 +181,8 @@ def _read_attributes(element: Element, source: str) -> None:
     classes, identifier, role = (values.get(name, "") for name in ("class", "id", "role"))
     # Numbered ids would give every paragraph or comment a path of its own.
     element.name = classes + ("" if re.search(r"\d", identifier) else identifier)
-    element.in_article |= role in ("main", "article") or values.get("itemprop") == "articleBody"
+    if role in ("main", "article") or values.get("itemprop") == "articleBody":
+        element.article = element.article or element
     element.furniture |= (
         "hidden" in values
         or values.get("aria-hidden") == "true"
@@ -194,4 +196,4 @@ def _read_attributes(element: Element, source: str) -> None:
         if words and words[0] not in DESCRIBING_WORDS:
             element.suspect |= not FURNITURE_WORDS.isdisjoint(words)
         is_page_header = words in (["header"], ["site", "header"])
-        element.suspect |= is_page_header and not element.in_article
+        element.suspect |= is_page_header and not element.article

@@ -19,6 +19,7 @@ from wardmill.llm.html_blocks import HEADINGS, PROSE, TABLE, Block, Element, rea
 PUNCTUATION = ".,;:!?。、，！？،।"
 THRESHOLD = 0.55
 MAX_LINK_SHARE = 0.7
+HEADLINE_REACH = 0.05
 
 # The part of the closeness to the best path that a step into or out of a layout element leaves.
 # Steps through prose, and up to the article's own element, lose nothing. Beside the element that
@@ -26,11 +27,10 @@ MAX_LINK_SHARE = 0.7
 STEP_IN, STEP_OUT = 0.4, 0.6
 STEP_PAST_HEADLINE, STEP_OUT_OF_ARTICLE = 0.47, 0.15
 
-# In the choice of the best path: how much more one counts inside an article element, by the steps
-# from its container to a headline, and if both hold.
-ARTICLE_WEIGHT = 8
+# In the choice of the best path: how much more one counts by the steps from its container to a
+# headline, inside an element that marks an article, and if that element also holds the headline.
 HEADLINE_WEIGHTS = {1: 6, 2: 4, 3: 2}
-HEADED_ARTICLE_WEIGHT = 1000
+MARKED_WEIGHT, HEADED_MAIN_WEIGHT, HEADED_ARTICLE_WEIGHT = 8, 30, 1000
 
 
 @dataclass(slots=True, eq=False)
@@ -58,9 +58,12 @@ class TagPath:
     def weight(self) -> int:
         """How strongly the markup around the path suggests that it is the article."""
         steps = min(map(_steps_to_headline, self.containers), default=None)
-        if self.element.in_article:
-            return HEADED_ARTICLE_WEIGHT * HEADLINE_WEIGHTS.get(steps, 0) or ARTICLE_WEIGHT
-        return HEADLINE_WEIGHTS.get(steps, 1)
+        weight = 1 if self.element.tag in HEADINGS else HEADLINE_WEIGHTS.get(steps, 1)
+        if not (article := self.element.article):
+            return weight
+        if article.headline_depth == math.inf:
+            return weight * MARKED_WEIGHT
+        return weight * (HEADED_ARTICLE_WEIGHT if article.tag == "article" else HEADED_MAIN_WEIGHT)
 
     def is_prose(self) -> bool:
         """Whether the last step structures a text rather than the page."""
@@ -108,7 +111,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     content = [blocks[number] for number in chosen]
     if content and not any(block.element.tag == "h1" for block in content):
         # The headline often has a wrapper of its own, which it shares with a date and a byline.
-        nearby = [b for b in blocks[: chosen[0]] if path_of[b.element].closeness >= STEP_IN**3]
+        nearby = [b for b in blocks[: chosen[0]] if path_of[b.element].closeness >= HEADLINE_REACH]
         content[:0] = [block for block in nearby if block.element.tag == "h1"][-1:]
     return "\n".join(block.text for block in content)
 
@@ -124,7 +127,7 @@ def _aggregate(blocks: list[Block]) -> tuple[list[TagPath], dict[Element, TagPat
         for element in reversed(unknown):
             parent = path_of[_container(element)]
             # Where nothing is named, the headline still sets the article's container apart.
-            is_inner = element.parent and element.parent.in_article and element.tag != "article"
+            is_inner = element.parent and element.parent.article and element.tag != "article"
             has_headline = element.headline_depth < math.inf and not is_inner
             step = (parent, element.tag, "" if element.tag in PROSE else element.name, has_headline)
             path_of[element] = paths.setdefault(step, TagPath(parent, element))
