@@ -47,17 +47,27 @@ class Encoder:
             self._forget()
         data = _bytes_of(texts)
         cuts = self._cuts(data)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, _strings(data.values, cuts)]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        ids = self._ids.take(coded.indices[known:])
+        coded = _strings(data.values, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, data.bounds)]
-        # Otherwise every worker would sit on the largest hash table that it ever built.
+        # Otherwise every worker would sit on the largest buffers that it ever filled.
         pa.default_memory_pool().release_unused()
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only they are hashed into a table, and not the whole cache."""
+        places = pc.index_in(self._words, value_set=words)
+        slots = np.full(len(words), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        return self._ids.take(slots)
+
     def _load(self) -> None:
+        # A task has one core, and every further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
