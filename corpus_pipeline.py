@@ -11,20 +11,33 @@ from pyspark.sql import functions as F
 from wardmill.llm import decontamination, jobs, near_duplicates, quality_classifier, surrogates
 from wardmill.session import materialize
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 3 MB at a time, unless it has a limit of its own.
+
+    By default a batch has up to 64 MB, and each task holds several copies outside the JVM's heap.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, "3m"))
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the documents, and drop those that are junk, toxic or wordless."""
+    _limit_batches(spark)
     model = quality_classifier.train(docs, jobs.read_table(spark, sf_dir, "labels"))
     return quality_classifier.drop_rejected(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id among documents that share 80 percent of their five-word shingles."""
+    _limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 80 percent of a test item. Null and empty texts stay."""
+    _limit_batches(spark)
     matches = decontamination.find_items(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, matches)
 
@@ -43,6 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in sequences, one row per piece. A null text is the end id alone."""
+    _limit_batches(spark)
     return jobs.layout_of(docs)
 
 
