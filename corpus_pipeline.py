@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.llm import decontamination, jobs, near_duplicates, quality_classifier, surrogates
-from wardmill.session import materialize
+from wardmill.session import output_folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -69,9 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last result.
+
+    Each stage writes Parquet to a new folder of its name in ``output_dir``, by default in the
+    shared folder. The texts that the layout refers to are those of the stage ``pii``.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result, path = stage(spark, docs, sf_dir), output_folder(spark, output_dir, name)
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
