@@ -131,7 +131,8 @@ def profile(
             readings += [F.coalesce(rule.rejects(known), F.lit(False)).cast("long"), _clock()]
         return F.array(*readings)
 
-    sample = docs.sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
+    # Unlike DataFrame.sample, a filter runs before the measures are computed, and not after.
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), max(docs.count(), 1)) < sample_size)
     trial = F.col("trial")
     places = range(1, 2 * len(rules), 2)
     outcomes = (
@@ -203,6 +204,6 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         new = F.transform(starts, lambda start, i: F.least(whole, start - F.get(starts, i - 1)))
         return F.aggregate(new, F.lit(0), lambda total, words: total + words)
 
-    numbered = F.transform(windows, lambda value, i: F.struct(value.alias("hash"), i.alias("start")))
+    numbered = F.transform(windows, lambda x, i: F.struct(x.alias("hash"), i.alias("start")))
     counted = let(let(F.sort_array(numbered), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), counted).otherwise(0)
