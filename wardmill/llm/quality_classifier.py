@@ -155,6 +155,7 @@ def train(
     sample = _described(drawn.withColumn("toxic", F.lit(None)), labellers)
     posterior = labels.posterior(_vote_matrix(sample, len(labellers)))
     quality = fit_scorer(_unpacked(sample), posterior, BUCKETS)
+    del sample
     if flags is None:
         return QualityModel(labels, quality, None)
 
@@ -231,7 +232,9 @@ def _described(drawn: DataFrame, labellers: Mapping[str, Labeller]) -> pa.Table:
 
     schema = "rank long, toxic double, votes binary, buckets array<int>, values array<float>"
     described = map_slices(distinct.withColumn("rank", F.xxhash64("text")), describe, schema)
-    return described.toArrow().sort_by("rank")
+    sample = described.toArrow().sort_by("rank")
+    pa.default_memory_pool().release_unused()
+    return sample
 
 
 def _unpacked(sample: pa.Table) -> Features:

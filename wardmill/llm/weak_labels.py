@@ -11,6 +11,8 @@ BAD, ABSTAIN, GOOD = range(3)
 # A feature is used if the evidence that it depends on the label is this many standard errors.
 MIN_EVIDENCE = 4.0
 
+DOCUMENTS_AT_ONCE = 500
+
 
 class LabelModel(NamedTuple):
     """The share of good documents, and ``chances[labeller, is good, vote]``."""
@@ -87,7 +89,7 @@ def fit_scorer(
         return LinearScorer(weights, 0.0)
     telling = _telling(features, targets, size)
     used = telling[features.buckets.values]
-    rows = features.buckets.owners()[used]
+    rows = features.buckets.where(used).owners()
     columns = (np.cumsum(telling) - 1)[features.buckets.values[used]]
     values = features.values[used].astype(float)
     # The last parameter is the bias.
@@ -107,10 +109,14 @@ def fit_scorer(
 
 def _telling(features: Features, targets: np.ndarray, size: int) -> np.ndarray:
     """Mark the buckets of two or more documents whose values correlate with the targets."""
-    buckets, values = features.buckets.values, features.values.astype(float)
-    centered = (targets - targets.mean())[features.buckets.owners()]
-    covariance = np.bincount(buckets, values * centered, size)
-    total = np.bincount(buckets, values, size)
-    spread = np.bincount(buckets, values**2, size) - total**2 / len(targets)
-    significant = covariance**2 > MIN_EVIDENCE**2 * targets.var() * spread + 1e-12
-    return significant & (np.bincount(buckets, minlength=size) > 1)
+    centered, bounds = targets - targets.mean(), features.buckets.bounds
+    documents, total, squares, covariance = sums = np.zeros((4, size))
+    for first in range(0, len(targets), DOCUMENTS_AT_ONCE):
+        edges = bounds[first : first + DOCUMENTS_AT_ONCE + 1]
+        cells = slice(edges[0], edges[-1])
+        values = features.values[cells].astype(float)
+        of_document = np.repeat(centered[first : first + DOCUMENTS_AT_ONCE], np.diff(edges))
+        for running, terms in zip(sums, (1.0, values, values**2, values * of_document)):
+            np.add.at(running, features.buckets.values[cells], terms)
+    spread = squares - total**2 / len(targets)
+    return (covariance**2 > MIN_EVIDENCE**2 * targets.var() * spread + 1e-12) & (documents > 1)
