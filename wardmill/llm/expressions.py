@@ -26,7 +26,10 @@ def running_totals(numbers: Column) -> Column:
 
 
 def find_all(
-    text: Column, pattern: str, group: int = 0, measure: Callable[[Column], Column] = F.length
+    text: Column,
+    pattern: Column | str,
+    group: int = 0,
+    measure: Callable[[Column], Column] = F.length,
 ) -> Column:
     """The leftmost non-overlapping matches as an array of ``start``, ``end`` and ``value``.
 
@@ -36,7 +39,8 @@ def find_all(
     """
 
     def locate(values: Column) -> Column:
-        stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), 0)
+        up_to_match = F.format_string(r"\G(?s:.*?)(?:%s)", F.lit(pattern))
+        stretches = F.regexp_extract_all(text, up_to_match, 0)
         stretches = F.when(F.size(values) > 0, stretches).otherwise(values)
         return F.zip_with(
             values,

@@ -37,7 +37,8 @@ _CAPITALIZED = (
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = "|".join(TITLES.split())
 _FULL_NAME = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?=(?:{_GIVEN}) {_CAPITALIZED}))"
+    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
+    rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?=(?:{_GIVEN}) {_CAPITALIZED}))"
     rf"((?:(?:{_GIVEN}) ){{0,3}}{_CAPITALIZED})"
 )
 _ISSUER = r"2[2-7]|3[04-8]|4|5[1-5]|6011|6[245]"
@@ -53,10 +54,9 @@ NUMBERS = {
         r"|\+[1-9](?:[ .-]?\(?\d(?:\)(?= ?\d))?){7,14}"
     ),
 }
-_STRUCTURED = (
-    rf"(?<![\p{{L}}\p{{N}}._%+-]){EMAIL}"
-    rf"|(?=[\d(+])(?<![\w+])(?<!\d[.-])(?:{'|'.join(NUMBERS.values())})(?!\w|[.-]\d)"
-)
+_ANY_EMAIL = rf"(?<![\p{{L}}\p{{N}}._%+-]){EMAIL}"
+_ANY_NUMBER = rf"(?=[\d(+])(?<![\w+])(?<!\d[.-])(?:{'|'.join(NUMBERS.values())})(?!\w|[.-]\d)"
+_ANY_CAPITALIZED = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}]){_CAPITALIZED}"
 
 
 def mentions(text: Column) -> Column:
@@ -64,14 +64,18 @@ def mentions(text: Column) -> Column:
 
     A person is a title or a known given name followed by a capitalized word. Once a text has named
     someone so, the parts of the name count wherever they stand alone in it. A card number must pass
-    the Luhn check, so that order numbers and the like are left alone.
+    the Luhn check, so that order numbers and the like are left alone. Null stands for none.
     """
 
     def found(names: Column) -> Column:
-        with_words = rf"{_STRUCTURED}|(?<![\p{{L}}\p{{N}}]){_CAPITALIZED}"
-        matches = F.when(
-            F.size(names) > 0, find_all(text, with_words, measure=F.octet_length)
-        ).otherwise(find_all(text, _STRUCTURED, measure=F.octet_length))
+        # Patterns are tried at every character, so a text gets only those that can match in it.
+        pattern = F.concat_ws(
+            "|",
+            F.when(text.contains("@"), _ANY_EMAIL),
+            F.when(text.rlike(r"\d"), _ANY_NUMBER),
+            F.when(F.size(names) > 0, _ANY_CAPITALIZED),
+        )
+        matches = let(pattern, lambda x: F.when(x != "", find_all(text, x, measure=F.octet_length)))
         described = F.transform(matches, lambda match: _describe(match, names))
         return F.filter(described, lambda mention: mention["kind"].isNotNull())
 

@@ -59,7 +59,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     row_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     texts = docs.select(row_key.alias("row_key"), whole_text())
     # An outer explode, because for an inner one Spark would scan each text twice to test for none.
-    found = texts.select("row_key", F.inline_outer(mentions(F.col("text"))))
+    found = texts.select("row_key", F.inline_outer(let(F.col("text"), mentions)))
     found = materialize(found.where("kind IS NOT NULL"), "mentions")
 
     table = assign_surrogates(found.where("kind != 'given_name'"), key)
