@@ -1,10 +1,12 @@
 """Content-defined chunking, and its guarantees against all windows of words."""
 
 import random
+import re
 
 import numpy as np
+import pytest
 
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 from wardmill.llm.repeated_passages import GEAR, chunk, gear_hashes, remove_repeated_passages
 
@@ -13,6 +15,20 @@ def digests(text: str) -> set:
     return set(chunk([text], 12, 24).digests.values.tolist())
 
 
+def spans_by_brute_force(rows: list[tuple[int, str]], length: int) -> list[tuple[int, list]]:
+    """Compare every run of ``length`` words with those of all documents of a lesser id."""
+    keepers, result = {}, []
+    for doc_id, text in sorted(rows):
+        words, spans = list(re.finditer(r"\S+", text)), []
+        for first in range(len(words) - length + 1):
+            run = words[first : first + length]
+            if keepers.setdefault(tuple(word[0] for word in run), doc_id) < doc_id:
+                continues = spans and run[0].start() <= spans[-1][1]
+                spans.append((spans.pop()[0] if continues else run[0].start(), run[-1].end()))
+        result.append((doc_id, spans))
+    return sorted(result)
+
+
 def test_the_gear_hash_equals_its_recurrence():
     symbols = np.random.default_rng(0).integers(0, 1000, 200, np.uint32)
     rolling, expected = 0, []
@@ -53,10 +69,35 @@ def test_a_passage_stays_only_in_the_first_document_that_has_it(spark):
             assert (row.text, row.removed_spans, row.n_removed_chars) == (text, [], 0)
         else:
             ((start, end),) = row.removed_spans
-            assert text[start:end] in passage and len(text[start:end].split()) >= 120 - 26
+            assert text[start:end] == passage
             assert (row.text, row.n_removed_chars) == (text[:start] + text[end:], end - start)
 
 
+def test_fifty_words_go_however_they_are_spaced_and_forty_nine_stay(spark):
+    words = prose(7, 50).split()
+    quotes = [" ".join(words[5:45]), " ".join(words), " ".join(words[1:]), " \r\n\t".join(words)]
+    texts = [f"before{n} {quote} after{n}" for n, quote in enumerate(quotes)]
+    result = rows_of(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")
+    assert result == list(enumerate([*texts[:3], "before3  after3"]))
+
+
+@pytest.mark.parametrize(("window", "min_words"), [(12, 24), (3, 4)])
+def test_the_spans_equal_a_comparison_of_all_runs_of_words(spark, window, min_words):
+    draw = random.Random(window)
+    sources = [prose(1, 400).split(), draw.choices("ab😀", k=400), ["la"] * 400]
+
+    def excerpt() -> str:
+        start = draw.randrange(300)
+        return draw.choice([" ", "\n\n"]).join(draw.choice(sources)[start:][: draw.randrange(110)])
+
+    texts = [" ".join(excerpt() for _ in range(draw.randrange(4))) for _ in range(120)]
+    texts += [edited(prose(2, 300), changes % 6, changes) for changes in range(40)]
+    rows = [(draw.randrange(150), text) for text in texts]
+    result = remove_repeated_passages(documents(spark, rows), window, min_words).collect()
+    found = sorted((row.doc_id, list(map(tuple, row.removed_spans))) for row in result)
+    assert found == spans_by_brute_force(rows, 2 * window + min_words + 2)
+
+
 def test_odd_rows_have_defined_results(spark):
     long_text, twice = prose(1, 100_000), f"{prose(2)} {prose(2)}"
     rows = [(0, None), (1, ""), (2, twice), (2, twice), (3, long_text), (4, long_text)]
