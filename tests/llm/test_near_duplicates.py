@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -43,6 +44,8 @@ def test_groups_equal_those_of_brute_force(spark, width, block_weight):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 500, 10)]
     # Pairs at a similarity of exactly 0.8, and just below.
     texts += [prose(100 + n, width - 1 + size) for n in range(60) for size in (80, 100 + n % 2)]
+    # Texts of one template, two of which link if their own endings have 40 words at most.
+    texts += [f"{prose(9, width - 1 + 160)} {prose(200 + n, 19 + n % 25)}" for n in range(60)]
     random.Random(0).shuffle(texts)
     groups = group_near_duplicates(documents(spark, texts), width, block_weight=block_weight)
     assert rows_of(groups.drop("n_rows")) == brute_force(texts, width)
@@ -83,3 +86,13 @@ def test_odd_rows_have_defined_results(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(number, "mine") for number in (0, 1, 2, 4, 6)]
     assert group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_that_only_share_a_template_are_not_paired(spark):
+    texts = [f"{prose(0, 150)} {prose(number, 20 + number % 30)}" for number in range(1, 151)]
+    texts += [edited(texts[70], 1, 0), edited(texts[140], 1, 1)]
+    with patch.object(near_duplicates, "_block_pairs", wraps=near_duplicates._block_pairs) as spy:
+        groups = group_near_duplicates(documents(spark, texts), block_weight=3000)
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(150, 70), (151, 140)]
+    paired = {row.doc_id for row in spy.call_args.args[0].collect()}
+    assert len(paired) < 10

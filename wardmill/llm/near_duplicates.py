@@ -165,13 +165,47 @@ def _components(
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        tiles = _block_pairs(materialize(labelled, "crowded"), block_weight)
-        further = materialize(confirmed(tiles), "links")
+        hopeful = _able_to_link(materialize(labelled, "crowded"), sets, min_percent)
+        further = materialize(confirmed(_block_pairs(hopeful, block_weight)), "links")
         if not further.isEmpty():
             found = connected_components(further.union(found))
     return found.withColumnRenamed("node", "doc_id")
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Rule out, in linear work, members that provably have no link to another component.
+
+    Two sets overlap only in shingles that more than one component holds. Each of a linked pair thus
+    needs ``min_percent`` of such common shingles, and together they need twice the least overlap,
+    which is to say that their ``surplus`` adds up to 0 or more. Texts that crowd a group because
+    they share a template, and are otherwise their own, fail this and are never paired.
+    """
+    undecided = members.join(_in_several_components(members, "leader"), "leader")
+    holders = undecided.select("doc_id", "component").distinct().join(sets, "doc_id")
+    held = map_slices(
+        holders.select("doc_id", "component", F.col("shingles").alias("text")),
+        _single_shingles,
+        "doc_id long, component long, size long, shingle long",
+    )
+    common, size = F.col("count"), F.col("size")
+    surpluses = (
+        held.join(_in_several_components(held, "shingle"), "shingle")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(100 * common >= min_percent * size)
+        .groupBy("doc_id")
+        .agg(F.max((100 + min_percent) * common - 2 * min_percent * size).alias("surplus"))
+    )
+    able = materialize(undecided.join(surpluses, "doc_id"), "able")
+    best = materialize(able.groupBy("leader").agg(F.max("surplus").alias("best")), "best")
+    return able.join(best, "leader").where("surplus + best >= 0").select(*members.columns)
+
+
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
+    return materialize(spread.where("several").select(key), key)
+
+
 def _block(count: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id"), count)
 
@@ -254,6 +288,14 @@ def _sketch(rows: pa.RecordBatch, width: int) -> list:
     return [rows["doc_id"], sets.sizes(), map(bytes, digests), map(bytes, signatures(sets))]
 
 
+def _single_shingles(rows: pa.RecordBatch) -> list:
+    sets = [np.frombuffer(raw, "<i8") for raw in rows["text"].to_pylist()]
+    sizes = np.array([len(one) for one in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    holders = rows.select(["doc_id", "component"]).take(owners)
+    return [*holders.columns, sizes[owners], np.concatenate(sets)]
+
+
 def _full_sets(rows: pa.RecordBatch, width: int) -> list:
     sets = _sets(rows, width)
     packed = [sets.run(number).tobytes() for number in range(len(rows))]
