@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.llm import decontamination, jobs, near_duplicates, quality_classifier, surrogates
-from wardmill.session import output_folder
+from wardmill.session import output_folder, temporary_settings
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def _batch_limit(spark: SparkSession) -> str:
+    return spark.conf.get(ARROW_BATCH_SETTING, "3m")
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Have the session send texts to Python 3 MB at a time, unless it has a limit of its own.
 
     By default a batch has up to 64 MB, and each task holds several copies outside the JVM's heap.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, "3m"))
+    spark.conf.set(ARROW_BATCH_SETTING, _batch_limit(spark))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +77,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, and return the last result.
 
     Each stage writes Parquet to a new folder of its name in ``output_dir``, by default in the
-    shared folder. The texts that the layout refers to are those of the stage ``pii``.
+    shared folder. The texts that the layout refers to are those of the stage ``pii``. The session's
+    settings are left as they were found.
     """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), output_folder(spark, output_dir, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    with temporary_settings(spark, {ARROW_BATCH_SETTING: _batch_limit(spark)}):
+        for name, stage in STAGES:
+            result, path = stage(spark, docs, sf_dir), output_folder(spark, output_dir, name)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
     return docs

@@ -64,5 +64,7 @@ def test_the_command_line_writes_padded_sequences(spark, tmp_path):
     assert rows_of(written) == [(577, 4096), (1024, 4096)]
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+def test_an_empty_corpus_passes_through_and_the_session_keeps_its_settings(spark, tmp_path):
+    session = spark.newSession()
+    assert corpus_pipeline.run(session, write_corpus(spark, tmp_path, [], [])).count() == 0
+    assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
