@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -16,7 +17,13 @@ from wardmill.operators.groups import greatest_per_key, top_per_group
 from wardmill.operators.itemsets import frequent_sets
 from wardmill.operators.skew import lookup
 from wardmill.operators.subtotals import count_with_subtotals
-from wardmill.operators.timeline import asof_join, fold_events, latest_within, with_previous
+from wardmill.operators.timeline import (
+    _fold_within,
+    asof_join,
+    fold_events,
+    latest_within,
+    with_previous,
+)
 
 
 def timeline(seed: int, size: int) -> list[tuple]:
@@ -57,14 +64,32 @@ def test_asof_joins_and_running_sums_equal_a_search(spark, forward, inclusive, r
 
 
 @pytest.mark.parametrize("hours", [0, 12, 54])
-def test_a_limited_reach_equals_filtering_the_full_join(spark, hours):
-    rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80)).dropna()
-    events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 40))
-    reach = timedelta(hours=hours)
-    full = asof_join(rows, events, "key", "at", "time", "event", inclusive=True)
-    recent = F.when(F.col("event.time") >= F.col("at") - reach, F.col("event.value"))
+def test_a_limited_reach_equals_a_search(spark, hours):
+    probes, happenings = [row for row in timeline(1, 80) if None not in row], timeline(2, 40)
+    rows = table_of(spark, "key string, at timestamp_ntz, id long", probes)
+    events = table_of(spark, "key string, time timestamp_ntz, value long", happenings)
+    reach, expected = timedelta(hours=hours), []
+    for key, at, number in probes:
+        timed = [(time, value) for k, time, value in happenings if k == key and time]
+        found = [(time, value) for time, value in timed if at - reach <= time <= at]
+        expected.append((number, max(found)[1] if found else None))
     limited = latest_within(rows, events, "key", "at", "time", "event", reach)
-    assert rows_of(limited.select("id", "event.value")) == rows_of(full.select("id", recent))
+    assert rows_of(limited.select("id", "event.value")) == expected
+
+
+def test_the_events_of_one_busy_day_are_split_and_not_copied_to_every_shard(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "1 AS key", "TIMESTAMP_NTZ '2021-03-14' + id * INTERVAL 4.000001 SECOND AS time"
+    )
+    events = rows.select("key", "time", F.lit(1).alias("earlier"))
+    with patch("wardmill.operators.timeline._fold_within", wraps=_fold_within) as spy:
+        counted = fold_events(
+            rows, events, "key", "time", "time", {"earlier": F.sum}, rows_per_shard=500
+        )
+    assert rows_of(counted, "id", "earlier") == [(n, n or None) for n in range(20_000)]
+    entries, group = spy.call_args.args[:2]
+    sizes = [row["count"] for row in entries.groupBy(*group).count().collect()]
+    assert max(sizes) < 1_100 and sum(sizes) < 3 * 20_000 + 100
 
 
 def test_constants_reach_every_row_of_their_key_as_by_a_left_join(spark):

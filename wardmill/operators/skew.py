@@ -36,26 +36,36 @@ def shard(
     """
     if any(rows.schema[name].dataType != context.schema[name].dataType for name in keys):
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
+    frequent = frequent_keys(rows, keys, rows_per_shard)
+    dealt = with_shard_count(rows, frequent, keys).select(
+        *rows.columns, F.pmod(F.xxhash64(*spread_by), F.col("_shards")).alias("_shard")
+    )
+    copied = with_shard_count(context, frequent, keys).select(
+        *context.columns, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
+    )
+    return dealt, copied
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[Column | str], rows_per_shard: int) -> DataFrame:
+    """The bounded list, for :func:`with_shard_count`, of the keys that need several shards."""
     # Keys are counted by their hash. A collision could only split a key that did not need it.
-    key = F.xxhash64(*keys)
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
-    frequent = F.broadcast(
-        rows.groupBy(key.alias("_frequent"))
+    return F.broadcast(
+        rows.groupBy(F.xxhash64(*keys).alias("_frequent"))
         .count()
         .where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), "_frequent")
         .limit(MAX_SPLIT_KEYS)
         .select("_frequent", shards.alias("_shards"))
     )
-    is_frequent = key == F.col("_frequent")
-    shard_count = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(frequent, is_frequent, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), shard_count).alias("_shard")
-    )
-    copied = context.join(frequent, is_frequent, "left").select(
-        *context.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard")
-    )
-    return dealt, copied
+
+
+def with_shard_count(
+    rows: DataFrame, frequent: DataFrame, keys: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``_shards``, the number of shards of each row's key: 1 unless the key is ``frequent``."""
+    listed = rows.join(frequent, F.xxhash64(*keys) == F.col("_frequent"), "left")
+    return listed.select(*rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
 
 
 def lookup(

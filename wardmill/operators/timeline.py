@@ -7,8 +7,9 @@ window over the patient puts that history in one task. Here a history is cut int
 2. a window over those summaries, one row per calendar day at most, finds what each day inherits;
 3. a window within each day starts from that inheritance.
 
-The work grows with the number of rows. A day with very many rows that only ask about events, as on
-a placeholder date, is salted further.
+The work grows with the number of rows. A day with very many events is cut into as many stretches of
+time as it needs. A stretch with very many rows that only ask about events, as at a placeholder
+time, is salted further.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,19 +20,21 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.rules import all_set
 from wardmill.operators.groups import union_all
-from wardmill.operators.skew import shard
+from wardmill.operators.skew import MAX_SHARDS, frequent_keys, shard, with_shard_count
 from wardmill.session import materialize
 
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
 # The section of rows without a time, which lies before every day.
-_UNTIMED = -(2**31)
+_UNTIMED = -(2**62)
 
-# Each shard of a day gets a copy of its events, at most one per instant. Shards are made larger
-# than a day has seconds, so where times are charted in seconds, copies do not outnumber the rows.
+# A busy day gets a section for this many events, and a section a shard for this many rows. Each
+# shard has a copy of its section's events, so on average the copies do not outnumber the rows.
 ROWS_PER_DAY_SHARD = 100_000
 
+SECONDS_PER_DAY = 86_400
+
 # Enough for hashing to deal sections of equal size evenly.
 SECTIONS_PER_TASK = 32
 
@@ -72,14 +75,20 @@ def fold_events(
     ``constants`` has one row per key. Its other columns are added to all rows of that key, as by a
     left join, but they travel with the daily summaries and so cost the rows no further shuffle.
     """
-    instants = (
-        events.where(all_set(key, event_time))
-        .groupBy(key, F.col(event_time).alias(row_time))
-        .agg(*[fold(column).alias(column) for column, fold in folds.items()])
+    timed = events.where(all_set(key, event_time))
+    instants = timed.groupBy(key, F.col(event_time).alias(row_time)).agg(
+        *[fold(column).alias(column) for column, fold in folds.items()]
     )
-    section = F.coalesce(_day_number(row_time) * (-1 if forward else 1), F.lit(_UNTIMED))
-    asking = rows.withColumns({"_section": section, "_is_row": F.lit(True)})
-    telling = instants.withColumns({"_section": section, "_is_row": F.lit(False)})
+    busy_days = frequent_keys(timed, [key, _day_number(event_time)], rows_per_shard)
+
+    def in_sections(entries: DataFrame, is_row: bool) -> DataFrame:
+        day = _day_number(row_time)
+        stretch = F.floor(_second_of_day(row_time) * F.col("_shards") / SECONDS_PER_DAY)
+        section = F.coalesce((day * MAX_SHARDS + stretch) * (-1 if forward else 1), F.lit(_UNTIMED))
+        counted = with_shard_count(entries, busy_days, [key, day])
+        return counted.withColumns({"_section": section, "_is_row": F.lit(is_row)}).drop("_shards")
+
+    asking, telling = in_sections(rows, True), in_sections(instants, False)
     history = [asking, telling]
     if constants is not None:
         history.append(constants.where(all_set(key)))
@@ -124,28 +133,15 @@ def latest_within(
     name: str,
     reach: timedelta,
 ) -> DataFrame:
-    """A backward, inclusive :func:`asof_join` that ignores events more than ``reach`` before.
+    """A backward, inclusive :func:`asof_join` that ignores events more than ``reach`` before."""
+    recent = F.col(name)[event_time] >= F.col(row_time) - reach
+    latest = asof_join(rows, events, key, row_time, event_time, name, inclusive=True)
+    return latest.withColumn(name, F.when(recent, F.col(name)))
 
-    For a reach of hours this is cheaper: an event is copied to each day that it reaches, and no
-    summary has to pass from day to day. Rows must have a key and a time.
-    """
-    time = F.col(row_time)
-    instants = (
-        _packed(events, key, event_time, name)
-        .where(all_set(key, event_time))
-        .groupBy(key, F.col(event_time).alias(row_time))
-        .agg(F.max(name).alias(name))
-        .withColumn("_day", F.explode(F.sequence(F.to_date(time), F.to_date(time + reach))))
-    )
-    marked = rows.withColumns({"_day": F.to_date(time), "_is_row": F.lit(True)})
-    so_far = Window.partitionBy(key, "_day").orderBy(time, F.asc_nulls_first("_is_row"))
-    recent = F.when(F.col(name)[event_time] >= time - reach, F.col(name))
-    return (
-        union_all([marked, instants])
-        .withColumn(name, F.max(name).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_is_row")
-        .select(*rows.columns, recent.alias(name))
-    )
+
+def minute_section(time: str) -> Column:
+    """The number of a time's minute on the wall clock, as a section for :func:`fold_preceding`."""
+    return F.floor((_day_number(time) * SECONDS_PER_DAY + _second_of_day(time)) / 60)
 
 
 def with_previous(
@@ -200,4 +196,8 @@ def _packed(events: DataFrame, key: str, time: str, name: str) -> DataFrame:
 
 
 def _day_number(time: str) -> Column:
-    return F.unix_date(F.to_date(time))
+    return F.unix_date(F.to_date(time)).cast("long")
+
+
+def _second_of_day(time: str) -> Column:
+    return (F.hour(time) * 60 + F.minute(time)) * 60 + F.second(time)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType
 from wardmill.clinical.events import charted_scores, highest_per_instant
 from wardmill.functions.clock import calendar_year, month_start, seconds_since_epoch
 from wardmill.operators.intervals import number_runs
+from wardmill.operators.timeline import fold_preceding, minute_section
 from wardmill.session import cached
 from wardmill.sources.monthly_log import MonthlyLog, months_of
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
@@ -166,11 +167,16 @@ class WithdrawalAlerts(StreamingJob):
         relevant = readings.withColumn("day", self._days_in_reach()).join(
             days, _ENCOUNTER_DAY, "left_semi"
         )
-        in_order = Window.partitionBy(*_ENCOUNTER_DAY).orderBy("recorded_time")
+        paired = fold_preceding(
+            highest_per_instant(relevant).withColumn("before", F.struct("recorded_time", "score")),
+            _ENCOUNTER_DAY,
+            minute_section("recorded_time"),
+            [F.asc("recorded_time")],
+            {"before": F.max},
+        )
         return (
-            highest_per_instant(relevant)
-            .withColumn("previous_score", F.lag("score").over(in_order))
-            .withColumn("previous_time", F.lag("recorded_time").over(in_order))
+            paired.withColumn("previous_score", F.col("before.score"))
+            .withColumn("previous_time", F.col("before.recorded_time"))
             .where(F.to_date("recorded_time") == F.col("day"))
             .where(F.col("score") >= F.col("previous_score") + self.min_rise)
             .where(F.col("recorded_time") <= F.col("previous_time") + self.within)
