@@ -1,10 +1,13 @@
 """Live views of the emergency department."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardmill.clinical.events import is_buprenorphine_order, is_naloxone_order
 from wardmill.functions.clock import calendar_year, whole_minutes_between
@@ -13,11 +16,15 @@ from wardmill.session import cached
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
 from wardmill.sources.sinks import read_stored
 from wardmill.sources.stored_table import StoredTable
-from wardmill.streaming.feeds import StreamingJob, drop_copies
+from wardmill.streaming.feeds import StreamingJob, drop_copies, thin_out_copies
 
 COUNTS = ("visit_count", "overdose_count", "hospitalized_count")
 COUNTS_SCHEMA = schema_of(visit_date=DATE, **dict.fromkeys(COUNTS, INTEGER), year=INTEGER)
 
+# Encounters whose ids differ only in these last bits share an entry of the state. Where ids are
+# issued in order, a delivery touches few entries and Python runs once for hundreds of encounters.
+BLOCK_BITS = 10
+
 MATCH_SCHEMA = schema_of(
     pat_enc_csn_id=INTEGER,
     emer_adm_date=TIME,
@@ -27,34 +34,60 @@ MATCH_SCHEMA = schema_of(
 )
 
 
+def count_changes(encounters: DataFrame) -> DataFrame:
+    """Turn a stream of encounter states into changes to the ``COUNTS`` of each ``visit_date``."""
+    is_visit = all_set("emer_adm_date")
+    entry = {
+        "pat_enc_csn_id": F.col("pat_enc_csn_id"),
+        "loaded_day": F.unix_date("loaded_at"),
+        "visit_day": F.unix_date(F.to_date("emer_adm_date")),
+        "visit_count": is_visit,
+        "overdose_count": is_visit & F.col("rsn_for_visit_list").rlike("(?i)overdose"),
+        "hospitalized_count": is_visit & all_set("inp_adm_date"),
+    }
+    names, counts = list(entry), list(COUNTS)
+
+    def follow(block: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState):
+        stored = dict(zip(names, state.get)) if state.exists else None
+        latest = before = pd.DataFrame(stored, columns=names, dtype="int64")
+        for rows in deliveries:
+            latest = pd.concat([latest, rows[names]]).sort_values("loaded_day")
+            latest = latest.drop_duplicates("pat_enc_csn_id", keep="last")
+        state.update(tuple(latest[name].tolist() for name in names))
+        withdrawn = before.assign(**{name: -before[name] for name in counts})
+        changes = pd.concat([latest, withdrawn]).groupby("visit_day")[counts].sum()
+        yield changes[changes.any(axis=1)].reset_index()
+
+    entries = encounters.where(all_set("pat_enc_csn_id")).select(
+        [F.coalesce(value.cast("long"), F.lit(0)).alias(name) for name, value in entry.items()]
+    )
+    return (
+        thin_out_copies(entries, ["pat_enc_csn_id", "loaded_day"])
+        .withColumn("block", F.shiftright("pat_enc_csn_id", BLOCK_BITS))
+        .groupBy("block")
+        .applyInPandasWithState(
+            follow,
+            outputStructType=", ".join(f"{name} long" for name in ["visit_day", *counts]),
+            stateStructType=", ".join(f"{name} array<long>" for name in names),
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .select(F.date_from_unix_date("visit_day").alias("visit_date"), *counts)
+    )
+
+
 class EmergencyDailyCounts(StreamingJob):
     """Keep daily counts of emergency visits, suspected overdoses and admissions to a ward.
 
-    The state remembers what each delivered state of an encounter would count for, and in which
-    batch it came. When an encounter's latest state changes, the one before is subtracted and the
-    new one added, so the work of a batch does not depend on how much came earlier.
+    The stream remembers only what the latest state of each encounter counts for. When a later one
+    arrives, the old one is subtracted and the new one added, so the work of a batch does not depend
+    on how much came earlier.
     """
 
     feeds = ("encounters",)
 
     def start(self, encounters: DataFrame) -> StreamingQuery:
-        # In a stream this is the batch's own time, which stays the same if the batch is retried.
-        this_batch = F.current_timestamp()
-        state = F.struct(
-            "loaded_at",
-            F.to_date("emer_adm_date").alias("visit_date"),
-            F.col("rsn_for_visit_list").rlike("(?i)overdose").alias("overdose"),
-            F.col("inp_adm_date").isNotNull().alias("hospitalized"),
-        )
-        seen = (
-            encounters.withColumns({"state": state, "batch": this_batch})
-            .groupBy("pat_enc_csn_id")
-            .agg(F.collect_set(F.struct("state", "batch")).alias("seen"))
-        )
-        earlier = F.filter("seen", lambda sighting: sighting["batch"] != this_batch)
-        corrections = seen.select(
-            F.array_max(earlier["state"]).alias("old"), F.array_max("seen.state").alias("new")
-        ).where(~F.col("old").eqNullSafe(F.col("new")))
+        corrections = count_changes(encounters)
         return self._launch(corrections.writeStream.outputMode("update").foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
@@ -65,16 +98,9 @@ class EmergencyDailyCounts(StreamingJob):
         return StoredTable(self.spark, f"{self.output_dir}/daily_counts", COUNTS_SCHEMA, "year")
 
     def _apply(self, corrections: DataFrame, batch_id: int) -> None:
-        sign = F.when(F.col("side") == "new", 1).otherwise(-1)
         changes = (
-            corrections.unpivot([], ["old", "new"], "side", "state")
-            .where(all_set("state.visit_date"))
-            .groupBy("state.visit_date")
-            .agg(
-                F.sum(sign).alias("visit_count"),
-                F.sum(F.when(F.col("state.overdose"), sign).otherwise(0)).alias("overdose_count"),
-                F.sum(sign * F.col("state.hospitalized").cast("int")).alias("hospitalized_count"),
-            )
+            corrections.groupBy("visit_date")
+            .agg(*[F.sum(name).alias(name) for name in COUNTS])
             .withColumn("year", calendar_year("visit_date"))
         )
         with cached(changes):

@@ -36,10 +36,15 @@ def read_feed(
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key in the whole life of the stream.
+    """Keep the first row of each key in the whole life of the stream."""
+    return thin_out_copies(stream, keys).dropDuplicates(list(keys))
 
-    In a stream, ``dropDuplicates`` does not combine before its shuffle, so a row that is delivered
-    millions of times would swamp one task. Copies are therefore first dropped where they are read.
+
+def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that are read close together, without a shuffle or any state.
+
+    Stateful operators other than aggregates do not combine before their shuffle, so a row that is
+    delivered millions of times would otherwise swamp one task.
     """
     keys = list(keys)
 
@@ -49,7 +54,7 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(within_batches, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(within_batches, stream.schema)
 
 
 @dataclass(frozen=True)
