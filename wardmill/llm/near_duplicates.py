@@ -47,6 +47,10 @@ SIGNATURES_PER_TASK = 10_000
 BLOCK_WEIGHT = 250_000
 DOCUMENT_WEIGHT = 250
 
+# Pairing copies a group once per block outside its main component. Beyond this many, it is cheaper
+# to count the group's shingles first. The links are the same either way.
+BLOCKS_WORTH_SCREENING = 4
+
 
 def group_near_duplicates(
     docs: DataFrame, width: int = 5, min_percent: int = 80, block_weight: int = BLOCK_WEIGHT
@@ -165,13 +169,25 @@ def _components(
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        hopeful = _able_to_link(materialize(labelled, "crowded"), sets, min_percent)
+        hopeful = _screened(materialize(labelled, "crowded"), sets, min_percent, block_weight)
         further = materialize(confirmed(_block_pairs(hopeful, block_weight)), "links")
         if not further.isEmpty():
             found = connected_components(further.union(found))
     return found.withColumnRenamed("node", "doc_id")
 
 
+def _screened(
+    members: DataFrame, sets: DataFrame, min_percent: int, block_weight: int
+) -> DataFrame:
+    """Thin out the groups that would be dear to pair, and leave the others as they are."""
+    is_dear = F.col("other_blocks") > BLOCKS_WORTH_SCREENING
+    dear = materialize(_block_counts(members, block_weight).where(is_dear).select("leader"), "dear")
+    if dear.isEmpty():
+        return members
+    able = _able_to_link(members.join(dear, "leader"), sets, min_percent)
+    return members.join(dear, "leader", "left_anti").unionByName(able)
+
+
 def _able_to_link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Rule out, in linear work, members that provably have no link to another component.
 
@@ -180,32 +196,28 @@ def _able_to_link(members: DataFrame, sets: DataFrame, min_percent: int) -> Data
     which is to say that their ``surplus`` adds up to 0 or more. Texts that crowd a group because
     they share a template, and are otherwise their own, fail this and are never paired.
     """
-    undecided = members.join(_in_several_components(members, "leader"), "leader")
-    holders = undecided.select("doc_id", "component").distinct().join(sets, "doc_id")
+    holders = members.select("doc_id", "component").distinct().join(sets, "doc_id")
     held = map_slices(
         holders.select("doc_id", "component", F.col("shingles").alias("text")),
         _single_shingles,
         "doc_id long, component long, size long, shingle long",
     )
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
+    shared = materialize(spread.where("shared").select("shingle"), "shingles")
     common, size = F.col("count"), F.col("size")
     surpluses = (
-        held.join(_in_several_components(held, "shingle"), "shingle")
+        held.join(shared, "shingle")
         .groupBy("doc_id", "size")
         .count()
         .where(100 * common >= min_percent * size)
         .groupBy("doc_id")
         .agg(F.max((100 + min_percent) * common - 2 * min_percent * size).alias("surplus"))
     )
-    able = materialize(undecided.join(surpluses, "doc_id"), "able")
+    able = materialize(members.join(surpluses, "doc_id"), "able")
     best = materialize(able.groupBy("leader").agg(F.max("surplus").alias("best")), "best")
     return able.join(best, "leader").where("surplus + best >= 0").select(*members.columns)
 
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return materialize(spread.where("several").select(key), key)
-
-
 def _block(count: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id"), count)
 
@@ -222,17 +234,22 @@ def _own_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which every member outside a group's main component meets every other member.
-
-    Blocks of the main component need not meet each other, so a flood of copies makes few tiles.
-    """
+def _block_counts(members: DataFrame, block_weight: int) -> DataFrame:
+    """Per group, its heaviest component and how many blocks that and the other members fill."""
     parts = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
-    plans = parts.groupBy("leader").agg(
+    return parts.groupBy("leader").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight") / block_weight).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("other_blocks"),
     )
+
+
+def _block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which every member outside a group's main component meets every other member.
+
+    Blocks of the main component need not meet each other, so a flood of copies makes few tiles.
+    """
+    plans = _block_counts(members, block_weight)
     in_main = F.col("component") == F.col("main")
     main, other = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(in_main, other + _block(main)).otherwise(_block(other))
