@@ -92,6 +92,28 @@ def test_the_events_of_one_busy_day_are_split_and_not_copied_to_every_shard(spar
     assert max(sizes) < 1_100 and sum(sizes) < 3 * 20_000 + 100
 
 
+def test_short_histories_get_no_daily_summaries(spark):
+    rows = spark.range(2_000).selectExpr(
+        "id", "id % 100 AS key", "TIMESTAMP_NTZ '2015-01-01' + id * INTERVAL 1 DAY AS time"
+    )
+    events = rows.select("key", "time", F.lit(1).alias("earlier"))
+    with patch("wardmill.operators.timeline._fold_within", wraps=_fold_within) as spy:
+        counted = fold_events(rows, events, "key", "time", "time", {"earlier": F.sum})
+    assert rows_of(counted, "id", "earlier") == [(n, n // 100 or None) for n in range(2_000)]
+    assert spy.call_args.args[0].count() == 2 * 2_000
+
+
+@pytest.mark.parametrize(("forward", "fold"), [(False, F.max), (True, F.min)])
+def test_cut_and_whole_histories_give_the_same_rows(spark, forward, fold):
+    rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80) * 2)
+    events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 120))
+    events = events.withColumn("event", F.struct("time", "value"))
+    labels = table_of(spark, "key string, label string", [("hot", "x"), ("a", "y"), (None, "z")])
+    arguments = (rows, events, "key", "at", "time", {"event": fold}, forward)
+    only_hot_cut = fold_events(*arguments, constants=labels, rows_per_shard=70)
+    assert_same(only_hot_cut, fold_events(*arguments, constants=labels))
+
+
 def test_constants_reach_every_row_of_their_key_as_by_a_left_join(spark):
     rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80))
     events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 40))

@@ -1,7 +1,7 @@
-"""Running aggregates and as-of joins that never sort a key's whole history in one task.
+"""Running aggregates and as-of joins that never sort a long history in one task.
 
 Joining each row to all earlier events of its patient grows with the square of the history, and a
-window over the patient puts that history in one task. Here a history is cut into days:
+window over the patient puts that history in one task. Here a long history is cut into days:
 
 1. each day is reduced to one summary row, by an aggregate that combines before the shuffle;
 2. a window over those summaries, one row per calendar day at most, finds what each day inherits;
@@ -10,6 +10,9 @@ window over the patient puts that history in one task. Here a history is cut int
 The work grows with the number of rows. A day with very many events is cut into as many stretches of
 time as it needs. A stretch with very many rows that only ask about events, as at a placeholder
 time, is salted further.
+
+A short history goes through one window as it is. It has about as many days as rows, so summaries
+would not shrink it, and the aggregates would hold every row of their task in memory.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -33,6 +36,9 @@ _UNTIMED = -(2**62)
 # shard has a copy of its section's events, so on average the copies do not outnumber the rows.
 ROWS_PER_DAY_SHARD = 100_000
 
+# A key with more rows and events than this has its history cut into days.
+MAX_WHOLE_HISTORY = 10_000
+
 SECONDS_PER_DAY = 86_400
 
 # Enough for hashing to deal sections of equal size evenly.
@@ -73,30 +79,24 @@ def fold_events(
     if ``inclusive``. A null key or time matches no event, and a row without events gets nulls.
 
     ``constants`` has one row per key. Its other columns are added to all rows of that key, as by a
-    left join, but they travel with the daily summaries and so cost the rows no further shuffle.
+    left join, but they travel with the events and so cost the rows no further shuffle.
     """
     timed = events.where(all_set(key, event_time))
-    instants = timed.groupBy(key, F.col(event_time).alias(row_time)).agg(
-        *[fold(column).alias(column) for column, fold in folds.items()]
-    )
-    busy_days = frequent_keys(timed, [key, _day_number(event_time)], rows_per_shard)
-
-    def in_sections(entries: DataFrame, is_row: bool) -> DataFrame:
-        day = _day_number(row_time)
-        stretch = F.floor(_second_of_day(row_time) * F.col("_shards") / SECONDS_PER_DAY)
-        section = F.coalesce((day * MAX_SHARDS + stretch) * (-1 if forward else 1), F.lit(_UNTIMED))
-        counted = with_shard_count(entries, busy_days, [key, day])
-        return counted.withColumns({"_section": section, "_is_row": F.lit(is_row)}).drop("_shards")
-
-    asking, telling = in_sections(rows, True), in_sections(instants, False)
-    history = [asking, telling]
+    history = [
+        rows.withColumn("_is_row", F.lit(True)),
+        timed.select(key, F.col(event_time).alias(row_time), *folds, F.lit(False).alias("_is_row")),
+    ]
     if constants is not None:
         history.append(constants.where(all_set(key)))
         folds = {**folds, **{column: F.max for column in constants.columns if column != key}}
-    context = union_all([telling, _inheritances(union_all(history), [key], folds)])
-    timeline = union_all(shard(asking, context, [key, "_section"], rows.columns, rows_per_shard))
+    entries = union_all(history)
+    long_keys = frequent_keys(entries, [key], min(rows_per_shard, MAX_WHOLE_HISTORY))
+    counted = with_shard_count(entries, long_keys, [key])
+    short = counted.where(F.col("_shards") == 1).drop("_shards")
+    long = counted.where(F.col("_shards") > 1).drop("_shards")
+    timeline = union_all([short, _cut_by_day(long, key, row_time, folds, forward, rows_per_shard)])
     order = [
-        F.desc(row_time) if forward else F.asc(row_time),
+        F.desc_nulls_first(row_time) if forward else F.asc_nulls_first(row_time),
         F.asc("_is_row") if inclusive else F.desc("_is_row"),
     ]
     folded = _fold_within(timeline, [key, "_section", "_shard"], order, folds)
@@ -165,6 +165,33 @@ def with_previous(
     ).drop("_place")
 
 
+def _cut_by_day(
+    entries: DataFrame,
+    key: str,
+    time: str,
+    folds: Mapping[str, Fold],
+    forward: bool,
+    rows_per_shard: int,
+) -> DataFrame:
+    """Deal histories into groups of ``_section`` and ``_shard``, each with what it inherits."""
+    day = _day_number(time)
+    events = entries.where(~F.col("_is_row"))
+    instants = events.groupBy(key, time).agg(*[fold(c).alias(c) for c, fold in folds.items()])
+    busy_days = frequent_keys(events, [key, day], rows_per_shard)
+
+    def in_sections(part: DataFrame, is_row: bool) -> DataFrame:
+        stretch = F.floor(_second_of_day(time) * F.col("_shards") / SECONDS_PER_DAY)
+        section = F.coalesce((day * MAX_SHARDS + stretch) * (-1 if forward else 1), F.lit(_UNTIMED))
+        counted = with_shard_count(part, busy_days, [key, day])
+        return counted.withColumns({"_section": section, "_is_row": F.lit(is_row)}).drop("_shards")
+
+    asking, telling = in_sections(entries.where("_is_row"), True), in_sections(instants, False)
+    history = union_all([asking, telling, entries.where(F.isnull("_is_row"))])
+    context = union_all([telling, _inheritances(history, [key], folds)])
+    own_columns = [column for column in entries.columns if column not in folds]
+    return union_all(shard(asking, context, [key, "_section"], own_columns, rows_per_shard))
+
+
 def _inheritances(marked: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """For each section with rows, the aggregates of all before it. A null section comes first."""
     earlier = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_section"))
