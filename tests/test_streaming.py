@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same, rows_of, run_sql, stop_during_merge
 from wardmill.definitions import definition_sql
+from wardmill.sources.stored_table import StoredTable
 from wardmill.streaming.bridge import BridgeCurrentStatus
 from wardmill.streaming.emergency import EmergencyDailyCounts, EmergencyOrderMatch
 from wardmill.streaming.feeds import read_feed
@@ -100,6 +101,26 @@ def test_a_late_reading_withdraws_an_alert_of_the_next_year(spark, tmp_path):
     assert deployment.run().isEmpty()
 
 
+def test_alerts_are_judged_by_more_tasks_the_more_readings_there_are(spark, tmp_path, monkeypatch):
+    merge, tasks = StoredTable.merge, []
+
+    def counting_tasks(table, remove, add):
+        tasks.append(add.rdd.getNumPartitions())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+        merge(table, remove, add)
+
+    monkeypatch.setattr(StoredTable, "merge", counting_tasks)
+    monkeypatch.setattr("wardmill.streaming.feeds.ROWS_PER_TASK", 10, raising=False)
+    deployment = Deployment(spark, WithdrawalAlerts, tmp_path)
+    rise = [score("2021-01-05 08:00", 3), score("2021-01-05 10:00", 8)]
+    readings = [row | dict(pat_enc_csn_id=n) for n in range(60) for row in rise]
+    deployment.deliver("flowsheets", readings)
+    assert rows_of(deployment.run(), "pat_enc_csn_id") == [(n,) for n in range(60)]
+    deployment.deliver("flowsheets", [score("2021-01-05 09:00", 6) | dict(pat_enc_csn_id=0)])
+    assert rows_of(deployment.run(), "pat_enc_csn_id") == [(n,) for n in range(1, 60)]
+    assert tasks == [12, 13]
+
+
 def test_a_correction_withdraws_a_visit_and_its_day(spark, tmp_path):
     deployment = Deployment(spark, EmergencyDailyCounts, tmp_path)
     visit = dict(pat_enc_csn_id=1, emer_adm_date="2024-01-01", rsn_for_visit_list="OverDose")

@@ -16,7 +16,7 @@ from wardmill.session import cached
 from wardmill.sources.monthly_log import MonthlyLog, months_of
 from wardmill.sources.schemas import DATE, INTEGER, TEXT, TIME, schema_of
 from wardmill.sources.stored_table import StoredTable
-from wardmill.streaming.feeds import StreamingJob
+from wardmill.streaming.feeds import StreamingJob, shuffles_sized_for
 
 SCORE = IntegerType()
 SESSION_SCHEMA = schema_of(
@@ -75,7 +75,7 @@ class WithdrawalSessions(StreamingJob):
     def _apply(self, scores: DataFrame, batch_id: int) -> None:
         if self._table.has_merged(batch_id):
             return
-        with cached(self._pieces(scores)) as pieces:
+        with shuffles_sized_for(scores), cached(self._pieces(scores)) as pieces:
             spans = pieces.groupBy(*_SERIES).agg(
                 (F.min("session_start") - self.pause).alias("after"),
                 (F.max("session_end") + self.pause).alias("before"),
@@ -151,10 +151,12 @@ class WithdrawalAlerts(StreamingJob):
     def _apply(self, scores: DataFrame, batch_id: int) -> None:
         log = MonthlyLog(self.spark, f"{self.output_dir}/readings", READING_SCHEMA, "recorded_time")
         reaching = F.explode(F.sequence(F.col("day") - (self.within.days + 1), F.col("day")))
-        with cached(highest_per_instant(scores)) as new:
+        with shuffles_sized_for(scores), cached(highest_per_instant(scores)) as new:
             days = new.withColumn("day", self._days_in_reach()).select(*_ENCOUNTER_DAY).distinct()
             earlier = log.read(months_of(days.withColumn("day", reaching), "day"))
-            with cached(self._alerts_on(days, earlier.unionByName(new))) as alerts:
+            # A union runs in the session of its first frame, which has to be the batch's.
+            readings = new.unionByName(earlier)
+            with shuffles_sized_for(readings), cached(self._alerts_on(days, readings)) as alerts:
                 self._table.merge(days.withColumn("year", calendar_year("day")), alerts)
             log.append(new)
 
