@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardmill.session import temporary_settings
 from wardmill.sources.schemas import DATE, MONEY, SCHEMAS, TIME
 
 _PARSERS = {TIME: datetime.fromisoformat, DATE: date.fromisoformat, MONEY: Decimal}
@@ -94,6 +96,13 @@ def file_stamps(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def scans_of(rows: DataFrame, column: str) -> int:
+    """How many scans in the plan of ``rows`` read a column. A reused shuffle counts once."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(rf"FileScan \w+ \[[^]]*\b{column}#", plan))
+
+
 def stop_during_merge():
     """Make merges fail at the worst moment: the folders are emptied and not yet refilled."""
     stop = OSError("a stop made up for the test")

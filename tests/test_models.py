@@ -3,11 +3,12 @@
 import re
 from datetime import date, datetime
 
-from tests.support import frame, rows_of
+from tests.support import assert_same, frame, rows_of, run_sql
+from wardmill.definitions import definition_sql
 from wardmill.ingest.denominators import clinic_denominators
 from wardmill.linkage.deaths import link_deaths
 from wardmill.marts import jobs as marts
-from wardmill.marts.treatment import RAW_INPUTS, mart_from_raw
+from wardmill.marts.treatment import RAW_INPUTS, mart_from_raw, treatment_mart
 from wardmill.quality.data_tests import ColumnTest, failure_report, freshness_report
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table
@@ -134,6 +135,18 @@ def test_the_mart_takes_the_latest_strictly_earlier_visit_and_order(spark):
     assert rows_of(everything, *shown) == [without_order, matched]
 
 
+def test_stored_events_give_the_same_mart_despite_nulls_repeats_or_no_rows(spark, data_dir):
+    encounters, orders, patients, contacts = (read_table(spark, data_dir, n) for n in RAW_INPUTS)
+    mart = treatment_mart(
+        models.stage_encounters(encounters),
+        models.stage_medication_orders(orders),
+        models.stage_patients(patients, RUN_DATE),
+        contacts,
+        store_events=True,
+    )
+    assert_same(mart, run_sql(data_dir, definition_sql("opioid_treatment_mart")))
+
+
 def test_the_cube_is_a_sorted_view_that_follows_its_table(spark, sample, tmp_path):
     cells = [tuple(row)[:3] for row in marts.clinic_patient_cube(spark, sample, tmp_path).collect()]
     assert cells == sorted(cells, key=lambda cell: [(value is None, value) for value in cell])

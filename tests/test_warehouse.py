@@ -1,12 +1,13 @@
 """The end-to-end build, the command line and the shared folder."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import file_stamps, rows_of, write_folder
+from tests.support import file_stamps, rows_of, scans_of, write_folder
 from wardmill.cli import batch_jobs, main
 from wardmill.ingest.tables import SOURCES
 from wardmill.plans.warehouse import BuildFailed, Warehouse
@@ -15,6 +16,7 @@ from wardmill.quality.jobs import run_data_tests, source_freshness
 from wardmill.session import shared_folder, work_folder
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import ParquetFolder
+from wardmill.sources.sinks import replace_table
 
 
 class WithoutMedications(ParquetFolder):
@@ -66,6 +68,14 @@ def test_models_and_tests_run_on_landed_files_alone(spark, tmp_path):
     assert file_stamps(root / "raw") == landed
 
 
+def test_the_mart_does_not_go_back_to_the_staged_tables_for_its_events(spark, awkward, tmp_path):
+    with patch("wardmill.plans.warehouse.replace_table", wraps=replace_table) as spy:
+        Warehouse(spark, str(tmp_path), "scanned").build(ParquetFolder(awkward), RUN_DATE)
+    (mart,) = [call.args[0] for call in spy.call_args_list if call.args[1].endswith("_mart")]
+    assert scans_of(mart, "appt_time") == 2
+    assert scans_of(mart, "emer_adm_date") == scans_of(mart, "atc_code") == 0
+
+
 @pytest.mark.parametrize("check", [run_data_tests, source_freshness])
 def test_a_strict_check_raises_after_keeping_its_report(spark, awkward, tmp_path, check):
     with pytest.raises(ChecksFailed):

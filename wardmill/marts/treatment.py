@@ -12,6 +12,7 @@ from wardmill.functions.rules import all_set
 from wardmill.functions.text import yes_no
 from wardmill.operators.groups import greatest_per_key, union_all
 from wardmill.operators.timeline import fold_events
+from wardmill.session import materialize
 from wardmill.staging.models import stage_encounters, stage_medication_orders, stage_patients
 
 RAW_INPUTS = ("encounters", "medications", "patients", "bridge_enrollment")
@@ -78,15 +79,20 @@ def treatment_mart(
     staged_patients: DataFrame,
     bridge_enrollment: DataFrame,
     keep_unmatched: bool = False,
+    store_events: bool = False,
 ) -> DataFrame:
     """Describe each treatment appointment: latest earlier emergency visit and order, and patient.
 
     An appointment needs both an earlier emergency visit and an earlier buprenorphine order, unless
     ``keep_unmatched``, which leaves nulls for what is missing.
+
+    The visits and orders are gone over several times. With ``store_events`` they are picked out
+    once, into the shared folder, so that those passes do not each scan all encounters and orders.
     """
+    events = care_events(staged_encounters, staged_orders)
     return describe_appointments(
         treatment_appointments(staged_encounters),
-        care_events(staged_encounters, staged_orders),
+        materialize(events, "care_events") if store_events else events,
         patient_profiles(staged_patients, bridge_enrollment),
         keep_unmatched,
     )

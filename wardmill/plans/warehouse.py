@@ -198,6 +198,7 @@ class Warehouse:
             return Relation(name, "view", lambda _: catalog.add_view(name, text), (source,))
 
         stage_patients = partial(models.stage_patients, run_date=run_date)
+        mart = partial(treatment_mart, store_events=True)
         staged = ("stage_encounters", "stage_medication_orders", "stage_patients")
         return [
             table("stage_patients", stage_patients, "land_patients"),
@@ -205,7 +206,7 @@ class Warehouse:
             table("stage_diagnoses", models.stage_diagnoses, "land_diagnoses"),
             table("stage_medication_orders", models.stage_medication_orders, "land_medications"),
             view("clinic_patient_cube", patient_cube_query, "clinic_denominators"),
-            table("opioid_treatment_mart", treatment_mart, *staged, "land_bridge_enrollment"),
+            table("opioid_treatment_mart", mart, *staged, "land_bridge_enrollment"),
         ]
 
     def _test(self, tables: dict[str, DataFrame]) -> Verdict | None:
