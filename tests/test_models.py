@@ -3,10 +3,10 @@
 import re
 from datetime import date, datetime
 
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, frame, rows_of, run_sql, scans_of, write_folder
 from wardmill.definitions import definition_sql
 from wardmill.ingest.denominators import clinic_denominators
-from wardmill.linkage.deaths import link_deaths
+from wardmill.linkage.deaths import LINKAGE_INPUTS, link_deaths
 from wardmill.marts import jobs as marts
 from wardmill.marts.treatment import RAW_INPUTS, mart_from_raw, treatment_mart
 from wardmill.quality.data_tests import ColumnTest, failure_report, freshness_report
@@ -200,3 +200,14 @@ def test_a_table_is_fresh_for_exactly_thirty_days(spark):
         ("beyond", 31, "error"),
         ("empty", None, "error"),
     ]
+
+
+def test_linking_reads_each_registry_once_and_never_matches_missing_numbers(spark, tmp_path):
+    # The patients and record numbers are made up for the test.
+    pairs = [("a", 1), ("a", 1), ("b", None), (None, 1)]
+    members = [dict(pat_id=patient, pat_mrn_id=number) for patient, number in pairs]
+    lines = [dict(line_no=n, pat_mrn_id=mrn, ndi_status_code=1) for n, mrn in enumerate([1, None])]
+    folder = write_folder(tmp_path, death_manifest=lines, patients=members, id_registry=members)
+    links = link_deaths(*[read_table(spark, folder, name) for name in LINKAGE_INPUTS])
+    assert rows_of(links, "pat_id") == [(None,), ("a",)]
+    assert scans_of(links, "pat_id") == 2

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of, table_of
+from tests.support import assert_same, rows_of, scans_of, table_of
 from wardmill.operators.graph import connected_components, page_rank
 from wardmill.operators.groups import greatest_per_key, top_per_group
 from wardmill.operators.itemsets import frequent_sets
@@ -24,6 +24,7 @@ from wardmill.operators.timeline import (
     latest_within,
     with_previous,
 )
+from wardmill.session import materialize
 
 
 def timeline(seed: int, size: int) -> list[tuple]:
@@ -122,6 +123,18 @@ def test_constants_reach_every_row_of_their_key_as_by_a_left_join(spark):
     assert_same(folded.drop("value"), rows.join(labels, "key", "left"))
 
 
+def test_a_fold_computes_its_constants_and_its_merged_instants_once(spark):
+    rows = table_of(spark, "key string, at timestamp_ntz, id long", timeline(1, 80))
+    events = table_of(spark, "key string, time timestamp_ntz, value long", timeline(2, 40))
+    labels = table_of(spark, "key string, label string", [("hot", "x"), (None, "z")])
+    events, labels = materialize(events, "events"), materialize(labels, "labels")
+    labels = labels.groupBy("key").agg(F.max("label").alias("label"))
+    folded = fold_events(rows, events, "key", "at", "time", {"value": F.sum}, constants=labels)
+    # The values are read for the short histories and for the long ones.
+    assert scans_of(folded, "value") == 2
+    assert scans_of(folded, "key") - scans_of(folded, "time") == 1
+
+
 def test_the_previous_row_is_found_across_days(spark):
     history = sorted(row for row in timeline(3, 150) if None not in row)
     expected = [(history[0][2], None)]

@@ -45,7 +45,8 @@ def link_deaths(manifest: DataFrame, patients: DataFrame, id_registry: DataFrame
     The record number itself is left out. The date stays the unchecked text of the manifest, and a
     patient with two numbers can have two rows, which the data tests report.
     """
-    pairs = id_pairs(patients, id_registry)
+    # The join would add this filter to only one of the lookup's two uses, and so compute both.
+    pairs = id_pairs(patients, id_registry).where(F.col("pat_mrn_id").isNotNull())
     linked = lookup(pairs, best_matches(manifest), "pat_mrn_id", ["pat_id"], how="inner")
     return linked.select("pat_id", "ndi_death_date", "ndi_exact_match", "ndi_prob_score").distinct()
 

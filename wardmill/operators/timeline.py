@@ -86,11 +86,12 @@ def fold_events(
         rows.withColumn("_is_row", F.lit(True)),
         timed.select(key, F.col(event_time).alias(row_time), *folds, F.lit(False).alias("_is_row")),
     ]
+    # A key's one row of constants is left out of the count, which would compute them a second time.
+    long_keys = frequent_keys(union_all(history), [key], min(rows_per_shard, MAX_WHOLE_HISTORY))
     if constants is not None:
         history.append(constants.where(all_set(key)))
         folds = {**folds, **{column: F.max for column in constants.columns if column != key}}
     entries = union_all(history)
-    long_keys = frequent_keys(entries, [key], min(rows_per_shard, MAX_WHOLE_HISTORY))
     counted = with_shard_count(entries, long_keys, [key])
     short = counted.where(F.col("_shards") == 1).drop("_shards")
     long = counted.where(F.col("_shards") > 1).drop("_shards")
@@ -187,7 +188,8 @@ def _cut_by_day(
 
     asking, telling = in_sections(entries.where("_is_row"), True), in_sections(instants, False)
     history = union_all([asking, telling, entries.where(F.isnull("_is_row"))])
-    context = union_all([telling, _inheritances(history, [key], folds)])
+    # Spark plans a union's first part a little differently, and would not reuse its shuffle.
+    context = union_all([_inheritances(history, [key], folds), telling])
     own_columns = [column for column in entries.columns if column not in folds]
     return union_all(shard(asking, context, [key, "_section"], own_columns, rows_per_shard))
 
