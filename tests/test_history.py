@@ -64,6 +64,26 @@ def test_a_merge_that_stopped_with_folders_emptied_loses_nothing(spark, tmp_path
     assert rows_of(table.read(), "pat_enc_csn_id", "year") == [(1, 2021), (2, 2020), (3, 2021)]
 
 
+def test_a_first_load_is_read_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    table = encounter_table(spark, f"{tmp_path}/table")
+    merge_delivery(table, delivery(spark, 1, {1: 2020, 2: None}).where(counted()))
+    assert years_in(table) == {1: 2020, 2: None}
+    assert rows_read.value == 4
+
+
+def test_a_first_load_may_be_empty_hold_odd_rows_or_stop(spark, tmp_path):
+    table = encounter_table(spark, f"{tmp_path}/table")
+    for nothing in ({}, {None: 2020}):
+        merge_delivery(table, delivery(spark, 1, nothing))
+        assert table.read().isEmpty()
+    with stop_during_merge(), pytest.raises(OSError):
+        merge_delivery(table, delivery(spark, 2, {1: 2020, 2: None, None: 2020}))
+    merge_delivery(table, delivery(spark, 1, {1: 1999, 3: 2020}))
+    assert rows_of(table.read(), "pat_enc_csn_id", "year") == [(1, 2020), (2, None), (3, 2020)]
+
+
 def test_merging_copy_by_copy_equals_the_history_built_at_once(spark, awkward, tmp_path):
     snapshots = read_table(spark, awkward, "bridge_snapshots")
     table = bridge.history_table(spark, f"{tmp_path}/table")

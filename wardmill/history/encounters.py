Write a table's first load in one pass

Symptom: encounter_upsert scanned its first load twice and cached all of it, though there was no stored row to compare it with.
Evidence: The first load took 9 stages and 2,342,476 rows read: a scan for its range of ids, a scan into the cache, and passes over the cache to name its folders and to write them.
Fix: A merge into a new table stages the rows at once and lists the folders that this made. The note and the renames are as before, so a stopped first load is still finished by the next writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 625 s, shuffle 6.46 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 2.13 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3941 -> 2475 s, shuffle 43.51 -> 33.78 GB, spill 7.57 -> 7.57 GB, read 49.13 -> 13.03 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 752 -> 616 s, shuffle 6.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 2.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -37,8 +37,12 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
 
     To decide that, only ids and dates are read, and only within the delivery's range of ids. Then
     the months that gain or lose a row are rewritten, and no others. Deliveries may come in any
-    order and more than once.
+    order and more than once. The first has nothing to be compared with, and is read only once.
     """
+    latest = _latest_states(delivery)
+    if table.is_new():
+        table.merge(remove=latest.limit(0), add=latest)
+        return
     lowest, highest = delivery.agg(F.min(_ID), F.max(_ID)).first()
     stored = (
         table.read_for_update()
@@ -46,7 +50,7 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
         .select(_ID, F.struct("loaded_at", "year", "contact_date").alias("stored"))
     )
     is_news = F.col("stored").isNull() | (F.col("loaded_at") > F.col("stored.loaded_at"))
-    with cached(_latest_states(delivery).join(stored, _ID, "left").where(is_news)) as news:
+    with cached(latest.join(stored, _ID, "left").where(is_news)) as news:
         replaced = news.where(F.col("stored").isNotNull())
         table.merge(remove=replaced.select(_ID, "stored.year", "stored.contact_date"), add=news)
 

@@ -10,7 +10,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardmill.functions.rules import all_of
 from wardmill.sources.folders import Folder
-from wardmill.sources.sinks import NULL_PARTITION, overwrite, read_if_stored, replace_files
+from wardmill.sources.sinks import (
+    NULL_PARTITION,
+    empty_table,
+    overwrite,
+    read_if_stored,
+    replace_files,
+)
 
 _NOTE = "_note.json"
 _STAGED = "_merge/rows"
@@ -50,6 +56,10 @@ class StoredTable:
         self._finish_merge()
         return self.read(folders)
 
+    def is_new(self) -> bool:
+        """Whether no row was ever stored, counting a merge that stopped. Only for the writer."""
+        return self._finish_merge() is None and not Folder(self.spark, self.path).data_names()
+
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
         replace_files(self._filed(rows.select(*self.schema.names)), self.path, self._levels)
@@ -58,19 +68,13 @@ class StoredTable:
         """Take out the rows that agree with a row of ``remove`` in all its columns; put in ``add``.
 
         Both frames carry the columns that name a folder, and only those folders are rewritten.
-        Each is evaluated twice, so cache what is costly. ``batch_id`` is remembered for callers
+        Each is evaluated twice, so cache what is costly, unless the table :meth:`is_new`: then
+        ``add`` is evaluated once and ``remove`` never. ``batch_id`` is remembered for callers
         whose changes must not be applied again; see :meth:`has_merged`.
         """
-        folder = self._folder_name()
-        named = self._filed(remove).select(folder).union(self._filed(add).select(folder))
-        folders = [name for (name,) in named.distinct().collect()]
+        folders = self._stage_first(add) if self.is_new() else self._stage_changes(remove, add)
         if not folders:
             return
-        stored = self.read_for_update(folder.isin(folders))
-        removed = remove.toDF(*[f"_{column}" for column in remove.columns])
-        agrees = all_of(F.col(column).eqNullSafe(F.col(f"_{column}")) for column in remove.columns)
-        content = stored.join(removed, agrees, "left_anti").union(add.select(*self.schema.names))
-        overwrite(self._filed(content), f"{self.path}/{_STAGED}", self._levels)
         staging = Folder(self.spark, f"{self.path}/{_STAGED}")
         has_rows = {name: staging.holds(name) for name in folders}
         note = {"id": uuid.uuid4().hex, "folders": has_rows, "batch_id": batch_id}
@@ -93,6 +97,33 @@ class StoredTable:
         values = [F.coalesce(F.col(x).cast("string"), F.lit(NULL_PARTITION)) for x in self._levels]
         return F.format_string("/".join(f"{level}=%s" for level in self._levels), *values)
 
+    def _stage_first(self, add: DataFrame) -> list[str]:
+        """Stage the rows of a new table, and return the folders that writing them has made."""
+        self._stage(empty_table(self.spark, self.schema), add)
+        staged = f"{self.path}/{_STAGED}"
+        names = Folder(self.spark, staged).data_names()
+        if not self.month_of:
+            return names
+        months = {name: Folder(self.spark, f"{staged}/{name}").data_names() for name in names}
+        return [f"{name}/{month}" for name in names for month in months[name]]
+
+    def _stage_changes(self, remove: DataFrame, add: DataFrame) -> list[str]:
+        """Stage the new content of the folders that lose or gain a row, and return their names."""
+        folder = self._folder_name()
+        named = self._filed(remove).select(folder).union(self._filed(add).select(folder))
+        folders = [name for (name,) in named.distinct().collect()]
+        if not folders:
+            return []
+        stored = self.read_for_update(folder.isin(folders))
+        removed = remove.toDF(*[f"_{column}" for column in remove.columns])
+        agrees = all_of(F.col(column).eqNullSafe(F.col(f"_{column}")) for column in remove.columns)
+        self._stage(stored.join(removed, agrees, "left_anti"), add)
+        return folders
+
+    def _stage(self, kept: DataFrame, add: DataFrame) -> None:
+        content = kept.union(add.select(*self.schema.names))
+        overwrite(self._filed(content), f"{self.path}/{_STAGED}", self._levels)
+
     def _finish_merge(self) -> dict | None:
         """Apply the staged merge unless that is done, and return its note if there is one."""
         table = Folder(self.spark, self.path)
