@@ -1,5 +1,6 @@
 """Merges into stored tables: order, repetition, untouched folders and stops."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -21,9 +22,11 @@ from wardmill.history import bridge, jobs
 from wardmill.history.encounters import encounter_table, merge_delivery
 from wardmill.history.treatment_mart import IncrementalMart
 from wardmill.marts.treatment import RAW_INPUTS
+from wardmill.session import temporary_settings
 from wardmill.settings import RUN_DATE
 from wardmill.sources.parquet import read_table, read_tables
 from wardmill.sources.schemas import SCHEMAS
+from wardmill.sources.sinks import overwrite
 
 MARCH = date(2024, 3, 31)
 
@@ -84,6 +87,22 @@ def test_a_first_load_may_be_empty_hold_odd_rows_or_stop(spark, tmp_path):
     assert rows_of(table.read(), "pat_enc_csn_id", "year") == [(1, 2020), (2, None), (3, 2020)]
 
 
+@pytest.mark.parametrize(("corrected", "join"), [(1, "BroadcastHash"), (2_000, "SortMerge")])
+def test_only_many_corrections_shuffle_stored_rows(spark, tmp_path, monkeypatch, corrected, join):
+    table, plans = encounter_table(spark, f"{tmp_path}/table"), []
+    merge_delivery(table, delivery(spark, 1, dict.fromkeys(range(corrected), 2020)))
+
+    def noting_plan(rows, *target):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        overwrite(rows, *target)
+
+    monkeypatch.setattr("wardmill.sources.stored_table.overwrite", noting_plan)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        merge_delivery(table, delivery(spark, 2, dict.fromkeys(range(2_000), 2021)))
+    assert re.findall(r"(\w+)Join .*LeftAnti", plans[0]) == [join]
+    assert rows_of(table.read(), "pat_enc_csn_id", "year") == [(n, 2021) for n in range(2_000)]
+
+
 def test_merging_copy_by_copy_equals_the_history_built_at_once(spark, awkward, tmp_path):
     snapshots = read_table(spark, awkward, "bridge_snapshots")
     table = bridge.history_table(spark, f"{tmp_path}/table")

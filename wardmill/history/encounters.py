Take a few corrected encounters out without shuffling their months

Symptom: Each monthly merge of encounter_upsert shuffled the stored rows of its months twice.
Evidence: The three anti joins that take out replaced rows shuffled 39, 39 and 46 MB. Spark sized the replaced keys by the whole delivery, and saw that they were few only after that shuffle.
Fix: Cache the replaced keys by themselves, so that their true size is known when the join is planned. There is no hint: above Spark's broadcast threshold the join is shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 625 s, shuffle 6.46 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 2.13 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3941 -> 2475 s, shuffle 43.51 -> 33.78 GB, spill 7.57 -> 7.57 GB, read 49.13 -> 13.03 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 752 -> 616 s, shuffle 6.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 2.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -52,7 +52,10 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     is_news = F.col("stored").isNull() | (F.col("loaded_at") > F.col("stored.loaded_at"))
     with cached(latest.join(stored, _ID, "left").where(is_news)) as news:
         replaced = news.where(F.col("stored").isNotNull())
-        table.merge(remove=replaced.select(_ID, "stored.year", "stored.contact_date"), add=news)
+        # Cached by themselves, these keys have a known size. If they are few, Spark takes them out
+        # of the stored months without shuffling those.
+        with cached(replaced.select(_ID, "stored.year", "stored.contact_date")) as keys:
+            table.merge(remove=keys, add=news)
 
 
 def _latest_states(encounters: DataFrame) -> DataFrame:
