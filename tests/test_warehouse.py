@@ -68,12 +68,13 @@ def test_models_and_tests_run_on_landed_files_alone(spark, tmp_path):
     assert file_stamps(root / "raw") == landed
 
 
-def test_the_mart_does_not_go_back_to_the_staged_tables_for_its_events(spark, awkward, tmp_path):
+def test_the_mart_goes_back_to_the_staged_visits_only_for_their_details(spark, awkward, tmp_path):
     with patch("wardmill.plans.warehouse.replace_table", wraps=replace_table) as spy:
         Warehouse(spark, str(tmp_path), "scanned").build(ParquetFolder(awkward), RUN_DATE)
     (mart,) = [call.args[0] for call in spy.call_args_list if call.args[1].endswith("_mart")]
     assert scans_of(mart, "appt_time") == 2
-    assert scans_of(mart, "emer_adm_date") == scans_of(mart, "atc_code") == 0
+    assert scans_of(mart, "emer_adm_date") == scans_of(mart, "hosp_disch_time") == 1
+    assert scans_of(mart, "atc_code") == scans_of(mart, "visit") == 0
 
 
 @pytest.mark.parametrize("check", [run_data_tests, source_freshness])

@@ -84,17 +84,15 @@ def treatment_mart(
     """Describe each treatment appointment: latest earlier emergency visit and order, and patient.
 
     An appointment needs both an earlier emergency visit and an earlier buprenorphine order, unless
-    ``keep_unmatched``, which leaves nulls for what is missing.
-
-    The visits and orders are gone over several times. With ``store_events`` they are picked out
-    once, into the shared folder, so that those passes do not each scan all encounters and orders.
+    ``keep_unmatched``, which leaves nulls for what is missing. For ``store_events``, see
+    :func:`describe_appointments`.
     """
-    events = care_events(staged_encounters, staged_orders)
     return describe_appointments(
         treatment_appointments(staged_encounters),
-        materialize(events, "care_events") if store_events else events,
+        care_events(staged_encounters, staged_orders),
         patient_profiles(staged_patients, bridge_enrollment),
         keep_unmatched,
+        store_events,
     )
 
 
@@ -132,7 +130,11 @@ def care_events(staged_encounters: DataFrame, staged_orders: DataFrame) -> DataF
 
 
 def describe_appointments(
-    appointments: DataFrame, events: DataFrame, profiles: DataFrame, keep_unmatched: bool = False
+    appointments: DataFrame,
+    events: DataFrame,
+    profiles: DataFrame,
+    keep_unmatched: bool = False,
+    store_events: bool = False,
 ) -> DataFrame:
     """Build the mart rows of the given appointments, one per encounter id.
 
@@ -140,6 +142,8 @@ def describe_appointments(
     latest order, then the latest time, then a status other than scheduled, then the greatest row.
 
     The winner and its visit are chosen from ids and times alone. Free text joins them at the end.
+    Choosing takes several passes over the events. With ``store_events`` their ids and times go to
+    the shared folder first, so that those passes do not each scan all encounters and orders.
     """
     settled = ~F.col("appt_status_nm").eqNullSafe(vocabulary.SCHEDULED)
     booked = appointments.withColumn("settled", settled)
@@ -147,8 +151,11 @@ def describe_appointments(
     visit_key = F.when(all_set("visit"), F.struct("visit.emer_adm_date", "visit.pat_enc_csn_id"))
     keyed = events.withColumn("visit_key", visit_key)
     latest = {"visit_key": F.max, "bup_previous_time": F.max}
+    times = keyed.select("pat_id", "event_time", *latest)
+    if store_events:
+        times = materialize(times, "care_events")
     slim = booked.select("pat_enc_csn_id", *booking).distinct()
-    slim = fold_events(slim, keyed, "pat_id", "appt_time", "event_time", latest, constants=profiles)
+    slim = fold_events(slim, times, "pat_id", "appt_time", "event_time", latest, constants=profiles)
     if not keep_unmatched:
         slim = slim.where(all_set(*latest))
 
